@@ -108,7 +108,7 @@ class Ordering:
     def _is_hot(self) -> str:
         return f"{self._group_hash} IN ({', '.join(map(str, self.hot_groups))})"
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
+    def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice` by a binary search of the cuts, one projection per halving, all in generated code."""
         rows = rows.selectExpr("*", f"IF({self._is_hot}, {self._sort_key}, NULL) AS _key", "0 AS _slice")
         cut_type = ArrayType(rows.schema["_key"].dataType)
@@ -129,7 +129,7 @@ class Ordering:
         if not self.cuts:
             return rows.selectExpr("*", *running(terms, group, order, fold.frame_end))
 
-        sliced = self._sliced(rows)
+        sliced = self.sliced(rows)
         own = sliced.selectExpr("*", *running(terms, f"{group}, _slice", order, fold.frame_end))
         summaries = [f"{fold.slice_summary.format(term=term, order=order)} AS {name}" for name, term in terms.items()]
         carried = (
