@@ -53,7 +53,8 @@ def forecast_intervals(daily: DataFrame, low_pct: int = 10, high_pct: int = 90)
 
     def bound(pct: int) -> str:
         error = f"get(errors, CAST((size(errors) * {pct} + 99) DIV 100 - 1 AS INT))"
-        return f"CAST(IF(size(errors) > 0, greatest(predicted_tonnes + {error}, 0), NULL) AS {TOTAL_TONNES.simpleString()})"
+        tonnes = f"IF(size(errors) > 0, greatest(predicted_tonnes + {error}, 0), NULL)"
+        return f"CAST({tonnes} AS {TOTAL_TONNES.simpleString()})"
 
     return (
         with_rolling_forecasts(daily, forecast=HISTORY_DAYS)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulbook.functions.decimals import float_ratio
 from haulbook.functions.text import folded_label
 from haulbook.functions.times import month_of, seconds_between
+from haulbook.operators.joins import splittable
 from haulbook.operators.sequences import values_at_positions
 from haulbook.sources.scratch import pin
 
@@ -82,7 +83,7 @@ def technician_bias(samples: DataFrame) -> DataFrame:
         .agg(F.expr("sum(own_sum) AS load_sum"), F.expr("sum(own_count) AS load_count"), F.expr("count(*) AS readers"))
         .where("readers > 1")
     )
-    peers = own.join(shared_loads, "event_id").selectExpr(
+    peers = own.join(splittable(shared_loads, "event_id"), "event_id").selectExpr(
         "event_id", "lab_technician", "load_sum - own_sum AS peer_sum", "load_count - own_count AS peer_count"
     )
     compared = pin(

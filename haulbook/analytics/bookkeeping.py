@@ -72,11 +72,9 @@ def feed_quality(requests: DataFrame, read: TableReader) -> DataFrame:
 
 def denied_bursts(entries: DataFrame, max_gap_seconds: int = 600, min_attempts: int = 3) -> DataFrame:
     """Bursts of denied writes by one user, each coming soon after the one before."""
-    denied = pin(
-        entries.where(f"status = '{DENIED_STATUS}'").select("entry_id", "username", "audit_time", "table_name").distinct()
-    )
+    denied = entries.where(f"status = '{DENIED_STATUS}'").select("entry_id", "username", "audit_time", "table_name")
     return (
-        with_sessions(denied, "username", "audit_time", "entry_id", max_gap_seconds)
+        with_sessions(pin(denied.distinct()), "username", "audit_time", "entry_id", max_gap_seconds)
         .groupBy("username", "session")
         .agg(
             F.expr("min(audit_time) AS started_at"),

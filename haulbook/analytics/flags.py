@@ -21,6 +21,7 @@ _PERCENTILE_ACCURACY = 2000
 
 def rate_by_equipment(events: DataFrame, equipment: DataFrame) -> DataFrame:
     """How many of each machine's weighed loads were flagged on arrival as too heavy or too light."""
+    flagged_pct = rounded_ratio("(heavy_loads + light_loads) * 100", "weighed_loads", DecimalType(5, 2))
     return (
         with_arrival_baseline(events.where("quantity_tonnes IS NOT NULL"))
         .selectExpr("equip_id", f"IF({deviates()}, {EXCESS} > 0, NULL) AS is_heavy")
@@ -32,7 +33,7 @@ def rate_by_equipment(events: DataFrame, equipment: DataFrame) -> DataFrame:
         )
         .join(equipment, "equip_id")
         .select("equip_id", "equip_type", "weighed_loads", "heavy_loads", "light_loads")
-        .withColumn("anomaly_pct", rounded_ratio("(heavy_loads + light_loads) * 100", "weighed_loads", DecimalType(5, 2)))
+        .withColumn("anomaly_pct", flagged_pct)
     )
 
 
@@ -80,7 +81,7 @@ def threshold_sweep(events: DataFrame, thresholds: Sequence[int] = (10, 20, 30,
 
 
 def load_percentiles(events: DataFrame) -> DataFrame:
-    """Estimates of the 1st, 50th and 99th percentile of load size per site, and over all sites with a null `site_id`."""
+    """Estimates of the 1st, 50th and 99th percentile of load size per site, and overall with a null `site_id`."""
     estimates = f"percentile_approx(quantity_tonnes, array(0.01, 0.5, 0.99), {_PERCENTILE_ACCURACY})"
     return (
         events.where("quantity_tonnes IS NOT NULL")
@@ -90,6 +91,28 @@ def load_percentiles(events: DataFrame) -> DataFrame:
     )
 
 
+def _trim_once(sizes: DataFrame, sites: DataFrame, threshold_pct: float) -> DataFrame:
+    """`sites` after keeping the loads near their mean so far, with `moved` if that changed anything."""
+    is_near = f"abs(quantity_tonnes * kept_count - kept_tonnes) * 100 <= {threshold_pct} * kept_tonnes"
+    return (
+        sizes.join(sites, "site_id")
+        .selectExpr("*", f"{is_near} AS is_near")
+        .groupBy(sites.columns)
+        .agg(
+            F.expr("sum(loads) FILTER (WHERE is_near) AS near_count"),
+            F.expr("sum(tonnes) FILTER (WHERE is_near) AS near_tonnes"),
+        )
+        .selectExpr(
+            "site_id",
+            "load_count",
+            "all_tonnes",
+            "coalesce(near_count, kept_count) AS kept_count",
+            "coalesce(near_tonnes, kept_tonnes) AS kept_tonnes",
+            "(near_count != kept_count OR near_tonnes != kept_tonnes) IS TRUE AS moved",
+        )
+    )
+
+
 def trimmed_baseline(events: DataFrame, threshold_pct: float = THRESHOLD_PCT, max_passes: int = 10) -> DataFrame:
     """Each site's typical load: the mean of the loads that lie within the threshold of that same mean.
 
@@ -106,26 +129,12 @@ def trimmed_baseline(events: DataFrame, threshold_pct: float = THRESHOLD_PCT, ma
         .agg(F.expr("sum(loads) AS load_count"), F.expr("sum(tonnes) AS all_tonnes"))
         .selectExpr("*", "load_count AS kept_count", "all_tonnes AS kept_tonnes")
     )
-    state = unsettled.columns
-    is_near = f"abs(quantity_tonnes * kept_count - kept_tonnes) * 100 <= {threshold_pct} * kept_tonnes"
     settled = []
     for _ in range(max_passes):
-        trimmed, seen = pin_observed(
-            sizes.join(broadcast_within_limit(unsettled, site_count), "site_id")
-            .groupBy(state)
-            .agg(F.expr(f"sum(IF({is_near}, loads, NULL)) AS near"), F.expr(f"sum(IF({is_near}, tonnes, NULL)) AS near_tonnes"))
-            .selectExpr(
-                "site_id",
-                "load_count",
-                "all_tonnes",
-                "coalesce(near, kept_count) AS kept_count",
-                "coalesce(near_tonnes, kept_tonnes) AS kept_tonnes",
-                "(near != kept_count OR near_tonnes != kept_tonnes) IS TRUE AS moved",
-            ),
-            moving="count_if(moved)",
-        )
-        settled.append(trimmed.where("NOT moved").select(state))
-        unsettled, site_count = trimmed.where("moved").select(state), seen["moving"]
+        trimmed = _trim_once(sizes, broadcast_within_limit(unsettled, site_count), threshold_pct)
+        trimmed, seen = pin_observed(trimmed, moving="count_if(moved)")
+        settled.append(trimmed.where("NOT moved").drop("moved"))
+        unsettled, site_count = trimmed.where("moved").drop("moved"), seen["moving"]
         if not site_count:
             break
     return union_all([*settled, unsettled]).select(

@@ -7,17 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.functions.decimals import DAY_TONNES, GRADE, PERCENT, TOTAL_TONNES, float_ratio, rounded_ratio, sum_or_zero
+from haulbook.functions.decimals import (
+    DAY_TONNES,
+    GRADE,
+    PERCENT,
+    TOTAL_TONNES,
+    float_ratio,
+    rounded_ratio,
+    sum_or_zero,
+)
 from haulbook.functions.text import folded_label
 from haulbook.functions.times import DayRange, date_sql, days_before, month_of
-from haulbook.operators.production import (
-    REPORT_KEY,
-    assays_by_event,
-    dated,
-    day_sums,
-    reported_grade,
-    weighed_totals,
-)
+from haulbook.operators.production import REPORT_KEY, assays_by_event, dated, day_sums, reported_grade, weighed_totals
 from haulbook.operators.reports import REPORT_DAYS
 
 
@@ -56,9 +57,8 @@ def site_dashboard(
         )
     )
     fleet = equipment.groupBy("site_id").agg(F.expr("count(*) AS machines_based"))
-    raised = (
-        alerts.where(recent.covers("raised_at")).groupBy("site_id").agg(F.expr("count(DISTINCT alert_id) AS alerts_30d"))
-    )
+    recent_alerts = alerts.where(recent.covers("raised_at"))
+    raised = recent_alerts.groupBy("site_id").agg(F.expr("count(DISTINCT alert_id) AS alerts_30d"))
     tonnes = TOTAL_TONNES.simpleString()
     return (
         sites.join(output, "site_id", "left")

@@ -53,7 +53,7 @@ def level_shift(daily: DataFrame, min_piece: int = 7) -> DataFrame:
 def trend_fit(daily: DataFrame, today: date) -> DataFrame:
     """The least-squares line through each site's totals, as a slope per day and a value for `today`."""
     return (
-        daily.selectExpr("site_id", f"datediff(report_date, {date_sql(today)}) AS x", "CAST(total_tonnes AS DOUBLE) AS y")
+        daily.selectExpr("site_id", f"datediff(report_date, {date_sql(today)}) AS x", "total_tonnes AS y")
         .groupBy("site_id")
         .agg(
             F.expr("count(*) AS day_count"),

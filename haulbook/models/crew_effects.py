@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import broadcast_within_limit
+from haulbook.operators.joins import broadcast_within_limit, splittable
 from haulbook.sources.scratch import pin, pin_counted
 
-_PASSES_PER_CHECKPOINT = 2
-
 
 def _refit(pairs: DataFrame, member: str) -> DataFrame:
     """Each member's tonnes over what the `factor` of its partners alone would give."""
@@ -18,6 +16,10 @@ def _refit(pairs: DataFrame, member: str) -> DataFrame:
     )
 
 
+def _with_factors(pairs: DataFrame, factors: DataFrame, partner: str, partner_count: int) -> DataFrame:
+    return pairs.join(broadcast_within_limit(splittable(factors, partner), partner_count), partner)
+
+
 def crew_machine_effects(events: DataFrame, passes: int = 10) -> DataFrame:
     """Model a load as a machine factor times a crew factor, by refitting the two in turn from crews at 1.
 
@@ -29,16 +31,10 @@ def crew_machine_effects(events: DataFrame, passes: int = 10) -> DataFrame:
         .agg(F.expr("count(*) AS loads"), F.expr("CAST(sum(quantity_tonnes) AS DOUBLE) AS tonnes"))
     )
     machines, machine_count = pin_counted(_refit(pairs.selectExpr("*", "1D AS factor"), "equip_id"))
-
-    def fit_crews(machines: DataFrame) -> DataFrame:
-        return _refit(pairs.join(broadcast_within_limit(machines, machine_count), "equip_id"), "crew_id")
-
-    crews, crew_count = pin_counted(fit_crews(machines))
-    for done in range(2, passes + 1):
-        machines = _refit(pairs.join(broadcast_within_limit(crews, crew_count), "crew_id"), "equip_id")
-        if done % _PASSES_PER_CHECKPOINT == 0 or done == passes:
-            machines = pin(machines)
-        crews = fit_crews(machines)
+    crews, crew_count = pin_counted(_refit(_with_factors(pairs, machines, "equip_id", machine_count), "crew_id"))
+    for _ in range(passes - 1):
+        machines = pin(_refit(_with_factors(pairs, crews, "crew_id", crew_count), "equip_id"))
+        crews = _refit(_with_factors(pairs, machines, "equip_id", machine_count), "crew_id")
     return machines.selectExpr("'machine' AS kind", "equip_id AS member_id", "load_count", "factor").unionByName(
         crews.selectExpr("'crew' AS kind", "crew_id AS member_id", "load_count", "factor")
     )

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulbook.functions.decimals import GRADE, rounded_ratio
 from haulbook.functions.text import folded_label
 from haulbook.functions.times import date_sql
-from haulbook.models.median_factors import MedianFactors, median
+from haulbook.models.median_factors import MedianFactors
 from haulbook.operators.production import assays_by_event
 from haulbook.sources.scratch import pin_observed
 
@@ -23,17 +22,15 @@ from haulbook.sources.scratch import pin_observed
 def _estimate(
     rows: DataFrame, target: str, cutoff: date, keys: Sequence[Sequence[str]], first_guess: str = "NULL"
 ) -> DataFrame:
-    """Add `role` and `estimate`. Where `first_guess` is null, the model starts from the overall median."""
+    """Add `role` and `estimate`. Where `first_guess` is null, the model starts from the overall mean."""
     role = f"""CASE WHEN {target} IS NULL OR event_time IS NULL THEN 'other'
         WHEN event_time < {date_sql(cutoff)} THEN 'train' ELSE 'test' END"""
     rows = rows.selectExpr("*", f"{role} AS role", f"CAST({first_guess} AS DOUBLE) AS estimate")
     key_columns = sorted({column for key in keys for column in key})
-    training, seen = pin_observed(
-        rows.where("role = 'train'").selectExpr(*key_columns, "estimate", f"CAST({target} AS DOUBLE) AS target"),
-        typical=median("target"),
-    )
-    typical = {"estimate": seen["typical"] or 0.0}
-    return MedianFactors.fit(training.fillna(typical), "target", keys).refine(rows.fillna(typical))
+    training = rows.where("role = 'train'").select(*key_columns, "estimate", target)
+    training, seen = pin_observed(training, mean=f"avg({target})")
+    fallback = {"estimate": float(seen["mean"] or 0)}
+    return MedianFactors.fit(training.fillna(fallback), target, keys).refine(rows.fillna(fallback))
 
 
 def expected_grades(events: DataFrame, samples: DataFrame, cutoff: date) -> DataFrame:

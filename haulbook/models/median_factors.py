@@ -13,16 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.models.quantiles import binned_quantiles
 from haulbook.operators.joins import as_lookup, join_alike
 
 # The median of fewer values could be a typing error itself.
 _MIN_ROWS_PER_FACTOR = 3
-_MEDIAN_ACCURACY = 200
-
-
-def median(term: str) -> str:
-    """SQL for a close estimate of a median, from summaries of bounded size."""
-    return f"percentile_approx({term}, 0.5, {_MEDIAN_ACCURACY})"
 
 
 def _scale(rows: DataFrame, key: Sequence[str], factors: DataFrame) -> DataFrame:
@@ -41,11 +36,8 @@ class MedianFactors:
         """Fit to rows that hold `target`, the key columns and a first guess in `estimate`."""
         levels = []
         for key in keys:
-            factors = as_lookup(
-                training.groupBy(*key)
-                .agg(F.expr(f"{median(f'try_divide({target}, estimate)')} AS factor"), F.expr("count(*) AS support"))
-                .where(f"support >= {_MIN_ROWS_PER_FACTOR}")
-            )
+            medians = binned_quantiles(training, key, f"try_divide({target}, estimate)", factor=0.5)
+            factors = as_lookup(medians.where(f"support >= {_MIN_ROWS_PER_FACTOR} AND factor > 0"))
             levels.append((key, factors))
             training = _scale(training, key, factors)
         return cls(tuple(levels))

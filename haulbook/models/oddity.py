@@ -4,102 +4,117 @@ Six aspects are scored in the same unit: the natural log of how much rarer the l
 the commonest one in its context. Adding them treats the aspects as independent, as histogram-based
 outlier scores do, and the largest says what to look at first. An aspect without a value scores 0.
 
-| aspect   | value                | context           |
-| -------- | -------------------- | ----------------- |
-| weight   | log of the tonnes    | machine           |
-| machine  | site it worked at    | machine           |
-| crew     | crew that worked it  | machine           |
-| hour     | hour of the day      | the crew's shift  |
-| material | material             | site              |
-| grade    | log of the mean grade| site and material |
+    aspect     value                           context
+    weight     tonnes                          machine
+    machine    site, if it is not its home     machine
+    crew       crew                            machine
+    hour       hour of the day                 the crew's shift
+    material   material                        site
+    grade      mean grade                      site and material
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.functions.decimals import float_ratio
 from haulbook.functions.text import folded_label
+from haulbook.models.quantiles import binned_quantiles
 from haulbook.operators.joins import as_lookup, join_alike
 from haulbook.operators.production import assays_by_event
 from haulbook.sources.scratch import pin
 
-ASPECTS = ("weight", "machine", "crew", "hour", "material", "grade")
-
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# Measurements are trusted to about 5% at best, and a context with few of them even less.
-_MIN_SPREAD = 0.05
-_QUANTILE_ACCURACY = 200
+# Measurements are trusted to about 5% at best, and in a context with few of them even less.
+_MIN_DEVIATION = 0.05
 
 
-def _rarity(counts: DataFrame, context: str, value: str, score: str) -> DataFrame:
-    """The score of each categorical `value` in each `context`, from finer `counts` of loads."""
-    cells = counts.where(f"{value} IS NOT NULL").groupBy(context, value).agg(F.expr("sum(count) AS loads"))
-    commonest = cells.groupBy(context).agg(F.expr("max(loads) AS most"))
-    return join_alike(cells, commonest, [context], "most").selectExpr(context, value, f"ln(most / loads) AS {score}")
+@dataclass(frozen=True)
+class _Category:
+    """An aspect that is scored by how often its value occurs."""
 
+    name: str
+    value: str
+    context: str
 
-def _spread(loads: DataFrame, context: Sequence[str], value: str) -> DataFrame:
-    """A robust centre and standard deviation of `value` in each `context`, as the struct `usual_<value>`."""
-    quartiles = f"percentile_approx({value}, array(0.25, 0.5, 0.75), {_QUANTILE_ACCURACY})"
-    deviation = f"greatest(({quartiles}[2] - {quartiles}[0]) / {_NORMAL_IQR}, {_MIN_SPREAD}) + 1 / count(*)"
-    usual = f"struct({quartiles}[1] AS centre, {deviation} AS deviation) AS usual_{value}"
-    return loads.where(f"{value} IS NOT NULL").groupBy(*context).agg(F.expr(usual))
+    def scored(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
+        key = [self.context, self.value]
+        cells = loads.where(f"{self.value} IS NOT NULL").groupBy(key).count()
+        commonest = cells.groupBy(self.context).agg(F.expr("max(count) AS most"))
+        scores = join_alike(cells, commonest, [self.context], "most").selectExpr(*key, "ln(most / count) AS score")
+        return join_alike(rows, as_lookup(scores), key, "score", how="left")
 
 
-def _distance_score(value: str) -> str:
-    """The log density ratio under Student's t with 4 degrees of freedom, whose tails keep one slip from drowning the rest."""
-    return f"2.5 * log1p(pow(({value} - usual_{value}.centre) / usual_{value}.deviation, 2) / 4)"
+@dataclass(frozen=True)
+class _Measurement:
+    """An aspect that is scored by how far the log of its value lies from the median.
 
+    The density is Student's t with four degrees of freedom, whose tails keep one slip of the pen from
+    drowning out the other aspects. `offset` is added to the value, so that 0 has a log.
+    """
 
-def oddity_scores(events: DataFrame, equipment: DataFrame, crews: DataFrame, samples: DataFrame) -> DataFrame:
-    """Per event: a score for each of `ASPECTS`, their sum `anomaly_score`, and the `main_aspect`."""
-    loads = pin(
+    name: str
+    value: str
+    context: Sequence[str]
+    offset: float
+
+    def scored(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
+        value = f"{self.value} + {self.offset}D"
+        deviation = f"greatest(ln(upper / lower) / {_NORMAL_IQR}, {_MIN_DEVIATION}) + 1 / support"
+        quartiles = binned_quantiles(loads, self.context, value, lower=0.25, centre=0.5, upper=0.75)
+        norms = as_lookup(quartiles.selectExpr(*self.context, "centre", f"{deviation} AS deviation"))
+        score = f"2.5 * log1p(pow(ln(({value}) / centre) / deviation, 2) / 4)"
+        joined = join_alike(rows, norms, self.context, "centre", "deviation", how="left")
+        return joined.selectExpr(*rows.columns, f"{score} AS score")
+
+
+ASPECTS = (
+    _Measurement("weight", "quantity_tonnes", ["equip_id"], offset=1),
+    _Category("machine", "site_id", "equip_id"),
+    _Category("crew", "crew_id", "equip_id"),
+    _Category("hour", "hour", "shift"),
+    _Category("material", "material", "site_id"),
+    _Measurement("grade", "grade", ["site_id", "material"], offset=0.01),
+)
+
+
+def _describe_loads(events: DataFrame, equipment: DataFrame, crews: DataFrame, samples: DataFrame) -> DataFrame:
+    return (
         events.join(assays_by_event(samples), "event_id", "left")
         .join(equipment.selectExpr("equip_id", "site_id AS home_site_id"), "equip_id", "left")
         .join(crews.select("crew_id", folded_label("shift").alias("shift")), "crew_id", "left")
-        .withColumn("material", folded_label("material_type"))
-        .selectExpr(
+        .select(
             "event_id",
             "site_id",
+            "home_site_id",
             "equip_id",
             "crew_id",
             "shift",
-            "material",
-            "site_id = home_site_id AS is_at_home",
-            "hour(event_time) AS hour",
-            "log1p(quantity_tonnes) AS weight",
-            "ln(0.01 + try_divide(CAST(grade_sum AS DOUBLE), grade_count)) AS grade",
+            "quantity_tonnes",
+            F.hour("event_time").alias("hour"),
+            folded_label("material_type").alias("material"),
+            float_ratio("grade_sum", "grade_count").alias("grade"),
         )
     )
-    postings = pin(loads.groupBy("equip_id", "site_id", "crew_id").count())
-    norms = [
-        (["equip_id"], _spread(loads, ["equip_id"], "weight")),
-        (["equip_id", "site_id"], _rarity(postings, "equip_id", "site_id", "machine_rarity")),
-        (["equip_id", "crew_id"], _rarity(postings, "equip_id", "crew_id", "crew_rarity")),
-        (["shift", "hour"], _rarity(loads.groupBy("shift", "hour").count(), "shift", "hour", "hour_rarity")),
-        (["site_id", "material"], _rarity(loads.groupBy("site_id", "material").count(), "site_id", "material", "material_rarity")),
-        (["site_id", "material"], _spread(loads, ["site_id", "material"], "grade")),
-    ]
-    for key, norm in norms:
-        loads = join_alike(loads, as_lookup(norm), key, norm.columns[-1], how="left")
-
-    scores = {
-        "weight": _distance_score("weight"),
-        "machine": "IF(is_at_home, 0, machine_rarity)",
-        "crew": "crew_rarity",
-        "hour": "hour_rarity",
-        "material": "material_rarity",
-        "grade": _distance_score("grade"),
-    }
-    largest = f"greatest({', '.join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)})"
-    return loads.selectExpr(
-        "event_id", "site_id", *(f"coalesce({scores[aspect]}, 0D) AS {aspect}_score" for aspect in ASPECTS)
-    ).selectExpr(
-        "*",
-        f"{' + '.join(f'{aspect}_score' for aspect in ASPECTS)} AS anomaly_score",
-        f"IF({largest}.score > 0, {largest}.aspect, NULL) AS main_aspect",
+
+
+def oddity_scores(events: DataFrame, equipment: DataFrame, crews: DataFrame, samples: DataFrame) -> DataFrame:
+    """Per event: an `<aspect>_score` for each of `ASPECTS`, their sum `anomaly_score`, and the `main_aspect`."""
+    rows = loads = pin(_describe_loads(events, equipment, crews, samples))
+    for aspect in ASPECTS:
+        rows = aspect.scored(rows, loads).selectExpr(*rows.columns, f"coalesce(score, 0D) AS {aspect.name}_score")
+
+    scores = [f"{aspect.name}_score" for aspect in ASPECTS]
+    names = " ".join(f"WHEN {aspect.name}_score THEN '{aspect.name}'" for aspect in ASPECTS)
+    return rows.withColumn("machine_score", F.expr("IF(site_id = home_site_id, 0D, machine_score)")).selectExpr(
+        "event_id",
+        "site_id",
+        *scores,
+        f"{' + '.join(scores)} AS anomaly_score",
+        f"CASE nullif(greatest({', '.join(scores)}), 0) {names} END AS main_aspect",
     )

@@ -2,7 +2,7 @@
 
 A site's tonnage is modelled as level x calendar x habit:
 
-- the *calendar* factor is how much the whole group moves on that weekday, and on a holiday;
+- the *calendar* factor is how much the whole group usually moves on that weekday, and on a holiday;
 - the *level* is the site's recent tonnage per unit of calendar factor, idle days included;
 - the *habit* factor is the median outcome, against level x calendar, of all past forecasts for sites
   that worked about as regularly and had been idle about as long. It learns that a site which has stood
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.times import DayRange, date_sql
-from haulbook.models.median_factors import median
+from haulbook.models.quantiles import binned_quantiles
 from haulbook.operators.forecast import HORIZON_DAYS, latest_weighted_mean
 from haulbook.operators.production import REPORT_KEY, weighed_totals
 from haulbook.sources.scratch import pin
@@ -27,40 +27,45 @@ from haulbook.sources.scratch import pin
 _BY_DATE = "PARTITION BY site_id ORDER BY report_date"
 # The level adds up these trailing spans of days, so that the latest week counts most.
 _LEVEL_SPANS = (7, 14, 28)
+# Towards the level, a day counts for at most this many of the site's median working days.
+_FREAK_DAY = 4
 _REGULARITY_BANDS = 8
 _MAX_IDLE_BAND = 4
 _MIN_EXAMPLES_PER_HABIT = 20
 
 
-def _site_calendar(daily: DataFrame, holidays: DataFrame, last_day: date) -> DataFrame:
+def _site_days(daily: DataFrame, holidays: DataFrame, last_day: date) -> DataFrame:
     """Every day from each site's first up to `last_day`, with its `tonnes`, `weekday` and `is_holiday`."""
     return (
         daily.groupBy("site_id")
-        .agg(F.expr("min(report_date) AS opened"))
-        .selectExpr("site_id", f"explode(sequence(opened, {date_sql(last_day)})) AS report_date")
+        .agg(F.expr("min(report_date) AS opened"), F.expr("median(nullif(total_tonnes, 0)) AS usual_day"))
+        .selectExpr("*", f"explode(sequence(opened, {date_sql(last_day)})) AS report_date")
         .join(daily, REPORT_KEY, "left")
         .join(holidays, F.expr("report_date = holiday_date"), "left")
         .selectExpr(
             *REPORT_KEY,
-            "CAST(coalesce(total_tonnes, 0) AS DOUBLE) AS tonnes",
+            "usual_day",
+            "coalesce(total_tonnes, 0) AS tonnes",
             "weekday(report_date) AS weekday",
             "holiday_date IS NOT NULL AS is_holiday",
         )
     )
 
 
-def _calendar_factor(past: DataFrame) -> str:
-    """SQL for a day's calendar factor, fitted from the 14 totals by weekday and holiday."""
-    totals = past.groupBy("weekday", "is_holiday").agg(F.sum("tonnes"), F.count("*")).collect()
-    usual = {weekday: tonnes / days for weekday, is_holiday, tonnes, days in totals if not is_holiday}
-    if not any(usual.values()):
-        return "1D"
-    overall = sum(usual.values()) / len(usual)
-    on_holidays = [(tonnes, days * usual.get(weekday, overall)) for weekday, is_holiday, tonnes, days in totals if is_holiday]
-    expected = sum(expected for _, expected in on_holidays)
-    holiday = sum(tonnes for tonnes, _ in on_holidays) / expected if expected else 1.0
-    by_weekday = ", ".join(f"{usual.get(weekday, overall) / overall}D" for weekday in range(7))
-    return f"array({by_weekday})[weekday] * IF(is_holiday, {holiday}D, 1D)"
+def _with_calendar_factor(days: DataFrame) -> DataFrame:
+    """Add `calendar`, from the medians over the dates on which anything was moved."""
+    worked = (
+        days.groupBy("report_date", "weekday", "is_holiday")
+        .agg(F.expr("CAST(sum(tonnes) AS DOUBLE) / count(*) AS per_site"))
+        .where("per_site > 0")
+    )
+    weekdays = worked.where("NOT is_holiday").groupBy("weekday").agg(F.expr("median(per_site) AS usual"))
+    holidays = worked.join(weekdays, "weekday").groupBy("is_holiday").agg(F.expr("median(per_site / usual) AS share"))
+    return (
+        days.join(weekdays, "weekday", "left")
+        .join(holidays, "is_holiday", "left")
+        .selectExpr(*days.columns, "coalesce(usual, 0) * coalesce(share, 1) AS calendar")
+    )
 
 
 def _forecasts_from_every_day(days: DataFrame, horizon: int) -> DataFrame:
@@ -73,48 +78,42 @@ def _forecasts_from_every_day(days: DataFrame, horizon: int) -> DataFrame:
     days_idle = f"datediff(report_date, max(IF(tonnes > 0, report_date, NULL)) OVER ({_BY_DATE}))"
     coming = f"OVER ({_BY_DATE} ROWS BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING)"
     return (
-        days.selectExpr(
+        days.selectExpr("*", f"least(tonnes, {_FREAK_DAY} * usual_day) AS counted")
+        .selectExpr(
             *REPORT_KEY,
-            f"coalesce(try_divide({trailing('tonnes')}, {trailing('calendar')}), 0) AS level",
+            f"coalesce(try_divide({trailing('counted')}, {trailing('calendar')}), 0) AS level",
             f"floor({share_worked} * {_REGULARITY_BANDS}) AS regularity",
             f"least(floor(log2({days_idle} + 1)), {_MAX_IDLE_BAND}) AS idleness",
             f"collect_list(struct(report_date AS forecast_date, tonnes, calendar)) {coming} AS coming",
         )
-        .selectExpr("*", "inline(coming)")
-        .selectExpr(*REPORT_KEY, "regularity", "idleness", "forecast_date", "tonnes", "level * calendar AS plain")
+        .selectExpr(*REPORT_KEY, "level", "regularity", "idleness", "inline(coming)")
+        .selectExpr("*", "level * calendar AS plain")
     )
 
 
 def learned_forecast(daily: DataFrame, holidays: DataFrame, first_day: date, horizon: int = HORIZON_DAYS) -> DataFrame:
     """`predicted_tonnes` per site for `horizon` days from `first_day`, from the totals before that day alone."""
-    cutoff = date_sql(first_day)
+    cutoff, habit = date_sql(first_day), ["regularity", "idleness"]
     known = daily.where(f"report_date < {cutoff}")
-    days = pin(_site_calendar(known, holidays, first_day + timedelta(days=horizon - 1)))
-    days = days.selectExpr("*", f"{_calendar_factor(days.where(f'report_date < {cutoff}'))} AS calendar")
-    forecasts = _forecasts_from_every_day(days, horizon)
-    habits = (
-        forecasts.where(f"forecast_date < {cutoff} AND plain > 0")
-        .groupBy("regularity", "idleness")
-        .agg(F.expr(f"{median('tonnes / plain')} AS habit"), F.expr("count(*) AS examples"))
-        .where(f"examples >= {_MIN_EXAMPLES_PER_HABIT}")
-    )
+    days = pin(_site_days(known, holidays, first_day + timedelta(days=horizon - 1)))
+    forecasts = _forecasts_from_every_day(_with_calendar_factor(days), horizon)
+    come_due = forecasts.where(f"forecast_date < {cutoff}")
+    habits = binned_quantiles(come_due, habit, "try_divide(tonnes, plain)", factor=0.5)
     return (
         forecasts.where(f"report_date = date_sub({cutoff}, 1)")
-        .join(habits, ["regularity", "idleness"], "left")
-        .selectExpr("site_id", "forecast_date", "greatest(plain * coalesce(habit, 1), 0D) AS predicted_tonnes")
+        .join(habits.where(f"support >= {_MIN_EXAMPLES_PER_HABIT}"), habit, "left")
+        .selectExpr("site_id", "forecast_date", "greatest(plain * coalesce(factor, 1), 0D) AS predicted_tonnes")
     )
 
 
 def held_out_week(events: DataFrame, holidays: DataFrame, first_day: date) -> DataFrame:
     """The learned forecast of the week from `first_day` beside the weighted-mean forecast and what was moved."""
+    key = ["site_id", "forecast_date"]
     daily = pin(weighed_totals(events, DayRange(last=first_day + timedelta(days=HORIZON_DAYS - 1))))
-    actuals = daily.selectExpr("site_id", "report_date AS forecast_date", "total_tonnes")
     baselines = latest_weighted_mean(daily.where(f"report_date < {date_sql(first_day)}"))
     return (
         learned_forecast(daily, holidays, first_day)
         .join(baselines.selectExpr("site_id", "predicted_tonnes AS baseline_tonnes"), "site_id")
-        .join(actuals, ["site_id", "forecast_date"], "left")
-        .selectExpr(
-            "site_id", "forecast_date", "coalesce(total_tonnes, 0) AS actual_tonnes", "baseline_tonnes", "predicted_tonnes"
-        )
+        .join(daily.withColumnRenamed("report_date", "forecast_date"), key, "left")
+        .selectExpr(*key, "coalesce(total_tonnes, 0) AS actual_tonnes", "baseline_tonnes", "predicted_tonnes")
     )

@@ -24,10 +24,7 @@ def _best_clustering(points: DataFrame, segments: int, total_variation: float) -
     """k-means over distinct weighted points, started afresh if it leaves a segment empty or fits badly."""
     attempts = []
     for seed in range(_MAX_STARTS):
-        k_means = KMeans(
-            k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="count", predictionCol="segment"
-        )
-        model = k_means.fit(points)
+        model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="count").fit(points)
         summary = model.summary
         unused, cost = segments - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost
         if not unused and cost <= _GOOD_ENOUGH * total_variation:
@@ -36,19 +33,27 @@ def _best_clustering(points: DataFrame, segments: int, total_variation: float) -
     return min(attempts)[-1]
 
 
-def equipment_segments(events: DataFrame, segments: int = 4) -> DataFrame:
-    """Cluster the machines by their standardized active days, loads per day and mean load."""
-    usage = (
+def _usage(events: DataFrame) -> DataFrame:
+    # Dividing whole kilograms gives machines with equal means the very same double.
+    mean_load = float_ratio("sum(quantity_tonnes) * 1000", "count(*) * 1000")
+    return (
         dated(events.where("quantity_tonnes IS NOT NULL"))
         .groupBy("equip_id")
         .agg(
             F.expr("count(DISTINCT report_date) AS active_days"),
             F.expr("count(*) / count(DISTINCT report_date) AS loads_per_day"),
-            float_ratio("sum(quantity_tonnes) * 1000", "count(*) * 1000").alias("mean_load"),
+            mean_load.alias("mean_load"),
         )
     )
+
+
+def equipment_segments(events: DataFrame, segments: int = 4) -> DataFrame:
+    """Cluster the machines by their standardized active days, loads per day and mean load.
+
+    Segments are numbered from the least to the most active.
+    """
     spread = "struct(avg({0}) AS mean, IF(min({0}) = max({0}), 0D, stddev_pop({0})) AS deviation)"
-    usage, spreads = pin_observed(usage, **{measure: spread.format(measure) for measure in _MEASURES})
+    usage, spreads = pin_observed(_usage(events), **{measure: spread.format(measure) for measure in _MEASURES})
     scores = [f"({measure} - {mean}D) / {deviation}D" for measure, (mean, deviation) in spreads.items() if deviation]
     if not scores:
         return usage.selectExpr("*", "0 AS segment")
@@ -58,4 +63,7 @@ def equipment_segments(events: DataFrame, segments: int = 4) -> DataFrame:
     points, seen = pin_observed(placed.groupBy("point").count(), points="count(*)", machines="sum(count)")
     total_variation = len(scores) * seen["machines"]
     model = _best_clustering(points.withColumn("features", features), min(segments, seen["points"]), total_variation)
-    return model.transform(placed.withColumn("features", features)).select(*usage.columns, "segment")
+
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    segment = F.get(F.lit([sorted(centres).index(centre) for centre in centres]), "prediction")
+    return model.transform(placed.withColumn("features", features)).select(*usage.columns, segment.alias("segment"))

@@ -111,9 +111,13 @@ def with_arrival_baseline(
     arriving = events.withColumn("_arrival_date", date_of(clock))
     counted = f"IF(event_time >= date_sub(_arrival_date, {days}), quantity_tonnes, NULL)"
     same_day = Ordering.of(arriving, ["site_id", "_arrival_date"], [clock, "event_id"], row_count)
+    openings = _opening_baselines(arriving, history, days)
+    if same_day.cuts:
+        # Uncut, the window leaves the events partitioned just as this join needs them.
+        openings = as_lookup(openings)
     return (
         same_day.running_sums(arriving, _day_tonnes=counted, _day_loads=f"nvl2({counted}, 1, 0)")
-        .join(_opening_baselines(arriving, history, days), ["site_id", "_arrival_date"], "left")
+        .join(openings, ["site_id", "_arrival_date"], "left")
         .selectExpr(
             *events.columns,
             "_opening_tonnes + _day_tonnes AS baseline_tonnes",

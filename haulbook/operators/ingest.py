@@ -6,7 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from haulbook.operators.joins import named_by
+from haulbook.operators.joins import named_by, splittable
 from haulbook.operators.policy import WEEKDAYS, operation_allowed
 from haulbook.operators.rules import Rules, any_of, first_match
 from haulbook.sources.schemas import EXTRACTION_EVENT, LAB_SAMPLE, PUBLIC_HOLIDAYS
@@ -47,7 +47,7 @@ def judge_deliveries(deliveries: DataFrame, events: DataFrame) -> DataFrame:
         "out_of_range": any_of(rules.out_of_range_once_rounded),
         "unknown_event": any_of(rules.orphaned),
     }
-    assayed_events = named_by(events, deliveries, "event_id")
+    assayed_events = splittable(named_by(events, deliveries, "event_id"), "event_id")
     return rules.look_up_parents(deliveries.distinct(), lambda _: assayed_events).selectExpr(
         *deliveries.columns, f"{first_match(faults, 'accepted')} AS outcome"
     )

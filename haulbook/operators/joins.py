@@ -1,4 +1,4 @@
-"""Joins that spare a large table a shuffle when the other side turns out to be small."""
+"""Join helpers for large tables and hot keys."""
 
 from __future__ import annotations
 
@@ -28,6 +28,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_within_limit(*pin_counted(rows))
 
 
+def splittable(lookup: DataFrame, key: str) -> DataFrame:
+    """Make Spark forget that a join or aggregate has left `lookup` partitioned by its numeric `key`.
+
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
+    """
+    return lookup.withColumn(key, F.expr(f"{key} + 0"))
+
+
 def named_by(table: DataFrame, feed: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
     """The rows of `table` whose key occurs in `feed`.
 
@@ -39,6 +47,14 @@ def named_by(table: DataFrame, feed: DataFrame, key: str, at_most: int | None =
     return table.join(keys if at_most is None else broadcast_within_limit(keys, at_most), key, "left_semi")
 
 
+def from_lowest_key(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """`table` without the keys below all of those in `rows`, which no join with `rows` could match.
+
+    Ids mostly grow with time, so for recent `rows` the scan skips nearly all files by their statistics.
+    """
+    return table.where(F.col(key) >= rows.select(F.min(key)).scalar())
+
+
 def join_alike(rows: DataFrame, other: DataFrame, key: Sequence[str], *added: str, how: str = "inner") -> DataFrame:
     """Add the columns `added` of `other`, matching on a key in which null is a value of its own."""
     same_key = " AND ".join(f"own.{column} <=> other.{column}" for column in key)

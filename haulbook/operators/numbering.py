@@ -22,7 +22,8 @@ def assign_ids(rows: DataFrame, id_column: str, start: int, order_by: Sequence[s
 
     `order_by` must identify a row; nulls sort last. Rows are range-partitioned, counted within each
     partition and checkpointed, so an id does not depend on the input's layout and cannot change when
-    a task is retried. Only one row count per partition leaves the executors.
+    a task is retried. Only one row count per partition leaves the executors. Range partitioning reads
+    its input twice, so costly `rows` are best pinned first.
     """
     order = [F.desc("_wanted"), *map(F.asc_nulls_last, order_by)]
     placed = pin(

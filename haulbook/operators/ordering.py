@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from haulbook.operators.joins import join_alike
 from haulbook.session import MIN_SLICE_ROWS
 
 _SLICES_PER_PARTITION = 4
@@ -33,6 +34,13 @@ class _Fold:
     slice_summary: str
     combined: str
 
+    def windows(
+        self, terms: Mapping[str, str], partition: Sequence[str], order: Sequence[str], frame_end: str | None = None
+    ) -> list[str]:
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {frame_end or self.frame_end}"
+        window = f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)} {frame}"
+        return [f"{self.running.format(term=term)} OVER ({window}) AS {name}" for name, term in terms.items()]
+
 
 _SUM = _Fold(
     running="sum(coalesce({term}, 0))",
@@ -120,29 +128,24 @@ class Ordering:
         return rows.drop("_key")
 
     def _fold(self, rows: DataFrame, fold: _Fold, terms: Mapping[str, str]) -> DataFrame:
-        group, order = ", ".join(self.group), ", ".join(self.order)
-
-        def running(terms: Mapping[str, str], partition: str, sort: str, frame_end: str) -> list[str]:
-            window = f"PARTITION BY {partition} ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND {frame_end}"
-            return [f"{fold.running.format(term=term)} OVER ({window}) AS {name}" for name, term in terms.items()]
-
         if not self.cuts:
-            return rows.selectExpr("*", *running(terms, group, order, fold.frame_end))
-
-        sliced = self.sliced(rows)
-        own = sliced.selectExpr("*", *running(terms, f"{group}, _slice", order, fold.frame_end))
+            return rows.selectExpr("*", *fold.windows(terms, self.group, self.order))
+        sliced, same_slice = self.sliced(rows), (*self.group, "_slice")
+        own = sliced.selectExpr("*", *fold.windows(terms, same_slice, self.order))
+        # There is one carried row per slice of a hot group, so the number of cuts bounds the broadcast.
+        carried = F.broadcast(self._carried(sliced, fold, terms))
+        joined = join_alike(own, carried, same_slice, *(f"_carried_{name}" for name in terms), how="left")
+        combined = [f"{fold.combined.format(own=name, carried=f'_carried_{name}')} AS {name}" for name in terms]
+        return joined.selectExpr(*rows.columns, *combined)
+
+    def _carried(self, sliced: DataFrame, fold: _Fold, terms: Mapping[str, str]) -> DataFrame:
+        """For each slice of a hot group, the running values as the slices before it leave them."""
+        order = ", ".join(self.order)
         summaries = [f"{fold.slice_summary.format(term=term, order=order)} AS {name}" for name, term in terms.items()]
-        carried = (
+        so_far = fold.windows({f"_carried_{name}": name for name in terms}, self.group, ["_slice"], "1 PRECEDING")
+        return (
             sliced.where(self._is_hot)
             .groupBy(*self.group, "_slice")
             .agg(*map(F.expr, summaries))
-            .selectExpr(*self.group, "_slice", *running({name: name for name in terms}, group, "_slice", "1 PRECEDING"))
-        )
-        same_slice = " AND ".join(f"own.{column} <=> carried.{column}" for column in (*self.group, "_slice"))
-        combined = [fold.combined.format(own=f"own.{name}", carried=f"carried.{name}") + f" AS {name}" for name in terms]
-        # There is one carried row per slice of a hot group, so the number of cuts bounds the broadcast.
-        return (
-            own.alias("own")
-            .join(F.broadcast(carried.alias("carried")), F.expr(same_slice), "left")
-            .selectExpr(*(f"own.{column}" for column in rows.columns), *combined)
+            .selectExpr(*self.group, "_slice", *so_far)
         )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
-from haulbook.operators.joins import named_by
+from haulbook.operators.joins import from_lowest_key, named_by, splittable
 from haulbook.sources import schemas
 from haulbook.sources.schemas import ID, TEXT
 from haulbook.sources.tables import Field, Table
@@ -44,7 +44,8 @@ class Intake:
 
     def unhandled(self, tx: Transaction, rows: DataFrame) -> DataFrame:
         """The rows that have no receipt yet."""
-        return rows.join(named_by(tx.read(self.receipts), rows, self.unit), self.unit, "left_anti")
+        receipts = named_by(from_lowest_key(tx.read(self.receipts), rows, self.unit), rows, self.unit)
+        return rows.join(splittable(receipts, self.unit), self.unit, "left_anti")
 
     def issue_receipts(self, tx: Transaction, units: DataFrame, stored_id: str = "NULL") -> None:
         tx.append(self.receipts, units.selectExpr(self.unit, "outcome", f"{stored_id} AS stored_id"))

@@ -29,7 +29,7 @@ STAGED_EVENT = Table(
     "staged_event",
     (
         Field("line_id", ID),
-        *(field for field in EXTRACTION_EVENT.fields if not field.set_by_store),
+        *EXTRACTION_EVENT.sent_fields,
         Field("time_defaulted", BooleanType()),
     ),
 )

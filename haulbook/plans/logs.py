@@ -13,18 +13,19 @@ from haulbook.operators.policy import WEEKDAYS
 from haulbook.plans.intake import ALERTS, AUDIT_ENTRIES, IS_ACCEPTED
 from haulbook.plans.writes import append_numbered
 from haulbook.sources.schemas import ANOMALY_LOG, AUDIT_LOG, EXTRACTION_EVENT, PUBLIC_HOLIDAYS
+from haulbook.sources.scratch import pin
 from haulbook.sources.warehouse import Transaction
 
 
 def detect_anomalies(tx: Transaction, as_of: datetime, event_ids: DataFrame | None = None) -> DataFrame:
     """Check all stored events, or the given ones, against today's baselines. Checking twice logs twice."""
-    found = anomalies.detect_anomalies(tx.read(EXTRACTION_EVENT), as_of, event_ids)
+    found = pin(anomalies.detect_anomalies(tx.read(EXTRACTION_EVENT), as_of, event_ids))
     return append_numbered(tx, ANOMALY_LOG, found, ["event_id"]).rows.select(*ANOMALY_LOG.columns, "deviation_pct")
 
 
 def log_past_anomalies(tx: Transaction) -> DataFrame:
     """Log what the volume rule would have found as the stored events were recorded, for a loaded history."""
-    found = anomalies.arrival_anomalies(tx.read(EXTRACTION_EVENT))
+    found = pin(anomalies.arrival_anomalies(tx.read(EXTRACTION_EVENT)))
     return append_numbered(tx, ANOMALY_LOG, found, ["log_time", "event_id"]).rows.select(ANOMALY_LOG.columns)
 
 
@@ -47,4 +48,4 @@ def log_audit(tx: Transaction, entries: DataFrame, as_of: datetime | None = None
 def audit_statements(tx: Transaction, changes: DataFrame, blocked_days: Collection[int] = WEEKDAYS) -> DataFrame:
     """Log whether the calendar allows each statement of a change feed, without applying any."""
     trail = audit.audit_statements(changes, tx.read(PUBLIC_HOLIDAYS), blocked_days)
-    return as_stored(append_numbered(tx, AUDIT_LOG, trail, ["statement_id"]).rows, AUDIT_LOG, keep=["statement_id"])
+    return append_numbered(tx, AUDIT_LOG, trail, ["statement_id"]).rows.select("statement_id", *AUDIT_LOG.columns)

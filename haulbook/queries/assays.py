@@ -18,7 +18,8 @@ def contained_metal(spark: SparkSession, data_dir: str) -> DataFrame:
 CONTAINED_METAL_SQL = f"""
 WITH loads AS (
     SELECT event_id, site_id, {sql.MATERIAL} AS material, avg(assay_grade) AS grade,
-           max(quantity_tonnes) * (1 - coalesce(avg(moisture_pct) FILTER (moisture_pct BETWEEN 0 AND 100), 0) / 100) AS dry
+           max(quantity_tonnes)
+               * (1 - coalesce(avg(moisture_pct) FILTER (moisture_pct BETWEEN 0 AND 100), 0) / 100) AS dry
     FROM extraction_event JOIN lab_sample USING (event_id) WHERE quantity_tonnes > 0 GROUP BY 1, 2, 3)
 SELECT site_id, material, count(*) AS assayed_events, sum(dry) AS dry_tonnes, sum(dry * grade / 100) AS metal_tonnes,
        sum(dry * grade) / nullif(sum(dry), 0) AS weighted_grade

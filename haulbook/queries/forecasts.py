@@ -28,7 +28,8 @@ def forecast_misses(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSH
 FORECAST_MISSES_SQL = f"""
 WITH {_REPORTED}, {_EARLIER_TOTALS}
 SELECT site_id, day AS report_date, predicted_tonnes, actual,
-       {sql.half_up("100 * CAST(actual - predicted_tonnes AS DECIMAL(24, 3))", "predicted_tonnes", 24, 2)} AS deviation_pct
+       {sql.half_up("100 * CAST(actual - predicted_tonnes AS DECIMAL(24, 3))", "predicted_tonnes", 24, 2)}
+           AS deviation_pct
 FROM {sql.weighted_mean("earlier", by="site_id, day, actual")}
 WHERE predicted_tonnes > 0 AND abs(actual - predicted_tonnes) > 0.3 * predicted_tonnes
 """

@@ -87,8 +87,7 @@ WITH statements AS (
     SELECT *, {sql.is_open("op_time")} AS allowed, count(*) OVER (PARTITION BY statement_id) AS size
     FROM (SELECT DISTINCT * FROM event_change)
     QUALIFY change_id = min(change_id) OVER (PARTITION BY statement_id))
-SELECT statement_id, 3999 + row_number() OVER (ORDER BY statement_id) AS audit_id, op_time AS audit_time,
-       nullif(username, '') AS username,
+SELECT statement_id, 3999 + row_number() OVER (ORDER BY statement_id) AS audit_id, op_time AS audit_time, username,
        if(allowed, 'DML', 'BATCH_CHECK') AS operation,
        'EXTRACTION_EVENT' AS table_name,
        if(allowed, 'rows=' || size, NULL) AS row_id,

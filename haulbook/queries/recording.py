@@ -36,8 +36,8 @@ def operation_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OPERATION_ALLOWED_SQL = f"""
 WITH chances AS (
-    SELECT request_id, submitted_at,
-           CAST(submitted_at AS DATE) + CAST(unnest(range(7 * (SELECT count(*) + 1 FROM public_holidays))) AS INTEGER) AS day
+    SELECT request_id, submitted_at, CAST(submitted_at AS DATE)
+           + CAST(unnest(range(7 * (SELECT count(*) + 1 FROM public_holidays))) AS INTEGER) AS day
     FROM extraction_request)
 SELECT request_id, min(day) = CAST(submitted_at AS DATE) AS allowed, min(day) AS next_open_date
 FROM chances WHERE {sql.is_open("day")} GROUP BY request_id, submitted_at
@@ -79,7 +79,8 @@ SELECT report_date, site_id, earlier.total_tonnes, later.avg_grade, EXISTS (
     SELECT 1 FROM {sql.JUDGED_DELIVERIES} JOIN extraction_event e USING (event_id)
     WHERE outcome = 'accepted' AND e.site_id = earlier.site_id AND CAST(event_time AS DATE) = earlier.report_date
 ) AS refreshed
-FROM {sql.daily_report()} earlier JOIN {sql.daily_report(samples=sql.OLD_AND_NEW_SAMPLES)} later USING (report_date, site_id)
+FROM {sql.daily_report()} earlier
+JOIN {sql.daily_report(samples=sql.OLD_AND_NEW_SAMPLES)} later USING (report_date, site_id)
 WHERE report_date BETWEEN '2025-05-29' AND '2025-06-28'
 """
 

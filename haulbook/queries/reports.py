@@ -18,12 +18,15 @@ from haulbook.queries import sql_parts as sql
 from haulbook.queries.common import SNAPSHOT_TIME, empty_warehouse, open_snapshot, reported_tonnage
 from haulbook.sources.schemas import ALERT_REQUEST, AUDIT_ENTRY, AUDIT_LOG
 from haulbook.sources.scratch import pin
+from haulbook.sources.warehouse import Warehouse
 
 
-def install_and_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Install the whole system in an empty folder, and count the rows of each table and report."""
-    snapshot, warehouse = open_snapshot(spark, data_dir), empty_warehouse(spark)
-    outputs = install(warehouse, snapshot, as_of)
+def install_and_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
+) -> DataFrame:
+    """Install the whole system, by default in a new folder, and count the rows of each table and report."""
+    warehouse = Warehouse(spark, output_dir) if output_dir else empty_warehouse(spark)
+    outputs = install(warehouse, open_snapshot(spark, data_dir), as_of)
     return row_counts(warehouse.view(), outputs)
 
 
@@ -63,7 +66,8 @@ def forecast_vs_actual(
 FORECAST_VS_ACTUAL_SQL = f"""
 WITH reported AS (SELECT * FROM {sql.daily_report()} WHERE report_date <= '2025-06-28'),
 known_then AS (SELECT * FROM reported WHERE report_date <= '2025-06-24'),
-week AS (SELECT *, DATE '2025-06-24' + unnest([1, 2, 3, 4, 5, 6, 7]) AS report_date FROM {sql.weighted_mean("known_then")})
+week AS (
+    SELECT *, DATE '2025-06-24' + unnest([1, 2, 3, 4, 5, 6, 7]) AS report_date FROM {sql.weighted_mean("known_then")})
 SELECT site_id, report_date AS forecast_date, predicted_tonnes, total_tonnes AS actual
 FROM week LEFT JOIN reported USING (site_id, report_date)
 """

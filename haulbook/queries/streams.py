@@ -38,7 +38,8 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         accepted.join(warehouse.read(EXTRACTION_EVENT), "event_id")
         .join(warehouse.read(ANOMALY_LOG), "event_id", "left")
-        .selectExpr("request_id", "event_id", "site_id", "event_time", "quantity_tonnes", "log_id IS NOT NULL AS anomalous")
+        .selectExpr("*", "log_id IS NOT NULL AS anomalous")
+        .select("request_id", "event_id", "site_id", "event_time", "quantity_tonnes", "anomalous")
     )
 
 
@@ -71,7 +72,8 @@ def stream_grade_refresh(spark: SparkSession, data_dir: str, as_of: datetime = S
 
 REGRADED_HISTORY_SQL = f"""
 SELECT report_date, site_id, earlier.total_tonnes, later.avg_grade
-FROM {sql.daily_report()} earlier JOIN {sql.daily_report(samples=sql.OLD_AND_NEW_SAMPLES)} later USING (report_date, site_id)
+FROM {sql.daily_report()} earlier
+JOIN {sql.daily_report(samples=sql.OLD_AND_NEW_SAMPLES)} later USING (report_date, site_id)
 WHERE report_date <= '2025-06-27'
 """
 

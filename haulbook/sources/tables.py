@@ -61,6 +61,11 @@ class Table:
         (column,) = self.key
         return column
 
+    @property
+    def sent_fields(self) -> list[Field]:
+        """The fields whose values come from outside."""
+        return [field for field in self.fields if not field.set_by_store]
+
     @property
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]

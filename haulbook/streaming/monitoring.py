@@ -10,6 +10,7 @@ from haulbook.functions.decimals import LOAD_TONNES, PERCENT, TOTAL_TONNES, sum_
 from haulbook.operators.anomalies import deviation_entries, loads_by_day, with_arrival_baseline
 from haulbook.plans.writes import append_numbered, pin_dated, upsert
 from haulbook.sources.schemas import ANOMALY_LOG, COUNT, DAY, ID, TIME
+from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.streaming.runner import start_job
@@ -46,7 +47,7 @@ def _flag_loads(tx: Transaction, events: DataFrame) -> None:
     seen = history.unionByName(loads_by_day(events)).groupBy(*BASELINE_STATE.key)
     tx.replace(BASELINE_STATE, seen.agg(F.expr("sum(tonnes) AS tonnes"), F.expr("sum(loads) AS loads")))
 
-    found = deviation_entries(with_arrival_baseline(events, history=history), "recorded_at")
+    found = pin(deviation_entries(with_arrival_baseline(events, history=history), "recorded_at"))
     tx.append(FLAGGED_LOAD, append_numbered(tx, ANOMALY_LOG, found, ["log_time", "event_id"]).rows)
 
 

@@ -70,7 +70,8 @@ class _Dice(random.Random):
 
     def past(self) -> datetime:
         on_the_hour = SATURDAY - timedelta(hours=self.randrange(24 * self.choice([10, 45, 119])))
-        return self.skewed([datetime(2025, 6, 24, 6), *[on_the_hour] * 6, datetime.fromisoformat(self.choice(EDGE_TIMES))])
+        on_an_edge = datetime.fromisoformat(self.choice(EDGE_TIMES))
+        return self.skewed([datetime(2025, 6, 24, 6), *[on_the_hour] * 6, on_an_edge])
 
     def ahead(self) -> datetime:
         return SATURDAY + timedelta(days=self.skewed([0, 1, 1, 2, 7, 15, 15]), minutes=self.randrange(3))
@@ -80,13 +81,16 @@ class _Dice(random.Random):
         self.shuffle(repeated)
         return repeated
 
+    def tonnes(self) -> Any:
+        return self.mostly(self.skewed([100, 70, 130, self.randrange(200_000) / 1000]), [None, 0, "0.001"])
+
     def load(self) -> Record:
         return {
             "site_id": self.skewed(SITES[:-1]),
             "equip_id": self.skewed(MACHINES[:-1]),
             "crew_id": self.skewed(CREWS[:-1]),
             "event_time": self.mostly(self.past(), [None, datetime(2025, 7, 3, 9), datetime(2026, 1, 1)], 0.06),
-            "quantity_tonnes": self.mostly(self.skewed([100, 70, 130, self.randrange(200_000) / 1000]), [None, 0, "0.001"]),
+            "quantity_tonnes": self.tonnes(),
             "material_type": self.choice(TEXTS),
             "recorded_by": self.choice(TEXTS),
         }
@@ -155,7 +159,8 @@ def _changes(dice: _Dice) -> list[Record]:
             ]
             times = [dice.ahead() for _ in rows]
         for row, time in zip(rows, times):
-            changes.append(row | {"statement_id": statement_id, "op_time": time, "username": dice.choice(["ana", "bo"])})
+            sender = dice.choice(["ana", "bo"])
+            changes.append(row | {"statement_id": statement_id, "op_time": time, "username": sender})
     return [row | {"change_id": number} for row, number in zip(changes, dice.sample(range(5000), len(changes)))]
 
 
@@ -173,10 +178,11 @@ def _alerts(dice: _Dice) -> list[Record]:
 
 
 def _audit_entries(dice: _Dice) -> list[Record]:
+    midnight = datetime(2025, 3, 9)
     return [
         {
             "entry_id": number,
-            "audit_time": datetime(2025, 3, 9) + timedelta(seconds=600 * dice.skewed(list(range(9, 70))) + dice.randrange(2)),
+            "audit_time": midnight + timedelta(seconds=600 * dice.skewed(list(range(9, 70))) + dice.randrange(2)),
             "username": dice.skewed(["ana", "Ana", "bo", "", "矿" * 34]),
             "operation": dice.mostly("EDIT", [None, "", "x" * 20, "x" * 21]),
             "table_name": dice.choice([None, "", "CREW", "crew"]),
@@ -190,7 +196,7 @@ def _audit_entries(dice: _Dice) -> list[Record]:
 
 def _load_lines(dice: _Dice) -> list[Record]:
     """Lines whose keys and parents come from a pool so small that they keep meeting each other."""
-    lines = []
+    lines, numbers = [], ["quantity_tonnes", "capacity_tonnes", "assay_grade", "moisture_pct"]
     for line_id in range(700):
         row = {
             "site_id": dice.choice([7, 7, *range(20, 60, 4)]),
@@ -202,7 +208,7 @@ def _load_lines(dice: _Dice) -> list[Record]:
             "event_time": dice.mostly("2025-03-09 02:30:00", [None, *WRONG_TIMES], 0.3),
             "received_time": dice.mostly("2025-06-01 10:00:00", WRONG_TIMES),
             "recorded_at": "never sent",
-            **dict.fromkeys(["quantity_tonnes", "capacity_tonnes", "assay_grade", "moisture_pct"], dice.choice([7, 1.0005, 2.5e-7])),
+            **dict.fromkeys(numbers, dice.choice([7, 1.0005, 2.5e-7])),
             **dict.fromkeys(["site_name", "equip_name", "crew_name", "material_type", "lab_technician"], ' "é" '),
         }
         for _ in range(2):
@@ -210,7 +216,8 @@ def _load_lines(dice: _Dice) -> list[Record]:
         del row[dice.skewed(["event_time", *row])]
         payload = dice.mostly(json.dumps(row).replace("Infinity", "1e400"), BROKEN_PAYLOADS, 0.15)
         table_name = dice.skewed(["extraction_event", "lab_sample", *(table.name for table in schemas.RECORD_TABLES)])
-        lines.append({"line_id": line_id, "table_name": dice.mostly(table_name, [None, "CREW"], 0.02), "payload": payload})
+        table_name = dice.mostly(table_name, [None, "CREW"], 0.02)
+        lines.append({"line_id": line_id, "table_name": table_name, "payload": payload})
     return lines
 
 

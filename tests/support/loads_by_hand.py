@@ -53,7 +53,7 @@ def overflows(table: Table, row: Record) -> bool:
         match field.type, row.get(field.name):
             case LongType(), int(number) if not -(2**63) <= number < 2**63:
                 return True
-            case DecimalType(precision=digits, scale=scale), Decimal() as number if abs(number) >= 10 ** (digits - scale):
+            case DecimalType() as kind, Decimal() as number if abs(number) >= 10 ** (kind.precision - kind.scale):
                 return True
     return False
 

@@ -7,7 +7,15 @@ import pytest
 from haulbook.operators import anomalies
 from haulbook.plans import logs
 from haulbook.plans.intake import ALERTS, AUDIT_ENTRIES
-from haulbook.sources.schemas import ALERT_REQUEST, ANOMALY_LOG, AUDIT_ENTRY, AUDIT_LOG, EVENT_CHANGE, EXTRACTION_EVENT, MINE_SITE
+from haulbook.sources.schemas import (
+    ALERT_REQUEST,
+    ANOMALY_LOG,
+    AUDIT_ENTRY,
+    AUDIT_LOG,
+    EVENT_CHANGE,
+    EXTRACTION_EVENT,
+    MINE_SITE,
+)
 from tests.support.builders import DIMENSIONS, HOLIDAY, MONDAY, SATURDAY, change, event, frame, stock
 from tests.support.compare import sorted_rows
 

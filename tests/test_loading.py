@@ -50,7 +50,8 @@ def test_bulk_load_stores_or_quarantines_every_line_once(spark, data_dir):
 
     assert_same_rows(first, [(line_id, table_name, outcome) for line_id, table_name, _, outcome in lines])
     assert second.isEmpty()
-    assert_same_rows(warehouse.read(loading.LOAD_QUARANTINE), [("june", *line) for line in lines if line[-1] != "loaded"])
+    rejected = [("june", *line) for line in lines if line[-1] != "loaded"]
+    assert_same_rows(warehouse.read(loading.LOAD_QUARANTINE), rejected)
     for table in RECORD_TABLES:
         assert_same_rows(warehouse.read(table), [row.values() for row in tables[table].values()])
 

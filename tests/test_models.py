@@ -7,7 +7,7 @@ from datetime import date, datetime
 import numpy as np
 import pytest
 
-from haulbook.models.oddity import ASPECTS, oddity_scores
+from haulbook.models.oddity import oddity_scores
 from haulbook.models.segments import equipment_segments
 from haulbook.queries import flags, fleet, models
 from haulbook.queries import sql_parts as sql
@@ -124,7 +124,8 @@ def test_every_event_gets_a_role_and_a_plausible_grade(spark, awkward_dir, tight
 
 def test_every_event_gets_a_role_and_a_plausible_weight(spark, awkward_dir, tight_limits):
     result = models.expected_load_model(spark, awkward_dir)
-    statement = f"SELECT event_id, {_role('quantity_tonnes')}, quantity_tonnes, true AS is_plausible FROM extraction_event"
+    statement = f"""
+        SELECT event_id, {_role("quantity_tonnes")}, quantity_tonnes, true AS is_plausible FROM extraction_event"""
     checked = result.selectExpr("* EXCEPT (expected_tonnes)", "expected_tonnes BETWEEN 0 AND 1e9 AS is_plausible")
     assert_matches_sql(checked, awkward_dir, statement)
 
@@ -140,9 +141,8 @@ def test_every_event_gets_a_role_and_a_plausible_weight(spark, awkward_dir, tigh
 )
 def test_held_out_values_do_not_reach_the_model(spark, sample_dir, tmp_path, model, cutoff, columns):
     records = read_records(sample_dir)
-    held_out = {
-        row["event_id"] for row in records[EXTRACTION_EVENT] if not row["event_time"] or row["event_time"].date() >= cutoff
-    }
+    times = {row["event_id"]: row["event_time"] for row in records[EXTRACTION_EVENT]}
+    held_out = {event_id for event_id, time in times.items() if not time or time.date() >= cutoff}
     for table, value in [(EXTRACTION_EVENT, "quantity_tonnes"), (LAB_SAMPLE, "assay_grade")]:
         for row in records[table]:
             if row["event_id"] in held_out:
@@ -183,8 +183,8 @@ def test_planted_oddities_score_highest_and_are_named(spark):
         "grade": {},
     }
     usual = [
-        event(number, 95 + number % 11, datetime(2025, 6, 27, 6 + number % 4), material_type=["tin", "Tin "][number % 2])
-        for number in range(200)
+        event(n, 95 + n % 11, datetime(2025, 6, 27, 6 + n % 4), material_type=["tin", "Tin "][n % 2])
+        for n in range(200)
     ]
     planted = [row | oddity for row, oddity in zip(usual, oddities.values())]
     events = [*planted, *usual[len(planted) :], event(200, None, None)]
@@ -193,7 +193,7 @@ def test_planted_oddities_score_highest_and_are_named(spark):
 
     scores = oddity_scores(*(frame(spark, table, records) for table, records in tables.items()))
     ranked = sorted(rows_of(scores, "anomaly_score", "event_id", "main_aspect"), reverse=True)
-    assert sorted(row[1:] for row in ranked[:6]) == list(enumerate(ASPECTS))
+    assert sorted(row[1:] for row in ranked[:6]) == list(enumerate(oddities))
     assert len(ranked) == len(events) and (0, 200, None) in ranked
 
 

@@ -34,7 +34,7 @@ def readings():
 
 
 def _by_owner(readings):
-    in_order = sorted(readings, key=lambda row: (row["owner"] or "", row["moment"] is not None, row["moment"], row["id"]))
+    in_order = sorted(readings, key=lambda row: (row["owner"] or "", row["moment"] is not None, row["moment"] or 0))
     return [list(rows) for _, rows in groupby(in_order, key=lambda row: row["owner"])]
 
 
