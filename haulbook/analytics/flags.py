@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from haulbook.functions.decimals import float_ratio, rounded_ratio, sum_or_zero
+from haulbook.functions.times import date_of
 from haulbook.operators.anomalies import EXCESS, IS_SCORED, THRESHOLD_PCT, deviates, with_arrival_baseline
 from haulbook.operators.edits import union_all
 from haulbook.operators.joins import broadcast_within_limit
@@ -146,36 +147,59 @@ def trimmed_baseline(events: DataFrame, threshold_pct: float = THRESHOLD_PCT, ma
     )
 
 
+def _totals_before(readings: DataFrame, events: DataFrame) -> DataFrame:
+    """For each distinct `site_id, moment` of `readings`: the site's `loads` and `tonnes` before that moment.
+
+    Events and readings are first reduced to a row per second, so the seconds in a day bound each window.
+    """
+    loads = events.where("event_time IS NOT NULL").selectExpr(
+        "site_id", "event_time AS moment", "quantity_tonnes", "true AS is_load"
+    )
+    asked = readings.selectExpr("site_id", "moment", "false AS is_load")
+    timeline = loads.unionByName(asked, allowMissingColumns=True).withColumn("day", date_of("moment"))
+    totals = [F.expr("count_if(is_load) AS loads"), sum_or_zero("quantity_tonnes").alias("tonnes")]
+
+    def before(window: str, suffix: str) -> list[str]:
+        return [f"sum({total}) OVER ({window}) - {total} AS {total}_{suffix}" for total in ("loads", "tonnes")]
+
+    on_earlier_days = (
+        timeline.groupBy("site_id", "day")
+        .agg(*totals)
+        .selectExpr("site_id", "day", *before("PARTITION BY site_id ORDER BY day", "earlier"))
+    )
+    return (
+        timeline.groupBy("site_id", "day", "moment")
+        .agg(*totals, F.expr("bool_or(NOT is_load) AS is_asked"))
+        .selectExpr("*", *before("PARTITION BY site_id, day ORDER BY moment", "today"))
+        .where("is_asked")
+        .join(on_earlier_days, ["site_id", "day"])
+        .selectExpr(
+            "site_id", "moment", "loads_earlier + loads_today AS loads", "tonnes_earlier + tonnes_today AS tonnes"
+        )
+    )
+
+
 def alert_impact(alerts: DataFrame, events: DataFrame, hours: int = 24) -> DataFrame:
     """A site's loads and tonnes in the `hours` before and after each alert.
 
     An alert reads the site's running totals at three moments and takes differences, so alerts and
-    events are never paired up. A reading sorts before the loads of the same moment.
+    events are never paired up.
     """
     readings = (
         alerts.select("alert_id", "site_id", "raised_at")
         .distinct()
         .selectExpr("*", "explode(array(-1, 0, 1)) AS side")
-        .selectExpr("*", f"raised_at + side * INTERVAL {hours} HOURS AS moment", "false AS is_load")
-    )
-    loads = events.where("event_time IS NOT NULL").selectExpr(
-        "site_id", "event_time AS moment", "true AS is_load", "quantity_tonnes"
-    )
-    per_moment = loads.groupBy("site_id", "moment", "is_load").agg(
-        F.expr("count(*) AS loads"), F.expr("sum(quantity_tonnes) AS tonnes")
+        .selectExpr("*", f"raised_at + side * INTERVAL {hours} HOURS AS moment")
     )
-    timeline, row_count = pin_counted(readings.unionByName(per_moment, allowMissingColumns=True))
-    by_site = Ordering.of(timeline, ["site_id"], ["moment", "is_load", "alert_id"], row_count)
     before = "CASE side WHEN -1 THEN -1 WHEN 0 THEN 1 END"
     after = "CASE side WHEN 0 THEN -1 WHEN 1 THEN 1 END"
     return (
-        by_site.running_sums(timeline, loads_so_far="loads", tonnes_so_far="tonnes")
-        .where("NOT is_load")
+        readings.join(_totals_before(readings, events), ["site_id", "moment"], "left")
         .groupBy("alert_id", "site_id", "raised_at")
         .agg(
-            F.expr(f"sum({before} * loads_so_far) AS loads_before"),
-            sum_or_zero(f"{before} * tonnes_so_far").alias("tonnes_before"),
-            F.expr(f"sum({after} * loads_so_far) AS loads_after"),
-            sum_or_zero(f"{after} * tonnes_so_far").alias("tonnes_after"),
+            F.expr(f"coalesce(sum({before} * loads), 0) AS loads_before"),
+            sum_or_zero(f"{before} * tonnes").alias("tonnes_before"),
+            F.expr(f"coalesce(sum({after} * loads), 0) AS loads_after"),
+            sum_or_zero(f"{after} * tonnes").alias("tonnes_after"),
         )
     )

@@ -20,6 +20,7 @@ from haulbook.functions.text import folded_label
 from haulbook.functions.times import DayRange, date_sql, days_before, month_of
 from haulbook.operators.production import REPORT_KEY, assays_by_event, dated, day_sums, reported_grade, weighed_totals
 from haulbook.operators.reports import REPORT_DAYS
+from haulbook.sources.scratch import pin
 
 
 def true_tonnage_report(events: DataFrame, samples: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def production_to_date(events: DataFrame, sites: DataFrame, days: DayRange) -> D
 
 def material_mix(events: DataFrame) -> DataFrame:
     """Each material's share of a site's monthly tonnage. Spellings that differ in case or outer spaces are one."""
-    as_typed = (
+    as_typed = pin(
         events.where("event_time IS NOT NULL")
         .groupBy("site_id", month_of("event_time").alias("month_start"), "material_type")
         .agg(F.expr("count(*) AS loads"), F.expr("sum(quantity_tonnes) AS moved"))

@@ -37,6 +37,8 @@ STREAM_JOBS = {
     "stream-ingest": (feeds.stream_ingest, [schemas.EXTRACTION_REQUEST]),
     "stream-grades": (feeds.stream_grade_refresh, [schemas.SAMPLE_DELIVERY]),
     "stream-changes": (feeds.stream_event_changes, [schemas.EVENT_CHANGE]),
+    "stream-alerts": (feeds.stream_alerts, [schemas.ALERT_REQUEST]),
+    "stream-audit": (feeds.stream_audit_log, [schemas.AUDIT_ENTRY]),
     "stream-anomalies": (monitoring.stream_anomalies, [schemas.EXTRACTION_EVENT]),
     "stream-throughput": (monitoring.stream_site_throughput, [schemas.EXTRACTION_EVENT]),
     "stream-report": (production.stream_daily_report, [schemas.EXTRACTION_EVENT, schemas.LAB_SAMPLE]),
@@ -110,6 +112,14 @@ def _show_reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
         report.show(args.rows, truncate=False)
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the ten tables and print its first rows."""
+    view = warehouse.view()
+    for table in _DECLARED_TABLES:
+        view.read(table).createOrReplaceTempView(table.name)
+    warehouse.spark.sql(args.query).show(args.rows, truncate=False)
+
+
 def _check(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Count the breaches of the declared rules in the stored tables."""
     view = warehouse.view()
@@ -162,6 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
     add("detect-anomalies", _detect_anomalies)
     add("publish-reports", _publish_reports)
     add("show-reports", _show_reports).add_argument("--rows", type=int, default=20)
+    sql = add("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--rows", type=int, default=20)
     add("check", _check)
     add("compact", _compact).add_argument("table", choices=_GROWING_TABLES)
 

@@ -26,7 +26,7 @@ from haulbook.functions.text import folded_label
 from haulbook.models.quantiles import binned_quantiles
 from haulbook.operators.joins import as_lookup, join_alike
 from haulbook.operators.production import assays_by_event
-from haulbook.sources.scratch import pin
+from haulbook.sources.scratch import pin_columnar
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -105,7 +105,7 @@ def _describe_loads(events: DataFrame, equipment: DataFrame, crews: DataFrame, s
 
 def oddity_scores(events: DataFrame, equipment: DataFrame, crews: DataFrame, samples: DataFrame) -> DataFrame:
     """Per event: an `<aspect>_score` for each of `ASPECTS`, their sum `anomaly_score`, and the `main_aspect`."""
-    rows = loads = pin(_describe_loads(events, equipment, crews, samples))
+    rows = loads = pin_columnar(_describe_loads(events, equipment, crews, samples))
     for aspect in ASPECTS:
         rows = aspect.scored(rows, loads).selectExpr(*rows.columns, f"coalesce(score, 0D) AS {aspect.name}_score")
 

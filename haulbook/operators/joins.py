@@ -31,9 +31,10 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 def splittable(lookup: DataFrame, key: str) -> DataFrame:
     """Make Spark forget that a join or aggregate has left `lookup` partitioned by its numeric `key`.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
+    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle. The
+    optimizer does not see that a bitwise or with 0 leaves the key as it is, and so shuffles once more.
     """
-    return lookup.withColumn(key, F.expr(f"{key} + 0"))
+    return lookup.withColumn(key, F.expr(f"{key} | 0"))
 
 
 def named_by(table: DataFrame, feed: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
@@ -43,7 +44,7 @@ def named_by(table: DataFrame, feed: DataFrame, key: str, at_most: int | None =
     it first turns a shuffle of the whole table into a scan. Spark knows the size of a feed that comes
     straight from files; for any other, `at_most` bounds the number of rows.
     """
-    keys = feed.select(key).distinct()
+    keys = splittable(feed.select(key).distinct(), key)
     return table.join(keys if at_most is None else broadcast_within_limit(keys, at_most), key, "left_semi")
 
 

@@ -14,7 +14,6 @@ from haulbook.operators.loading import judge_lines
 from haulbook.operators.numbering import assign_ids
 from haulbook.sources.payloads import scan_payloads
 from haulbook.sources.schemas import EXTRACTION_EVENT, ID, LOAD_LINE, RECORD_TABLES, TEXT
-from haulbook.sources.scratch import pin
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, WarehouseView
@@ -48,7 +47,7 @@ def bulk_load(tx: Transaction, lines: DataFrame, load_name: str, as_of: datetime
     """
     if not tx.claim(f"bulk_load:{load_name}"):
         return LOAD_QUARANTINE.empty(tx.spark).selectExpr("line_id", "table_name", "reason AS outcome")
-    judged = pin(judge_lines(lines, tx.read))
+    judged = judge_lines(lines, tx.read)
     for table in RECORD_TABLES:
         tx.append(table, as_stored(judged.where(f"table_name = '{table.name}' AND outcome = 'loaded'"), table, as_of))
     rejected = judged.where("outcome != 'loaded'").withColumnRenamed("outcome", "reason")

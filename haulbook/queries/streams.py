@@ -15,7 +15,10 @@ from haulbook.plans.intake import IS_ACCEPTED, REQUESTS
 from haulbook.queries import sql_parts as sql
 from haulbook.queries.common import SNAPSHOT_TIME, working_copy
 from haulbook.sources.schemas import (
+    ALERT_REQUEST,
     ANOMALY_LOG,
+    AUDIT_ENTRY,
+    AUDIT_LOG,
     EVENT_CHANGE,
     EXTRACTION_EVENT,
     EXTRACTION_REQUEST,
@@ -89,6 +92,26 @@ def stream_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the manual alerts as they are raised, and read the anomaly log back."""
+    snapshot, warehouse = working_copy(spark, data_dir)
+    replay(snapshot, [Backlog(ALERT_REQUEST, "raised_at")], partial(feeds.stream_alerts, warehouse))
+    return warehouse.read(ANOMALY_LOG)
+
+
+ALERT_LOG_SQL = f"SELECT * EXCLUDE (alert_id) FROM {sql.LOGGED_ALERTS}"
+
+
+def stream_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the applications' audit entries as they are sent, and read the audit log back."""
+    snapshot, warehouse = working_copy(spark, data_dir)
+    replay(snapshot, [Backlog(AUDIT_ENTRY, "audit_time")], partial(feeds.stream_audit_log, warehouse))
+    return warehouse.read(AUDIT_LOG)
+
+
+AUDIT_LOG_SQL = f"SELECT * EXCLUDE (entry_id) FROM {sql.LOGGED_AUDIT_ENTRIES}"
+
+
 def stream_daily_report(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Build the daily report from a stream of events and a stream of assays."""
     snapshot, warehouse = working_copy(spark, data_dir)

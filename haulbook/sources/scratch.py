@@ -51,3 +51,10 @@ def pin_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`pin`, also returning the number of rows."""
     pinned, seen = pin_observed(rows, row_count="count(*)")
     return pinned, seen["row_count"]
+
+
+def pin_columnar(rows: DataFrame) -> DataFrame:
+    """`pin` as a Parquet table, for wide rows of which each consumer reads a few columns. Spark knows its size."""
+    folder = new_folder(rows.sparkSession, "pinned")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

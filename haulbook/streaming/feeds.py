@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.plans.amendments import apply_event_changes
+from haulbook.plans.logs import create_alerts, log_audit
 from haulbook.plans.recording import record_extractions, record_samples_and_regrade
 from haulbook.sources.warehouse import Warehouse
-from haulbook.streaming.runner import start_job
+from haulbook.streaming.runner import on_each_batch
 
 
 def stream_ingest(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Gate, validate, number, store, score and audit extraction requests, each exactly once."""
-    return start_job(requests, warehouse, "ingest", record_extractions, every)
+    return on_each_batch(requests, warehouse, "ingest", record_extractions, every)
 
 
 def stream_grade_refresh(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
     """Store assays and correct the reported grade of their days, however old those are."""
-    return start_job(deliveries, warehouse, "grade_refresh", record_samples_and_regrade, every)
+    return on_each_batch(deliveries, warehouse, "grade_refresh", record_samples_and_regrade, every)
 
 
 def stream_event_changes(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Apply change statements to the event table. All rows of a statement must arrive in the same batch."""
-    return start_job(changes, warehouse, "event_changes", apply_event_changes, every)
+    return on_each_batch(changes, warehouse, "event_changes", apply_event_changes, every)
+
+
+def stream_alerts(warehouse: Warehouse, alerts: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Write manual alerts to the anomaly log as they are raised."""
+    return on_each_batch(alerts, warehouse, "alerts", create_alerts, every)
+
+
+def stream_audit_log(warehouse: Warehouse, entries: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Write the applications' audit entries to the audit log as they are sent."""
+    return on_each_batch(entries, warehouse, "audit_log", log_audit, every)

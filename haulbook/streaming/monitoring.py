@@ -13,7 +13,7 @@ from haulbook.sources.schemas import ANOMALY_LOG, COUNT, DAY, ID, TIME
 from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.runner import start_job
+from haulbook.streaming.runner import on_each_batch, on_each_update
 
 BASELINE_STATE = Table(
     "baseline_state",
@@ -57,7 +57,7 @@ def stream_anomalies(warehouse: Warehouse, events: DataFrame, every: str | None
     The state is a table of totals per site and day. State kept per site inside the stream would send
     all loads of the busiest site through a single task.
     """
-    return start_job(events, warehouse, "anomalies", _flag_loads, every)
+    return on_each_batch(events, warehouse, "anomalies", _flag_loads, every)
 
 
 def site_throughput(events: DataFrame, period: str = "24 hours", step: str = "6 hours") -> DataFrame:
@@ -79,4 +79,4 @@ def _store_periods(tx: Transaction, changed: DataFrame) -> None:
 
 def stream_site_throughput(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep `site_throughput` current. The state holds one row per site and period, however many events come."""
-    return start_job(site_throughput(events), warehouse, "site_throughput", _store_periods, every, "update")
+    return on_each_update(site_throughput(events), warehouse, "site_throughput", _store_periods, every)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from haulbook.sources.schemas import COUNT, DAY, FORECAST_7DAY, ID, LAB_SAMPLE,
 from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.runner import start_job
+from haulbook.streaming.runner import on_each_batch, on_each_update
 
 Clock = Callable[[], datetime]
 
@@ -66,7 +67,7 @@ def _contribution(arrivals: DataFrame, sign: int) -> DataFrame:
     return sums.selectExpr(*REPORT_KEY, *(f"{sign} * {measure} AS {measure}" for measure in _MEASURES))
 
 
-def _update_report(tx: Transaction, arrivals: DataFrame, as_of: datetime) -> None:
+def _update_report(tx: Transaction, arrivals: DataFrame, clock: Clock) -> None:
     """Add what the batch's events contribute now, less what they did before, so no day is ever summed again."""
     tx.append(REPORT_ARRIVAL, arrivals)
     earlier = pin(named_by(tx.read(REPORT_ARRIVAL), arrivals, "event_id"))
@@ -79,7 +80,7 @@ def _update_report(tx: Transaction, arrivals: DataFrame, as_of: datetime) -> Non
     )
     changed = pin_dated(sums.where("moved"), "report_date")
     upsert(tx, REPORT_SUM, changed)
-    reports = changed.rows.select("*", reported_grade(), F.expr(f"{time_sql(as_of)} AS created_at"))
+    reports = changed.rows.select("*", reported_grade(), F.expr(f"{time_sql(clock())} AS created_at"))
     upsert(tx, PRODUCTION_DAILY, changed._replace(rows=reports))
 
 
@@ -92,11 +93,11 @@ def stream_daily_report(
     executor state. The two streams meet in a Parquet table instead.
     """
     arrivals = events.unionByName(samples, allowMissingColumns=True).select(REPORT_ARRIVAL.columns)
-    return start_job(arrivals, warehouse, "daily_report", lambda tx, batch: _update_report(tx, batch, clock()), every)
+    return on_each_batch(arrivals, warehouse, "daily_report", partial(_update_report, clock=clock), every)
 
 
-def _update_forecasts(tx: Transaction, totals: DataFrame, as_of: datetime) -> None:
-    changed = pin_dated(totals, "report_date")
+def _update_forecasts(tx: Transaction, totals: DataFrame, clock: Clock) -> None:
+    as_of, changed = clock(), pin_dated(totals, "report_date")
     if not changed.days:
         return
     upsert(tx, FORECAST_BASIS, changed)
@@ -114,6 +115,4 @@ def stream_forecast_refresh(
     The stored samples are taken as they are when the job starts.
     """
     totals = reported_totals(events, as_lookup(reassayed_events(warehouse.read(LAB_SAMPLE))))
-    return start_job(
-        totals, warehouse, "forecast_refresh", lambda tx, batch: _update_forecasts(tx, batch, clock()), every, "update"
-    )
+    return on_each_update(totals, warehouse, "forecast_refresh", partial(_update_forecasts, clock=clock), every)

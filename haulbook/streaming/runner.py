@@ -1,6 +1,10 @@
 """What the streaming jobs share: reading an inbox, and committing each micro-batch exactly once.
 
-No job sets a watermark, because no record may be dropped for being late.
+A batch's writes and its number are committed together, so a batch that Spark repeats after a stop
+changes nothing. The stream's checkpoint lies inside the warehouse, since each is useless without the
+other. No job sets a watermark, because no record may be dropped for being late.
+
+Every job takes `every`, such as "1 minute", to keep running. Without it, it stops once it has caught up.
 """
 
 from __future__ import annotations
@@ -8,30 +12,23 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulbook.sources.tables import Table
 from haulbook.sources.warehouse import Transaction, Warehouse
 
+BatchJob = Callable[[Transaction, DataFrame], object]
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_STATE_PARTITIONS = 8
+
 
 def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
     return spark.readStream.schema(table.schema).parquet(folder)
 
 
-def start_job(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    job: Callable[[Transaction, DataFrame], object],
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Run `job` on each micro-batch: `every` so often, such as "1 minute", or else until the stream is drained.
-
-    A batch's writes and its number are committed together, so a batch that Spark repeats after a stop
-    changes nothing. The stream's checkpoint lies inside the warehouse, since each is useless without the other.
-    """
+def _writer(stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None) -> DataStreamWriter:
     # A micro-batch belongs to the stream's own copy of the session, in which adaptive execution may be
     # off. A union takes the session of its first operand.
     no_rows = Table.like(name, stream).empty(warehouse.spark)
@@ -45,10 +42,29 @@ def start_job(
                 batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .foreachBatch(commit)
-        .start()
-    )
+    checkpoint = f"{warehouse.root}/_streams/{name}"
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(commit)
+
+
+def on_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None
+) -> StreamingQuery:
+    """Start running `job` on the rows of each micro-batch."""
+    return _writer(stream, warehouse, name, job, every).start()
+
+
+def on_each_update(
+    totals: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None
+) -> StreamingQuery:
+    """Start running `job` on the rows of a streaming aggregate that each micro-batch changes.
+
+    A stream keeps as many state partitions as the session has shuffle partitions when it first starts,
+    and writes a file for each in every batch. So it is started with no more than one per core.
+    """
+    spark = totals.sparkSession
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)))
+    try:
+        return _writer(totals, warehouse, name, job, every).outputMode("update").start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

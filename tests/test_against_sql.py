@@ -81,6 +81,8 @@ STATED_IN_SQL = [
     (streams.stream_ingest, streams.ACCEPTED_REQUESTS_SQL),
     (streams.stream_anomalies, streams.ARRIVAL_ANOMALIES_SQL),
     (streams.stream_grade_refresh, streams.REGRADED_HISTORY_SQL),
+    (streams.stream_alerts, streams.ALERT_LOG_SQL),
+    (streams.stream_audit_log, streams.AUDIT_LOG_SQL),
     (streams.stream_daily_report, streams.DAILY_REPORT_SQL),
     (streams.stream_forecast_refresh, streams.COMPLETED_DAYS_FORECAST_SQL),
     (streams.stream_site_throughput, streams.SITE_THROUGHPUT_SQL),
