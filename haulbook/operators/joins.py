@@ -29,12 +29,12 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def splittable(lookup: DataFrame, key: str) -> DataFrame:
-    """Make Spark forget that a join or aggregate has left `lookup` partitioned by its numeric `key`.
+    """Make Spark forget that a join or aggregate has left `lookup` partitioned by `key`.
 
     Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle. The
-    optimizer does not see that a bitwise or with 0 leaves the key as it is, and so shuffles once more.
+    optimizer does not see that this expression leaves the key as it is, and so shuffles once more.
     """
-    return lookup.withColumn(key, F.expr(f"{key} | 0"))
+    return lookup.withColumn(key, F.expr(f"greatest({key}, {key})"))
 
 
 def named_by(table: DataFrame, feed: DataFrame, key: str, at_most: int | None = None) -> DataFrame:
