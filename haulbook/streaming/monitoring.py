@@ -54,8 +54,9 @@ def _flag_loads(tx: Transaction, events: DataFrame) -> None:
 def stream_anomalies(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Judge each load against its site's running baseline; add the unusual ones to `anomaly_log` and `flagged_load`.
 
-    The state is a table of totals per site and day. State kept per site inside the stream would send
-    all loads of the busiest site through a single task.
+    This is for events that were recorded elsewhere, as `stream_ingest` judges its own. Baselines hold what
+    this stream has carried. Their state is a table of totals per site and day, because state kept per
+    site inside the stream would send all loads of the busiest site through a single task.
     """
     return on_each_batch(events, warehouse, "anomalies", _flag_loads, every)
 

@@ -1,4 +1,8 @@
-"""The daily report and the forecast, kept current from streams."""
+"""The daily report and the forecast, kept current from streams.
+
+These jobs know only the events that their streams have carried, so the streams must start with the
+whole history. They take the place of the batch jobs that write the same two tables.
+"""
 
 from __future__ import annotations
 

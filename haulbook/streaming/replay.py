@@ -1,4 +1,4 @@
-"""Play stored rows through a streaming job, to prime it with history before it goes live."""
+"""Play stored rows through a streaming job, to rehearse it or to build its tables from a history."""
 
 from __future__ import annotations
 

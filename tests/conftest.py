@@ -12,9 +12,12 @@ from haulbook.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_records
 from tests.support.builders import settings, write_snapshot
 
+DEFAULT_SEED = 7
+
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--scale", default="sf0.001", help="the folder under TEST_DATA_DIR to test on")
+    parser.addoption("--seed", type=int, default=DEFAULT_SEED, help="the seed of the generated snapshot")
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +54,9 @@ def sample_dir(request: pytest.FixtureRequest) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_records(seed=7))
+def awkward_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFactory) -> str:
+    seed = request.config.getoption("--seed", DEFAULT_SEED)
+    return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_records(seed))
 
 
 @pytest.fixture(params=["sample", "awkward"])

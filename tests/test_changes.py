@@ -1,5 +1,6 @@
 """Change feeds, against a model that plays them row by row."""
 
+import random
 from collections import Counter
 from datetime import date
 
@@ -14,14 +15,28 @@ from haulbook.plans.intake import STATEMENTS
 from haulbook.queries import amendments, streams
 from haulbook.session import SERIAL_STEP_ROWS
 from haulbook.sources.schemas import AUDIT_LOG, EVENT_CHANGE, EXTRACTION_EVENT, LAB_SAMPLE, PRODUCTION_DAILY
-from tests.support.builders import MONDAY, SATURDAY, change, event, frame, sample, settings, stock
+from tests.support.builders import (
+    DIMENSIONS,
+    MONDAY,
+    SATURDAY,
+    change,
+    event,
+    frame,
+    sample,
+    settings,
+    stock,
+    write_snapshot,
+)
 from tests.support.changes_by_hand import play_changes
 from tests.support.compare import assert_same_rows, read_records, sorted_rows
 
 
+def _outcomes_by_hand(data_dir):
+    return [(statement, *outcome) for statement, outcome in play_changes(read_records(data_dir)).outcomes.items()]
+
+
 def test_statement_outcomes(spark, data_dir):
-    expected = [(statement, *outcome) for statement, outcome in play_changes(read_records(data_dir)).outcomes.items()]
-    assert_same_rows(amendments.change_statement_outcomes(spark, data_dir), expected)
+    assert_same_rows(amendments.change_statement_outcomes(spark, data_dir), _outcomes_by_hand(data_dir))
 
 
 def test_final_events(spark, data_dir):
@@ -80,6 +95,22 @@ def test_a_chain_longer_than_one_task_may_take_is_settled_exactly(spark, warehou
     assert sorted_rows(judged.statements, "statement_id", "outcome") == expected
 
 
+@pytest.mark.parametrize("serial_rows", [100, 100_000])
+def test_thousands_of_tangled_statements(spark, tmp_path, serial_rows):
+    dice = random.Random(serial_rows)
+    events = [event(number, 1) for number in range(0, 1200, 3)]
+    samples = [sample(number, number, 1) for number in range(0, 1200, 21)]
+    feed = []
+    for statement in range(-3000, 3000):
+        nearby = dice.randrange(1200)
+        for _ in range(dice.randint(1, 3)):
+            op, crew = dice.choice(["INSERT", "INSERT", "DELETE", "DELETE", "UPDATE"]), dice.choice([1] * 9 + [None])
+            feed.append(change(len(feed), statement, op, nearby + dice.randrange(3), crew_id=crew))
+    folder = write_snapshot(tmp_path, {**DIMENSIONS, EXTRACTION_EVENT: events, LAB_SAMPLE: samples, EVENT_CHANGE: feed})
+    with settings(spark, {SERIAL_STEP_ROWS.setting: serial_rows}):
+        assert_same_rows(amendments.change_statement_outcomes(spark, folder), _outcomes_by_hand(folder))
+
+
 def test_retries_on_one_event_are_settled_without_a_serial_step(spark, warehouse, tmp_path, tight_limits, monkeypatch):
     monkeypatch.delattr(conflicts, "_verdicts_in_order")
     stock(warehouse, tmp_path)
