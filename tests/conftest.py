@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS, SERIAL_STEP_ROWS, build_session
+from haulbook.session import build_session
 from haulbook.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_records
-from tests.support.builders import settings, write_snapshot
+from tests.support.builders import TIGHT_LIMITS, settings, write_snapshot
 
 DEFAULT_SEED = 7
 
@@ -42,9 +42,7 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def tight_limits(spark: SparkSession) -> Iterator[None]:
-    """Limits so low that a few hundred rows take the paths meant for billions."""
-    limits = {BROADCAST_ROWS.setting: 3, MIN_SLICE_ROWS.setting: 10, SERIAL_STEP_ROWS.setting: 60}
-    with settings(spark, limits | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}):
+    with settings(spark, TIGHT_LIMITS):
         yield
 
 

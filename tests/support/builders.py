@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType
 
 from haulbook.plans.loading import attach_snapshot
+from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS, SERIAL_STEP_ROWS
 from haulbook.sources import schemas
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.tables import Table
@@ -28,6 +29,14 @@ SATURDAY = datetime(2025, 6, 28, 12)
 MONDAY = datetime(2025, 6, 30, 12)
 HOLIDAY = datetime(2025, 7, 5, 12)
 
+# Limits so low that a few hundred rows take the paths meant for billions.
+TIGHT_LIMITS = {
+    BROADCAST_ROWS.setting: 3,
+    MIN_SLICE_ROWS.setting: 10,
+    SERIAL_STEP_ROWS.setting: 60,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+}
+
 DIMENSIONS: Records = {
     schemas.MINE_SITE: [{"site_id": site, "site_name": f"pit {site}"} for site in (1, 2, 3)],
     schemas.PUBLIC_HOLIDAYS: [{"holiday_date": HOLIDAY.date()}],
