@@ -65,10 +65,10 @@ class _Measurement:
 
     def scored(self, rows: DataFrame, loads: DataFrame) -> DataFrame:
         value = f"{self.value} + {self.offset}D"
-        deviation = f"greatest(ln(upper / lower) / {_NORMAL_IQR}, {_MIN_DEVIATION}) + 1 / support"
+        deviation = f"greatest(ln(try_divide(upper, lower)) / {_NORMAL_IQR}, {_MIN_DEVIATION}) + 1 / support"
         quartiles = binned_quantiles(loads, self.context, value, lower=0.25, centre=0.5, upper=0.75)
         norms = as_lookup(quartiles.selectExpr(*self.context, "centre", f"{deviation} AS deviation"))
-        score = f"2.5 * log1p(pow(ln(({value}) / centre) / deviation, 2) / 4)"
+        score = f"2.5 * log1p(pow(ln(try_divide({value}, centre)) / deviation, 2) / 4)"
         joined = join_alike(rows, norms, self.context, "centre", "deviation", how="left")
         return joined.selectExpr(*rows.columns, f"{score} AS score")
 

@@ -42,3 +42,18 @@ def assign_ids(rows: DataFrame, id_column: str, start: int, order_by: Sequence[s
     kept = [column for column in rows.columns if column != id_column]
     numbered = placed.selectExpr(*kept, f"IF(_wanted, _place + {shift}, NULL) AS {id_column}")
     return Numbered(numbered, next_id - start, next_id - 1)
+
+
+def last_ids(rows: DataFrame, id_column: str, start: int, order_by: Sequence[str], k: int) -> DataFrame:
+    """The last `k` rows with the ids that `assign_ids` would give them, from a count instead of a sort of all rows.
+
+    The `order_by` columns must not be null.
+    """
+    last = rows.orderBy(*map(F.desc, order_by)).limit(k)
+    placed = F.struct(F.struct(*order_by).alias("place"), F.struct(*rows.columns).alias("row"))
+    highest_id = rows.select(F.count("*") + (start - 1)).scalar()
+    return (
+        last.agg(F.sort_array(F.collect_list(placed), asc=False).alias("last_rows"))
+        .select(F.posexplode("last_rows").alias("from_end", "placed"))
+        .select("placed.row.*", (highest_id - F.col("from_end")).alias(id_column))
+    )

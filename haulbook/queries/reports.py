@@ -11,7 +11,7 @@ from haulbook.operators import anomalies, reports
 from haulbook.operators.audit import judge_audit_entries
 from haulbook.operators.edits import as_stored
 from haulbook.operators.forecast import forecast_7day
-from haulbook.operators.numbering import assign_ids
+from haulbook.operators.numbering import last_ids
 from haulbook.plans.install import install, row_counts
 from haulbook.plans.intake import IS_ACCEPTED
 from haulbook.queries import sql_parts as sql
@@ -123,8 +123,8 @@ SELECT anomaly_type, count(*) AS cnt FROM logged WHERE log_time >= '2025-05-29 1
 def recent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 newest rows of the audit log that the applications' entries make."""
     entries = judge_audit_entries(open_snapshot(spark, data_dir).read(AUDIT_ENTRY)).where(IS_ACCEPTED)
-    log = assign_ids(entries, "audit_id", AUDIT_LOG.first_id, ["audit_time", "entry_id"]).rows
-    return reports.recent_audit(as_stored(log, AUDIT_LOG))
+    newest = last_ids(entries, "audit_id", AUDIT_LOG.first_id, ["audit_time", "entry_id"], reports.RECENT_AUDIT_ROWS)
+    return reports.recent_audit(as_stored(newest, AUDIT_LOG))
 
 
 RECENT_AUDIT_SQL = f"SELECT * EXCLUDE (entry_id) FROM {sql.LOGGED_AUDIT_ENTRIES} ORDER BY audit_id DESC LIMIT 50"

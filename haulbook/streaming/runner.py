@@ -9,7 +9,9 @@ Every job takes `every`, such as "1 minute", to keep running. Without it, it sto
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -21,6 +23,7 @@ BatchJob = Callable[[Transaction, DataFrame], object]
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MIN_STATE_PARTITIONS = 8
+_STARTING = threading.Lock()
 
 
 def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -53,18 +56,25 @@ def on_each_batch(
     return _writer(stream, warehouse, name, job, every).start()
 
 
+@contextmanager
+def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps as many state partitions as the session has shuffle partitions when it first starts.
+
+    It writes a file for each in every batch, so the thousands that suit a batch job would only slow it down.
+    """
+    with _STARTING:
+        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, cores))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
 def on_each_update(
     totals: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None
 ) -> StreamingQuery:
-    """Start running `job` on the rows of a streaming aggregate that each micro-batch changes.
-
-    A stream keeps as many state partitions as the session has shuffle partitions when it first starts,
-    and writes a file for each in every batch. So it is started with no more than one per core.
-    """
-    spark = totals.sparkSession
-    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)))
-    try:
+    """Start running `job` on the rows of a streaming aggregate that each micro-batch changes."""
+    with _one_partition_per_core(totals.sparkSession):
         return _writer(totals, warehouse, name, job, every).outputMode("update").start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

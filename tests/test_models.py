@@ -2,16 +2,17 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from haulbook.models.oddity import oddity_scores
+from haulbook.models.production_forecast import held_out_week
 from haulbook.models.segments import equipment_segments
 from haulbook.queries import flags, fleet, models
 from haulbook.queries import sql_parts as sql
-from haulbook.sources.schemas import CREW, EQUIPMENT, EXTRACTION_EVENT, LAB_SAMPLE
+from haulbook.sources.schemas import CREW, EQUIPMENT, EXTRACTION_EVENT, LAB_SAMPLE, PUBLIC_HOLIDAYS
 from tests.support.builders import DIMENSIONS, event, frame, sample, write_snapshot
 from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over, read_records, rows_of, sorted_rows
 
@@ -79,6 +80,15 @@ def test_the_learned_forecast_beats_the_weighted_mean_on_the_held_out_week(spark
     assert learned <= weighted
 
 
+def test_one_freak_day_in_the_history_does_not_mislead_the_learned_forecast(spark):
+    days = [date(2025, 4, 1) + timedelta(days=step) for step in range(88)]
+    tonnes = {day: 100 if day.weekday() < 5 else 60 for day in days} | {date(2025, 5, 13): 90_000}
+    loads = [event(number, tonnes[day], f"{day} 08:00") for number, day in enumerate(days)]
+    week = held_out_week(frame(spark, EXTRACTION_EVENT, loads), PUBLIC_HOLIDAYS.empty(spark), date(2025, 6, 21))
+    actual, predicted = zip(*rows_of(week.selectExpr("CAST(actual_tonnes AS DOUBLE)", "predicted_tonnes")))
+    assert predicted == pytest.approx(actual, rel=0.02)
+
+
 def test_the_held_out_week_has_every_site_with_its_actuals_and_baseline(spark, awkward_dir):
     result = models.learned_production_forecast(spark, awkward_dir)
     statement = f"""
