@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.sources.scratch import new_folder
@@ -27,11 +29,10 @@ def cut_into_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataF
     """Consecutive stretches of similar size. Rows that arrive together stay together; nulls come first."""
     shares = ", ".join(f"{part / count}D" for part in range(1, count + 1))
     (ends,) = rows.selectExpr(f"CAST(percentile_approx({arrival}, array({shares}), 100) AS ARRAY<STRING>)").first()
-    if ends is None:
-        return [rows] + [rows.limit(0)] * (count - 1)
-    kind = rows.schema[arrival].dataType.simpleString()
-    is_after = ["true", *(f"(({arrival} > CAST('{end}' AS {kind})) IS TRUE)" for end in ends[:-1]), "false"]
-    return [rows.where(f"{is_after[part]} AND NOT {is_after[part + 1]}") for part in range(count)]
+    kind = rows.schema[arrival].dataType
+    is_past = [(F.col(arrival) > F.lit(end).cast(kind)).eqNullSafe(True) for end in ends or [None] * count]
+    bounds = [F.lit(True), *is_past[:-1], F.lit(False)]
+    return [rows.where(has_begun & ~has_ended) for has_begun, has_ended in pairwise(bounds)]
 
 
 def replay(
