@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from haulbook.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,13 +20,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = context.getCheckpointDir()
-    if folder:
-        return folder
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not shared and context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="haulbook-"))
+    shared, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir() or ""
+    if shared:
+        if not current.startswith(Folder(spark, shared).uri + "/"):
+            context.setCheckpointDir(shared)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="haulbook-"))
     return context.getCheckpointDir()
 
 
