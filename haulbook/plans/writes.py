@@ -41,6 +41,9 @@ def append_numbered(
     tx: Transaction, table: Table, rows: DataFrame, order_by: Sequence[str], where: str = "true"
 ) -> Numbered:
     """Append the rows that meet `where`, continuing the table's ids in `order_by` order."""
+    required = {field.name for field in table.fields if field.required}
+    if lacking := required - {table.id_column, *rows.columns}:
+        raise ValueError(f"rows for {table.name} lack {', '.join(sorted(lacking))}")
     numbered = assign_ids(rows, table.id_column, tx.next_id(table), order_by, where)
     if numbered.ids_used:
         tx.append(table, as_stored(numbered.rows.where(where), table), numbered.highest_id)
