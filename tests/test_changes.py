@@ -95,6 +95,17 @@ def test_a_chain_longer_than_one_task_may_take_is_settled_exactly(spark, warehou
     assert sorted_rows(judged.statements, "statement_id", "outcome") == expected
 
 
+def test_many_interleaved_chains_are_played_side_by_side(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.delattr(conflicts, "_earliest")
+    stock(warehouse, tmp_path)
+    chains, statements = 50, range(2000)
+    feed = [change(2 * link + end, link, "INSERT", link + end * chains) for link in statements for end in (0, 1)]
+    with settings(spark, {SERIAL_STEP_ROWS.setting: 100}):
+        judged = judge_changes(frame(spark, EVENT_CHANGE, feed), warehouse.read)
+    expected = [(link, "refused" if link // chains % 2 else "applied") for link in statements]
+    assert sorted_rows(judged.statements, "statement_id", "outcome") == expected
+
+
 @pytest.mark.parametrize("serial_rows", [100, 100_000])
 def test_thousands_of_tangled_statements(spark, tmp_path, serial_rows):
     dice = random.Random(serial_rows)

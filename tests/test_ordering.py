@@ -5,6 +5,7 @@ from itertools import groupby
 
 import pytest
 
+from haulbook.operators.components import with_components
 from haulbook.operators.numbering import assign_ids
 from haulbook.operators.ordering import Ordering
 from haulbook.operators.sequences import values_at_positions, with_descending_rank
@@ -97,3 +98,16 @@ def test_ids_are_gapless_whatever_the_layout(spark, readings, partitions):
 
 def test_numbering_no_rows_uses_no_id(spark):
     assert assign_ids(READINGS.empty(spark), "new_id", 1000, ["id"])[1:] == (0, 999)
+
+
+def test_components_are_named_after_their_lowest_member(spark):
+    members = random.Random(2).sample(range(120), 120)
+    paths = [members[:70], members[70:119], members[119:]]
+    links = [
+        {"id": member, "owner": f"{number}:{place + side}"}
+        for number, path in enumerate(paths)
+        for place, member in enumerate(path)
+        for side in (0, 1)
+    ]
+    linked = with_components(frame(spark, READINGS, links), "id", "owner")
+    assert dict(sorted_rows(linked, "id", "component")) == {member: min(path) for path in paths for member in path}
