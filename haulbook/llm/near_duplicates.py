@@ -134,7 +134,7 @@ def _confirmed_links(members: DataFrame, shingle_words: int, threshold: float, b
     strays = settle(members.join(within.where(is_stray), "set_id", "left_semi"))
     layout = settle(strays.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_size).alias("parties")))
     visitors = strays.join(layout, "neighbourhood").withColumns(
-        {"party": F.expr("pmod(xxhash64(text_hash), parties)"), "block": F.expr("explode(sequence(0, blocks - 1))")}
+        {"party": F.expr("pmod(xxhash64(set_id), parties)"), "block": F.expr("explode(sequence(0, blocks - 1))")}
     )
     hosts = members.join(layout, "neighbourhood").withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
     return within.union(map_groups(hosts.unionByName(visitors), ["neighbourhood", "block", "party"], confirm, schema))
