@@ -112,11 +112,12 @@ class Subspaces:
             pairs = np.stack(np.divmod(np.flatnonzero(seekers[some_left] @ targets[some_right].T >= 0), len(rights)))
             cosines = _dots(vectors[lefts], right_vectors, pairs) / (norms[lefts[pairs[0]]] * norms[rights[pairs[1]]])
             pairs = pairs[:, cosines >= self.threshold]
-            for block, block_squares in zip(blocks[:block_number], squares, strict=False):
+            for block, block_squares in zip(blocks, squares, strict=False):
                 if not pairs.size:
                     break
                 products = _dots(rotated[lefts, block], rotated[rights, block], pairs)
                 distances = block_squares[lefts[pairs[0]]] + block_squares[rights[pairs[1]]] - 2 * products
-                pairs = pairs[:, distances > self.budget(block) + _ASSIGNING_SLACK]
+                is_within = distances <= self.budget(block) + _ASSIGNING_SLACK
+                pairs = pairs[:, is_within if block == blocks[block_number] else ~is_within]
             if pairs.size:
                 yield np.stack([lefts[pairs[0]], rights[pairs[1]]])
