@@ -50,8 +50,8 @@ _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else
 
 def ngram_profiles(texts: pa.Array) -> np.ndarray:
     """A row of unit length per text: the roots of its hashed counts of one to three bytes, blanks at both ends included."""
-    lowered = pc.utf8_lower(texts).cast(pa.string()).fill_null("")
-    padded = Ragged.from_bytes(pc.binary_join_element_wise(" ", lowered, " " * _LONGEST_GRAM, ""))
+    lowered, margin = pc.utf8_lower(texts).cast(pa.string()).fill_null(""), " " * (_LONGEST_GRAM - 1)
+    padded = Ragged.from_bytes(pc.binary_join_element_wise(margin, lowered, margin, ""))
     letters = np.frombuffer(padded.values.tobytes().translate(_BLANK_ASCII_NON_LETTERS), np.uint8)
     # With the blank as 0, grams of blanks alone fall into bucket 0, and so do those that reach into the next text.
     symbols = (letters ^ ord(" ")).astype(np.uint32)
