@@ -10,7 +10,7 @@ import numpy as np
 _BATCH_ROWS = 256
 _INITIAL_SPREAD = 0.05
 # Adagrad's first step for the bias, the weights and the factors, for rows of unit length.
-_STEP_SIZES = (0.5, 4.0, 0.3)
+_STEP_SIZES = (4.0, 4.0, 0.3)
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
@@ -51,7 +51,7 @@ class FactorizationMachine:
         weight and on all factors. With `rank` 0 this is plain logistic regression.
         """
         random = np.random.default_rng(seed)
-        base_odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)
+        base_odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
         factors = random.normal(0, _INITIAL_SPREAD, (len(weight_spreads), rank)).astype(np.float32)
         model = cls(np.log([base_odds], dtype=np.float32), np.zeros(len(weight_spreads), np.float32), factors)
         parameters = (model.bias, model.weights, model.factors)
