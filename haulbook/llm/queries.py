@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from datetime import UTC, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ URL_RULES = (
     Rule("com", "/de/", blocked=True),
 )
 
+# Pieces of the DuckDB statements, which say by brute force what the queries return.
+_WORD = r"[^ \t-\r]+"
+_LOWEST_REACHED = """reached AS (FROM links UNION SELECT r.id, l.other FROM reached r JOIN links l ON l.id = r.other),
+lowest_reached AS (SELECT id, min(other) AS lowest FROM reached GROUP BY id)"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{data_dir}/{name}.parquet")
@@ -65,6 +71,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id,
+           CAST(CAST(unhex(sha1(coalesce(html, ''))) AS BIT) AS VARCHAR) AS bits
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', CAST('0b' || substr(bits, i, 5) AS INT) + 1, 1)
+                        FOR i IN range(1, 160, 5)], '') AS payload_digest,
+       IF(page_id = first_id, 'response', 'revisit') AS record_type, nullif(first_id, page_id) AS refers_to
+FROM payloads
+"""
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among training sequences of 4,096 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), training_vocabulary(tokenizer_dir))
@@ -95,6 +114,24 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_table(spark, data_dir, "documents"), 3, Forest(threshold=0.85))
 
 
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{_WORD}') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 2], ' ') FOR i IN range(1, greatest(len(w) - 1, 2))]) AS s
+    FROM words WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT a.doc_id AS id, b.doc_id AS other FROM sized a JOIN sized b USING (s)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+{_LOWEST_REACHED}
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
+       least(lowest, doc_id) AS component_id, doc_id = component_id AS kept
+FROM documents d LEFT JOIN lowest_reached ON id = doc_id
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page: by the rule that fits its url, or else by path templates learned from those rulings."""
     url = F.col("url")
@@ -128,6 +165,35 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS i
+    FROM (SELECT doc_id, regexp_extract_all(text, '{_WORD}') AS w FROM documents)),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS spelled, count(*) OVER ahead = 13 AS is_whole
+    FROM words WINDOW ahead AS (PARTITION BY doc_id ORDER BY i ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+judged AS (SELECT *, is_whole AND min(doc_id) OVER (PARTITION BY spelled) < doc_id AS repeats FROM windows),
+marked AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY i ROWS 12 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and the class of each embedding, at a cosine of 0.9."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])),
+links AS (
+    SELECT a.vec_id AS id, b.vec_id AS other FROM usable a JOIN usable b ON len(a.v) = len(b.v) AND a.vec_id <> b.vec_id
+    WHERE list_cosine_similarity(a.v, b.v) >= 0.9),
+{_LOWEST_REACHED}
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.id = vec_id) AS n_links,
+       least(lowest, vec_id) AS component_id, vec_id = component_id AS kept
+FROM embeddings LEFT JOIN lowest_reached ON id = vec_id
+"""
