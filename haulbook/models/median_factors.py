@@ -13,12 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.models.quantiles import binned_quantiles
+from haulbook.models.quantiles import shrunk_medians
 from haulbook.operators.joins import as_lookup, join_alike
 
-# The median of fewer values could be a typing error itself.
-_MIN_ROWS_PER_FACTOR = 3
-
 
 def _scale(rows: DataFrame, key: Sequence[str], factors: DataFrame) -> DataFrame:
     joined = join_alike(rows, factors, key, "factor", how="left")
@@ -32,12 +29,16 @@ class MedianFactors:
     levels: tuple[tuple[Sequence[str], DataFrame], ...]
 
     @classmethod
-    def fit(cls, training: DataFrame, target: str, keys: Sequence[Sequence[str]]) -> MedianFactors:
-        """Fit to rows that hold `target`, the key columns and a first guess in `estimate`."""
+    def fit(
+        cls, training: DataFrame, target: str, keys: Sequence[Sequence[str]], prior_rows: float = 1
+    ) -> MedianFactors:
+        """Fit to rows that hold `target`, the key columns and a first guess in `estimate`.
+
+        The median of a few values could be a typing error itself, so it is drawn towards 1 by `prior_rows`.
+        """
         levels = []
         for key in keys:
-            medians = binned_quantiles(training, key, f"try_divide({target}, estimate)", factor=0.5)
-            factors = as_lookup(medians.where(f"support >= {_MIN_ROWS_PER_FACTOR} AND factor > 0"))
+            factors = as_lookup(shrunk_medians(training, key, f"try_divide({target}, estimate)", prior_rows))
             levels.append((key, factors))
             training = _scale(training, key, factors)
         return cls(tuple(levels))

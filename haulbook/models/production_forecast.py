@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.functions.times import DayRange, date_sql
-from haulbook.models.quantiles import binned_quantiles
+from haulbook.models.quantiles import shrunk_medians
 from haulbook.operators.forecast import HORIZON_DAYS, latest_weighted_mean
 from haulbook.operators.production import REPORT_KEY, weighed_totals
 from haulbook.sources.scratch import pin
@@ -27,11 +27,8 @@ from haulbook.sources.scratch import pin
 _BY_DATE = "PARTITION BY site_id ORDER BY report_date"
 # The level adds up these trailing spans of days, so that the latest week counts most.
 _LEVEL_SPANS = (7, 14, 28)
-# Towards the level, a day counts for at most this many of the site's median working days.
-_FREAK_DAY = 4
 _REGULARITY_BANDS = 8
 _MAX_IDLE_BAND = 4
-_MIN_EXAMPLES_PER_HABIT = 20
 
 
 def _site_days(daily: DataFrame, holidays: DataFrame, last_day: date) -> DataFrame:
@@ -68,7 +65,7 @@ def _with_calendar_factor(days: DataFrame) -> DataFrame:
     )
 
 
-def _forecasts_from_every_day(days: DataFrame, horizon: int) -> DataFrame:
+def _forecasts_from_every_day(days: DataFrame, horizon: int, freak_day: float) -> DataFrame:
     """For each site and day, and each of the `horizon` days after it: level x calendar, and what came of it."""
 
     def trailing(term: str) -> str:
@@ -78,7 +75,7 @@ def _forecasts_from_every_day(days: DataFrame, horizon: int) -> DataFrame:
     days_idle = f"datediff(report_date, max(IF(tonnes > 0, report_date, NULL)) OVER ({_BY_DATE}))"
     coming = f"OVER ({_BY_DATE} ROWS BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING)"
     return (
-        days.selectExpr("*", f"least(tonnes, {_FREAK_DAY} * usual_day) AS counted")
+        days.selectExpr("*", f"least(tonnes, {freak_day} * usual_day) AS counted")
         .selectExpr(
             *REPORT_KEY,
             f"coalesce(try_divide({trailing('counted')}, {trailing('calendar')}), 0) AS level",
@@ -91,17 +88,29 @@ def _forecasts_from_every_day(days: DataFrame, horizon: int) -> DataFrame:
     )
 
 
-def learned_forecast(daily: DataFrame, holidays: DataFrame, first_day: date, horizon: int = HORIZON_DAYS) -> DataFrame:
-    """`predicted_tonnes` per site for `horizon` days from `first_day`, from the totals before that day alone."""
+def learned_forecast(
+    daily: DataFrame,
+    holidays: DataFrame,
+    first_day: date,
+    horizon: int = HORIZON_DAYS,
+    freak_day: float = 4,
+    prior_forecasts: float = 7,
+) -> DataFrame:
+    """`predicted_tonnes` per site for `horizon` days from `first_day`, from the totals before that day alone.
+
+    Towards a site's level, a day counts for at most `freak_day` of its median working days, so that one mistyped
+    load does not inflate a month of forecasts. Habit factors are drawn towards 1 as if by `prior_forecasts` that
+    came true exactly.
+    """
     cutoff, habit = date_sql(first_day), ["regularity", "idleness"]
     known = daily.where(f"report_date < {cutoff}")
     days = pin(_site_days(known, holidays, first_day + timedelta(days=horizon - 1)))
-    forecasts = _forecasts_from_every_day(_with_calendar_factor(days), horizon)
+    forecasts = _forecasts_from_every_day(_with_calendar_factor(days), horizon, freak_day)
     come_due = forecasts.where(f"forecast_date < {cutoff}")
-    habits = binned_quantiles(come_due, habit, "try_divide(tonnes, plain)", factor=0.5)
+    habits = shrunk_medians(come_due, habit, "try_divide(tonnes, plain)", prior_forecasts)
     return (
         forecasts.where(f"report_date = date_sub({cutoff}, 1)")
-        .join(habits.where(f"support >= {_MIN_EXAMPLES_PER_HABIT}"), habit, "left")
+        .join(habits, habit, "left")
         .selectExpr("site_id", "forecast_date", "greatest(plain * coalesce(factor, 1), 0D) AS predicted_tonnes")
     )
 

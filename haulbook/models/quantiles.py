@@ -29,3 +29,14 @@ def binned_quantiles(rows: DataFrame, key: Sequence[str], value: str, **shares:
         .groupBy(*key, "support")
         .agg(*map(F.expr, picks))
     )
+
+
+def shrunk_medians(rows: DataFrame, key: Sequence[str], ratio: str, prior_rows: float) -> DataFrame:
+    """Per `key`, the median of the SQL `ratio` as a `factor`, drawn towards 1 the fewer rows it rests on.
+
+    The median weighs as much as its rows, and 1 as much as `prior_rows`. A median above 1 is averaged by its
+    reciprocal, so that ten times too much counts for no more than ten times too little.
+    """
+    trust = f"support / (support + {prior_rows}D)"
+    shrunk = f"IF(median <= 1, 1 + {trust} * (median - 1), 1 / (1 + {trust} * (1 / median - 1)))"
+    return binned_quantiles(rows, key, ratio, median=0.5).selectExpr(*key, f"{shrunk} AS factor")

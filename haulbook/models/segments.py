@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,28 +12,25 @@ from pyspark.sql import functions as F
 
 from haulbook.functions.decimals import float_ratio
 from haulbook.operators.production import dated
-from haulbook.sources.scratch import pin_observed
+from haulbook.sources.scratch import pin_counted, pin_observed
 
 _MEASURES = ("active_days", "loads_per_day", "mean_load")
-_MAX_STARTS = 8
 _MAX_ITERATIONS = 20
 # The centres count as settled once they move less than this many standard deviations.
 _TOLERANCE = 0.02
-# A clustering that leaves less than this share of the variance unexplained needs no second start.
-_GOOD_ENOUGH = 0.55
 
 
-def _best_clustering(points: DataFrame, segments: int, total_variation: float) -> KMeansModel:
-    """k-means over distinct weighted points, started afresh if it leaves a segment empty or fits badly."""
-    attempts = []
-    for seed in range(_MAX_STARTS):
+def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    """Of several k-means runs over distinct weighted points: the one with fewest empty segments and the least cost."""
+
+    def fit(seed: int) -> tuple[int, float, int, KMeansModel]:
         model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, weightCol="count").fit(points)
         summary = model.summary
-        unused, cost = segments - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost
-        if not unused and cost <= _GOOD_ENOUGH * total_variation:
-            return model
-        attempts.append((unused, cost, seed, model))
-    return min(attempts)[-1]
+        return segments - sum(size > 0 for size in summary.clusterSizes), summary.trainingCost, seed, model
+
+    with ThreadPoolExecutor(starts) as pool:
+        runs = [pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed) for seed in range(starts)]
+        return min(run.result() for run in runs)[-1]
 
 
 def _usage(events: DataFrame) -> DataFrame:
@@ -47,10 +47,11 @@ def _usage(events: DataFrame) -> DataFrame:
     )
 
 
-def equipment_segments(events: DataFrame, segments: int = 4) -> DataFrame:
+def equipment_segments(events: DataFrame, segments: int = 4, starts: int = 8) -> DataFrame:
     """Cluster the machines by their standardized active days, loads per day and mean load.
 
-    Segments are numbered from the least to the most active.
+    k-means is run from `starts` random beginnings, and the best fit is kept. Segments are numbered from
+    the least to the most active.
     """
     spread = "struct(avg({0}) AS mean, IF(min({0}) = max({0}), 0D, stddev_pop({0})) AS deviation)"
     usage, spreads = pin_observed(_usage(events), **{measure: spread.format(measure) for measure in _MEASURES})
@@ -60,9 +61,8 @@ def equipment_segments(events: DataFrame, segments: int = 4) -> DataFrame:
 
     placed = usage.selectExpr("*", f"array({', '.join(scores)}) AS point")
     features = array_to_vector(F.col("point"))
-    points, seen = pin_observed(placed.groupBy("point").count(), points="count(*)", machines="sum(count)")
-    total_variation = len(scores) * seen["machines"]
-    model = _best_clustering(points.withColumn("features", features), min(segments, seen["points"]), total_variation)
+    points, point_count = pin_counted(placed.groupBy("point").count())
+    model = _best_clustering(points.withColumn("features", features), min(segments, point_count), starts)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     segment = F.get(F.lit([sorted(centres).index(centre) for centre in centres]), "prediction")
