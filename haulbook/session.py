@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 # Joins leave hot keys to adaptive execution. Unless it is forced, Spark does not split a skewed
-# join whose output is then grouped or joined on the same key.
+# join whose output is then grouped or joined on the same key. A load line may repeat a JSON key.
 SQL_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Jobs run unattended and for long. The last two save time on the many small plans that a job builds.
@@ -26,7 +27,7 @@ STARTUP_SETTINGS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A row count, settable on the session, at which an operator changes strategy. None changes a result."""
+    """A row count, settable on the session, that chooses between distributed plans with the same result."""
 
     setting: str
     default: int
@@ -37,7 +38,6 @@ class Limit:
 
 BROADCAST_ROWS = Limit("spark.haulbook.broadcastRows", 1_000_000)
 MIN_SLICE_ROWS = Limit("spark.haulbook.minSliceRows", 25_000)
-SERIAL_STEP_ROWS = Limit("spark.haulbook.serialStepRows", 200_000)
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, TimestampNTZType
 
 from haulbook.plans.loading import attach_snapshot
-from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS, SERIAL_STEP_ROWS
+from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS
 from haulbook.sources import schemas
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.tables import Table
@@ -33,7 +33,6 @@ HOLIDAY = datetime(2025, 7, 5, 12)
 TIGHT_LIMITS = {
     BROADCAST_ROWS.setting: 3,
     MIN_SLICE_ROWS.setting: 10,
-    SERIAL_STEP_ROWS.setting: 60,
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
 
