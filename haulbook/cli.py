@@ -3,21 +3,22 @@
 from __future__ import annotations
 
 import argparse
+import getpass
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from haulbook.operators.edits import union_all
 from haulbook.operators.quality import check_table
-from haulbook.operators.reports import REPORT_DAYS
-from haulbook.plans import amendments, closing, install, loading, logs, recording
-from haulbook.plans.intake import INTAKES
+from haulbook.operators.reports import REPORT_DAYS, forecast_vs_actual
+from haulbook.plans import amendments, closing, install, loading, logs, periods, recording
+from haulbook.plans.records import current_tables
 from haulbook.session import build_session
 from haulbook.sources import schemas
 from haulbook.sources.snapshot import Snapshot, typed_scan
 from haulbook.sources.warehouse import Warehouse
 from haulbook.streaming import feeds, monitoring, production
-from haulbook.streaming.runner import read_inbox
+from haulbook.streaming.runner import FILES_PER_BATCH, read_inbox
 
 Command = Callable[[Warehouse, argparse.Namespace], object]
 
@@ -25,7 +26,6 @@ Command = Callable[[Warehouse, argparse.Namespace], object]
 FEED_JOBS = {
     "record-extractions": (recording.record_extractions, schemas.EXTRACTION_REQUEST),
     "record-samples": (recording.record_samples_and_regrade, schemas.SAMPLE_DELIVERY),
-    "correct-events": (amendments.correct_events, schemas.EVENT_CHANGE),
     "version-history": (amendments.write_version_history, schemas.EVENT_CHANGE),
     "audit-statements": (logs.audit_statements, schemas.EVENT_CHANGE),
     "create-alerts": (logs.create_alerts, schemas.ALERT_REQUEST),
@@ -45,16 +45,7 @@ STREAM_JOBS = {
     "stream-forecast": (production.stream_forecast_refresh, [schemas.EXTRACTION_EVENT]),
 }
 
-_DECLARED_TABLES = (*schemas.RECORD_TABLES, *schemas.DERIVED_TABLES)
-_GROWING_TABLES = {
-    table.name: table
-    for table in (
-        *_DECLARED_TABLES,
-        *(table for intake in INTAKES for table in (intake.receipts, intake.quarantine)),
-        monitoring.FLAGGED_LOAD,
-        production.REPORT_ARRIVAL,
-    )
-}
+_DECLARED_TABLES = {table.name: table for table in (*schemas.RECORD_TABLES, *schemas.DERIVED_TABLES)}
 
 
 def _install(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -63,10 +54,21 @@ def _install(warehouse: Warehouse, args: argparse.Namespace) -> None:
     install.row_counts(warehouse.view(), outputs).show(len(outputs), truncate=False)
 
 
+def _close_period(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Take in all feeds of a period that began at --as-of, restate the reports and forecast anew."""
+    periods.close_period(warehouse, Snapshot(warehouse.spark, args.inputs), args.as_of, args.closing_date, args.user)
+
+
 def _bulk_load(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load a mixed file of JSON lines, once per path."""
+    """Load the lines of a mixed JSON file that are new at its path, and correct the grades that they concern."""
     lines = typed_scan(warehouse.spark, args.feed, schemas.LOAD_LINE)
-    warehouse.run(loading.bulk_load, lines, args.feed, args.as_of).groupBy("outcome").count().show()
+    warehouse.run(loading.bulk_load, lines, args.feed, args.as_of, args.user).outcomes.groupBy("outcome").count().show()
+
+
+def _correct_events(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Overwrite quantities and materials from a feed's updates, unchecked but audited."""
+    updates = typed_scan(warehouse.spark, args.feed, schemas.EVENT_CHANGE)
+    warehouse.run(amendments.correct_events, updates, args.feed, args.as_of, args.user)
 
 
 def _apply_changes(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -96,8 +98,22 @@ def _nightly_close(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _detect_anomalies(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Check every stored event against today's baselines."""
-    warehouse.run(logs.detect_anomalies, args.as_of)
+    """Check the named events, or all, against today's baselines, and log and print those that are anomalous."""
+    named = args.events and warehouse.spark.createDataFrame([(event,) for event in args.events], "event_id bigint")
+    warehouse.run(logs.detect_anomalies, args.as_of, named).show(truncate=False)
+
+
+def _forecast_vs_actual(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print one site's stored forecasts beside its reported tonnage."""
+    view = warehouse.view()
+    forecasts, daily = view.read(schemas.FORECAST_7DAY), view.read(schemas.PRODUCTION_DAILY)
+    forecast_vs_actual(forecasts, daily, args.site).show(args.rows, truncate=False)
+
+
+def _publish_load_facts(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    """Write a new edition of the dashboards' table of loads, and print its folders."""
+    table = warehouse.run(install.publish_load_facts)
+    print(*warehouse.view().paths(table), sep="\n")
 
 
 def _publish_reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -114,22 +130,22 @@ def _show_reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the ten tables and print its first rows."""
-    view = warehouse.view()
-    for table in _DECLARED_TABLES:
-        view.read(table).createOrReplaceTempView(table.name)
+    read = current_tables(warehouse.view())
+    for name, table in _DECLARED_TABLES.items():
+        read(table).createOrReplaceTempView(name)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
 
 
 def _check(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Count the breaches of the declared rules in the stored tables."""
-    view = warehouse.view()
-    breaches = union_all(check_table(table, view.read) for table in _DECLARED_TABLES)
+    read = current_tables(warehouse.view())
+    breaches = union_all(check_table(table, read) for table in _DECLARED_TABLES.values())
     breaches.groupBy("table_name", "rule", "column_name").count().show(200, truncate=False)
 
 
-def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rewrite a table in one piece."""
-    warehouse.run(loading.compact, _GROWING_TABLES[args.table])
+def _paths(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the Parquet folders that hold exactly the rows of a table."""
+    print(*warehouse.view().paths(_DECLARED_TABLES[args.table]), sep="\n")
 
 
 def _run_feed_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -139,8 +155,8 @@ def _run_feed_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _run_stream_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job, tables = STREAM_JOBS[args.name]
-    streams = [read_inbox(warehouse.spark, getattr(args, table.name), table) for table in tables]
-    job(warehouse, *streams, every=args.every).awaitTermination()
+    streams = [read_inbox(warehouse.spark, getattr(args, table.name), table, args.files_per_batch) for table in tables]
+    job(warehouse, *streams, every=args.every).wait()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -149,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--as-of", type=datetime.fromisoformat, default=datetime.now(), help="the clock of a batch job (default: now)"
     )
+    parser.add_argument("--user", default=getpass.getuser(), help="the name that bulk writes are audited under")
     commands = parser.add_subparsers(dest="name", required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, described_by: Callable | None = None) -> argparse.ArgumentParser:
@@ -159,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("install", _install).add_argument("snapshot", help="a folder with one <table>.parquet per table")
     add("bulk-load", _bulk_load).add_argument("feed", help="Parquet rows of load_line")
+    add("correct-events", _correct_events).add_argument("feed", help="Parquet rows of event_change")
     add("apply-changes", _apply_changes).add_argument("feed", help="Parquet rows of event_change")
     for name, (job, feed) in FEED_JOBS.items():
         add(name, _run_feed_job, job).add_argument("feed", help=f"Parquet rows of {feed.name}")
@@ -169,20 +187,28 @@ def build_parser() -> argparse.ArgumentParser:
     nightly_close = add("nightly-close", _nightly_close)
     nightly_close.add_argument("first_run", type=date.fromisoformat)
     nightly_close.add_argument("last_run", type=date.fromisoformat)
-    add("detect-anomalies", _detect_anomalies)
+    close_period = add("close-period", _close_period)
+    close_period.add_argument("inputs", help="a folder with one <table>.parquet per table and feed")
+    close_period.add_argument("closing_date", type=date.fromisoformat)
+    add("detect-anomalies", _detect_anomalies).add_argument("--events", type=int, nargs="+", help="ids (default: all)")
+    one_site = add("forecast-vs-actual", _forecast_vs_actual)
+    one_site.add_argument("site", type=int)
+    one_site.add_argument("--rows", type=int, default=400)
+    add("publish-load-facts", _publish_load_facts)
     add("publish-reports", _publish_reports)
     add("show-reports", _show_reports).add_argument("--rows", type=int, default=20)
     sql = add("sql", _sql)
     sql.add_argument("query")
     sql.add_argument("--rows", type=int, default=20)
     add("check", _check)
-    add("compact", _compact).add_argument("table", choices=_GROWING_TABLES)
+    add("paths", _paths).add_argument("table", choices=_DECLARED_TABLES)
 
     for name, (job, tables) in STREAM_JOBS.items():
         options = add(name, _run_stream_job, job)
         for table in tables:
             options.add_argument(table.name, help="the folder in which its Parquet files land")
         options.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
+        options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in a batch")
     return parser
 
 

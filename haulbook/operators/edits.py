@@ -40,11 +40,6 @@ def as_stored(rows: DataFrame, table: Table, as_of: datetime | None = None, keep
     return rows.selectExpr(*keep, *values)
 
 
-def append_with_defaults(target: DataFrame, rows: DataFrame, table: Table, as_of: datetime) -> DataFrame:
-    """`target` with `rows` added, their omitted columns filled in as `as_stored` describes."""
-    return target.unionByName(as_stored(rows, table, as_of))
-
-
 def replace_slice(target: DataFrame, rows: DataFrame, predicate: Column) -> DataFrame:
     """`target` with `rows` in place of those that meet `predicate`, which go even if `rows` is empty."""
     return target.where(~predicate.eqNullSafe(True)).unionByName(rows.select(target.columns))

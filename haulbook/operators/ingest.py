@@ -6,7 +6,6 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from haulbook.operators.joins import named_by, splittable
 from haulbook.operators.policy import WEEKDAYS, operation_allowed
 from haulbook.operators.rules import Rules, any_of, first_match
 from haulbook.sources.schemas import EXTRACTION_EVENT, LAB_SAMPLE, PUBLIC_HOLIDAYS
@@ -39,7 +38,10 @@ def judge_requests(requests: DataFrame, read: TableReader, blocked_days: Collect
 
 
 def judge_deliveries(deliveries: DataFrame, events: DataFrame) -> DataFrame:
-    """The distinct lab deliveries with their `outcome`. Numbers are judged as they would be stored."""
+    """The distinct lab deliveries with their `outcome`. Numbers are judged as they would be stored.
+
+    `events` need hold only those that the deliveries name.
+    """
     rules = Rules(LAB_SAMPLE, deliveries.columns)
     faults = {
         "missing_event": any_of(rules.missing),
@@ -47,7 +49,6 @@ def judge_deliveries(deliveries: DataFrame, events: DataFrame) -> DataFrame:
         "out_of_range": any_of(rules.out_of_range_once_rounded),
         "unknown_event": any_of(rules.orphaned),
     }
-    assayed_events = splittable(named_by(events, deliveries, "event_id"), "event_id")
-    return rules.look_up_parents(deliveries.distinct(), lambda _: assayed_events).selectExpr(
+    return rules.look_up_parents(deliveries.distinct(), lambda _: events).selectExpr(
         *deliveries.columns, f"{first_match(faults, 'accepted')} AS outcome"
     )

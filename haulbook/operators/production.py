@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from haulbook.functions.decimals import DAY_TONNES, GRADE, rounded_ratio, sum_or_zero
 from haulbook.functions.times import ALL_DAYS, DayRange, date_of, time_sql
 from haulbook.operators.edits import update_matching
-from haulbook.operators.joins import as_lookup, named_by
 
 REPORT_KEY = ["report_date", "site_id"]
 
@@ -57,14 +56,18 @@ def day_sums(events: DataFrame, samples: DataFrame, days: DayRange = ALL_DAYS) -
     )
 
 
+def as_report(sums: DataFrame, as_of: datetime, tonnes: str = "total_tonnes") -> DataFrame:
+    """`production_daily` rows from their `day_sums`."""
+    return sums.select(
+        *REPORT_KEY, F.expr(f"{tonnes} AS total_tonnes"), reported_grade(), F.expr(f"{time_sql(as_of)} AS created_at")
+    )
+
+
 def daily_report(
     events: DataFrame, samples: DataFrame, as_of: datetime, days: DayRange = ALL_DAYS, count_events_once: bool = False
 ) -> DataFrame:
     """`production_daily` rows for `days`. A site without events on a day has no row."""
-    tonnes = "weighed_tonnes" if count_events_once else "total_tonnes"
-    return day_sums(events, samples, days).select(
-        *REPORT_KEY, F.expr(f"{tonnes} AS total_tonnes"), reported_grade(), F.expr(f"{time_sql(as_of)} AS created_at")
-    )
+    return as_report(day_sums(events, samples, days), as_of, "weighed_tonnes" if count_events_once else "total_tonnes")
 
 
 def reassayed_events(samples: DataFrame) -> DataFrame:
@@ -100,19 +103,16 @@ def reports_at_midnight(events: DataFrame, samples: DataFrame, days: DayRange) -
     return day_sums(punctual, seen_samples).select(*REPORT_KEY, "total_tonnes", reported_grade(), midnight)
 
 
-def days_assayed(events: DataFrame, samples: DataFrame, sample_count: int | None = None) -> DataFrame:
-    """The distinct report keys that `samples` belong to."""
-    return dated(named_by(events, samples, "event_id", sample_count)).select(REPORT_KEY).distinct()
-
-
-def regrade(daily: DataFrame, events: DataFrame, samples: DataFrame, touched: DataFrame) -> DataFrame:
-    """`daily` with the grade of the `touched` report keys worked out afresh, and those rows marked `refreshed`."""
-    touched_events = dated(events).join(touched, REPORT_KEY, "left_semi")
-    grades = day_sums(touched_events, samples).select(*REPORT_KEY, reported_grade())
-    return update_matching(daily, grades, REPORT_KEY, ["avg_grade"]).withColumnRenamed("updated", "refreshed")
+def assays_by_day(events: DataFrame, samples: DataFrame) -> DataFrame:
+    """`sample_count`, `grade_sum` and `grade_count` of each site and day that has some of `samples`."""
+    return (
+        dated(events)
+        .join(assays_by_event(samples), "event_id")
+        .groupBy(REPORT_KEY)
+        .agg(*(F.sum(measure).alias(measure) for measure in ("sample_count", "grade_sum", "grade_count")))
+    )
 
 
-def refresh_avg_grade(daily: DataFrame, events: DataFrame, samples: DataFrame, new_samples: DataFrame) -> DataFrame:
-    """`daily` once `new_samples` have joined `samples`. Tonnage stays as reported, and no row is added."""
-    all_samples = samples.select("event_id", "assay_grade").unionByName(new_samples.select("event_id", "assay_grade"))
-    return regrade(daily, events, all_samples, as_lookup(days_assayed(events, new_samples)))
+def refresh_avg_grade(daily: DataFrame, sums: DataFrame) -> DataFrame:
+    """`daily` with the grades that `sums` (`grade_sum`, `grade_count`) give. All else stays, and no row is added."""
+    return update_matching(daily, sums.select(*REPORT_KEY, reported_grade()), REPORT_KEY, ["avg_grade"])

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType
 from haulbook.operators.joins import from_lowest_key, named_by, splittable
 from haulbook.sources import schemas
 from haulbook.sources.schemas import ID, TEXT
+from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction
 
@@ -25,30 +26,47 @@ IS_ACCEPTED = "outcome = 'accepted'"
 
 @dataclass(frozen=True)
 class Intake:
-    """The bookkeeping for one feed, whose unit of work is identified by the column `unit`."""
+    """The bookkeeping for one feed, in tables whose names begin with `name`."""
 
+    name: str
     feed: Table
-    unit: str
+    # The column that binds rows into a unit which has to come in one piece, if there is one.
+    unit: str | None = None
+
+    @property
+    def _ids(self) -> list[str]:
+        return [self.feed.id_column, *filter(None, [self.unit])]
 
     @property
     def receipts(self) -> Table:
-        """The `outcome` of every unit handled so far, and the id it was stored under, if any."""
-        fields = (Field(self.unit, ID), Field("outcome", TEXT), Field("stored_id", ID))
-        return Table(f"{self.feed.name}_receipt", fields, key=(self.unit,))
+        """The `outcome` of every row handled so far, and the id it was stored under, if any."""
+        fields = (*(Field(column, ID) for column in self._ids), Field("outcome", TEXT), Field("stored_id", ID))
+        return Table(f"{self.name}_receipt", fields, key=self.feed.key)
 
     @property
     def quarantine(self) -> Table:
         """The rejected rows as they were sent."""
         fields = (*self.feed.fields, Field("reason", TEXT), Field("error_code", IntegerType()))
-        return Table(f"{self.feed.name}_quarantine", fields, key=self.feed.key)
+        return Table(f"{self.name}_quarantine", fields, key=self.feed.key)
+
+    def _receipts_sharing(self, tx: Transaction, rows: DataFrame, column: str) -> DataFrame:
+        return splittable(named_by(from_lowest_key(tx.read(self.receipts), rows, column), rows, column), column)
 
     def unhandled(self, tx: Transaction, rows: DataFrame) -> DataFrame:
         """The rows that have no receipt yet."""
-        receipts = named_by(from_lowest_key(tx.read(self.receipts), rows, self.unit), rows, self.unit)
-        return rows.join(splittable(receipts, self.unit), self.unit, "left_anti")
+        return rows.join(self._receipts_sharing(tx, rows, self.feed.id_column), self.feed.id_column, "left_anti")
+
+    def sort_out(self, tx: Transaction, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of units not seen before, and the distinct new rows of units that were already handled."""
+        receipts = self._receipts_sharing(tx, rows, self.unit)
+        if tx.paths(self.receipts):
+            receipts = pin(receipts)
+        handled = splittable(receipts.select(self.unit).distinct(), self.unit)
+        late = rows.join(handled, self.unit, "left_semi").join(receipts, self.feed.id_column, "left_anti")
+        return rows.join(handled, self.unit, "left_anti"), late.distinct()
 
-    def issue_receipts(self, tx: Transaction, units: DataFrame, stored_id: str = "NULL") -> None:
-        tx.append(self.receipts, units.selectExpr(self.unit, "outcome", f"{stored_id} AS stored_id"))
+    def issue_receipts(self, tx: Transaction, judged: DataFrame, stored_id: str = "NULL") -> None:
+        tx.append(self.receipts, judged.selectExpr(*self._ids, "outcome", f"{stored_id} AS stored_id"))
 
     def set_aside(self, tx: Transaction, rows: DataFrame, reason: str) -> None:
         """Quarantine `rows`; `reason` is a SQL expression."""
@@ -62,9 +80,9 @@ class Intake:
         self.set_aside(tx, judged.where(f"NOT {IS_ACCEPTED}"), "outcome")
 
 
-REQUESTS = Intake(schemas.EXTRACTION_REQUEST, "request_id")
-DELIVERIES = Intake(schemas.SAMPLE_DELIVERY, "delivery_id")
-STATEMENTS = Intake(schemas.EVENT_CHANGE, "statement_id")
-ALERTS = Intake(schemas.ALERT_REQUEST, "alert_id")
-AUDIT_ENTRIES = Intake(schemas.AUDIT_ENTRY, "entry_id")
-INTAKES = (REQUESTS, DELIVERIES, STATEMENTS, ALERTS, AUDIT_ENTRIES)
+REQUESTS = Intake("extraction_request", schemas.EXTRACTION_REQUEST)
+DELIVERIES = Intake("sample_delivery", schemas.SAMPLE_DELIVERY)
+STATEMENTS = Intake("event_change", schemas.EVENT_CHANGE, unit="statement_id")
+CORRECTIONS = Intake("event_correction", schemas.EVENT_CHANGE)
+ALERTS = Intake("alert_request", schemas.ALERT_REQUEST)
+AUDIT_ENTRIES = Intake("audit_entry", schemas.AUDIT_ENTRY)

@@ -1,9 +1,10 @@
-"""Jobs that bring existing records into the warehouse, and that tidy it."""
+"""Jobs that bring existing records into the warehouse."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +13,26 @@ from pyspark.sql.types import BooleanType
 from haulbook.operators.edits import as_stored
 from haulbook.operators.loading import judge_lines
 from haulbook.operators.numbering import assign_ids
+from haulbook.operators.production import assays_by_day
+from haulbook.plans.event_writes import add_events, log_bulk_write, next_event_id
+from haulbook.plans.grades import regrade
+from haulbook.plans.records import current_tables, events_named_by
 from haulbook.sources.payloads import scan_payloads
-from haulbook.sources.schemas import EXTRACTION_EVENT, ID, LOAD_LINE, RECORD_TABLES, TEXT
+from haulbook.sources.schemas import EXTRACTION_EVENT, ID, LAB_SAMPLE, LOAD_LINE, RECORD_TABLES, TEXT
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, WarehouseView
 
-LOAD_QUARANTINE = Table(
-    "load_line_quarantine",
-    (Field("load_name", TEXT), *LOAD_LINE.fields, Field("reason", TEXT)),
-    key=("load_name", "line_id"),
+_SAME_LINE = ["load_name", "line_id", "content_hash"]
+
+LOAD_RECEIPT = Table(
+    "load_line_receipt",
+    (Field("load_name", TEXT), Field("line_id", ID), Field("content_hash", ID), Field("outcome", TEXT)),
+    key=tuple(_SAME_LINE),
 )
 
+LOAD_QUARANTINE = Table("load_line_quarantine", (Field("load_name", TEXT), *LOAD_LINE.fields, Field("reason", TEXT)))
+
 STAGED_EVENT = Table(
     "staged_event",
     (
@@ -40,19 +49,46 @@ def attach_snapshot(tx: Transaction, snapshot: Snapshot, tables: Iterable[Table]
         tx.create(table, attach=snapshot.path(table))
 
 
-def bulk_load(tx: Transaction, lines: DataFrame, load_name: str, as_of: datetime) -> DataFrame:
+class Load(NamedTuple):
+    """Each line's `line_id, table_name, outcome`, and the `assays_by_day` of the samples that this run loaded."""
+
+    outcomes: DataFrame
+    new_assays: DataFrame
+
+
+def _store_lines(tx: Transaction, judged: DataFrame, as_of: datetime, username: str) -> DataFrame:
+    """Store the loaded lines, audit their events and regrade the days of their samples."""
+    sound = judged.where("outcome = 'loaded'")
+    counts = dict(sound.groupBy("table_name").count().collect())
+    rows = {table: as_stored(sound.where(f"table_name = '{table.name}'"), table, as_of) for table in RECORD_TABLES}
+    tx.meanwhile(log_bulk_write, "load", counts.get(EXTRACTION_EVENT.name, 0), as_of, username)
+    for table in (table for table in RECORD_TABLES if table.name in counts):
+        if table == EXTRACTION_EVENT:
+            add_events(tx, rows[table])
+        else:
+            tx.append(table, rows[table])
+    stored_events = events_named_by(tx, rows[LAB_SAMPLE])
+    return regrade(tx, stored_events.union(rows[EXTRACTION_EVENT].select(stored_events.columns)), rows[LAB_SAMPLE])
+
+
+def bulk_load(tx: Transaction, lines: DataFrame, load_name: str, as_of: datetime, username: str) -> Load:
     """Load a mixed file into the record tables under all declared rules, and quarantine the rejected lines.
 
-    Returns each line's `line_id, table_name, outcome`; nothing if a load of this name was done before.
+    Loaded samples correct the reported grade of their days, and one audit row counts the loaded events. A line
+    that an earlier run of `load_name` handled, with the same id and content, keeps its outcome and adds nothing.
+    A rerun without any other line is not audited again.
     """
-    if not tx.claim(f"bulk_load:{load_name}"):
-        return LOAD_QUARANTINE.empty(tx.spark).selectExpr("line_id", "table_name", "reason AS outcome")
-    judged = judge_lines(lines, tx.read)
-    for table in RECORD_TABLES:
-        tx.append(table, as_stored(judged.where(f"table_name = '{table.name}' AND outcome = 'loaded'"), table, as_of))
-    rejected = judged.where("outcome != 'loaded'").withColumnRenamed("outcome", "reason")
-    tx.append(LOAD_QUARANTINE, rejected.withColumn("load_name", F.lit(load_name)))
-    return judged.select("line_id", "table_name", "outcome")
+    lines = lines.withColumns({"load_name": F.lit(load_name), "content_hash": F.xxhash64("table_name", "payload")})
+    receipts = tx.read(LOAD_RECEIPT).where(F.col("load_name") == load_name)
+    fresh = lines.join(receipts, _SAME_LINE, "left_anti")
+    outcomes = lines.join(receipts, _SAME_LINE).select("line_id", "table_name", "outcome")
+    if not tx.claim(f"bulk_load:{load_name}") and fresh.isEmpty():
+        return Load(outcomes, assays_by_day(EXTRACTION_EVENT.empty(tx.spark), LAB_SAMPLE.empty(tx.spark)))
+
+    judged = judge_lines(fresh, current_tables(tx))
+    tx.append(LOAD_RECEIPT, judged)
+    tx.append(LOAD_QUARANTINE, judged.where("outcome != 'loaded'").withColumnRenamed("outcome", "reason"))
+    return Load(outcomes.union(judged.select(outcomes.columns)), _store_lines(tx, judged, as_of, username))
 
 
 def stage_events(tx: Transaction, lines: DataFrame, as_of: datetime) -> None:
@@ -65,10 +101,5 @@ def stage_events(tx: Transaction, lines: DataFrame, as_of: datetime) -> None:
 def renumber_events(target: WarehouseView, events: DataFrame) -> DataFrame:
     """The `new_id` of each `event_id` if a history moves into `target`: gapless, in time order, after its own."""
     order = ["event_time", "event_id"]
-    numbered = assign_ids(events.select(order), "new_id", target.next_id(EXTRACTION_EVENT), order)
+    numbered = assign_ids(events.select(order), "new_id", next_event_id(target), order)
     return numbered.rows.select("event_id", "new_id")
-
-
-def compact(tx: Transaction, table: Table) -> None:
-    """Rewrite a table in one piece, so that reads no longer visit many small writes or skip retired rows."""
-    tx.replace(table, tx.read(table))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from haulbook.functions.times import DayRange
 from haulbook.operators.edits import as_stored, replace_matching
+from haulbook.operators.joins import broadcast_within_limit
 from haulbook.operators.numbering import Numbered, assign_ids
 from haulbook.sources.scratch import pin_observed
 from haulbook.sources.tables import Table
@@ -22,6 +23,11 @@ class DatedRows(NamedTuple):
     row_count: int
     days: DayRange | None
 
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows, marked for broadcast if they are few enough."""
+        return broadcast_within_limit(self.rows, self.row_count)
+
 
 def pin_dated(rows: DataFrame, column: str) -> DatedRows:
     """Compute `rows` and learn in the same pass which days a write of them has to touch."""
@@ -34,7 +40,7 @@ def pin_dated(rows: DataFrame, column: str) -> DatedRows:
 def upsert(tx: Transaction, table: Table, changed: DatedRows) -> None:
     """Insert or replace rows of a dated summary table by their key, rewriting only the months concerned."""
     if changed.days:
-        tx.rewrite(table, lambda stored: replace_matching(stored, changed.rows, table.key, changed.rows), changed.days)
+        tx.rewrite(table, lambda rows: replace_matching(rows, changed.rows, table.key, changed.lookup), changed.days)
 
 
 def append_numbered(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from haulbook.functions.times import DayRange
 from haulbook.operators.changes import judge_changes
 from haulbook.operators.production import REPORT_KEY
-from haulbook.plans import amendments, closing
-from haulbook.queries.common import SNAPSHOT_TIME, open_snapshot, working_copy
+from haulbook.plans import amendments, closing, event_writes, periods
+from haulbook.queries.common import BATCH_USER, SNAPSHOT_TIME, open_snapshot, working_copy
 from haulbook.sources.schemas import EVENT_CHANGE, EXTRACTION_EVENT, PRODUCTION_DAILY
 
 
@@ -44,10 +44,18 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(amendments.EVENT_HISTORY)
 
 
-def update_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_event_writes(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Write events by load file, correction, statement and request, and read their one audit trail."""
+    snapshot, warehouse = working_copy(spark, data_dir)
+    periods.take_in_events(warehouse, snapshot, as_of, BATCH_USER, correct=True)
+    return event_writes.audit_trail(warehouse.view())
+
+
+def update_matching(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Take the feed's updates as bulk corrections of quantity and material, and read the events back."""
     snapshot, warehouse = working_copy(spark, data_dir)
-    corrected = warehouse.run(amendments.correct_events, snapshot.read(EVENT_CHANGE))
+    feed, feed_name = snapshot.read(EVENT_CHANGE), snapshot.path(EVENT_CHANGE)
+    corrected = warehouse.run(amendments.correct_events, feed, feed_name, as_of, BATCH_USER)
     return (
         warehouse.read(EXTRACTION_EVENT)
         .join(corrected.selectExpr("*", "true AS corrected"), "event_id", "left")

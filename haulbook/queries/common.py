@@ -17,6 +17,8 @@ from haulbook.sources.warehouse import Warehouse
 # When the snapshot was taken and when its history begins, unless a caller says otherwise.
 SNAPSHOT_TIME = datetime(2025, 6, 28, 12)
 HISTORY_START = date(2025, 3, 1)
+# The name under which bulk loads and corrections are audited.
+BATCH_USER = "batch"
 
 
 def open_snapshot(spark: SparkSession, data_dir: str) -> Snapshot:
@@ -27,6 +29,11 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, new_folder(spark, "warehouse"))
 
 
+def warehouse_at(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    """The warehouse in `output_dir`, or else a new one."""
+    return Warehouse(spark, output_dir) if output_dir else empty_warehouse(spark)
+
+
 def working_copy(spark: SparkSession, data_dir: str) -> tuple[Snapshot, Warehouse]:
     """The snapshot, and a new warehouse whose record tables start out as the snapshot's."""
     snapshot, warehouse = open_snapshot(spark, data_dir), empty_warehouse(spark)

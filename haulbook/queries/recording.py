@@ -12,7 +12,7 @@ from haulbook.operators.production import REPORT_KEY
 from haulbook.operators.reports import REPORT_DAYS
 from haulbook.plans import closing, loading, recording
 from haulbook.queries import sql_parts as sql
-from haulbook.queries.common import SNAPSHOT_TIME, empty_warehouse, open_snapshot, working_copy
+from haulbook.queries.common import BATCH_USER, SNAPSHOT_TIME, empty_warehouse, open_snapshot, working_copy
 from haulbook.sources.payloads import scan_payloads
 from haulbook.sources.schemas import EXTRACTION_REQUEST, LAB_SAMPLE, LOAD_LINE, PRODUCTION_DAILY, SAMPLE_DELIVERY
 
@@ -66,11 +66,11 @@ def refresh_avg_grade(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
     """Report the last 31 dates, then let the delivered assays correct their grades."""
     snapshot, warehouse = working_copy(spark, data_dir)
     warehouse.run(closing.rebuild_reports, as_of, DayRange.through_today(as_of, REPORT_DAYS))
-    touched = warehouse.run(recording.record_samples_and_regrade, snapshot.read(SAMPLE_DELIVERY))
+    new_assays = warehouse.run(recording.record_samples_and_regrade, snapshot.read(SAMPLE_DELIVERY))
     return (
         warehouse.read(PRODUCTION_DAILY)
-        .join(touched.selectExpr("*", "true AS touched"), REPORT_KEY, "left")
-        .selectExpr(*REPORT_KEY, "total_tonnes", "avg_grade", "touched IS NOT NULL AS refreshed")
+        .join(new_assays, REPORT_KEY, "left")
+        .selectExpr(*REPORT_KEY, "total_tonnes", "avg_grade", "sample_count IS NOT NULL AS refreshed")
     )
 
 
@@ -88,7 +88,20 @@ WHERE report_date BETWEEN '2025-05-29' AND '2025-06-28'
 def bulk_load(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Load the mixed load file into the record tables, and say what became of each line."""
     snapshot, warehouse = working_copy(spark, data_dir)
-    return warehouse.run(loading.bulk_load, snapshot.read(LOAD_LINE), snapshot.path(LOAD_LINE), as_of)
+    load = warehouse.run(loading.bulk_load, snapshot.read(LOAD_LINE), snapshot.path(LOAD_LINE), as_of, BATCH_USER)
+    return load.outcomes
+
+
+def load_and_regrade(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Report every day up to today, then load the load file, whose assays correct the reported grades."""
+    snapshot, warehouse = working_copy(spark, data_dir)
+    warehouse.run(closing.rebuild_reports, as_of, DayRange(last=as_of.date()))
+    load = warehouse.run(loading.bulk_load, snapshot.read(LOAD_LINE), snapshot.path(LOAD_LINE), as_of, BATCH_USER)
+    return (
+        warehouse.read(PRODUCTION_DAILY)
+        .join(load.new_assays, REPORT_KEY, "left")
+        .selectExpr(*REPORT_KEY, "total_tonnes", "avg_grade", "coalesce(sample_count, 0) AS new_samples")
+    )
 
 
 def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

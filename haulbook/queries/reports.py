@@ -1,4 +1,4 @@
-"""The seven standing reports, and the installation that publishes them."""
+"""The seven standing reports, the installation that publishes them, and the dashboards' table of loads."""
 
 from __future__ import annotations
 
@@ -12,22 +12,43 @@ from haulbook.operators.audit import judge_audit_entries
 from haulbook.operators.edits import as_stored
 from haulbook.operators.forecast import forecast_7day
 from haulbook.operators.numbering import last_ids
-from haulbook.plans.install import install, row_counts
+from haulbook.plans import install
 from haulbook.plans.intake import IS_ACCEPTED
 from haulbook.queries import sql_parts as sql
-from haulbook.queries.common import SNAPSHOT_TIME, empty_warehouse, open_snapshot, reported_tonnage
+from haulbook.queries.common import SNAPSHOT_TIME, open_snapshot, reported_tonnage, warehouse_at, working_copy
 from haulbook.sources.schemas import ALERT_REQUEST, AUDIT_ENTRY, AUDIT_LOG
 from haulbook.sources.scratch import pin
-from haulbook.sources.warehouse import Warehouse
 
 
 def install_and_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Install the whole system, by default in a new folder, and count the rows of each table and report."""
-    warehouse = Warehouse(spark, output_dir) if output_dir else empty_warehouse(spark)
-    outputs = install(warehouse, open_snapshot(spark, data_dir), as_of)
-    return row_counts(warehouse.view(), outputs)
+    warehouse = warehouse_at(spark, output_dir)
+    outputs = install.install(warehouse, open_snapshot(spark, data_dir), as_of)
+    return install.row_counts(warehouse.view(), outputs)
+
+
+def publish_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every load with its site, machine, crew, assays and marks, and read the table back."""
+    _, warehouse = working_copy(spark, data_dir)
+    return warehouse.read(warehouse.run(install.publish_load_facts))
+
+
+LOAD_FACTS_SQL = f"""
+WITH assays AS (
+    SELECT event_id, count(*) AS samples, {sql.half_up("sum(assay_grade)", "count(assay_grade)", 6, 4)} AS avg_grade
+    FROM lab_sample GROUP BY event_id)
+SELECT event_id, CAST(event_time AS DATE) AS report_date, e.site_id, site_name, location, equip_id, equip_type,
+       crew_id, shift, material_type, quantity_tonnes, coalesce(samples, 0) AS sample_count, avg_grade,
+       {sql.IS_ANOMALOUS} AS anomalous,
+       IF(event_time IS NULL, NULL, nullif(first(event_id) OVER entries, event_id)) AS original_id
+FROM {sql.scored_on_arrival()} e
+LEFT JOIN mine_site USING (site_id) LEFT JOIN equipment USING (equip_id) LEFT JOIN crew USING (crew_id)
+LEFT JOIN assays USING (event_id)
+WINDOW entries AS (
+    PARTITION BY e.site_id, equip_id, crew_id, event_time, quantity_tonnes ORDER BY recorded_at, event_id)
+"""
 
 
 def production_trend(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed a snapshot's rows in several deliveries. Each returns the tables it ends up with."""
+"""The streaming jobs, fed a snapshot's rows in several batches. Each returns the tables it ends up with."""
 
 from __future__ import annotations
 
@@ -127,7 +127,7 @@ def stream_forecast_refresh(spark: SparkSession, data_dir: str, as_of: datetime
     """Keep each site's forecast current as its events arrive."""
     snapshot, warehouse = working_copy(spark, data_dir)
     replay(snapshot, [_EVENTS], partial(production.stream_forecast_refresh, warehouse, clock=lambda: as_of))
-    basis = latest_weighted_mean(warehouse.read(production.FORECAST_BASIS, DayRange.completed(as_of)))
+    basis = latest_weighted_mean(production.FORECAST_BASIS.read(warehouse.view(), DayRange.completed(as_of)))
     return (
         warehouse.read(FORECAST_7DAY)
         .join(basis.select("site_id", "history_days"), "site_id")

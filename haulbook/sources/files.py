@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,21 @@ class Folder:
     def children(self, name: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
+    def size(self) -> int:
+        """The bytes in all files at or under this path."""
+        return self._files.getContentSummary(self._new_path(self.uri)).getLength()
+
+    def date_in_order(self, names: Sequence[str]) -> None:
+        """Give files ascending modification times, one second apart."""
+
+        def modified(name: str) -> int:
+            return self._files.getFileStatus(self._path(name)).getModificationTime()
+
+        for earlier, name in pairwise(names):
+            self._files.setTimes(self._path(name), modified(earlier) + 1000, -1)
+            if modified(name) <= modified(earlier):
+                raise OSError(f"the file system of {self.uri} cannot set modification times")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

@@ -87,6 +87,7 @@ LAB_SAMPLE = Table(
     ),
     key=("sample_id",),
     first_id=5000,
+    clustered_by="event_id",
 )
 
 # Tables that the jobs fill

@@ -33,7 +33,8 @@ class Table:
     """A named schema.
 
     `first_id` is the first surrogate key of a table that numbers its own rows. `dated_by` names the
-    date or time column by which the warehouse lays the table out.
+    date or time column by which the warehouse lays the table out. A table without one may be
+    `clustered_by` an id, so that a read of some ranges of ids skips the rest.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Table:
     key: tuple[str, ...] = ()
     first_id: int | None = None
     dated_by: str | None = None
+    clustered_by: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame) -> Table:

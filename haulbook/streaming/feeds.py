@@ -2,36 +2,53 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.plans.amendments import apply_event_changes
+from haulbook.plans.event_writes import MAX_PENDING_EVENTS, fold_pending_changes
 from haulbook.plans.logs import create_alerts, log_audit
 from haulbook.plans.recording import record_extractions, record_samples_and_regrade
+from haulbook.plans.records import GRADE_TOTALS, LOAD_TOTALS
 from haulbook.sources.warehouse import Warehouse
-from haulbook.streaming.runner import on_each_batch
+from haulbook.streaming.runner import RunningJob, on_each_batch
+
 
+def stream_ingest(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> RunningJob:
+    """Gate, validate, number, store, score and audit extraction requests, each exactly once.
 
-def stream_ingest(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Gate, validate, number, store, score and audit extraction requests, each exactly once."""
+    The history is summed up once, at the first start. After that a batch reads day totals and no stored event.
+    """
+    warehouse.run(LOAD_TOTALS.catch_up)
     return on_each_batch(requests, warehouse, "ingest", record_extractions, every)
 
 
-def stream_grade_refresh(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_grade_refresh(warehouse: Warehouse, deliveries: DataFrame, every: str | None = None) -> RunningJob:
     """Store assays and correct the reported grade of their days, however old those are."""
+    warehouse.run(GRADE_TOTALS.catch_up)
     return on_each_batch(deliveries, warehouse, "grade_refresh", record_samples_and_regrade, every)
 
 
-def stream_event_changes(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Apply change statements to the event table. All rows of a statement must arrive in the same batch."""
-    return on_each_batch(changes, warehouse, "event_changes", apply_event_changes, every)
+def stream_event_changes(
+    warehouse: Warehouse, changes: DataFrame, every: str | None = None, max_pending: int = MAX_PENDING_EVENTS
+) -> RunningJob:
+    """Apply change statements to the events. All rows of a statement must arrive in the same batch.
+
+    All jobs see a batch's changes at once. They are folded into the event table itself when more than
+    `max_pending` events have changed, and when the stream ends.
+    """
+    job = partial(apply_event_changes, max_pending=max_pending)
+    running = on_each_batch(changes, warehouse, "event_changes", job, every)
+    return replace(running, finish=partial(warehouse.run, fold_pending_changes))
 
 
-def stream_alerts(warehouse: Warehouse, alerts: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_alerts(warehouse: Warehouse, alerts: DataFrame, every: str | None = None) -> RunningJob:
     """Write manual alerts to the anomaly log as they are raised."""
     return on_each_batch(alerts, warehouse, "alerts", create_alerts, every)
 
 
-def stream_audit_log(warehouse: Warehouse, entries: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_audit_log(warehouse: Warehouse, entries: DataFrame, every: str | None = None) -> RunningJob:
     """Write the applications' audit entries to the audit log as they are sent."""
     return on_each_batch(entries, warehouse, "audit_log", log_audit, every)

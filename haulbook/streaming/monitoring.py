@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from haulbook.functions.decimals import LOAD_TONNES, PERCENT, TOTAL_TONNES, sum_or_zero
 from haulbook.operators.anomalies import deviation_entries, loads_by_day, with_arrival_baseline
+from haulbook.operators.production import dated
+from haulbook.plans.records import LOAD_TOTALS
+from haulbook.plans.totals import RunningTotals
 from haulbook.plans.writes import append_numbered, pin_dated, upsert
-from haulbook.sources.schemas import ANOMALY_LOG, COUNT, DAY, ID, TIME
+from haulbook.sources.schemas import ANOMALY_LOG, COUNT, ID, TIME
 from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.runner import on_each_batch, on_each_update
+from haulbook.streaming.runner import RunningJob, on_each_batch
 
-BASELINE_STATE = Table(
-    "baseline_state",
-    (Field("site_id", ID), Field("event_date", DAY), Field("tonnes", TOTAL_TONNES), Field("loads", COUNT)),
-    key=("site_id", "event_date"),
-)
+CARRIED_LOADS = RunningTotals(replace(LOAD_TOTALS.table, name="baseline_state"))
 
 FLAGGED_LOAD = Table(
     "flagged_load",
@@ -43,15 +43,12 @@ SITE_THROUGHPUT = Table(
 
 
 def _flag_loads(tx: Transaction, events: DataFrame) -> None:
-    history = tx.read(BASELINE_STATE)
-    seen = history.unionByName(loads_by_day(events)).groupBy(*BASELINE_STATE.key)
-    tx.replace(BASELINE_STATE, seen.agg(F.expr("sum(tonnes) AS tonnes"), F.expr("sum(loads) AS loads")))
-
-    found = pin(deviation_entries(with_arrival_baseline(events, history=history), "recorded_at"))
+    tx.meanwhile(CARRIED_LOADS.post, loads_by_day(dated(events)))
+    found = pin(deviation_entries(with_arrival_baseline(events, history=CARRIED_LOADS.read(tx)), "recorded_at"))
     tx.append(FLAGGED_LOAD, append_numbered(tx, ANOMALY_LOG, found, ["log_time", "event_id"]).rows)
 
 
-def stream_anomalies(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_anomalies(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> RunningJob:
     """Judge each load against its site's running baseline; add the unusual ones to `anomaly_log` and `flagged_load`.
 
     This is for events that were recorded elsewhere, as `stream_ingest` judges its own. Baselines hold what
@@ -78,6 +75,9 @@ def _store_periods(tx: Transaction, changed: DataFrame) -> None:
     upsert(tx, SITE_THROUGHPUT, pin_dated(changed, "period_start"))
 
 
-def stream_site_throughput(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep `site_throughput` current. The state holds one row per site and period, however many events come."""
-    return on_each_update(site_throughput(events), warehouse, "site_throughput", _store_periods, every)
+def stream_site_throughput(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> RunningJob:
+    """Keep `site_throughput` current. The state holds one row per site and period, however many events come.
+
+    Spark spreads it over as many partitions as `spark.sql.shuffle.partitions` names at the first start.
+    """
+    return on_each_batch(site_throughput(events), warehouse, "site_throughput", _store_periods, every, mode="update")

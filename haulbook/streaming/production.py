@@ -11,22 +11,22 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DecimalType
 
 from haulbook.functions.decimals import DAY_TONNES, GRADE, LOAD_TONNES
-from haulbook.functions.times import DayRange, time_sql
-from haulbook.operators.edits import replace_matching, union_all
+from haulbook.functions.times import DayRange
+from haulbook.operators.edits import replace_matching
 from haulbook.operators.forecast import forecast_7day, supersede
-from haulbook.operators.joins import as_lookup, named_by
-from haulbook.operators.production import REPORT_KEY, day_sums, reassayed_events, reported_grade, reported_totals
-from haulbook.plans.writes import pin_dated, upsert
-from haulbook.sources.schemas import COUNT, DAY, FORECAST_7DAY, ID, LAB_SAMPLE, PRODUCTION_DAILY, TIME
+from haulbook.operators.joins import named_by
+from haulbook.operators.lookups import NamedIds
+from haulbook.operators.production import REPORT_KEY, as_report, day_sums, reassayed_events, reported_totals
+from haulbook.plans.records import GRADE_TOTALS
+from haulbook.plans.totals import RunningTotals
+from haulbook.plans.writes import upsert
+from haulbook.sources.schemas import DAY, FORECAST_7DAY, ID, LAB_SAMPLE, PRODUCTION_DAILY, TIME
 from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.runner import on_each_batch, on_each_update
+from haulbook.streaming.runner import RunningJob, on_each_batch
 
 Clock = Callable[[], datetime]
 
@@ -41,71 +41,60 @@ REPORT_ARRIVAL = Table(
         Field("sample_id", ID),
         Field("assay_grade", GRADE),
     ),
+    clustered_by="event_id",
 )
 
-REPORT_SUM = Table(
-    "report_sum",
-    (
-        Field("report_date", DAY),
-        Field("site_id", ID),
-        Field("total_tonnes", DAY_TONNES),
-        Field("grade_sum", DecimalType(24, 4)),
-        Field("grade_count", COUNT),
-    ),
-    key=("report_date", "site_id"),
-    dated_by="report_date",
+REPORT_SUMS = RunningTotals(
+    Table(
+        "report_sum",
+        (*GRADE_TOTALS.table.fields, Field("total_tonnes", DAY_TONNES)),
+        key=("report_date", "site_id"),
+        dated_by="report_date",
+    )
 )
 
-FORECAST_BASIS = Table(
-    "forecast_basis",
-    (Field("report_date", DAY), Field("site_id", ID), Field("total_tonnes", DAY_TONNES)),
-    key=("report_date", "site_id"),
-    dated_by="report_date",
+FORECAST_BASIS = RunningTotals(
+    Table(
+        "forecast_basis",
+        (Field("report_date", DAY), Field("site_id", ID), Field("total_tonnes", DAY_TONNES)),
+        key=("report_date", "site_id"),
+        dated_by="report_date",
+    )
 )
 
-_MEASURES = [column for column in REPORT_SUM.columns if column not in REPORT_KEY]
-
-
-def _contribution(arrivals: DataFrame, sign: int) -> DataFrame:
-    sums = day_sums(arrivals.where("sample_id IS NULL"), arrivals.where("sample_id IS NOT NULL"))
-    return sums.selectExpr(*REPORT_KEY, *(f"{sign} * {measure} AS {measure}" for measure in _MEASURES))
-
 
 def _update_report(tx: Transaction, arrivals: DataFrame, clock: Clock) -> None:
     """Add what the batch's events contribute now, less what they did before, so no day is ever summed again."""
     tx.append(REPORT_ARRIVAL, arrivals)
-    earlier = pin(named_by(tx.read(REPORT_ARRIVAL), arrivals, "event_id"))
-    moves = union_all([_contribution(earlier.unionByName(arrivals), 1), _contribution(earlier, -1)])
-    sums = (
-        moves.selectExpr("*", "true AS moved")
-        .unionByName(tx.read(REPORT_SUM), allowMissingColumns=True)
-        .groupBy(REPORT_KEY)
-        .agg(F.expr("bool_or(moved) AS moved"), *(F.expr(f"sum({measure}) AS {measure}") for measure in _MEASURES))
+    earlier = pin(NamedIds.of(arrivals, "event_id").pick(tx.read(REPORT_ARRIVAL)))
+    now, before = (
+        day_sums(rows.where("sample_id IS NULL"), rows.where("sample_id IS NOT NULL"))
+        for rows in (earlier.unionByName(arrivals), earlier)
     )
-    changed = pin_dated(sums.where("moved"), "report_date")
-    upsert(tx, REPORT_SUM, changed)
-    reports = changed.rows.select("*", reported_grade(), F.expr(f"{time_sql(clock())} AS created_at"))
-    upsert(tx, PRODUCTION_DAILY, changed._replace(rows=reports))
+    changed = REPORT_SUMS.post(tx, now, removed=before)
+    upsert(tx, PRODUCTION_DAILY, changed._replace(rows=as_report(changed.rows, clock())))
 
 
 def stream_daily_report(
     warehouse: Warehouse, events: DataFrame, samples: DataFrame, every: str | None = None, clock: Clock = datetime.now
-) -> StreamingQuery:
+) -> RunningJob:
     """Keep `production_daily` current from a stream of events and one of samples, whichever comes first.
 
     A sample may trail its event without limit, so a stream-to-stream join would hold all history in
-    executor state. The two streams meet in a Parquet table instead.
+    executor state. The two streams meet in a Parquet table instead, which is sorted by event id so that a
+    batch reads only the ranges that it names.
     """
     arrivals = events.unionByName(samples, allowMissingColumns=True).select(REPORT_ARRIVAL.columns)
     return on_each_batch(arrivals, warehouse, "daily_report", partial(_update_report, clock=clock), every)
 
 
-def _update_forecasts(tx: Transaction, totals: DataFrame, clock: Clock) -> None:
-    as_of, changed = clock(), pin_dated(totals, "report_date")
+def _update_forecasts(tx: Transaction, events: DataFrame, clock: Clock) -> None:
+    samples = NamedIds.of(events, "event_id").pick(tx.read(LAB_SAMPLE))
+    as_of, changed = clock(), FORECAST_BASIS.post(tx, reported_totals(events, reassayed_events(samples)))
     if not changed.days:
         return
-    upsert(tx, FORECAST_BASIS, changed)
-    stored = named_by(tx.read(FORECAST_BASIS), changed.rows, "site_id", changed.row_count)
+    changed = changed._replace(rows=pin(changed.rows))
+    stored = named_by(FORECAST_BASIS.read(tx), changed.rows, "site_id", changed.row_count)
     daily = replace_matching(stored, changed.rows, REPORT_KEY, changed.rows)
     forecasts = forecast_7day(daily.where(DayRange.completed(as_of).covers("report_date")), as_of)
     tx.rewrite(FORECAST_7DAY, lambda earlier: supersede(earlier, forecasts), DayRange(first=as_of.date()))
@@ -113,10 +102,9 @@ def _update_forecasts(tx: Transaction, totals: DataFrame, clock: Clock) -> None:
 
 def stream_forecast_refresh(
     warehouse: Warehouse, events: DataFrame, every: str | None = None, clock: Clock = datetime.now
-) -> StreamingQuery:
+) -> RunningJob:
     """Forecast a site afresh, from its completed days, whenever new or late events change its totals.
 
-    The stored samples are taken as they are when the job starts.
+    An event counts with the samples that are stored when it arrives; a batch looks up only its own.
     """
-    totals = reported_totals(events, as_lookup(reassayed_events(warehouse.read(LAB_SAMPLE))))
-    return on_each_update(totals, warehouse, "forecast_refresh", partial(_update_forecasts, clock=clock), every)
+    return on_each_batch(events, warehouse, "forecast_refresh", partial(_update_forecasts, clock=clock), every)

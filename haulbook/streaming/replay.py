@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.sources.files import Folder
 from haulbook.sources.scratch import new_folder
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.tables import Table
-from haulbook.streaming.runner import read_inbox
+from haulbook.streaming.runner import RunningJob, read_inbox
 
-DELIVERIES = 3
+BATCHES = 3
+
+_BYTES_PER_FILE = 128 << 20
 
 
 class Backlog(NamedTuple):
@@ -25,27 +26,23 @@ class Backlog(NamedTuple):
     arrival: str
 
 
-def cut_into_deliveries(rows: DataFrame, arrival: str, count: int) -> list[DataFrame]:
-    """Consecutive stretches of similar size. Rows that arrive together stay together; nulls come first."""
-    shares = ", ".join(f"{part / count}D" for part in range(1, count + 1))
-    (ends,) = rows.selectExpr(f"CAST(percentile_approx({arrival}, array({shares}), 100) AS ARRAY<STRING>)").first()
-    kind = rows.schema[arrival].dataType
-    is_past = [(F.col(arrival) > F.lit(end).cast(kind)).eqNullSafe(True) for end in ends or [None] * count]
-    bounds = [F.lit(True), *is_past[:-1], F.lit(False)]
-    return [rows.where(has_begun & ~has_ended) for has_begun, has_ended in pairwise(bounds)]
+def as_stream(snapshot: Snapshot, backlog: Backlog, batches: int = BATCHES) -> DataFrame:
+    """A stream that delivers a table in consecutive stretches of similar size.
+
+    The table is copied once into an inbox, as files that are dated in order of arrival. Rows that arrive together
+    stay in one file, and nulls come first.
+    """
+    spark, (table, arrival) = snapshot.spark, backlog
+    files_per_batch = max(math.ceil(Folder(spark, snapshot.path(table)).size() / batches / _BYTES_PER_FILE), 1)
+    inbox = Folder(spark, new_folder(spark, f"inbox-{table.name}"))
+    snapshot.read(table).repartitionByRange(batches * files_per_batch, arrival).write.parquet(inbox.uri)
+    parts = [name for name in inbox.children("") if name.startswith("part-")]
+    inbox.date_in_order(sorted(parts, key=lambda name: int(name.split("-")[1])))
+    return read_inbox(spark, inbox.uri, table, files_per_batch)
 
 
 def replay(
-    snapshot: Snapshot, backlogs: Sequence[Backlog], start: Callable[..., StreamingQuery], deliveries: int = DELIVERIES
+    snapshot: Snapshot, backlogs: Sequence[Backlog], start: Callable[..., RunningJob], batches: int = BATCHES
 ) -> None:
-    """Deliver the backlogs to inboxes piece by piece, and let the job drain the inboxes after each delivery.
-
-    `start` takes one stream per backlog. It is called anew for each delivery and resumes from its checkpoint.
-    """
-    spark = snapshot.spark
-    inboxes = {table: new_folder(spark, f"inbox-{table.name}") for table, _ in backlogs}
-    pieces = {table: cut_into_deliveries(snapshot.read(table), arrival, deliveries) for table, arrival in backlogs}
-    for delivery in range(deliveries):
-        for table, inbox in inboxes.items():
-            pieces[table][delivery].write.mode("append").parquet(inbox)
-        start(*(read_inbox(spark, inbox, table) for table, inbox in inboxes.items())).awaitTermination()
+    """Let a job work off the backlogs. `start` takes one stream for each."""
+    start(*(as_stream(snapshot, backlog, batches) for backlog in backlogs)).wait()

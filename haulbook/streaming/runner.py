@@ -9,72 +9,69 @@ Every job takes `every`, such as "1 minute", to keep running. Without it, it sto
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from haulbook.sources.files import Folder
 from haulbook.sources.tables import Table
 from haulbook.sources.warehouse import Transaction, Warehouse
 
 BatchJob = Callable[[Transaction, DataFrame], object]
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_MIN_STATE_PARTITIONS = 8
-_STARTING = threading.Lock()
+FILES_PER_BATCH = 1000
 
 
-def read_inbox(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The Parquet files that land in `folder`, as a stream with the declared schema of `table`."""
-    return spark.readStream.schema(table.schema).parquet(folder)
+def read_inbox(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The Parquet files that land in `folder`, as a stream with the declared schema of `table`.
 
+    A backlog is worked off `files_per_batch` whole files at a time, oldest first. So rows keep their order of
+    arrival, and a statement that lies in one file stays in one batch.
+    """
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-def _writer(stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None) -> DataStreamWriter:
-    # A micro-batch belongs to the stream's own copy of the session, in which adaptive execution may be
-    # off. A union takes the session of its first operand.
-    no_rows = Table.like(name, stream).empty(warehouse.spark)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as tx:
-            if tx.claim(f"stream:{name}", batch_id):
-                job(tx, no_rows.unionByName(batch))
-            else:
-                # A streaming aggregate saves its state only if its output is read.
-                batch.write.format("noop").mode("append").save()
+@dataclass(frozen=True)
+class RunningJob:
+    """A started stream, and what is left to do once it has ended."""
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{warehouse.root}/_streams/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(commit)
+    query: StreamingQuery
+    finish: Callable[[], object] = lambda: None
 
+    def wait(self) -> None:
+        """Return when the job has caught up or been stopped. If it fails, raise the reason."""
+        self.query.awaitTermination()
+        self.finish()
 
-def on_each_batch(
-    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None
-) -> StreamingQuery:
-    """Start running `job` on the rows of each micro-batch."""
-    return _writer(stream, warehouse, name, job, every).start()
+    def stop(self) -> None:
+        self.query.stop()
+        self.wait()
 
 
-@contextmanager
-def _one_partition_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps as many state partitions as the session has shuffle partitions when it first starts.
+def on_each_batch(
+    stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None, mode: str = "append"
+) -> RunningJob:
+    """Start running `job` on the rows of each micro-batch; in `update` mode, on the changed rows of an aggregate."""
+    # A micro-batch belongs to the stream's own copy of the session, in which adaptive execution may be
+    # off. A union takes the session of its first operand.
+    no_rows = Table.like(name, stream).empty(warehouse.spark)
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_streams/{name}")
 
-    It writes a file for each in every batch, so the thousands that suit a batch job would only slow it down.
-    """
-    with _STARTING:
-        usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
-        cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, cores))
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        # A stream that has lost its checkpoint gets a new id and numbers its batches from 0 again.
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        batch.persist()
         try:
-            yield
+            row_count = batch.count()
+            with warehouse.transaction() as tx:
+                if tx.claim(f"stream:{name}", batch_id, query_id) and row_count:
+                    job(tx, no_rows.unionByName(batch))
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
-
+            batch.unpersist()
 
-def on_each_update(
-    totals: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None
-) -> StreamingQuery:
-    """Start running `job` on the rows of a streaming aggregate that each micro-batch changes."""
-    with _one_partition_per_core(totals.sparkSession):
-        return _writer(totals, warehouse, name, job, every).outputMode("update").start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.uri).trigger(**trigger).outputMode(mode)
+    return RunningJob(writer.foreachBatch(commit).start())
