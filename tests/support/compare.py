@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.schemas import FEEDS, RECORD_TABLES
 from tests.support.builders import Records
 
+_RESULT_COLUMNS = dict(
+    line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+)
+
+
+def run_typed(query: Callable[..., DataFrame], spark: SparkSession, data_dir: str, *more: Any) -> DataFrame:
+    """Run a query, and hold the names and types of its columns against those that its readers count on."""
+    result = query(spark, data_dir, *more)
+    assert ", ".join(map(" ".join, result.dtypes)) == _RESULT_COLUMNS[query.__name__]
+    return result
+
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows in the order they come."""

@@ -20,9 +20,10 @@ from haulbook.queries import (
     streams,
 )
 from tests.support.builders import TIGHT_LIMITS, settings
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, run_typed
 
 STATED_IN_SQL = {
+    reports.publish_load_facts: reports.LOAD_FACTS_SQL,
     reports.production_trend: reports.PRODUCTION_TREND_SQL,
     reports.production_by_site: reports.PRODUCTION_BY_SITE_SQL,
     reports.forecast_vs_actual: reports.FORECAST_VS_ACTUAL_SQL,
@@ -100,7 +101,7 @@ def comparisons(request, spark):
     selected = [case["query"] for case in reversed(cases) if case["comparisons"] == request.param]
 
     def compare(query):
-        assert_matches_sql(query(spark, data_dir), data_dir, STATED_IN_SQL[query])
+        assert_matches_sql(run_typed(query, spark, data_dir), data_dir, STATED_IN_SQL[query])
 
     with settings(spark, TIGHT_LIMITS if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
         return {query: pool.submit(compare, query) for query in selected}

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from haulbook.functions.times import DayRange
 from haulbook.operators import conflicts
@@ -13,22 +14,11 @@ from haulbook.plans.amendments import apply_changes_and_restate, apply_event_cha
 from haulbook.plans.closing import rebuild_reports
 from haulbook.plans.intake import STATEMENTS
 from haulbook.queries import amendments, streams
-from haulbook.session import SERIAL_STEP_ROWS
 from haulbook.sources.schemas import AUDIT_LOG, EVENT_CHANGE, EXTRACTION_EVENT, LAB_SAMPLE, PRODUCTION_DAILY
-from tests.support.builders import (
-    DIMENSIONS,
-    MONDAY,
-    SATURDAY,
-    change,
-    event,
-    frame,
-    sample,
-    settings,
-    stock,
-    write_snapshot,
-)
+from haulbook.sources.warehouse import Transaction
+from tests.support.builders import DIMENSIONS, MONDAY, SATURDAY, change, event, frame, sample, stock, write_snapshot
 from tests.support.changes_by_hand import play_changes
-from tests.support.compare import assert_same_rows, read_records, sorted_rows
+from tests.support.compare import assert_same_rows, read_records, run_typed, sorted_rows
 
 
 def _outcomes_by_hand(data_dir):
@@ -36,11 +26,11 @@ def _outcomes_by_hand(data_dir):
 
 
 def test_statement_outcomes(spark, data_dir):
-    assert_same_rows(amendments.change_statement_outcomes(spark, data_dir), _outcomes_by_hand(data_dir))
+    assert_same_rows(run_typed(amendments.change_statement_outcomes, spark, data_dir), _outcomes_by_hand(data_dir))
 
 
 def test_final_events(spark, data_dir):
-    result = amendments.apply_event_changes(spark, data_dir)
+    result = run_typed(amendments.apply_event_changes, spark, data_dir)
     events = play_changes(read_records(data_dir)).events.values()
     assert_same_rows(result, [[row[column] for column in result.columns] for row in events])
 
@@ -51,7 +41,7 @@ def test_version_history(spark, data_dir):
         for event_id, versions in play_changes(read_records(data_dir)).versions.items()
         for number, version in enumerate(versions, start=1)
     ]
-    assert_same_rows(amendments.event_version_history(spark, data_dir), expected)
+    assert_same_rows(run_typed(amendments.event_version_history, spark, data_dir), expected)
 
 
 def test_reports_before_and_after(spark, data_dir):
@@ -68,7 +58,7 @@ def test_reports_before_and_after(spark, data_dir):
 
     before, after = tonnage(records[EXTRACTION_EVENT]), tonnage(play_changes(records).events.values())
     expected = [(*key, before.get(key), after.get(key)) for key in {*before, *after}]
-    assert_same_rows(amendments.reports_after_changes(spark, data_dir), expected)
+    assert_same_rows(run_typed(amendments.reports_after_changes, spark, data_dir), expected)
 
 
 def test_streamed_statements_end_in_the_same_events(spark, awkward_dir):
@@ -78,7 +68,7 @@ def test_streamed_statements_end_in_the_same_events(spark, awkward_dir):
         (key, key in events, *map(events.get(key, {}).get, ["site_id", "event_time", "quantity_tonnes"]))
         for key in {row["event_id"] for row in records[EVENT_CHANGE]} - {None}
     ]
-    assert_same_rows(streams.stream_event_changes(spark, awkward_dir), expected)
+    assert_same_rows(run_typed(streams.stream_event_changes, spark, awkward_dir), expected)
 
 
 def _chain(length):
@@ -86,29 +76,31 @@ def _chain(length):
     return [change(2 * link + end, link, "INSERT", link + end) for link in range(length) for end in (0, 1)]
 
 
-@pytest.mark.parametrize(("length", "serial_rows"), [(2000, 1500), (5, 1)])
-def test_a_chain_longer_than_one_task_may_take_is_settled_exactly(spark, warehouse, tmp_path, length, serial_rows):
+@pytest.mark.parametrize("length", [2000, 5])
+def test_a_chain_is_settled_exactly_however_long(spark, warehouse, tmp_path, length):
     stock(warehouse, tmp_path)
-    with settings(spark, {SERIAL_STEP_ROWS.setting: serial_rows}):
-        judged = judge_changes(frame(spark, EVENT_CHANGE, _chain(length)), warehouse.read)
+    judged = judge_changes(frame(spark, EVENT_CHANGE, _chain(length)), warehouse.read)
     expected = [(link, "refused" if link % 2 else "applied") for link in range(length)]
     assert sorted_rows(judged.statements, "statement_id", "outcome") == expected
 
 
-def test_many_interleaved_chains_are_played_side_by_side(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.delattr(conflicts, "_earliest")
+def test_many_interleaved_chains_are_played_side_by_side(spark, warehouse, tmp_path, tight_limits, monkeypatch):
+    played, play = [], conflicts._verdicts_in_order
+    monkeypatch.setattr(conflicts, "_verdicts_in_order", lambda steps: played.append(play(steps)) or played[-1])
     stock(warehouse, tmp_path)
     chains, statements = 50, range(2000)
     feed = [change(2 * link + end, link, "INSERT", link + end * chains) for link in statements for end in (0, 1)]
-    with settings(spark, {SERIAL_STEP_ROWS.setting: 100}):
-        judged = judge_changes(frame(spark, EVENT_CHANGE, feed), warehouse.read)
+    judged = judge_changes(frame(spark, EVENT_CHANGE, feed), warehouse.read)
     expected = [(link, "refused" if link // chains % 2 else "applied") for link in statements]
     assert sorted_rows(judged.statements, "statement_id", "outcome") == expected
 
+    places = sorted_rows(played[0].select(F.col("statement_id") % chains, F.spark_partition_id()).distinct())
+    assert len(places) == chains and len({partition for _, partition in places}) > 3
+
 
-@pytest.mark.parametrize("serial_rows", [100, 100_000])
-def test_thousands_of_tangled_statements(spark, tmp_path, serial_rows):
-    dice = random.Random(serial_rows)
+@pytest.mark.parametrize("seed", [100, 100_000])
+def test_thousands_of_tangled_statements(spark, tmp_path, seed):
+    dice = random.Random(seed)
     events = [event(number, 1) for number in range(0, 1200, 3)]
     samples = [sample(number, number, 1) for number in range(0, 1200, 21)]
     feed = []
@@ -118,8 +110,7 @@ def test_thousands_of_tangled_statements(spark, tmp_path, serial_rows):
             op, crew = dice.choice(["INSERT", "INSERT", "DELETE", "DELETE", "UPDATE"]), dice.choice([1] * 9 + [None])
             feed.append(change(len(feed), statement, op, nearby + dice.randrange(3), crew_id=crew))
     folder = write_snapshot(tmp_path, {**DIMENSIONS, EXTRACTION_EVENT: events, LAB_SAMPLE: samples, EVENT_CHANGE: feed})
-    with settings(spark, {SERIAL_STEP_ROWS.setting: serial_rows}):
-        assert_same_rows(amendments.change_statement_outcomes(spark, folder), _outcomes_by_hand(folder))
+    assert_same_rows(run_typed(amendments.change_statement_outcomes, spark, folder), _outcomes_by_hand(folder))
 
 
 def test_retries_on_one_event_are_settled_without_a_serial_step(spark, warehouse, tmp_path, tight_limits, monkeypatch):
@@ -168,3 +159,25 @@ def test_only_the_dates_that_an_event_left_or_entered_are_restated(spark, wareho
         (date(2025, 6, 1), 1, 20, SATURDAY),
         (date(2025, 6, 2), 2, 50, MONDAY),
     ]
+
+
+def test_late_rows_of_a_settled_statement_are_quarantined_once(spark, warehouse, tmp_path):
+    stock(warehouse, tmp_path)
+    first_half, second_half = change(1, 1, "INSERT", 1), change(2, 1, "INSERT", 2)
+    for feed in ([first_half], [first_half, second_half, second_half], [second_half]):
+        warehouse.run(apply_event_changes, frame(spark, EVENT_CHANGE, feed))
+    assert sorted_rows(warehouse.read(EXTRACTION_EVENT), "event_id") == [(1,)]
+    assert sorted_rows(warehouse.read(STATEMENTS.quarantine), "change_id", "reason") == [(2, "late")]
+
+
+def test_a_change_rewrites_only_its_months_and_leaves_plain_parquet(spark, warehouse, tmp_path):
+    stock(warehouse, tmp_path)
+    events = [event(1, 10, "2025-04-01 08:00"), event(2, 20, "2025-05-01 08:00"), event(3, 30), event(4, 40, None)]
+    warehouse.run(Transaction.replace, EXTRACTION_EVENT, frame(spark, EXTRACTION_EVENT, events))
+    before = warehouse.view().paths(EXTRACTION_EVENT)
+    feed = frame(spark, EVENT_CHANGE, [change(1, 1, "UPDATE", 1), change(2, 1, "DELETE", 4)])
+    warehouse.run(apply_event_changes, feed)
+
+    after = warehouse.view().paths(EXTRACTION_EVENT)
+    assert [path.rpartition("=")[2] for path in before if path in after] == ["2025-05", "2025-06"]
+    assert sorted_rows(spark.read.parquet(*after), "event_id", "quantity_tonnes") == [(1, 50), (2, 20), (3, 30)]

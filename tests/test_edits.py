@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from haulbook.operators.edits import append_with_defaults, replace_slice, update_matching
+from haulbook.operators.edits import as_stored, replace_slice, update_matching
 from haulbook.sources.schemas import EXTRACTION_EVENT, EXTRACTION_REQUEST
 from tests.support.builders import SATURDAY, event, frame, request
 from tests.support.compare import sorted_rows
@@ -10,8 +10,8 @@ from tests.support.compare import sorted_rows
 
 def test_an_omitted_column_takes_its_default_and_an_explicit_null_stays(spark):
     sent = frame(spark, EXTRACTION_REQUEST, [request(1, "1.0005", event_time=None, material_type="")])
-    table = append_with_defaults(EXTRACTION_EVENT.empty(spark), sent, EXTRACTION_EVENT, SATURDAY)
-    table = append_with_defaults(table, sent.drop("event_time", "quantity_tonnes"), EXTRACTION_EVENT, SATURDAY)
+    table = as_stored(sent, EXTRACTION_EVENT, SATURDAY)
+    table = table.union(as_stored(sent.drop("event_time", "quantity_tonnes"), EXTRACTION_EVENT, SATURDAY))
     assert sorted_rows(table, "event_time", "quantity_tonnes", "material_type", "recorded_at") == [
         (None, Decimal("1.001"), None, SATURDAY),
         (SATURDAY, None, None, SATURDAY),

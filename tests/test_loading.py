@@ -1,11 +1,13 @@
 """Load files, against a model that reads them line by line."""
 
+from itertools import product
+
 from haulbook.plans import loading
 from haulbook.queries import recording
 from haulbook.queries.common import working_copy
-from haulbook.sources.schemas import EXTRACTION_EVENT, LAB_SAMPLE, LOAD_LINE, RECORD_TABLES
-from tests.support.builders import SATURDAY, event, frame, stock
-from tests.support.compare import assert_same_rows, read_records, sorted_rows
+from haulbook.sources.schemas import AUDIT_LOG, CREW, EXTRACTION_EVENT, LAB_SAMPLE, LOAD_LINE, RECORD_TABLES
+from tests.support.builders import DIMENSIONS, SATURDAY, event, frame, stock, write_snapshot
+from tests.support.compare import assert_same_rows, read_records, run_typed, sorted_rows
 from tests.support.loads_by_hand import overflows, parse, play_load
 
 
@@ -21,7 +23,7 @@ def test_typed_scan(spark, data_dir):
         (line_id, row is not None, *map((row or {}).get, LAB_SAMPLE.columns))
         for line_id, row in _parsed_lines(data_dir, LAB_SAMPLE).items()
     ]
-    assert_same_rows(recording.typed_scan(spark, data_dir), expected)
+    assert_same_rows(run_typed(recording.typed_scan, spark, data_dir), expected)
 
 
 def test_staging_gives_only_omitted_times_the_clock(spark, data_dir):
@@ -30,7 +32,7 @@ def test_staging_gives_only_omitted_times_the_clock(spark, data_dir):
         for line_id, row in _parsed_lines(data_dir, EXTRACTION_EVENT).items()
         if row is not None
     ]
-    assert_same_rows(recording.append_with_defaults(spark, data_dir), expected)
+    assert_same_rows(run_typed(recording.append_with_defaults, spark, data_dir), expected)
 
 
 def test_staging_keeps_the_rows_already_there(spark, warehouse):
@@ -46,16 +48,49 @@ def test_bulk_load_stores_or_quarantines_every_line_once(spark, data_dir):
     lines = [(*line.values(), outcomes[line["line_id"]]) for line in records[LOAD_LINE]]
     snapshot, warehouse = working_copy(spark, data_dir)
 
-    first, second = (warehouse.run(loading.bulk_load, snapshot.read(LOAD_LINE), "june", SATURDAY) for _ in range(2))
+    for _ in range(2):
+        load = warehouse.run(loading.bulk_load, snapshot.read(LOAD_LINE), "june", SATURDAY, "ana")
+        assert_same_rows(load.outcomes, [(line_id, table_name, outcome) for line_id, table_name, _, outcome in lines])
 
-    assert_same_rows(first, [(line_id, table_name, outcome) for line_id, table_name, _, outcome in lines])
-    assert second.isEmpty()
     rejected = [("june", *line) for line in lines if line[-1] != "loaded"]
     assert_same_rows(warehouse.read(loading.LOAD_QUARANTINE), rejected)
     for table in RECORD_TABLES:
         assert_same_rows(warehouse.read(table), [row.values() for row in tables[table].values()])
 
 
+def test_new_lines_under_a_used_name_are_loaded_and_audited_and_a_plain_rerun_is_not(spark, warehouse):
+    def crew_line(line_id, crew_id):
+        return {"line_id": line_id, "table_name": "crew", "payload": f'{{"crew_id": {crew_id}, "crew_name": "gang"}}'}
+
+    first, second = [crew_line(1, 1), crew_line(2, 2)], [crew_line(1, 1), crew_line(2, 7), crew_line(3, 2)]
+    for lines in (first, second, second):
+        load = warehouse.run(loading.bulk_load, frame(spark, LOAD_LINE, lines), "inbox", SATURDAY, "ana")
+    assert sorted_rows(load.outcomes, "line_id", "outcome") == [(1, "loaded"), (2, "loaded"), (3, "duplicate_key")]
+    assert sorted_rows(warehouse.read(CREW), "crew_id") == [(1,), (2,), (7,)]
+    assert sorted_rows(warehouse.read(AUDIT_LOG), "username", "row_id") == [("ana", "rows=0")] * 2
+
+
+def test_numbers_are_exact_as_written_and_keys_may_repeat(spark, tmp_path):
+    ids = ["9007199254740993e0", "9007199254740993.5e0", "1e-400", "1200e-2", "1250E-2", "0.00e999999999", "-0e-7"]
+    ids += ["9.223372036854775807e18", "9.223372036854775808e18", "1e400", f"7.{'0' * 45}", f"8.{'0' * 45}1"]
+    decimals = ["1.00004999999999999999e0", f"1.0004{'9' * 45}", "10005e-4", "-5E-5", "1e-999999999", "9.999995e1"]
+    sound = '"site_id": 1, "equip_id": 1, "crew_id": 1'
+    payloads = [
+        *(f'{{"sample_id": {spelled}, "event_id": {spelled}, {sound}}}' for spelled in ids),
+        *(f'{{"assay_grade": {spelled}, "quantity_tonnes": {spelled}}}' for spelled in decimals),
+        f'{{"sample_id": 1, "event_id": 2, {sound}, "note": "a", "note": {{"deep": 1, "deep": 2}}}}',
+        '{"sample_id": "word", "sample_id": 3e0, "lab_technician": "1e5 \\" 2e5", "material_type": "1e5 \\\\"}',
+    ]
+    lines = [
+        {"line_id": line_id, "table_name": table.name, "payload": payload}
+        for line_id, (table, payload) in enumerate(product([LAB_SAMPLE, EXTRACTION_EVENT], payloads))
+    ]
+    folder = write_snapshot(tmp_path, {**DIMENSIONS, LOAD_LINE: lines})
+    test_typed_scan(spark, folder)
+    test_staging_gives_only_omitted_times_the_clock(spark, folder)
+    test_bulk_load_stores_or_quarantines_every_line_once(spark, folder)
+
+
 def test_the_awkward_load_file_meets_every_outcome(awkward_dir):
     outcomes, _ = play_load(read_records(awkward_dir))
     assert len(set(outcomes.values())) == 8

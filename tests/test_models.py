@@ -14,7 +14,15 @@ from haulbook.queries import flags, fleet, models
 from haulbook.queries import sql_parts as sql
 from haulbook.sources.schemas import CREW, EQUIPMENT, EXTRACTION_EVENT, LAB_SAMPLE, PUBLIC_HOLIDAYS
 from tests.support.builders import DIMENSIONS, event, frame, sample, write_snapshot
-from tests.support.compare import assert_matches_sql, assert_same_rows, duckdb_over, read_records, rows_of, sorted_rows
+from tests.support.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    duckdb_over,
+    read_records,
+    rows_of,
+    run_typed,
+    sorted_rows,
+)
 
 
 def _ask(data_dir, result, question):
@@ -34,7 +42,7 @@ def test_load_percentiles_are_loads_within_half_a_percent_of_their_rank(spark, d
     statement = """SELECT site_id, list(quantity_tonnes ORDER BY quantity_tonnes)
                    FROM extraction_event WHERE quantity_tonnes IS NOT NULL GROUP BY ROLLUP (site_id)"""
     loads = dict(duckdb_over(data_dir).sql(statement).fetchall())
-    result = rows_of(flags.approx_load_percentiles(spark, data_dir))
+    result = rows_of(run_typed(flags.approx_load_percentiles, spark, data_dir))
     assert {site: count for site, count, *_ in result} == {site: len(sizes) for site, sizes in loads.items()}
     for site, count, *estimates in result:
         for share, estimate in zip((0.01, 0.5, 0.99), estimates):
@@ -49,7 +57,8 @@ def test_active_counts_are_within_five_percent(spark, data_dir):
         FROM (SELECT DISTINCT site_id, CAST(event_time AS DATE) AS day FROM extraction_event)
         JOIN extraction_event USING (site_id) WHERE CAST(event_time AS DATE) BETWEEN day - 6 AND day
         GROUP BY ALL ORDER BY ALL""")
-    for estimated, true in zip(sorted_rows(fleet.approx_active_counts(spark, data_dir)), exact.fetchall(), strict=True):
+    result = run_typed(fleet.approx_active_counts, spark, data_dir)
+    for estimated, true in zip(sorted_rows(result), exact.fetchall(), strict=True):
         assert estimated[:3] == true[:3]
         assert estimated[3:] == pytest.approx(true[3:], rel=0.05, abs=1)
 
@@ -65,7 +74,7 @@ def test_crew_and_machine_factors(spark, data_dir):
         factors[member] = {key: tonnes[key] / expected[key] for key in tonnes}
 
     assert_same_rows(
-        models.crew_machine_effects(spark, data_dir),
+        run_typed(models.crew_machine_effects, spark, data_dir),
         [
             (kind, key, count, factors[member][key])
             for kind, member in [("machine", "equip_id"), ("crew", "crew_id")]
@@ -76,7 +85,7 @@ def test_crew_and_machine_factors(spark, data_dir):
 
 def test_the_learned_forecast_beats_the_weighted_mean_on_the_held_out_week(spark, sample_dir):
     errors = "SELECT sum(abs(predicted_tonnes - actual_tonnes)), sum(abs(baseline_tonnes - actual_tonnes)) FROM result"
-    learned, weighted = _ask(sample_dir, models.learned_production_forecast(spark, sample_dir), errors)
+    learned, weighted = _ask(sample_dir, run_typed(models.learned_production_forecast, spark, sample_dir), errors)
     assert learned <= weighted
 
 
@@ -90,7 +99,7 @@ def test_one_freak_day_in_the_history_does_not_mislead_the_learned_forecast(spar
 
 
 def test_the_held_out_week_has_every_site_with_its_actuals_and_baseline(spark, awkward_dir):
-    result = models.learned_production_forecast(spark, awkward_dir)
+    result = run_typed(models.learned_production_forecast, spark, awkward_dir)
     statement = f"""
         WITH training AS (SELECT * FROM {sql.weighed_totals()} WHERE report_date < '2025-06-21'),
         week AS (SELECT *, DATE '2025-06-20' + unnest([1, 2, 3, 4, 5, 6, 7]) AS report_date
@@ -106,7 +115,7 @@ def test_the_grade_model_halves_the_error_of_the_mean(spark, sample_dir):
     errors = """SELECT avg(abs(predicted_grade - assayed_grade)),
                        avg(abs((SELECT avg(assayed_grade) FROM result WHERE role = 'train') - assayed_grade))
                 FROM result WHERE role = 'test'"""
-    model, mean = _ask(sample_dir, models.grade_model(spark, sample_dir), errors)
+    model, mean = _ask(sample_dir, run_typed(models.grade_model, spark, sample_dir), errors)
     assert model <= 0.5 * mean
 
 
@@ -118,12 +127,12 @@ def test_the_load_model_beats_the_site_mean(spark, sample_dir):
                      avg(tonnes) FILTER (role = 'train') OVER () AS overall_mean
               FROM result JOIN extraction_event USING (event_id))
         WHERE role = 'test'"""
-    model, site_mean = _ask(sample_dir, models.expected_load_model(spark, sample_dir), errors)
+    model, site_mean = _ask(sample_dir, run_typed(models.expected_load_model, spark, sample_dir), errors)
     assert model <= 0.9 * site_mean
 
 
 def test_every_event_gets_a_role_and_a_plausible_grade(spark, awkward_dir, tight_limits):
-    result = models.grade_model(spark, awkward_dir)
+    result = run_typed(models.grade_model, spark, awkward_dir)
     statement = f"""
         SELECT event_id, {_role("sum(assay_grade)")},
                {sql.half_up("sum(assay_grade)", "count(assay_grade)", 6, 4)} AS assayed_grade, true AS is_plausible
@@ -133,7 +142,7 @@ def test_every_event_gets_a_role_and_a_plausible_grade(spark, awkward_dir, tight
 
 
 def test_every_event_gets_a_role_and_a_plausible_weight(spark, awkward_dir, tight_limits):
-    result = models.expected_load_model(spark, awkward_dir)
+    result = run_typed(models.expected_load_model, spark, awkward_dir)
     statement = f"""
         SELECT event_id, {_role("quantity_tonnes")}, quantity_tonnes, true AS is_plausible FROM extraction_event"""
     checked = result.selectExpr("* EXCEPT (expected_tonnes)", "expected_tonnes BETWEEN 0 AND 1e9 AS is_plausible")
@@ -162,7 +171,7 @@ def test_held_out_values_do_not_reach_the_model(spark, sample_dir, tmp_path, mod
 
 
 def test_four_segments_explain_much_of_the_variation(spark, data_dir):
-    result = models.equipment_segments(spark, data_dir)
+    result = run_typed(models.equipment_segments, spark, data_dir)
     statement = """
         SELECT equip_id, count(DISTINCT CAST(event_time AS DATE)) AS active_days,
                count(*) / active_days AS loads_per_day, avg(quantity_tonnes) AS mean_load

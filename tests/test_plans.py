@@ -10,7 +10,7 @@ from haulbook.functions.times import DayRange
 from haulbook.operators.anomalies import replay_anomalies
 from haulbook.operators.ingest import judge_deliveries
 from haulbook.operators.joins import as_lookup
-from haulbook.plans.closing import records_of
+from haulbook.plans.records import records_of
 from haulbook.queries import bookkeeping, flags, fleet, forecasts, logs, output, quality, recording, reports
 from haulbook.queries.common import open_snapshot, working_copy
 from haulbook.session import BROADCAST_ROWS
