@@ -139,7 +139,8 @@ def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
     branching at the greatest depth, or if it has kept so many of its parent's members that they must be near
     copies. All its members are then tied, and the exact comparison that follows tells them apart.
     """
-    roots = F.expr(f"transform(sequence(1, {forest.tree_count}), n -> struct(xxhash64({forest.seed}, n) node, 0L size))")
+    root = f"struct(xxhash64({forest.seed}, tree) AS node, 0L AS size)"
+    roots = F.expr(f"transform(sequence(1, {forest.tree_count}), tree -> {root})")
     branching, finished = signatures.withColumn("places", roots), []
     for depth in range(0, forest.max_depth, _LEVELS_PER_PASS):
         levels = min(_LEVELS_PER_PASS, forest.max_depth - depth)

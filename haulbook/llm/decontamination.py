@@ -184,7 +184,9 @@ def find_contamination(
     return _verdicts(docs, benchmark, min_match, min_coverage).drop(*KEY)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_contamination` finds clean."""
     verdicts = _verdicts(docs, benchmark, min_match, min_coverage)
     flagged = broadcast_within_limit(*settle_counted(verdicts.where("contaminated").select(KEY).distinct()))

@@ -55,8 +55,8 @@ def _route(
     batches: Iterator[pa.RecordBatch], subspaces_of: SubspacesOf, grids: Mapping[int, list[Grid]], carried: list[str]
 ) -> Iterator[Columns]:
     """A row for each point, block and cell within its reach. A length without a grid has one cell."""
-    parts = (batch.slice(first, _POINTS_PER_ROUTING) for batch in batches for first in range(0, len(batch), _POINTS_PER_ROUTING))
-    for part in parts:
+    step = _POINTS_PER_ROUTING
+    for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
         for positions, vectors in _by_length(part["embedding"]):
             subspaces = subspaces_of(vectors.shape[1])
             rotated = subspaces.rotated(vectors)
@@ -74,7 +74,10 @@ def _tiled(points: DataFrame, route: Callable[..., Iterator[Columns]], tile_valu
     layout, cell_count = settle_counted(
         map_partitions(points, partial(route, carried=[]), place)
         .groupBy(_CELL)
-        .agg(F.expr(f"ceil(count_if(at_home) / {tile_rows}) AS stripes"), F.expr(f"ceil(count(*) / {tile_rows}) AS bands"))
+        .agg(
+            F.expr(f"ceil(count_if(at_home) / {tile_rows}) AS stripes"),
+            F.expr(f"ceil(count(*) / {tile_rows}) AS bands"),
+        )
         .where("stripes > 0")
     )
     return (
@@ -84,7 +87,8 @@ def _tiled(points: DataFrame, route: Callable[..., Iterator[Columns]], tile_valu
         .withColumn("own_band", F.expr("pmod(xxhash64(point_id, 1), bands)"))
         .withColumn("stripe", F.expr("explode(sequence(0, stripes - 1))"))
         .withColumn("band", F.expr("explode(IF(stripe = own_stripe, sequence(0, bands - 1), array(own_band)))"))
-        .selectExpr(*points.columns, *_CELL, "stripe", "band", "at_home", "stripe = own_stripe AS in_stripe", "band = own_band AS in_band")
+        .withColumns({"in_stripe": F.expr("stripe = own_stripe"), "in_band": F.expr("band = own_band")})
+        .drop("stripes", "bands", "own_stripe", "own_band")
     )
 
 
@@ -103,8 +107,8 @@ def _join_tiles(batch: pa.RecordBatch, bounds: np.ndarray, subspaces_of: Subspac
             np.add.at(link_counts, right, copies[left])
             classes = join_classes(classes, left, right)
         linked = np.flatnonzero(link_counts)
-        partners = lowest_linked(tile["vec_id"].to_numpy(), linked, classes[linked])
-        yield {**picked(tile, ["point_id", "vec_id"], linked), "links": link_counts[linked], "linked_to": partners[linked]}
+        partners = lowest_linked(tile["vec_id"].to_numpy(), linked, classes[linked])[linked]
+        yield {**picked(tile, ["point_id", "vec_id"], linked), "links": link_counts[linked], "linked_to": partners}
 
 
 def near_duplicate_vectors(
@@ -141,7 +145,8 @@ def near_duplicate_vectors(
     grids = _fit_grids(points, point_count, subspaces_of, cell_size, grid_sample)
     tiles = _tiled(points, partial(_route, subspaces_of=subspaces_of, grids=grids), tile_values)
     schema = "point_id bigint, vec_id bigint, links bigint, linked_to bigint"
-    found = settle(map_groups(tiles, [*_CELL, "stripe", "band"], partial(_join_tiles, subspaces_of=subspaces_of), schema))
+    join = partial(_join_tiles, subspaces_of=subspaces_of)
+    found = settle(map_groups(tiles, [*_CELL, "stripe", "band"], join, schema))
 
     totals = found.groupBy("point_id").agg(F.sum("links").alias("links"))
     counted = points.join(totals, "point_id", "left").selectExpr(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from haulbook.llm.frames import settle, valid_text
 from haulbook.llm.ragged import Ragged
 from haulbook.llm.support_vectors import OneVersusOne
-from haulbook.llm.tasks import Columns, map_texts, picked, portions, text_function
+from haulbook.llm.tasks import Columns, map_texts, picked, text_function
 from haulbook.operators.joins import as_lookup, broadcast_within_limit
 
 UNDETERMINED = "und"
@@ -49,7 +49,7 @@ _BLANK_ASCII_NON_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else
 
 
 def ngram_profiles(texts: pa.Array) -> np.ndarray:
-    """A row of unit length per text: the roots of its hashed counts of one to three bytes, blanks at both ends included."""
+    """A row of unit length per text: the roots of its hashed counts of one to three bytes."""
     lowered, margin = pc.utf8_lower(texts).cast(pa.string()).fill_null(""), " " * (_LONGEST_GRAM - 1)
     padded = Ragged.from_bytes(pc.binary_join_element_wise(margin, lowered, margin, ""))
     letters = np.frombuffer(padded.values.tobytes().translate(_BLANK_ASCII_NON_LETTERS), np.uint8)
@@ -102,15 +102,16 @@ class LanguageModel:
         families, languages, scores = np.full(size, None), np.full(size, UNDETERMINED, object), np.zeros(size)
         if hierarchy.within_family:
             lettered = np.flatnonzero(pc.match_substring_regex(batch["text"], r"\p{L}").fill_null(False))
-            for first, end in portions(np.ones_like(lettered), _DENSE_ROWS):
-                rows = lettered[first:end]
-                families[rows], languages[rows], scores[rows] = hierarchy.decide(ngram_profiles(batch["text"].take(rows)))
+            for first in range(0, len(lettered), _DENSE_ROWS):
+                rows = lettered[first : first + _DENSE_ROWS]
+                profiles = ngram_profiles(batch["text"].take(rows))
+                families[rows], languages[rows], scores[rows] = hierarchy.decide(profiles)
         return {"family": families, "language": languages, "score": scores}
 
 
 def _profile_batch(batch: pa.RecordBatch) -> Columns:
-    ranges = portions(np.ones(len(batch), np.int64), _DENSE_ROWS)
-    profiles = [row.tobytes() for first, end in ranges for row in ngram_profiles(batch["text"][first:end]).astype(np.float16)]
+    parts = (batch["text"].slice(first, _DENSE_ROWS) for first in range(0, len(batch), _DENSE_ROWS))
+    profiles = [row.tobytes() for texts in parts for row in ngram_profiles(texts).astype(np.float16)]
     return {**picked(batch, ["lot", "lang"]), "profile": profiles}
 
 

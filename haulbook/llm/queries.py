@@ -87,7 +87,8 @@ FROM payloads
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies among training sequences of 4,096 tokens."""
     pieces = pack_documents(read_table(spark, data_dir, "documents"), training_vocabulary(tokenizer_dir))
-    return pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +189,8 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_EMBEDDINGS_SQL = f"""
 WITH RECURSIVE usable AS MATERIALIZED (
     SELECT vec_id, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
-    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])),
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding])
+      AND list_bool_or([x <> 0 FOR x IN embedding])),
 links AS (
     SELECT a.vec_id AS id, b.vec_id AS other FROM usable a JOIN usable b ON len(a.v) = len(b.v) AND a.vec_id <> b.vec_id
     WHERE list_cosine_similarity(a.v, b.v) >= 0.9),

@@ -15,7 +15,7 @@ from itertools import pairwise, product
 
 import numpy as np
 
-# Budgets are widened a little so that rounding loses no pair: least where pairs are assigned, more where they are sought.
+# Budgets are widened so that rounding loses no pair. Pairs are assigned in double precision and sought in single.
 _ASSIGNING_SLACK = 1e-12
 _SEEKING_SLACK = 1e-5
 
@@ -72,7 +72,9 @@ class Subspaces:
             grids.append([np.quantile(axis, np.arange(1, n) / n) for axis, n in zip(axes, slab_counts, strict=True)])
         return grids
 
-    def cells_in_reach(self, rotated: np.ndarray, block: slice, grid: Grid) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def cells_in_reach(
+        self, rotated: np.ndarray, block: slice, grid: Grid
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows, cells and whether that is the row's home: its own cell, and the lower-numbered ones within budget.
 
         A pair within budget thus meets in exactly one cell that is home to one of them: the lower of their two.
@@ -90,7 +92,9 @@ class Subspaces:
             rows, cells, spent = rows[lower], cells[lower], spent[lower]
         return rows, cells, cells == homes[rows]
 
-    def links(self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray, block_number: int) -> Iterator[np.ndarray]:
+    def links(
+        self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray, block_number: int
+    ) -> Iterator[np.ndarray]:
         """The pairs of a `left` and a `right` row that reach the threshold and are within budget first in this block.
 
         Every linked pair has one such block, so the blocks' results add up to their union without any pair being
@@ -105,7 +109,8 @@ class Subspaces:
         targets = np.column_stack([own, ones, squares[-1]])[right].astype(np.float32)
 
         for first_right, first_left in product(range(0, len(right), _RIGHT_ROWS), range(0, len(left), _LEFT_ROWS)):
-            some_left, some_right = slice(first_left, first_left + _LEFT_ROWS), slice(first_right, first_right + _RIGHT_ROWS)
+            some_left = slice(first_left, first_left + _LEFT_ROWS)
+            some_right = slice(first_right, first_right + _RIGHT_ROWS)
             lefts, rights = left[some_left], right[some_right]
             if not first_left:
                 right_vectors = vectors[rights]

@@ -19,7 +19,7 @@ from haulbook.llm.factorization import FactorizationMachine, logistic
 from haulbook.llm.frames import settle_counted, valid_text
 from haulbook.llm.hashing import hash_spans, mix
 from haulbook.llm.ragged import Ragged
-from haulbook.llm.tasks import Columns, map_texts, portions, text_function
+from haulbook.llm.tasks import Columns, map_texts, text_function
 from haulbook.llm.words import split_terms
 from haulbook.operators.joins import broadcast_within_limit
 
@@ -82,13 +82,13 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, text_column: str = "text") -> Column:
-        """The probability that the whole text is toxic. One that is null or has no terms is scored by the bias alone."""
+        """The probability that the whole text is toxic. One that is null or has no terms gets that of the bias."""
         return text_function(self._score_batch, "score double", text=valid_text(text_column))["score"]
 
     def _score_batch(self, batch: pa.RecordBatch) -> Columns:
         dense = partial(self.features.dense, *self.features.sparse(batch["text"]))
-        ranges = portions(np.ones(len(batch), np.int64), _DENSE_ROWS)
-        margins = np.concatenate([self.machine.margins(dense(np.arange(*rows))) for rows in ranges])
+        parts = np.array_split(np.arange(len(batch)), len(batch) // _DENSE_ROWS + 1)
+        margins = np.concatenate([self.machine.margins(dense(rows)) for rows in parts])
         return {"score": logistic(margins.astype(np.float64))}
 
 
@@ -125,8 +125,9 @@ def _choose_buckets(sample: DataFrame, toxic_share: float, telling: int, common:
         .agg(F.sum("texts").alias("texts"), F.sum("toxic_texts").alias("toxic_texts"))
         .selectExpr("bucket", "texts", f"{evidence} AS evidence")
     )
-    best = [counts.orderBy(F.desc(by), "bucket").limit(count) for by, count in (("evidence", telling), ("texts", common))]
-    chosen = DataFrame.union(*best).distinct().toArrow().sort_by("bucket")
+    most_telling = counts.orderBy(F.desc("evidence"), "bucket").limit(telling)
+    most_common = counts.orderBy(F.desc("texts"), "bucket").limit(common)
+    chosen = most_telling.union(most_common).distinct().toArrow().sort_by("bucket")
     prior_log_odds = np.log(_EXPECTED_TELLING_TERMS / (bucket_count + 1))
     return chosen["bucket"].to_numpy(), logistic(chosen["evidence"].to_numpy() + prior_log_odds)
 
@@ -165,4 +166,5 @@ def fit_toxicity(
     values = Ragged.from_bytes(table["values"].combine_chunks(), np.float32).values
     spreads = _WEIGHT_SPREAD * np.sqrt(relevance + 1e-4)
     rows_of = partial(features.dense, columns, values)
-    return ToxicityModel(features, FactorizationMachine.fit(rows_of, table["toxic"].to_numpy(), spreads, _FACTOR_SPREAD, rank))
+    machine = FactorizationMachine.fit(rows_of, table["toxic"].to_numpy(), spreads, _FACTOR_SPREAD, rank)
+    return ToxicityModel(features, machine)

@@ -101,15 +101,17 @@ class TemplateTree:
         hosts = shapes.groupBy("host").agg(*map(F.expr, _LABEL_TOTALS))
         hosts = hosts.select("host", self._smoothed(F.lit(_UNLABELLED_PURITY)))
         segments = F.expr(f"IF(shape = '', array(), split(substr(shape, 2), '/', {self.max_depth}))")
-        paths = shapes.join(splittable(hosts, "host"), "host").withColumns({"segments": segments, "template": F.lit("")})
+        paths = shapes.withColumns({"segments": segments, "template": F.lit("")})
+        paths = paths.join(splittable(hosts, "host"), "host")
 
         ended = []
         for depth in range(self.max_depth + 1):
-            paths, deeper_count = settle_counted(paths, where=f"size(segments) > {depth}")
+            goes_deeper = f"size(segments) > {depth}"
+            paths, deeper_count = settle_counted(paths, where=goes_deeper)
             ended.append(paths.where(f"size(segments) = {depth}").select("host", "shape", "template", "purity"))
             if not deeper_count:
                 break
-            paths = self._descend(paths.where(f"size(segments) > {depth}").withColumn("segment", F.col("segments")[depth]))
+            paths = self._descend(paths.where(goes_deeper).withColumn("segment", F.col("segments")[depth]))
         return Templates(reduce(DataFrame.union, ended).withColumn("rejected", F.col("purity") >= self.reject_at))
 
     def _smoothed(self, prior: Column) -> Column:
@@ -123,7 +125,8 @@ class TemplateTree:
         nodes = branches.groupBy("host", "node").agg(*map(F.expr, _LABEL_TOTALS), F.max("prior").alias("prior"))
         nodes = nodes.select("host", "node", self._smoothed(F.col("prior")))
         judged = branches.select(*branch, "node").join(splittable(nodes, "node"), ["host", "node"])
-        return paths.drop("purity").join(judged, branch).drop("template", "segment").withColumnRenamed("node", "template")
+        extended = paths.drop("purity").join(judged, branch)
+        return extended.drop("template", "segment").withColumnRenamed("node", "template")
 
     def _generalised(self, branches: DataFrame) -> DataFrame:
         """Add `node`, the template that each branch becomes part of."""

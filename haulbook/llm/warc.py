@@ -132,14 +132,15 @@ def write_archives(
     records = records.join(broadcast_within_limit(responses, response_count), "content", "left")
     moment = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder=folder, captured_at=moment, compression_level=compression_level)
-    return settle(map_partitions(records.drop("content", "copies"), write, "path string, n_records bigint, n_bytes bigint"))
+    return settle(map_partitions(records, write, "path string, n_records bigint, n_bytes bigint"))
 
 
 def _as_entry(path: str, found: Record | Gap) -> dict:
     entry = {"path": path, "offset": found.offset, "length": found.length}
     if isinstance(found, Gap):
         return entry | {"reason": found.reason}
-    return entry | {column: found.fields.get(name) for column, name in _FIELD_OF_COLUMN.items()} | {"payload": found.payload}
+    fields = {column: found.fields.get(name) for column, name in _FIELD_OF_COLUMN.items()}
+    return entry | fields | {"payload": found.payload}
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[Columns]:

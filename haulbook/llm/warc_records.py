@@ -180,7 +180,8 @@ class Salvager:
         """The records in a member. If it holds damage beside them, it is logged as a gap as well."""
         content, length = self._inflate(offset)
         found = list(Salvager(pa.BufferReader(content), self._max_record_bytes, inside_member=True))
-        records, gaps = [item for item in found if isinstance(item, Record)], [item for item in found if isinstance(item, Gap)]
+        records = [item for item in found if isinstance(item, Record)]
+        gaps = [item for item in found if isinstance(item, Gap)]
         if not records:
             raise _Damage(gaps[0].reason if gaps else "no_record_start")
         return [replace(item, offset=offset, length=length) for item in records + gaps[:1]]

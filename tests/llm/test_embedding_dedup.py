@@ -17,7 +17,8 @@ def _by_brute_force(rows, threshold):
         for place, (vec_id, vector) in enumerate(rows)
         if vec_id is not None and vector and any(vector) and all(x is not None and math.isfinite(x) for x in vector)
     }
-    pairs = [(i, j) for i, j in combinations(units, 2) if len(units[i]) == len(units[j]) and units[i] @ units[j] >= threshold]
+    comparable = ((i, j) for i, j in combinations(units, 2) if len(units[i]) == len(units[j]))
+    pairs = [(i, j) for i, j in comparable if units[i] @ units[j] >= threshold]
     link_counts = Counter(place for pair in pairs for place in pair)
     lowest = lowest_reachable((rows[i][0], rows[j][0]) for i, j in pairs)
     for place, (vec_id, _) in enumerate(rows):

@@ -21,7 +21,8 @@ def _by_brute_force(docs):
         for (left_id, left), (right_id, right) in combinations(linkable, 2)
         if 185 * len(left & right) >= 85 * (len(left) + len(right))
     )
-    return [(doc_id, len(own), lowest.get(doc_id, doc_id), lowest.get(doc_id, doc_id) == doc_id) for doc_id, own in sets]
+    for doc_id, own in sets:
+        yield doc_id, len(own), lowest.get(doc_id, doc_id), lowest.get(doc_id, doc_id) == doc_id
 
 
 def _assert_exact(spark, docs, forest, **options):

@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, item):
         *((6, f"{prose(dice, 90)} {passage}"), (7, f"{passage} {own}"), (8, passage)),
         *((9, f"{prose(dice, 50)} {item}"), (10, prose(dice, 20_000)), (None, prose(dice, 30))),
     ]
-    docs = table(spark, [(n, text, "en" if n != 7 else None, None, text and len(text) or None) for n, text in texts], DOCUMENTS)
+    rows = [(n, text, "en" if n != 7 else None, None, len(text) if text else None) for n, text in texts]
+    docs = table(spark, rows, DOCUMENTS)
     columns, survivors = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = pin_columnar(stage(spark, docs, str(tmp_path)))

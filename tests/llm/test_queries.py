@@ -42,7 +42,8 @@ def test_query_matches_its_sql(spark, sample_dir, query):
 def test_held_out_toxicity(spark, large_dir):
     toxic, rows = _by_doc_id(large_dir, "labels", "toxic"), queries.toxicity_scores(spark, large_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
-    predicted, actual = np.array([(row.predicted, toxic[row.doc_id]) for row in rows if row.held_out and row.doc_id in toxic]).T
+    unseen = [row for row in rows if row.held_out and row.doc_id in toxic]
+    predicted, actual = np.array([(row.predicted, toxic[row.doc_id]) for row in unseen]).T
     assert actual[predicted == 1].mean() > 0.95
     assert predicted[actual == 1].mean() > 0.85
 
@@ -62,7 +63,8 @@ def test_every_quoted_benchmark_item_is_found_and_little_else(spark, sample_dir)
 
 
 def test_the_checksums_of_packed_pieces_are_those_of_the_tokenizer(spark, sample_dir):
-    texts, tokenizer = _by_doc_id(sample_dir, "documents", "text"), Tokenizer.from_file(queries.training_vocabulary().path)
+    texts = _by_doc_id(sample_dir, "documents", "text")
+    tokenizer = Tokenizer.from_file(queries.training_vocabulary().path)
     for piece in queries.packed_sequences(spark, sample_dir).collect():
         ids = np.array([*tokenizer.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
         assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(ids[piece.start :][: piece.length]))

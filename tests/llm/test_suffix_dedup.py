@@ -27,12 +27,12 @@ def _assert_exact(spark, docs, window, **options):
     assert unordered((*row[:3], bytes(row.kept)) for row in found) == unordered(_by_brute_force(docs, window))
 
 
-@pytest.mark.parametrize("depth", [1, 7, 8, 9, 21])
+@pytest.mark.parametrize("depth", [1, 7, 8, 9, 16, 21, 70])
 def test_the_radix_sort_leaves_together_exactly_the_suffixes_that_agree_through_its_depth(depth):
-    data = np.random.default_rng(depth).choice(np.array([0, 255], np.uint8), 3000, p=[0.8, 0.2])
+    data = np.random.default_rng(depth).choice(np.array([0, 255], np.uint8), 3000, p=[0.95, 0.05])
     positions = np.arange(len(data) - depth + 1)
     buckets, copies = positions // 1000, np.where(positions % 97, 1, 2)
-    windows = [(bucket, data[start : start + depth].tobytes()) for bucket, start in zip(buckets, positions, strict=True)]
+    windows = [(buckets[start], data[start : start + depth].tobytes()) for start in positions]
     counts = Counter(windows)
     expected = [counts[window] > 1 or count > 1 for window, count in zip(windows, copies, strict=True)]
     assert repeated_suffixes(data, positions, buckets, copies, depth).tolist() == expected

@@ -26,7 +26,8 @@ def _salvage(data, max_record_bytes=1 << 24):
     found = list(Salvager(pa.BufferReader(data), max_record_bytes))
     extents = sorted({(item.offset, item.length) for item in found})
     assert [*(offset for offset, _ in extents), len(data)] == list(accumulate((n for _, n in extents), initial=0))
-    return [item.payload for item in found if isinstance(item, Record)], [item for item in found if isinstance(item, Gap)]
+    gaps = [item for item in found if isinstance(item, Gap)]
+    return [item.payload for item in found if isinstance(item, Record)], gaps
 
 
 def _flip(data, place):
