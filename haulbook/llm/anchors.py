@@ -7,21 +7,28 @@ occurs nowhere else holds no repeated window and needs no further look.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulbook.llm.hashing import window_minima
+from haulbook.llm.frames import settle
+from haulbook.llm.hashing import mix, window_minima
 from haulbook.llm.ragged import Ragged, opens_run, spread
+from haulbook.llm.tasks import Columns, bucket_count, map_groups, map_partitions, text_portions
 
 GramHasher = Callable[[np.ndarray, int], np.ndarray]
 
 _WINDOWS_PER_BLOCK = 1 << 16
+_PORTIONS_PER_DEAL = 16
 
 
-@dataclass(frozen=True)
-class Runs:
+class Runs(NamedTuple):
     """The windows of row `rows[i]` that begin from `starts[i]` up to `ends[i]` all have `anchors[i]`.
 
     `echoes` is true at least for the runs that hold their anchor twice, and so may repeat a window by themselves.
@@ -63,3 +70,71 @@ def anchored_runs(tokens: Ragged, window: int, gram: int, hash_grams: GramHasher
     ends = np.minimum(ends[runs], starts + window)
     ruling = np.searchsorted(changes, starts, "right") - 1
     return Runs(rows, starts - row_starts[rows], ends - row_starts[rows], anchors[ruling], echoes[ruling])
+
+
+RunFinder = Callable[[Ragged], Runs]
+
+
+def _sightings(batch: pa.RecordBatch, find_runs: RunFinder, within_texts: bool) -> tuple[np.ndarray, ...]:
+    """Each text's distinct anchors, the hash of that text, and whether the text alone makes the anchor shared."""
+    runs = find_runs(Ragged.from_bytes(batch["text"]))
+    order = np.argsort(runs.anchors + mix(runs.rows))
+    firsts = np.flatnonzero(opens_run(runs.anchors[order], runs.rows[order]))
+    repeats = (np.diff(firsts, append=len(order)) > 1) | runs.echoes[order[firsts]]
+    distinct = order[firsts]
+    return runs.anchors[distinct], batch["text_hash"].to_numpy()[runs.rows[distinct]], repeats & within_texts
+
+
+def _by_anchor(anchors: np.ndarray, texts: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort sightings by anchor, and mark those as shared that meet another. Also says which is an anchor's first."""
+    order = np.argsort(anchors, kind="stable")
+    is_first = opens_run(anchors[order])
+    return anchors[order], texts[order], shared[order] | ~(is_first & np.roll(is_first, -1)), is_first
+
+
+def _deal(
+    batches: Iterator[pa.RecordBatch], find_runs: RunFinder, within_texts: bool, buckets: int
+) -> Iterator[Columns]:
+    """Send sightings to the bucket of their anchor, many to a row.
+
+    Of an anchor that is seen again here, only the first sighting goes there. The others are already known to be
+    shared; they are scattered, once for each distinct text, so that a hot anchor crowds no bucket.
+    """
+    sightings = (_sightings(batch, find_runs, within_texts) for batch in text_portions(batches))
+    for group in batched(sightings, _PORTIONS_PER_DEAL):
+        anchors, texts, shared, is_first = _by_anchor(*map(np.concatenate, zip(*group, strict=True)))
+        lots, order = np.unique(mix(np.where(is_first, anchors, anchors + mix(texts))), return_index=True)
+        targets = (lots >> 32) * np.uint64(buckets) >> 32
+        firsts = np.flatnonzero(opens_run(targets))
+        columns, bounds = {"anchors": anchors, "texts": texts, "shared": shared}, np.append(firsts, len(order))
+        packed = {name: Ragged(values[order], bounds).to_binary() for name, values in columns.items()}
+        yield {"bucket": targets[firsts], **packed}
+
+
+def _keep_shared(batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
+    kinds = {"anchors": np.int64, "texts": np.int64, "shared": np.bool_}
+    columns = [Ragged.from_bytes(batch[name], kind) for name, kind in kinds.items()]
+    for first, end in pairwise(bounds):
+        anchors, texts, shared, _ = _by_anchor(*(column.between(first, end).values for column in columns))
+        yield {"text_hash": texts[shared], "anchor": anchors[shared]}
+
+
+def shared_anchors(texts: DataFrame, find_runs: RunFinder, within_texts: bool) -> DataFrame:
+    """Per `text_hash` of `texts`, the `anchors` that another row has too, or with `within_texts` another place.
+
+    Most anchors occur once, and a Spark row for each would cost more than all the rest of the work. So they cross
+    the shuffle packed into arrays. A task holds one bucket, which is a fraction of a shuffle partition.
+    """
+    deal = partial(_deal, find_runs=find_runs, within_texts=within_texts, buckets=bucket_count(texts.sparkSession))
+    schema = "bucket bigint, anchors binary, texts binary, shared binary"
+    # Which sighting comes first must not depend on the order of the rows, or a repeated task would deal them otherwise.
+    dealt = map_partitions(texts.select("text_hash", "text").sortWithinPartitions("text_hash"), deal, schema)
+    shared = map_groups(dealt, ["bucket"], _keep_shared, "text_hash bigint, anchor bigint")
+    return settle(shared.groupBy("text_hash").agg(F.collect_set("anchor").alias("anchors")))
+
+
+def shared_runs(batch: pa.RecordBatch, runs: Runs) -> Runs:
+    """Those of a batch's runs whose anchor is listed in its column `anchors`."""
+    listed = np.sort(batch["anchors"].flatten().to_numpy().view(np.uint64))
+    wanted = listed[np.searchsorted(listed[:-1], runs.anchors)] == runs.anchors
+    return Runs(*(values[wanted] for values in runs))

@@ -18,36 +18,39 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.anchors import anchored_runs
+from haulbook.llm.anchors import Runs, anchored_runs, shared_anchors, shared_runs
 from haulbook.llm.frames import KEY, KEY_SCHEMA, contested, keyed_documents, settle, text_bytes, with_key
 from haulbook.llm.hashing import hash_ngrams, hash_windows, mix
 from haulbook.llm.ragged import SPANS_TYPE, Ragged, Spans, bounds_of, spread
 from haulbook.llm.tasks import Columns, map_texts, picked, text_function
-from haulbook.llm.words import split_words
+from haulbook.llm.words import Words, split_words
 from haulbook.operators.joins import splittable
 
 _DIGEST = "unhex(sha2(text, 256)) AS digest"
+_WHOLE_PASSAGE = "array(struct(0 AS start, n_words AS end))"
 
 
-def _find_runs(batch: pa.RecordBatch, window: int) -> Columns:
-    words = split_words(Ragged.from_bytes(batch["text"])).hashes()
-    runs = anchored_runs(words, window, (window + 2) // 3, hash_windows)
-    return {**picked(batch, KEY, runs.rows), "anchor": runs.anchors, "start": runs.starts, "end": runs.ends}
+def _runs_of(words: Words, window: int) -> Runs:
+    return anchored_runs(words.hashes(), window, (window + 2) // 3, hash_windows)
 
 
 def _cut_passages(batch: pa.RecordBatch, window: int) -> Columns:
-    """The words of each maximal stretch of wanted windows, with one blank after every word."""
-    words, stretches = split_words(Ragged.from_bytes(batch["text"])), Spans.from_lists(batch["runs"])
+    """The words of each maximal stretch of windows with shared anchors, with one blank after every word."""
+    words = split_words(Ragged.from_bytes(batch["text"]))
+    runs = shared_runs(batch, _runs_of(words, window))
+    stretches = Spans.union(runs.rows, runs.starts, runs.ends)
     word_counts = stretches.lengths + window - 1
     chosen = spread(words.bounds[stretches.rows] + stretches.starts, word_counts)
     padded = Ragged(np.append(words.texts.values, np.uint8(0)), words.texts.bounds)
     spelled = padded.excerpts(words.starts[chosen], words.ends[chosen] - words.starts[chosen] + 1)
     spelled.values[spelled.bounds[1:] - 1] = ord(" ")
     passages = Ragged(spelled.values, spelled.bounds[bounds_of(word_counts)])
-    return {**picked(batch, KEY, stretches.rows), "shift": stretches.starts, "text": passages.to_binary()}
+    found = {"shift": stretches.starts, "n_words": word_counts, "text": passages.to_binary()}
+    return {**picked(batch, KEY, stretches.rows), **found}
 
 
 def _visit_nodes(batch: pa.RecordBatch, window: int) -> Columns:
@@ -61,48 +64,54 @@ def _visit_nodes(batch: pa.RecordBatch, window: int) -> Columns:
 
 
 def _spell_paths(batch: pa.RecordBatch, window: int) -> Columns:
-    """Cut each passage at its junctions, and give the word range and the text of every path."""
-    words, junctions = split_words(Ragged.from_bytes(batch["text"])), batch["junctions"]
+    """Cut each passage at its junctions, and give the word range of every path and a digest of its words."""
+    words, junctions = split_words(Ragged.from_bytes(batch["text"])), batch["cuts"]
     first_nodes, last_nodes = words.bounds[:-1], words.bounds[1:] - (window - 1)
     junction_rows = np.repeat(np.arange(len(batch)), junctions.value_lengths().fill_null(0))
     inner = first_nodes[junction_rows] + junctions.flatten().to_numpy()
     inner = inner[(inner != first_nodes[junction_rows]) & (inner != last_nodes[junction_rows])]
     starts, ends = np.sort(np.append(first_nodes, inner)), np.sort(np.append(inner, last_nodes)) + window - 1
     rows = np.searchsorted(first_nodes, starts, "right") - 1
-    spelled = words.texts.excerpts(words.starts[starts], words.ends[ends - 1] - words.starts[starts])
-    paths = {"start": starts - first_nodes[rows], "end": ends - first_nodes[rows], "text": spelled.to_binary()}
-    return {**picked(batch, ["passage_digest", "first_rank"], rows), **paths}
+    source = memoryview(words.texts.values)
+    spelled = zip(words.starts[starts].tolist(), words.ends[ends - 1].tolist(), strict=True)
+    digests = [xxhash.xxh3_128_digest(source[start:end]) for start, end in spelled]
+    paths = {"start": starts - first_nodes[rows], "end": ends - first_nodes[rows], "wording": digests}
+    return {**picked(batch, ["passage_id", "first_rank"], rows), **paths}
 
 
 def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
     """`KEY`, first word (`shift`) and `text` of passages that hold every window which two documents share."""
-    runs = map_texts(texts, partial(_find_runs, window=window), f"{KEY_SCHEMA}, anchor bigint, start int, end int")
-    wanted = contested(runs, "anchor", "doc_rank").groupBy(KEY).agg(F.expr("collect_set(struct(start, end)) AS runs"))
+    shared = shared_anchors(texts, lambda batch: _runs_of(split_words(batch), window), within_texts=False)
     cut = partial(_cut_passages, window=window)
-    return settle(map_texts(texts.join(settle(wanted), KEY), cut, f"{KEY_SCHEMA}, shift int, text binary"))
+    return settle(map_texts(texts.join(shared, "text_hash"), cut, f"{KEY_SCHEMA}, shift int, n_words int, text binary"))
 
 
-def _compacted_paths(passages: DataFrame, window: int) -> DataFrame:
-    """The `paths` of each distinct passage: word ranges, each with the rank of the first document that has it."""
+def _borrowed_paths(passages: DataFrame, window: int) -> DataFrame:
+    """Per distinct passage: the rank of its first document, and the paths that an even earlier one has."""
     distinct = settle(
         passages.groupBy("text")
         .agg(F.min("doc_rank").alias("first_rank"))
         .selectExpr("*", "monotonically_increasing_id() AS passage_id", _DIGEST)
-        .withColumnRenamed("digest", "passage_digest")
     )
     schema = "passage_id bigint, position int, node bigint, way bigint"
     visits = map_texts(distinct.select("passage_id", "text"), partial(_visit_nodes, window=window), schema)
-    junctions = contested(visits, "node", "way").groupBy("passage_id").agg(F.expr("collect_list(position) AS junctions"))
-
-    schema = "passage_digest binary, first_rank bigint, start int, end int, text binary"
-    spelled = map_texts(distinct.join(junctions, "passage_id", "left"), partial(_spell_paths, window=window), schema)
-    paths = settle(spelled.selectExpr("passage_digest", "first_rank", "start", "end", _DIGEST))
-    first_seen = paths.groupBy("digest").agg(F.min("first_rank").alias("first_seen"))
-    return (
-        paths.join(splittable(first_seen, "digest"), "digest")
-        .groupBy(F.col("passage_digest").alias("digest"))
-        .agg(F.expr("collect_list(struct(start, end, first_seen)) AS paths"))
+    junctions = contested(visits, "node", "way").groupBy("passage_id").agg(F.collect_list("position").alias("cuts"))
+
+    schema = "passage_id bigint, first_rank bigint, start int, end int, wording binary"
+    cuttable = distinct.drop("digest").join(junctions, "passage_id", "left")
+    paths = settle(map_texts(cuttable, partial(_spell_paths, window=window), schema))
+    repeated = (
+        paths.groupBy("wording")
+        .agg(F.min("first_rank").alias("first_seen"), F.max("first_rank").alias("last_seen"))
+        .where("first_seen < last_seen")
+    )
+    borrowed = (
+        paths.join(splittable(repeated, "wording"), "wording")
+        .where("first_seen < first_rank")
+        .groupBy("passage_id")
+        .agg(F.expr("collect_list(struct(start, end)) AS borrowed"))
     )
+    return distinct.drop("text").join(borrowed, "passage_id", "left")
 
 
 def _remove_spans(batch: pa.RecordBatch) -> Columns:
@@ -135,9 +144,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         raise ValueError("window must be at least 2")
     passages = _shared_passages(with_key(docs, text_bytes()), window)
     seen_before = settle(
-        passages.selectExpr(*KEY, "shift", _DIGEST)
-        .join(splittable(_compacted_paths(passages, window), "digest"), "digest")
-        .selectExpr(*KEY, "shift", "inline(filter(paths, path -> path.first_seen < doc_rank))")
+        passages.selectExpr(*KEY, "shift", "n_words", _DIGEST)
+        .join(_borrowed_paths(passages, window), "digest")
+        .selectExpr(*KEY, "shift", f"inline(IF(first_rank < doc_rank, {_WHOLE_PASSAGE}, borrowed))")
         .groupBy(KEY)
         .agg(F.expr("collect_set(struct(shift + start AS start, shift + end AS end)) AS spans"))
     )

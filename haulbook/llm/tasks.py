@@ -103,6 +103,11 @@ def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.append(np.flatnonzero(opens_run(*(batch[key].to_numpy() for key in keys))), len(batch))
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Into how many groups to hash rows so that each is a fraction of a shuffle partition, and these come out even."""
+    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
