@@ -29,7 +29,8 @@ from haulbook.operators.joins import splittable
 
 SIGNATURE_SIZE = 128
 
-_LEVELS_PER_PASS = 4
+# Nodes are first counted at this depth, and then whenever the depth has doubled.
+_FIRST_LEVELS = 4
 _PAIRS_PER_COMPARISON = 1 << 15
 # A pair at the threshold fails the comparison of signatures about once in 100,000 times.
 _SIGNATURE_SLACK_DEVIATIONS = 4.75
@@ -116,7 +117,7 @@ def _compare_leaves(batch: pa.RecordBatch, bounds: np.ndarray, least_agreement:
         agreeing.append(pairs[:, (signatures[pairs[0]] == signatures[pairs[1]]).sum(axis=1) >= least_agreement])
     pairs = np.concatenate(agreeing, axis=1)
     tied = np.unique(pairs)
-    yield {"set_id": set_ids[tied], "tie": lowest_linked(set_ids, *pairs)[tied]}
+    yield {"set_id": set_ids[tied], "linked_to": lowest_linked(set_ids, *pairs)[tied]}
 
 
 def _ties_in_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
@@ -129,11 +130,11 @@ def _ties_in_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) ->
         .selectExpr("xxhash64(members) AS leaf", "explode(members) AS set_id")
     )
     compare = partial(_compare_leaves, least_agreement=forest.least_agreement)
-    return map_groups(members.join(signatures, "set_id"), ["leaf"], compare, "set_id bigint, tie bigint")
+    return map_groups(members.join(signatures, "set_id"), ["leaf"], compare, "set_id bigint, linked_to bigint")
 
 
 def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Rows of `set_id` and `tie`, such that similar sets are joined by a chain of common ties.
+    """Ties of `set_id` to `linked_to`, such that a chain of them joins any two similar sets.
 
     `signatures` (`set_id`, `signature`) is read many times and should be checkpointed. A large node stops
     branching at the greatest depth, or if it has kept so many of its parent's members that they must be near
@@ -141,14 +142,16 @@ def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
     """
     root = f"struct(xxhash64({forest.seed}, tree) AS node, 0L AS size)"
     roots = F.expr(f"transform(sequence(1, {forest.tree_count}), tree -> {root})")
-    branching, finished = signatures.withColumn("places", roots), []
-    for depth in range(0, forest.max_depth, _LEVELS_PER_PASS):
-        levels = min(_LEVELS_PER_PASS, forest.max_depth - depth)
+    branching, depth, finished = signatures.withColumn("places", roots), 0, []
+    while True:
+        levels = min(max(depth, _FIRST_LEVELS), forest.max_depth - depth)
+        depth += levels
         descend = partial(_descend, threshold=forest.threshold, levels=levels)
         visits = map_partitions(branching, descend, "node bigint, set_id bigint, parent_size bigint")
-        sizes = visits.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+        sizes = visits.groupBy("node").agg(F.expr("count(*) AS size"), F.expr("min(set_id) AS linked_to"))
+        sizes = sizes.where("size > 1")
         thinned = f"parent_size = 0 OR size < parent_size * {forest.threshold**levels}"
-        branches = F.expr(f"size > {forest.leaf_size} AND ({thinned}) AND {depth + levels < forest.max_depth}")
+        branches = F.expr(f"size > {forest.leaf_size} AND ({thinned}) AND {depth < forest.max_depth}")
         sized = visits.join(splittable(sizes, "node").hint("shuffle_hash"), "node").withColumn("branches", branches)
         sized, branching_count = settle_counted(sized.drop("parent_size"), where="branches")
         finished.append(sized.where("NOT branches"))
@@ -158,6 +161,6 @@ def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
         branching = signatures.join(places, "set_id")
 
     ends = reduce(DataFrame.unionByName, finished)
-    crowds = ends.where(F.col("size") > forest.leaf_size).selectExpr("set_id", "node AS tie")
+    crowds = ends.where(F.col("size") > forest.leaf_size).select("set_id", "linked_to")
     leaves = ends.where(F.col("size") <= forest.leaf_size)
     return settle(_ties_in_leaves(leaves, signatures, forest).unionByName(crowds))

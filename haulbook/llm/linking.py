@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from haulbook.llm.frames import settle_counted
+from haulbook.llm.tasks import Columns, bucket_count, map_groups
+from haulbook.operators.joins import splittable
 
-from haulbook.llm.frames import settle
-from haulbook.operators.components import with_components
+_HOOKED_SCHEMA = "child bigint, parent bigint, is_guest boolean"
 
 
 def join_classes(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -28,10 +35,35 @@ def lowest_linked(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return distinct[join_classes(np.arange(len(distinct)), nodes[left], nodes[right])[nodes]]
 
 
+def _hook(batch: pa.RecordBatch, _: np.ndarray) -> Iterator[Columns]:
+    """Point every id in some buckets' links at the lowest that they connect it to.
+
+    All links of a `child` are here. Any other id that gets a parent is a guest, and may have another one elsewhere.
+    """
+    ids = np.concatenate([batch["child"].to_numpy(), batch["parent"].to_numpy()])
+    lowest = lowest_linked(ids, np.arange(len(batch)), len(batch) + np.arange(len(batch)))
+    firsts = np.unique(ids, return_index=True)[1]
+    firsts = firsts[ids[firsts] != lowest[firsts]]
+    yield {"child": ids[firsts], "parent": lowest[firsts], "is_guest": firsts >= len(batch)}
+
+
 def lowest_reachable(links: DataFrame, id_column: str) -> DataFrame:
-    """`id_column` and `component_id`, the lowest id reachable, for every id in `links` (`id_column`, `linked_to`)."""
-    ends = links.where(f"{id_column} != linked_to").selectExpr(
-        f"explode(array({id_column}, linked_to)) AS {id_column}", "linked_to"
-    )
-    labelled = with_components(settle(ends.distinct()), id_column, "linked_to")
-    return settle(labelled.selectExpr(id_column, "component AS component_id").distinct())
+    """`id_column` and `component_id` for every id in `links` (`id_column`, `linked_to`) that reaches a lower one.
+
+    Links point downwards. Each pass merges the parents of every id, a hashed bucket of ids at a time, and then lets
+    all links skip a generation. It ends with a star for each component, after a few passes for dense groups and
+    a logarithmic number for chains. The centre of a huge star is only ever a join key, which Spark can split.
+    """
+    bucket = F.pmod(F.xxhash64("child"), F.lit(bucket_count(links.sparkSession)))
+    links = links.selectExpr(f"greatest({id_column}, linked_to) AS child", f"least({id_column}, linked_to) AS parent")
+    links = links.where("child != parent").distinct()
+    while True:
+        hooked = map_groups(links.withColumn("bucket", bucket), ["bucket"], _hook, _HOOKED_SCHEMA)
+        hooked, guest_count = settle_counted(hooked, where="is_guest")
+        above = hooked.selectExpr("child AS parent", "parent AS grandparent")
+        if guest_count:
+            above = splittable(above.groupBy("parent").agg(F.min("grandparent").alias("grandparent")), "parent")
+        climbed, climbing_count = settle_counted(hooked.join(above, "parent", "left"), where="grandparent IS NOT NULL")
+        links = climbed.selectExpr("child", "coalesce(grandparent, parent) AS parent")
+        if not (guest_count or climbing_count):
+            return links.toDF(id_column, "component_id")

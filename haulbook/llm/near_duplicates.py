@@ -28,7 +28,6 @@ from haulbook.llm.linking import lowest_linked, lowest_reachable
 from haulbook.llm.ragged import Ragged, bounds_of, opens_run
 from haulbook.llm.tasks import Columns, map_groups, map_texts, picked, portions
 from haulbook.llm.words import lower_ascii, split_words
-from haulbook.operators.components import with_components
 from haulbook.operators.joins import broadcast_within_limit, splittable
 
 # A block is measured in sets of this many shingles; a longer set counts for more than one.
@@ -98,10 +97,12 @@ def _confirm(batch: pa.RecordBatch, bounds: np.ndarray, shingle_words: int, thre
 
 def _neighbourhoods(sets: DataFrame, texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
     """The text of every tied set, with its `neighbourhood`, the number of `blocks` there and its own `block`."""
-    ties = with_components(candidate_ties(sets.select("set_id", "signature"), forest), "set_id", "tie")
+    ties = candidate_ties(sets.select("set_id", "signature"), forest)
     members, member_count = settle_counted(
         ties.groupBy("set_id")
-        .agg(F.min("component").alias("neighbourhood"), F.count("*").alias("tie_count"))
+        .agg(F.count("*").alias("tie_count"))
+        .join(lowest_reachable(ties, "set_id"), "set_id", "left")
+        .withColumn("neighbourhood", F.coalesce("component_id", "set_id"))
         .join(sets.drop("signature", "set_digest"), "set_id")
         .withColumn("slots", F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1)))
     )
