@@ -71,18 +71,19 @@ def _tiled(points: DataFrame, route: Callable[..., Iterator[Columns]], tile_valu
     """Each point in its tiles. A tile pairs one `stripe` of a cell's residents with one `band` of all who reach it."""
     place = "dimensions bigint, block bigint, cell bigint, at_home boolean"
     tile_rows = f"greatest({tile_values} DIV dimensions, 1)"
-    layout, cell_count = settle_counted(
+    crowded, cell_count = settle_counted(
         map_partitions(points, partial(route, carried=[]), place)
         .groupBy(_CELL)
         .agg(
             F.expr(f"ceil(count_if(at_home) / {tile_rows}) AS stripes"),
             F.expr(f"ceil(count(*) / {tile_rows}) AS bands"),
         )
-        .where("stripes > 0")
+        .where("stripes > 0 AND bands > 1")
     )
     return (
         map_partitions(points, partial(route, carried=points.columns), f"{points.schema.toDDL()}, {place}")
-        .join(broadcast_within_limit(layout, cell_count), _CELL)
+        .join(broadcast_within_limit(crowded, cell_count), _CELL, "left")
+        .fillna(1, ["stripes", "bands"])
         .withColumn("own_stripe", F.expr("IF(at_home, pmod(xxhash64(point_id), stripes), -1)"))
         .withColumn("own_band", F.expr("pmod(xxhash64(point_id, 1), bands)"))
         .withColumn("stripe", F.expr("explode(sequence(0, stripes - 1))"))
@@ -152,7 +153,9 @@ def near_duplicate_vectors(
     counted = points.join(totals, "point_id", "left").selectExpr(
         "embedding", "vec_id AS linked_to", "copies - 1 + coalesce(links, 0) AS n_links"
     )
-    usable = settle(rows.where("usable").join(counted, "embedding").select("vec_id", "linked_to", "n_links"))
+    # With a hash as the first key, sorting for the join rarely has to compare whole vectors.
+    sides = [side.withColumn("hash", F.xxhash64("embedding")) for side in (rows.where("usable"), counted)]
+    usable = settle(sides[0].join(sides[1], ["hash", "embedding"]).select("vec_id", "linked_to", "n_links"))
     components = lowest_reachable(found.select("vec_id", "linked_to").union(usable.drop("n_links")), "vec_id")
     return (
         usable.drop("linked_to")

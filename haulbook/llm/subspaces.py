@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import pairwise, product
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,7 +19,7 @@ import numpy as np
 _ASSIGNING_SLACK = 1e-12
 _SEEKING_SLACK = 1e-5
 
-_LEFT_ROWS, _RIGHT_ROWS = 256, 4096
+_LEFT_ROWS, _RIGHT_ROWS = 512, 1024
 # Once this share of all pairs is wanted, one matrix product is quicker than gathering them.
 _DENSE_SHARE = 1 / 64
 
@@ -39,10 +39,39 @@ def rescaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _dots(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    if pairs.shape[1] > _DENSE_SHARE * len(left) * len(right):
-        return (left @ right.T)[pairs[0], pairs[1]]
-    return np.einsum("ij,ij->i", left[pairs[0]], right[pairs[1]])
+def _dots(vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The product of each pair, which is a place in `lefts` and one in `rights`."""
+    if pairs.shape[1] > _DENSE_SHARE * len(lefts) * len(rights):
+        return (vectors[lefts] @ vectors[rights].T)[pairs[0], pairs[1]]
+    return np.einsum("ij,ij->i", vectors[lefts[pairs[0]]], vectors[rights[pairs[1]]])
+
+
+def _true_cells(flags: np.ndarray) -> np.ndarray:
+    """Rows and columns where a mostly false matrix is true. Searching eight cells at a time is several times faster."""
+    packed = np.packbits(flags)
+    filled = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[filled]).view(bool))
+    return np.stack(np.divmod(8 * filled[bits >> 3] + (bits & 7), flags.shape[1]))
+
+
+def _range_join(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Portions of `left` and `right`, with the places in them of all pairs of points within a squared distance.
+
+    Both sides are swept along the last axis, which the grid cuts least. With two more coordinates, one matrix
+    product gives what is left of the budget: b - |x|^2 - |y|^2 + 2xy.
+    """
+    sweep, squares, ones = points[:, -1], np.square(points).sum(axis=1), np.ones(len(points))
+    left, right = left[np.argsort(sweep[left])], right[np.argsort(sweep[right])]
+    seekers = np.column_stack([2 * points, budget - squares, -ones]).astype(np.float32)
+    targets, swept = np.column_stack([points, ones, squares])[right].astype(np.float32), sweep[right]
+    for first in range(0, len(left), _LEFT_ROWS):
+        lefts = left[first : first + _LEFT_ROWS]
+        low, high = np.searchsorted(swept, [sweep[lefts[0]] - budget**0.5, sweep[lefts[-1]] + budget**0.5])
+        for start in range(low, high, _RIGHT_ROWS):
+            reached = slice(start, min(start + _RIGHT_ROWS, high))
+            yield lefts, right[reached], _true_cells(seekers[lefts] @ targets[reached].T >= 0)
 
 
 @dataclass(frozen=True)
@@ -100,29 +129,19 @@ class Subspaces:
         Every linked pair has one such block, so the blocks' results add up to their union without any pair being
         shuffled. They come in bounded portions, each as two rows of positions in `vectors`.
         """
-        rotated, norms, blocks = self.rotated(vectors), np.linalg.norm(vectors, axis=1), self.blocks
-        squares = [np.square(rotated[:, block]).sum(axis=1) for block in blocks[: block_number + 1]]
-        # With two more coordinates, one product gives what is left of the budget: b - |x|^2 - |y|^2 + 2xy.
-        own, ones = rotated[:, blocks[block_number]], np.ones(len(vectors))
-        room = self.budget(blocks[block_number]) + _SEEKING_SLACK - squares[-1]
-        seekers = np.column_stack([2 * own, room, -ones])[left].astype(np.float32)
-        targets = np.column_stack([own, ones, squares[-1]])[right].astype(np.float32)
-
-        for first_right, first_left in product(range(0, len(right), _RIGHT_ROWS), range(0, len(left), _LEFT_ROWS)):
-            some_left = slice(first_left, first_left + _LEFT_ROWS)
-            some_right = slice(first_right, first_right + _RIGHT_ROWS)
-            lefts, rights = left[some_left], right[some_right]
-            if not first_left:
-                right_vectors = vectors[rights]
-            pairs = np.stack(np.divmod(np.flatnonzero(seekers[some_left] @ targets[some_right].T >= 0), len(rights)))
-            cosines = _dots(vectors[lefts], right_vectors, pairs) / (norms[lefts[pairs[0]]] * norms[rights[pairs[1]]])
+        rotated, norms = self.rotated(vectors), np.linalg.norm(vectors, axis=1)
+        blocks = self.blocks[: block_number + 1]
+        squares = [np.square(rotated[:, block]).sum(axis=1) for block in blocks]
+        candidates = _range_join(rotated[:, blocks[-1]], left, right, self.budget(blocks[-1]) + _SEEKING_SLACK)
+        for lefts, rights, pairs in candidates:
+            cosines = _dots(vectors, lefts, rights, pairs) / (norms[lefts[pairs[0]]] * norms[rights[pairs[1]]])
             pairs = pairs[:, cosines >= self.threshold]
-            for block, block_squares in zip(blocks, squares, strict=False):
+            for block, block_squares in zip(blocks, squares, strict=True):
                 if not pairs.size:
                     break
-                products = _dots(rotated[lefts, block], rotated[rights, block], pairs)
+                products = _dots(rotated[:, block], lefts, rights, pairs)
                 distances = block_squares[lefts[pairs[0]]] + block_squares[rights[pairs[1]]] - 2 * products
                 is_within = distances <= self.budget(block) + _ASSIGNING_SLACK
-                pairs = pairs[:, is_within if block == blocks[block_number] else ~is_within]
+                pairs = pairs[:, is_within if block == blocks[-1] else ~is_within]
             if pairs.size:
                 yield np.stack([lefts[pairs[0]], rights[pairs[1]]])
