@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from haulbook.session import build_session
+from haulbook.sources import schemas
+from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_records
 from tests.support.builders import TIGHT_LIMITS, settings, write_snapshot
@@ -57,6 +59,19 @@ def awkward_dir(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPat
     return write_snapshot(tmp_path_factory.mktemp("awkward"), awkward_records(seed))
 
 
+@pytest.fixture
+def partitioned_dir(spark: SparkSession, awkward_dir: str, tmp_path: Path) -> str:
+    """The awkward snapshot with its events in a folder per month, as a large table would be."""
+    for table in (*schemas.RECORD_TABLES, *schemas.FEEDS):
+        name = f"{table.name}.parquet"
+        if table == schemas.EXTRACTION_EVENT:
+            events = Snapshot(spark, awkward_dir).events.selectExpr("*", "month(event_time) AS month")
+            events.write.partitionBy("month").parquet(str(tmp_path / name))
+        else:
+            (tmp_path / name).symlink_to(f"{awkward_dir}/{name}")
+    return str(tmp_path)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample snapshot under the usual limits, then a skewed one full of edge cases under tight ones."""

@@ -61,14 +61,14 @@ def test_reports_before_and_after(spark, data_dir):
     assert_same_rows(run_typed(amendments.reports_after_changes, spark, data_dir), expected)
 
 
-def test_streamed_statements_end_in_the_same_events(spark, awkward_dir):
+def test_streamed_statements_end_in_the_same_events(spark, awkward_dir, partitioned_dir):
     records = read_records(awkward_dir)
     events = play_changes(records).events
     expected = [
         (key, key in events, *map(events.get(key, {}).get, ["site_id", "event_time", "quantity_tonnes"]))
         for key in {row["event_id"] for row in records[EVENT_CHANGE]} - {None}
     ]
-    assert_same_rows(run_typed(streams.stream_event_changes, spark, awkward_dir), expected)
+    assert_same_rows(run_typed(streams.stream_event_changes, spark, partitioned_dir), expected)
 
 
 def _chain(length):

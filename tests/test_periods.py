@@ -14,7 +14,6 @@ from haulbook.queries.closing import PERIOD_END, close_period
 from haulbook.queries.common import working_copy
 from haulbook.queries.recording import bulk_load, load_and_regrade
 from haulbook.sources import schemas
-from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Transaction
 from tests.support.builders import DIMENSIONS, SATURDAY, change, event, frame, request, sample, stock, write_snapshot
 from tests.support.compare import assert_same_rows, read_records, run_typed, sorted_rows
@@ -25,19 +24,6 @@ ALLOWED = ("DML", "ALLOWED", "DML operation completed successfully")
 DENIED = ("BATCH_CHECK", "DENIED", "DML operations are not allowed today (weekday/holiday)")
 
 
-@pytest.fixture
-def partitioned_dir(spark, awkward_dir, tmp_path):
-    """The awkward snapshot with its events in a folder per month, as a large table would be."""
-    for table in (*schemas.RECORD_TABLES, *schemas.FEEDS):
-        name = f"{table.name}.parquet"
-        if table == schemas.EXTRACTION_EVENT:
-            events = Snapshot(spark, awkward_dir).events.selectExpr("*", "month(event_time) AS month")
-            events.write.partitionBy("month").parquet(str(tmp_path / name))
-        else:
-            (tmp_path / name).symlink_to(f"{awkward_dir}/{name}")
-    return str(tmp_path)
-
-
 def test_loaded_assays_correct_the_grades_and_not_the_tonnage(spark, data_dir):
     period = Period(read_records(data_dir))
     before = period.report(SATURDAY.date())
