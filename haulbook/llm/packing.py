@@ -108,8 +108,8 @@ def pack_documents(
     docs: DataFrame,
     vocabulary: Vocabulary,
     capacity: int = 4096,
-    open_windows: int = 128,
-    partitions_per_merge: int = 32,
+    open_windows: int = 64,
+    partitions_per_merge: int = 8,
 ) -> DataFrame:
     """Tokenize `docs` (`doc_id`, `text`) and pack them into sequences of at most `capacity` ids.
 
