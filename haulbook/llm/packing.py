@@ -132,3 +132,23 @@ def pack_documents(
     merge = partial(_merge_leftovers, capacity=capacity, open_limit=open_windows * partitions_per_merge)
     merged = map_groups(packed.where("left_open").withColumn("merger", merger), ["merger"], merge, _SCHEMA)
     return packed.where("NOT left_open").drop("left_open").unionByName(merged)
+
+
+def assemble_sequences(pieces: DataFrame, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
+    """A row per sequence of `pack_documents`, as a trainer reads it: `sequence_id`, `ids` and `piece_lengths`.
+
+    The lengths tell where attention must not cross. A sequence is padded to `capacity`, unless its length is a
+    power of two and so a usable shape already.
+    """
+    padding = F.lit(np.full(capacity, pad_id, "<u4").tobytes())
+    padded_bytes = F.expr(f"IF(bit_count(filled) = 1, 0, 4 * int({capacity} - filled))")
+    return (
+        pieces.groupBy("sequence_id")
+        .agg(F.expr("sort_array(collect_list(struct(offset, length, ids))) AS parts"), F.expr("sum(length) AS filled"))
+        .withColumn("padding", F.substring(padding, 1, padded_bytes))
+        .selectExpr(
+            "sequence_id",
+            "aggregate(parts.ids, X'', (so_far, ids) -> so_far || ids) || padding AS ids",
+            "parts.length AS piece_lengths",
+        )
+    )

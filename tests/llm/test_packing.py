@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from haulbook.llm import tokenization
-from haulbook.llm.packing import Piece, best_fit, pack_documents
+from haulbook.llm.packing import Piece, assemble_sequences, best_fit, pack_documents
 from haulbook.llm.queries import training_vocabulary
 from haulbook.llm.tokenization import Vocabulary
 from tests.llm.corpora import odd_docs, prose, table
@@ -78,5 +78,16 @@ def test_the_leftovers_of_all_partitions_share_a_sequence(spark):
     assert pieces.select("sequence_id").distinct().count() == 1
 
 
+def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
+    def piece(sequence_id, offset, ids):
+        return sequence_id, offset, len(ids), np.array(ids, "<u4").tobytes()
+
+    pieces = [piece(1, 2, [7]), piece(1, 0, [5, 6]), piece(2, 0, [1, 2, 3, 4])]
+    schema = "sequence_id bigint, offset bigint, length bigint, ids binary"
+    rows = assemble_sequences(table(spark, pieces, schema), capacity=8, pad_id=9).orderBy("sequence_id").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == [[5, 6, 7, 9, 9, 9, 9, 9], [1, 2, 3, 4]]
+    assert [row.piece_lengths for row in rows] == [[2, 1], [4]]
+
+
 def test_an_empty_table(spark):
     assert pack_documents(table(spark, []), VOCABULARY).isEmpty()
