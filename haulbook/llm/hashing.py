@@ -31,7 +31,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 _ODD_FACTORS = mix(np.arange(64)) | 1
 
 
-def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+def _eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position of `data`, the eight bytes from there as a little-endian word, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
@@ -39,7 +39,7 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A hash of each byte string `data[start:start + length]`, however long."""
-    chunks = eight_bytes_at(data)
+    chunks = _eight_bytes_at(data)
     hashes = mix(chunks[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
     long = np.flatnonzero(lengths > 8)
     if len(long):
@@ -71,7 +71,7 @@ def hash_windows(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray
 def hash_byte_windows(data: np.ndarray, width: int) -> np.ndarray:
     """A hash of every `width` consecutive bytes."""
     covered = min(width, 8)
-    chunks = eight_bytes_at(data)[: max(len(data) - covered + 1, 0)] & _FIRST_BYTES[covered]
+    chunks = _eight_bytes_at(data)[: max(len(data) - covered + 1, 0)] & _FIRST_BYTES[covered]
     chunks *= _GOLDEN_GAMMA
     chunks ^= chunks >> 32
     return hash_windows(chunks, width, covered)

@@ -13,20 +13,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.anchors import anchored_runs
+from haulbook.llm.anchors import Runs, anchored_runs, shared_anchors, shared_runs
 from haulbook.llm.frames import KEY, KEY_SCHEMA, keyed_documents, settle, settle_counted, text_bytes, with_key
-from haulbook.llm.hashing import eight_bytes_at, hash_byte_windows
+from haulbook.llm.hashing import hash_byte_windows
 from haulbook.llm.ragged import SPANS_TYPE, Ragged, Spans, opens_run, spread
 from haulbook.llm.tasks import Columns, map_groups, map_texts, picked, portions, text_function
 from haulbook.operators.joins import broadcast_within_limit
 
-_DIGIT_BYTES = 8
+# The first digit parts most suffixes and is a number that sorts fast. Those still together mostly stay so.
+_FIRST_DIGIT_BYTES, _LATER_DIGIT_BYTES = 8, 56
 _SUFFIXES_PER_SORT = 1 << 16
 _SEGMENT_SCHEMA = "start int, anchor bigint, copies bigint, text binary"
 
@@ -39,20 +41,19 @@ def repeated_suffixes(
     `buckets` ascend, and a suffix counts `copies` times. Each pass reads the next digit of the suffixes that
     still have company, orders the groups in which that digit differs, and lets go of those left alone.
     """
-    digit_at, repeated = eight_bytes_at(data), copies > 1
-    suffixes, opens = np.arange(len(positions)), opens_run(buckets)
-    for offset in range(0, depth, _DIGIT_BYTES):
-        digits = digit_at[offset:][positions].byteswap()
-        if depth - offset < _DIGIT_BYTES:
-            digits >>= 8 * (_DIGIT_BYTES - (depth - offset))
+    repeated = copies > 1
+    suffixes, positions, opens = np.arange(len(positions)), positions.copy(), opens_run(buckets)
+    for offset, end in pairwise([0, *range(_FIRST_DIGIT_BYTES, depth, _LATER_DIGIT_BYTES), depth]):
+        kind = np.dtype(">u8" if end - offset == 8 else f"S{end - offset}")
+        digits = np.ndarray(len(data) - end + 1, kind, data, offset, strides=(1,))[positions]
         splits = opens_run(digits) & ~opens
         if splits.any():
             groups = np.cumsum(opens)
             moving = np.flatnonzero(np.isin(groups, groups[splits], kind="table"))
-            ordered = moving[np.lexsort((digits[moving], groups[moving]))]
-            suffixes[moving], digits[moving] = suffixes[ordered], digits[ordered]
-            positions = positions.copy()
-            positions[moving] = positions[ordered]
+            ordered = moving[np.argsort(digits[moving])]
+            ordered = ordered[np.argsort(groups[ordered].astype(np.min_scalar_type(groups[-1])), kind="stable")]
+            for values in (suffixes, positions, digits):
+                values[moving] = values[ordered]
             opens |= opens_run(digits)
         alone = opens & np.roll(opens, -1)
         if alone.any():
@@ -76,41 +77,29 @@ def _sort_buckets(batch: pa.RecordBatch, bounds: np.ndarray, window: int) -> Ite
         yield {**picked(batch, ["digest"], spans.rows), "start": spans.starts, "end": spans.ends}
 
 
-def _find_runs(batch: pa.RecordBatch, window: int, gram: int) -> Columns:
-    runs = anchored_runs(Ragged.from_bytes(batch["text"]), window, gram, hash_byte_windows)
-    found = {"anchor": runs.anchors, "echoes": runs.echoes, "start": runs.starts, "end": runs.ends}
-    return {**picked(batch, KEY, runs.rows), **found}
+def _segments(texts: Ragged, runs: Runs, window: int) -> Columns:
+    spelled = texts.excerpts(texts.bounds[runs.rows] + runs.starts, runs.ends - runs.starts + window - 1)
+    return {"start": runs.starts, "anchor": runs.anchors, "text": spelled.to_binary()}
 
 
-def _cut_segments(batch: pa.RecordBatch, window: int) -> Columns:
-    texts, runs = Ragged.from_bytes(batch["text"]), batch["runs"].flatten()
-    rows = np.repeat(np.arange(len(batch)), batch["runs"].value_lengths())
-    starts, ends = runs.field("start").to_numpy(), runs.field("end").to_numpy()
-    segments = texts.excerpts(texts.bounds[rows] + starts, ends - starts + window - 1).to_binary()
-    found = {"start": starts, "anchor": runs.field("anchor"), "copies": np.ones(len(rows), np.int64), "text": segments}
-    return {**picked(batch, KEY, rows), **found}
+def _cut_segments(batch: pa.RecordBatch, window: int, gram: int) -> Columns:
+    texts = Ragged.from_bytes(batch["text"])
+    runs = shared_runs(batch, anchored_runs(texts, window, gram, hash_byte_windows))
+    return {**picked(batch, KEY, runs.rows), "copies": np.ones_like(runs.rows), **_segments(texts, runs, window)}
 
 
 def _recut_segments(batch: pa.RecordBatch, window: int, gram: int) -> Columns:
     texts = Ragged.from_bytes(batch["text"])
     runs = anchored_runs(texts, window, gram, hash_byte_windows)
-    segments = texts.excerpts(texts.bounds[runs.rows] + runs.starts, runs.ends - runs.starts + window - 1)
-    found = {"start": runs.starts, "anchor": runs.anchors, "text": segments.to_binary()}
-    return {**picked(batch, ["parent", "copies"], runs.rows), **found}
+    return {**picked(batch, ["parent", "copies"], runs.rows), **_segments(texts, runs, window)}
 
 
 def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """The text of every run of windows that is not alone in its bucket."""
-    schema = f"{KEY_SCHEMA}, anchor bigint, echoes boolean, start int, end int"
-    runs = settle(map_texts(texts, partial(_find_runs, window=window, gram=gram), schema))
-    shared = runs.groupBy("anchor").agg(F.expr("count(*) > 1 OR bool_or(echoes) AS shared")).where("shared")
-    wanted = settle(
-        runs.join(settle(shared.select("anchor")), "anchor", "left_semi")
-        .groupBy(KEY)
-        .agg(F.expr("sort_array(collect_set(struct(start, end, anchor))) AS runs"))
-    )
-    cut = partial(_cut_segments, window=window)
-    return settle(map_texts(texts.join(wanted, KEY), cut, f"{KEY_SCHEMA}, {_SEGMENT_SCHEMA}"))
+    find_runs = partial(anchored_runs, window=window, gram=gram, hash_grams=hash_byte_windows)
+    suspects = texts.join(shared_anchors(texts, find_runs, within_texts=True), "text_hash")
+    cut = partial(_cut_segments, window=window, gram=gram)
+    return settle(map_texts(suspects, cut, f"{KEY_SCHEMA}, {_SEGMENT_SCHEMA}"))
 
 
 def _repeated_spans(segments: DataFrame, origin: Sequence[str], window: int, gram: int, max_bucket: int) -> DataFrame:
@@ -123,8 +112,8 @@ def _repeated_spans(segments: DataFrame, origin: Sequence[str], window: int, gra
         .where((F.col("suffixes") > max_bucket) & F.lit(gram < window))
     )
     crowded = broadcast_within_limit(crowded, crowded_count)
-    sort = partial(_sort_buckets, window=window)
-    spans = map_groups(distinct.join(crowded, "anchor", "left_anti"), ["anchor"], sort, "digest binary, start int, end int")
+    sortable = distinct.join(crowded, "anchor", "left_anti")
+    spans = map_groups(sortable, ["anchor"], partial(_sort_buckets, window=window), "digest binary, start int, end int")
     if crowded_count:
         longer_gram = window - (window - gram) // 4
         parents = distinct.join(crowded, "anchor", "left_semi").withColumnRenamed("digest", "parent")
