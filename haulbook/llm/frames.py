@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import threading
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from haulbook.operators.joins import splittable
 from haulbook.session import apply_defaults
 from haulbook.sources.scratch import pin
 
@@ -16,8 +13,7 @@ KEY = ["doc_rank", "text_hash"]
 KEY_SCHEMA = "doc_rank bigint, text_hash bigint"
 
 _AFTER_ALL_IDS = 2**63 - 1
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_CHANGING_CLEANUP = threading.Lock()
+_FEW_ROWS = 10_000
 
 
 def rank_of(id_column: str) -> Column:
@@ -46,28 +42,23 @@ def keyed_documents(docs: DataFrame) -> DataFrame:
     return with_key(docs, F.struct("*").alias("document"))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint `rows` in the shared folder, and have Spark drop the shuffles that made them straight away.
+def settle_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
+    """End a phase: checkpoint `rows` in the shared folder, and count those that meet a condition.
 
-    Otherwise the shuffled texts of every phase stay on disk until some later garbage collection. Spark reads
-    the setting when it creates a DataFrame, so it is in force only for the one that is created here.
+    The shuffles that made them are dropped at once, as the shuffled texts of every phase would otherwise stay on
+    disk until some later garbage collection. Tiny partitions are read back together, like small files.
     """
-    conf = apply_defaults(rows.sparkSession).conf
-    with _CHANGING_CLEANUP:
-        before = conf.get(_SHUFFLE_CLEANUP)
-        conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            used_once = rows.select("*")
-        finally:
-            conf.set(_SHUFFLE_CLEANUP, before)
-    return pin(used_once)
+    spark, observation = apply_defaults(rows.sparkSession), Observation()
+    observed = rows.observe(observation, F.expr("count(*) AS total"), F.expr(f"count_if({where}) AS matching"))
+    settled = pin(observed)
+    observed.rdd.cleanShuffleDependencies()
+    partitions = max(spark.sparkContext.defaultParallelism, observation.get["total"] // _FEW_ROWS)
+    return settled.coalesce(partitions), observation.get["matching"]
 
 
-def settle_counted(rows: DataFrame, where: str = "true") -> tuple[DataFrame, int]:
-    """`settle`, also returning how many rows meet a condition."""
-    observation = Observation()
-    settled = settle(rows.observe(observation, F.expr(f"count_if({where}) AS matching")))
-    return settled, observation.get["matching"]
+def settle(rows: DataFrame) -> DataFrame:
+    """`settle_counted` without the count."""
+    return settle_counted(rows)[0]
 
 
 def contested(rows: DataFrame, key: str, witness: str) -> DataFrame:
@@ -76,4 +67,4 @@ def contested(rows: DataFrame, key: str, witness: str) -> DataFrame:
     A hot key is reduced to one row per task before it is counted, and adaptive execution splits it in the join.
     """
     keys = rows.groupBy(key).agg((F.min(witness) != F.max(witness)).alias("differs")).where("differs").select(key)
-    return rows.join(splittable(keys, key).hint("shuffle_hash"), key, "left_semi")
+    return rows.join(settle(keys).hint("shuffle_hash"), key, "left_semi")
