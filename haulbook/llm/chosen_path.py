@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from haulbook.llm.frames import settle, settle_counted
 from haulbook.llm.hashing import mix
-from haulbook.llm.linking import lowest_linked
+from haulbook.llm.linking import join_classes
 from haulbook.llm.ragged import Ragged, spread
 from haulbook.llm.tasks import Columns, map_groups, map_partitions, portions
 from haulbook.operators.joins import splittable
@@ -107,7 +107,7 @@ def _descend(batches: Iterator[pa.RecordBatch], threshold: float, levels: int) -
 
 
 def _compare_leaves(batch: pa.RecordBatch, bounds: np.ndarray, least_agreement: int) -> Iterator[Columns]:
-    """Compare all signatures within each leaf, and tie each set to the lowest one that agreement leads to."""
+    """Compare all signatures within each leaf, and tie each set to its leader: the lowest that agreement leads to."""
     signatures, set_ids = _signatures(batch), batch["set_id"].to_numpy()
     later_members = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(batch)) - 1
     agreeing = []
@@ -116,8 +116,9 @@ def _compare_leaves(batch: pa.RecordBatch, bounds: np.ndarray, least_agreement:
         pairs = np.stack([np.repeat(members, counts), spread(members + 1, counts)])
         agreeing.append(pairs[:, (signatures[pairs[0]] == signatures[pairs[1]]).sum(axis=1) >= least_agreement])
     pairs = np.concatenate(agreeing, axis=1)
-    tied = np.unique(pairs)
-    yield {"set_id": set_ids[tied], "linked_to": lowest_linked(set_ids, *pairs)[tied]}
+    tied, classes, leaders = np.unique(pairs), join_classes(np.arange(len(batch)), *pairs), set_ids.copy()
+    np.minimum.at(leaders, classes, set_ids)
+    yield {"set_id": set_ids[tied], "leader": leaders[classes[tied]]}
 
 
 def _ties_in_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) -> DataFrame:
@@ -130,15 +131,14 @@ def _ties_in_leaves(leaves: DataFrame, signatures: DataFrame, forest: Forest) ->
         .selectExpr("xxhash64(members) AS leaf", "explode(members) AS set_id")
     )
     compare = partial(_compare_leaves, least_agreement=forest.least_agreement)
-    return map_groups(members.join(signatures, "set_id"), ["leaf"], compare, "set_id bigint, linked_to bigint")
+    return map_groups(members.join(signatures, "set_id"), ["leaf"], compare, "set_id bigint, leader bigint")
 
 
-def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Ties of `set_id` to `linked_to`, such that a chain of them joins any two similar sets.
+def _ties(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of `set_id` and `leader`, such that two similar sets have a leader in common.
 
-    `signatures` (`set_id`, `signature`) is read many times and should be checkpointed. A large node stops
-    branching at the greatest depth, or if it has kept so many of its parent's members that they must be near
-    copies. All its members are then tied, and the exact comparison that follows tells them apart.
+    A large node stops branching at the greatest depth, or if it has kept so many of its parent's members that they
+    must be near copies. All its members are then tied, and the exact comparison that follows tells them apart.
     """
     root = f"struct(xxhash64({forest.seed}, tree) AS node, 0L AS size)"
     roots = F.expr(f"transform(sequence(1, {forest.tree_count}), tree -> {root})")
@@ -148,7 +148,7 @@ def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
         depth += levels
         descend = partial(_descend, threshold=forest.threshold, levels=levels)
         visits = map_partitions(branching, descend, "node bigint, set_id bigint, parent_size bigint")
-        sizes = visits.groupBy("node").agg(F.expr("count(*) AS size"), F.expr("min(set_id) AS linked_to"))
+        sizes = visits.groupBy("node").agg(F.expr("count(*) AS size"), F.expr("min(set_id) AS leader"))
         sizes = sizes.where("size > 1")
         thinned = f"parent_size = 0 OR size < parent_size * {forest.threshold**levels}"
         branches = F.expr(f"size > {forest.leaf_size} AND ({thinned}) AND {depth < forest.max_depth}")
@@ -161,6 +161,23 @@ def candidate_ties(signatures: DataFrame, forest: Forest) -> DataFrame:
         branching = signatures.join(places, "set_id")
 
     ends = reduce(DataFrame.unionByName, finished)
-    crowds = ends.where(F.col("size") > forest.leaf_size).select("set_id", "linked_to")
+    crowds = ends.where(F.col("size") > forest.leaf_size).select("set_id", "leader")
     leaves = ends.where(F.col("size") <= forest.leaf_size)
-    return settle(_ties_in_leaves(leaves, signatures, forest).unionByName(crowds))
+    return _ties_in_leaves(leaves, signatures, forest).unionByName(crowds)
+
+
+def neighbourhoods(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of `set_id`, `neighbourhood` and `tie_count`, such that two similar sets have a neighbourhood in common.
+
+    `signatures` (`set_id`, `signature`) is read many times and should be checkpointed. The trees find a group of
+    near copies many times over, under several leaders. So each leader's followers move together to the lowest
+    leader that any of them has. This is done once only, and a long chain of similar sets stays in short pieces.
+    """
+    ties = settle(_ties(signatures, forest).groupBy("set_id", "leader").count())
+    moves = (
+        ties.selectExpr("leader", "min(leader) OVER (PARTITION BY set_id) AS lowest")
+        .groupBy("leader")
+        .agg(F.min("lowest").alias("neighbourhood"))
+    )
+    moved = ties.join(splittable(moves, "leader"), "leader")
+    return moved.groupBy("set_id", "neighbourhood").agg(F.sum("count").alias("tie_count"))

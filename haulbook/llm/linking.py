@@ -56,9 +56,9 @@ def lowest_reachable(links: DataFrame, id_column: str) -> DataFrame:
     """
     bucket = F.pmod(F.xxhash64("child"), F.lit(bucket_count(links.sparkSession)))
     links = links.selectExpr(f"greatest({id_column}, linked_to) AS child", f"least({id_column}, linked_to) AS parent")
-    links = links.where("child != parent").distinct()
+    links = links.where("child != parent")
     while True:
-        hooked = map_groups(links.withColumn("bucket", bucket), ["bucket"], _hook, _HOOKED_SCHEMA)
+        hooked = map_groups(links.distinct().withColumn("bucket", bucket), ["bucket"], _hook, _HOOKED_SCHEMA)
         hooked, guest_count = settle_counted(hooked, where="is_guest")
         above = hooked.selectExpr("child AS parent", "parent AS grandparent")
         if guest_count:

@@ -2,7 +2,7 @@
 
 1. Each document gets a minwise signature. Documents with the same set go on as one.
 2. Chosen-path trees (see `chosen_path`) tie the sets that may be similar into neighbourhoods.
-3. The texts of a neighbourhood meet once, and links are confirmed on the full sets. A neighbourhood too large for
+3. The texts of a neighbourhood meet, and links are confirmed on the full sets. A neighbourhood too large for
    a task is cut into blocks that all hold its most central set. Whatever is linked to that set in its own block is in
    one class; only the strays are compared with the other blocks. A huge group of near copies thus costs linear work.
 """
@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulbook.llm.chosen_path import SIGNATURE_SIZE, Forest, candidate_ties, minwise_signatures
+from haulbook.llm.chosen_path import SIGNATURE_SIZE, Forest, minwise_signatures, neighbourhoods
 from haulbook.llm.frames import KEY, KEY_SCHEMA, keyed_documents, settle, settle_counted, text_bytes, with_key
 from haulbook.llm.hashing import hash_ngrams, hash_windows, mix
 from haulbook.llm.linking import lowest_linked, lowest_reachable
@@ -34,6 +34,7 @@ from haulbook.operators.joins import broadcast_within_limit, splittable
 _SHINGLES_PER_SLOT = 500
 _TEXT_BYTES_PER_CALL = 1 << 21
 _INCIDENCE_COLUMNS = 1024
+_MEMBER = ["set_id", "neighbourhood"]
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -92,17 +93,13 @@ def _confirm(batch: pa.RecordBatch, bounds: np.ndarray, shingle_words: int, thre
             linked = np.triu(common * threshold.denominator >= unions * threshold.numerator, 1)
             lowest[own] = lowest_linked(doc_ids[own], *np.nonzero(linked))
             strays[own] = ~np.isin(lowest[own], lowest[own][is_centre[own]])
-        yield {**picked(cells, ["set_id", "doc_id", "blocks"]), "linked_to": lowest, "strays": strays}
+        yield {**picked(cells, [*_MEMBER, "doc_id", "blocks"]), "linked_to": lowest, "strays": strays}
 
 
-def _neighbourhoods(sets: DataFrame, texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
-    """The text of every tied set, with its `neighbourhood`, the number of `blocks` there and its own `block`."""
-    ties = candidate_ties(sets.select("set_id", "signature"), forest)
+def _members(sets: DataFrame, texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+    """The text of every set in each of its neighbourhoods, with the number of `blocks` there and its own `block`."""
     members, member_count = settle_counted(
-        ties.groupBy("set_id")
-        .agg(F.count("*").alias("tie_count"))
-        .join(lowest_reachable(ties, "set_id"), "set_id", "left")
-        .withColumn("neighbourhood", F.coalesce("component_id", "set_id"))
+        neighbourhoods(sets.select("set_id", "signature"), forest)
         .join(sets.drop("signature", "set_digest"), "set_id")
         .withColumn("slots", F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1)))
     )
@@ -113,7 +110,7 @@ def _neighbourhoods(sets: DataFrame, texts: DataFrame, forest: Forest, block_siz
     placed = members.join(splittable(layout, "neighbourhood"), "neighbourhood")
     return settle(
         texts.join(broadcast_within_limit(placed, member_count), KEY)
-        .dropDuplicates(["set_id"])
+        .dropDuplicates(_MEMBER)
         .selectExpr(
             *("set_id", "doc_rank AS doc_id", "text", "slots", "neighbourhood", "blocks"),
             *("pmod(text_hash, blocks) AS block", "set_id = centre AS is_centre"),
@@ -124,7 +121,7 @@ def _neighbourhoods(sets: DataFrame, texts: DataFrame, forest: Forest, block_siz
 def _confirmed_links(members: DataFrame, shingle_words: int, threshold: float, block_size: int) -> DataFrame:
     """Rows of `doc_id` and `linked_to` that connect exactly what true links within a neighbourhood connect."""
     confirm = partial(_confirm, shingle_words=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
-    schema = "set_id bigint, doc_id bigint, blocks bigint, linked_to bigint, strays boolean"
+    schema = "set_id bigint, neighbourhood bigint, doc_id bigint, blocks bigint, linked_to bigint, strays boolean"
     is_stray = "strays AND blocks > 1"
 
     own_blocks = members.withColumn("block", F.expr("explode(IF(is_centre, sequence(0, blocks - 1), array(block)))"))
@@ -132,7 +129,7 @@ def _confirmed_links(members: DataFrame, shingle_words: int, threshold: float, b
     if not stray_count:
         return within
 
-    strays = settle(members.join(within.where(is_stray), "set_id", "left_semi"))
+    strays = settle(members.join(within.where(is_stray), _MEMBER, "left_semi"))
     layout = settle(strays.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_size).alias("parties")))
     visitors = strays.join(layout, "neighbourhood").withColumns(
         {"party": F.expr("pmod(xxhash64(set_id), parties)"), "block": F.expr("explode(sequence(0, blocks - 1))")}
@@ -151,7 +148,7 @@ def _classes(docs: DataFrame, shingle_words: int, forest: Forest, block_size: in
         .agg(F.min(F.struct(*KEY)).alias("first"))
         .selectExpr("set_digest", "signature", "n_shingles", "first.*", "monotonically_increasing_id() AS set_id")
     )
-    members = _neighbourhoods(sets, texts.drop("doc_id"), forest, block_size)
+    members = _members(sets, texts.drop("doc_id"), forest, block_size)
     near = _confirmed_links(members, shingle_words, forest.threshold, block_size).select("doc_id", "linked_to")
     same = linkable.join(sets.selectExpr("set_digest", "doc_rank AS linked_to"), "set_digest")
     components = lowest_reachable(near.union(same.select("doc_id", "linked_to")), "doc_id")

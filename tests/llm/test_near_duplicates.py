@@ -1,10 +1,11 @@
 import random
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import combinations, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 
-from haulbook.llm.chosen_path import Forest, minwise_signatures
+from haulbook.llm.chosen_path import Forest, minwise_signatures, neighbourhoods
 from haulbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, shingle_sets
 from tests.llm.corpora import edited, lowest_reachable, odd_docs, prose, table, unordered, words_of
 
@@ -53,6 +54,18 @@ def test_crowds_that_fill_many_nodes_and_blocks(spark):
     _assert_exact(spark, list(enumerate(texts)), Forest(0.85, leaf_size=4), block_size=12)
 
 
+def test_a_long_chain_is_compared_in_short_pieces_that_hold_every_link(spark):
+    words, order = prose(random.Random(5), 12_100, 10**9).split(), random.Random(5).sample(range(2000), 2000)
+    texts = pa.array([" ".join(words[6 * place : 6 * place + 100]) for place in range(2000)])
+    rows = zip(order, map(bytes, minwise_signatures(shingle_sets(texts, 3))), strict=True)
+    found = neighbourhoods(spark.createDataFrame(list(rows), "set_id bigint, signature binary"), Forest(0.85)).collect()
+    homes = defaultdict(set)
+    for row in found:
+        homes[row.set_id].add(row.neighbourhood)
+    assert all(homes[left] & homes[right] for left, right in pairwise(order))
+    assert max(Counter(row.neighbourhood for row in found).values()) < 100
+
+
 def test_signatures_agree_about_as_much_as_their_sets():
     dice = random.Random(3)
     pairs = [prose(dice, 102).split() for _ in range(200)]
