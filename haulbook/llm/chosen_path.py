@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.frames import settle, settle_counted
+from haulbook.llm.frames import lookup, settle, settle_counted
 from haulbook.llm.hashing import mix
 from haulbook.llm.linking import join_classes
 from haulbook.llm.ragged import Ragged, spread
@@ -158,7 +158,7 @@ def _ties(signatures: DataFrame, forest: Forest) -> DataFrame:
         if not branching_count:
             break
         places = sized.where("branches").groupBy("set_id").agg(F.expr("collect_list(struct(node, size)) AS places"))
-        branching = signatures.join(places, "set_id")
+        branching = settle(signatures.join(places, "set_id"))
 
     ends = reduce(DataFrame.unionByName, finished)
     crowds = ends.where(F.col("size") > forest.leaf_size).select("set_id", "leader")
@@ -179,5 +179,5 @@ def neighbourhoods(signatures: DataFrame, forest: Forest) -> DataFrame:
         .groupBy("leader")
         .agg(F.min("lowest").alias("neighbourhood"))
     )
-    moved = ties.join(splittable(moves, "leader"), "leader")
+    moved = ties.join(lookup(moves), "leader")
     return moved.groupBy("set_id", "neighbourhood").agg(F.sum("count").alias("tie_count"))

@@ -19,7 +19,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.frames import KEY, KEY_SCHEMA, keyed_documents, rank_of, settle, settle_counted, valid_text, with_key
+from haulbook.llm.frames import (
+    KEY,
+    KEY_SCHEMA,
+    keyed_documents,
+    lookup,
+    rank_of,
+    settle,
+    settle_counted,
+    valid_text,
+    with_key,
+)
 from haulbook.llm.hashing import hash_ngrams
 from haulbook.llm.ragged import Ragged, Spans, bounds_of, spread
 from haulbook.llm.tasks import Columns, map_texts, picked
@@ -189,5 +199,5 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_contamination` finds clean."""
     verdicts = _verdicts(docs, benchmark, min_match, min_coverage)
-    flagged = broadcast_within_limit(*settle_counted(verdicts.where("contaminated").select(KEY).distinct()))
+    flagged = lookup(verdicts.where("contaminated").select(KEY).distinct())
     return keyed_documents(docs).join(flagged, KEY, "left_anti").select("document.*")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from haulbook.operators.joins import broadcast_within_limit
 from haulbook.session import apply_defaults
 from haulbook.sources.scratch import pin
 
@@ -61,6 +62,11 @@ def settle(rows: DataFrame) -> DataFrame:
     return settle_counted(rows)[0]
 
 
+def lookup(rows: DataFrame) -> DataFrame:
+    """Settle narrow rows, and mark them for broadcast if their count allows it."""
+    return broadcast_within_limit(*settle_counted(rows))
+
+
 def contested(rows: DataFrame, key: str, witness: str) -> DataFrame:
     """The rows whose `key` occurs with more than one value of `witness`.
 

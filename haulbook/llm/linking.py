@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.frames import settle_counted
+from haulbook.llm.frames import lookup, settle_counted
 from haulbook.llm.tasks import Columns, bucket_count, map_groups
-from haulbook.operators.joins import splittable
 
 _HOOKED_SCHEMA = "child bigint, parent bigint, is_guest boolean"
 
@@ -62,8 +61,9 @@ def lowest_reachable(links: DataFrame, id_column: str) -> DataFrame:
         hooked, guest_count = settle_counted(hooked, where="is_guest")
         above = hooked.selectExpr("child AS parent", "parent AS grandparent")
         if guest_count:
-            above = splittable(above.groupBy("parent").agg(F.min("grandparent").alias("grandparent")), "parent")
-        climbed, climbing_count = settle_counted(hooked.join(above, "parent", "left"), where="grandparent IS NOT NULL")
+            above = above.groupBy("parent").agg(F.min("grandparent").alias("grandparent"))
+        climbed = hooked.join(lookup(above), "parent", "left")
+        climbed, climbing_count = settle_counted(climbed, where="grandparent IS NOT NULL")
         links = climbed.selectExpr("child", "coalesce(grandparent, parent) AS parent")
         if not (guest_count or climbing_count):
-            return links.toDF(id_column, "component_id")
+            return lookup(links.toDF(id_column, "component_id"))

@@ -18,17 +18,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulbook.llm.chosen_path import SIGNATURE_SIZE, Forest, minwise_signatures, neighbourhoods
-from haulbook.llm.frames import KEY, KEY_SCHEMA, keyed_documents, settle, settle_counted, text_bytes, with_key
+from haulbook.llm.frames import KEY, KEY_SCHEMA, keyed_documents, lookup, settle, settle_counted, text_bytes, with_key
 from haulbook.llm.hashing import hash_ngrams, hash_windows, mix
 from haulbook.llm.linking import lowest_linked, lowest_reachable
 from haulbook.llm.ragged import Ragged, bounds_of, opens_run
 from haulbook.llm.tasks import Columns, map_groups, map_texts, picked, portions
 from haulbook.llm.words import lower_ascii, split_words
-from haulbook.operators.joins import broadcast_within_limit, splittable
+from haulbook.operators.joins import broadcast_within_limit
 
 # A block is measured in sets of this many shingles; a longer set counts for more than one.
 _SHINGLES_PER_SLOT = 500
@@ -107,7 +107,7 @@ def _members(sets: DataFrame, texts: DataFrame, forest: Forest, block_size: int)
         F.ceil(F.sum("slots") / block_size).alias("blocks"),
         F.expr("max_by(set_id, struct(tie_count, text_hash)) AS centre"),
     )
-    placed = members.join(splittable(layout, "neighbourhood"), "neighbourhood")
+    placed = members.join(lookup(layout), "neighbourhood")
     return settle(
         texts.join(broadcast_within_limit(placed, member_count), KEY)
         .dropDuplicates(_MEMBER)
@@ -129,8 +129,8 @@ def _confirmed_links(members: DataFrame, shingle_words: int, threshold: float, b
     if not stray_count:
         return within
 
-    strays = settle(members.join(within.where(is_stray), _MEMBER, "left_semi"))
-    layout = settle(strays.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_size).alias("parties")))
+    strays = settle(members.join(lookup(within.where(is_stray).select(_MEMBER)), _MEMBER))
+    layout = lookup(strays.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_size).alias("parties")))
     visitors = strays.join(layout, "neighbourhood").withColumns(
         {"party": F.expr("pmod(xxhash64(set_id), parties)"), "block": F.expr("explode(sequence(0, blocks - 1))")}
     )
@@ -184,12 +184,14 @@ def drop_near_duplicates(
 
     Of several rows with the same id and text, one stays.
     """
-    dropped = settle(_classes(docs, shingle_words, forest, block_size).where("NOT kept").select(KEY).distinct())
-    delivery = F.row_number().over(Window.partitionBy(KEY).orderBy(F.lit(0)))
-    return (
-        keyed_documents(docs)
-        .withColumn("delivery", delivery)
-        .where("delivery = 1")
-        .join(dropped, KEY, "left_anti")
-        .select("document.*")
+    exceptions = lookup(
+        _classes(docs, shingle_words, forest, block_size)
+        .groupBy(*KEY, "kept")
+        .count()
+        .where("NOT kept OR count > 1")
     )
+    keyed, repeated = keyed_documents(docs), exceptions.where("kept")
+    kept = keyed.join(exceptions, KEY, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(keyed.join(repeated, KEY, "left_semi").dropDuplicates(KEY))
+    return kept.select("document.*")
