@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm.decontamination import drop_contaminated
-from haulbook.llm.language import UNDETERMINED, fit_languages
+from haulbook.llm.language import fit_languages
 from haulbook.llm.near_duplicates import drop_near_duplicates
 from haulbook.llm.packing import pack_documents
 from haulbook.llm.queries import HELD_OUT, read_table, training_vocabulary
@@ -24,10 +24,11 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or are more likely than not in no one known language.
 
-    The model learns from the `lang` of `docs`; a document that lacks one is judged like any other.
+    The model learns from the `lang` of `docs`; a document that lacks one is judged like any other. If none has one,
+    no language is known and all go.
     """
     found = fit_languages(docs.where(f"NOT {HELD_OUT}")).identify()
-    return docs.where((found["language"] != UNDETERMINED) & (found["score"] >= MIN_LANGUAGE_SCORE))
+    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
