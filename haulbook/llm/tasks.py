@@ -22,10 +22,16 @@ Columns = Mapping[str, Any]
 
 # Working arrays are some twenty times the text that they describe; this much keeps them near the processor's cache.
 _TEXT_BYTES_PER_CALL = 1 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _share_import_path(spark: SparkSession) -> None:
-    """Let Python workers look for this package where this process found it, as they must in a source checkout."""
+def _prepare_session(spark: SparkSession) -> None:
+    """Keep batches of texts small, unless the session's owner has chosen a size, and let workers find this package.
+
+    They look for it where this process found it, as they must in a source checkout.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 4 * _TEXT_BYTES_PER_CALL)
     environment, home = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if home not in paths:
@@ -64,7 +70,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give `function` the batches of each partition. It yields columns by name: Arrow or numpy arrays, or lists."""
-    _share_import_path(rows.sparkSession)
+    _prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_as_batch(columns, arrow_schema) for columns in function(batches)), schema)
 
@@ -76,14 +82,15 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
 
 def text_function(function: Callable[[pa.RecordBatch], Columns], schema: str, **inputs: Column) -> Column:
     """Like `map_texts` for a function that returns a row per row, but as a struct column beside the others."""
-    _share_import_path(SparkSession.active())
+    _prepare_session(SparkSession.active())
     arrow_schema, names = to_arrow_schema(StructType.fromDDL(schema)), list(inputs)
 
     def apply(*columns: pa.Array) -> pa.Array:
         results = map(function, text_portions([pa.record_batch(list(columns), names=names)]))
         return pa.concat_arrays([_as_batch(result, arrow_schema).to_struct_array() for result in results])
 
-    return F.arrow_udf(apply, schema)(*inputs.values())
+    # Spark would copy a deterministic function into any filter on its result, and so run it twice.
+    return F.arrow_udf(apply, schema).asNondeterministic()(*inputs.values())
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
