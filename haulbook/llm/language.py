@@ -18,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.frames import settle, valid_text
+from haulbook.llm.frames import lookup, settle, valid_text
 from haulbook.llm.ragged import Ragged
 from haulbook.llm.support_vectors import OneVersusOne
 from haulbook.llm.tasks import Columns, map_texts, picked, text_function
-from haulbook.operators.joins import as_lookup, broadcast_within_limit
+from haulbook.operators.joins import broadcast_within_limit
 
 UNDETERMINED = "und"
 
@@ -115,15 +115,21 @@ def _profile_batch(batch: pa.RecordBatch) -> Columns:
     return {**picked(batch, ["lot", "lang"]), "profile": profiles}
 
 
-def _training_sample(docs: DataFrame, max_rows: int) -> pa.Table:
-    """The `lang` and `profile` of at most `max_rows` distinct texts, shared about evenly among the languages."""
+def _training_sample(docs: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The languages and profiles of at most `max_rows` distinct texts, shared about evenly among the languages."""
     texts = docs.select(F.col("lang").cast("string"), valid_text()).where(F.col("lang").isNotNull())
     texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("lot", F.shiftrightunsigned(F.xxhash64("*"), 1))
     lots = settle(texts.select("lang", "lot").distinct())
     place_in_language = F.col("lot").cast("double") * F.col("count")
-    drawn = lots.join(as_lookup(lots.groupBy("lang").count()), "lang").orderBy(place_in_language, "lot").limit(max_rows)
+    drawn = lots.join(lookup(lots.groupBy("lang").count()), "lang").orderBy(place_in_language, "lot").limit(max_rows)
     sample = texts.join(broadcast_within_limit(drawn.select("lot"), max_rows), "lot").distinct()
-    return map_texts(sample, _profile_batch, "lot bigint, lang string, profile binary").toArrow().sort_by("lot")
+    table = map_texts(sample, _profile_batch, "lot bigint, lang string, profile binary").toArrow()
+
+    order = np.argsort(table["lot"].to_numpy())
+    profiles = np.empty((len(order), 1 << _PROFILE_BITS), np.float32)
+    for row, place in enumerate(order):
+        profiles[row] = np.frombuffer(table["profile"][place].as_buffer(), np.float16)
+    return np.array(table["lang"].to_pylist(), object)[order], profiles
 
 
 def fit_languages(
@@ -135,10 +141,7 @@ def fit_languages(
     the calling process. Rows without a language or without a letter teach nothing, and a repeated one counts once.
     Other columns are ignored.
     """
-    sample = _training_sample(docs, max_training_rows)
-    profiles = Ragged.from_bytes(sample["profile"].combine_chunks(), np.float16).values
-    profiles = profiles.reshape(-1, 1 << _PROFILE_BITS).astype(np.float32)
-    languages = np.array(sample["lang"].to_pylist(), object)
+    languages, profiles = _training_sample(docs, max_training_rows)
     family_of_code = {code: family for family, codes in families.items() for code in codes.split()}
     kin = np.array([family_of_code.get(re.split("[-_]", name.lower())[0], name) for name in languages], object)
 
