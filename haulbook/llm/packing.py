@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +89,9 @@ def _as_rows(windows: Iterable[Window], packer: int) -> Iterator[Columns]:
 
 
 def _pack_partition(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, capacity: int, open_limit: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, capacity: int, open_limit: int
 ) -> Iterator[Columns]:
-    windows = best_fit(_cut_documents(batches, vocabulary, capacity), capacity, open_limit)
+    windows = best_fit(_cut_documents(batches, vocabulary.value, capacity), capacity, open_limit)
     return _as_rows(windows, packer=2 * TaskContext.get().partitionId())
 
 
@@ -124,7 +124,8 @@ def pack_documents(
     """
     if min(capacity, open_windows, partitions_per_merge) < 1:
         raise ValueError("capacity, open_windows and partitions_per_merge must be at least 1")
-    pack = partial(_pack_partition, vocabulary=vocabulary, capacity=capacity, open_limit=open_windows)
+    shared = vocabulary.broadcast(docs.sparkSession)
+    pack = partial(_pack_partition, vocabulary=shared, capacity=capacity, open_limit=open_windows)
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text())
     packed = settle(map_partitions(texts, pack, f"{_SCHEMA}, left_open boolean"))
 

@@ -29,7 +29,7 @@ from haulbook.llm.url_templates import Rule, TemplateTree, fitting_rule, host_of
 from haulbook.session import apply_defaults
 from haulbook.sources.scratch import new_folder
 
-# A fifth of the documents, which no model learns from, so that its accuracy can be measured on them.
+# A fifth of the documents, which no model learns from, to measure its accuracy on. Null ids are not among them.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 
 URL_RULES = (
@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The vocabulary that sequences are packed in, from `tokenizer_dir` or else the folder that TOKENIZER_DIR names."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return Vocabulary(path, end_id=2, ignores_white_space=True)
+    return Vocabulary.from_file(path, end_id=2, splits_words=True)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

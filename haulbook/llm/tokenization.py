@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from haulbook.llm.ragged import Ragged, bounds_of
+from haulbook.llm.ragged import Ragged, bounds_of, spread
 from haulbook.llm.words import Words, split_words
 
 _CACHED_IDS = 8_000_000
@@ -20,20 +23,37 @@ _WORDS_PER_ENCODING = 512
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file that every executor can open, and the id that ends a document.
+    """The JSON `definition` of a tokenizer, and the id that ends a document.
 
-    `ignores_white_space` promises that a text's ids are those of its words, one after the other. Each distinct
-    word is then encoded once per worker, which is several times faster. It does not hold for byte-level vocabularies.
+    `splits_words` promises that the tokenizer drops white space and parts letters from the punctuation after them,
+    so that a text's ids are those of its words in turn. The ids of words are then remembered, which is several
+    times faster. It does not hold for byte-level vocabularies.
     """
 
-    path: str
+    definition: str
     end_id: int
-    ignores_white_space: bool = False
+    splits_words: bool = False
+
+    @classmethod
+    def from_file(cls, path: str, end_id: int, splits_words: bool = False) -> Vocabulary:
+        return cls(Path(path).read_text(encoding="utf-8"), end_id, splits_words)
+
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """A copy for each Python worker, which keeps it, with the words it has seen, until it is given other work."""
+        return spark.sparkContext.broadcast(replace(self))
+
+    @cached_property
+    def _encoder(self) -> _Encoder:
+        """Spark already runs a worker per core, so the tokenizer gets no threads."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return _Encoder(tokenizer)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """A row of 32-bit ids for each text, ending in `end_id`. A null text is empty."""
-        encoder = _load(self.path)
-        ids = encoder.by_word(texts) if self.ignores_white_space else encoder.whole(texts)
+        ids = self._encoder.by_word(texts) if self.splits_words else self._encoder.whole(texts)
         return Ragged(np.insert(ids.values, ids.bounds[1:], self.end_id), ids.bounds + np.arange(len(ids) + 1))
 
 
@@ -42,6 +62,7 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._forget()
 
     def whole(self, texts: pa.Array) -> Ragged:
@@ -50,9 +71,9 @@ class _Encoder:
         return Ragged(np.concatenate(rows), bounds_of([len(row) for row in rows]))
 
     def by_word(self, texts: pa.Array) -> Ragged:
-        if len(self._ids.values) + len(self._hashes) > _CACHED_IDS:
+        if len(self._ids) + len(self._hashes) > _CACHED_IDS:
             self._forget()
-        words = split_words(Ragged.from_bytes(texts))
+        words = split_words(Ragged.from_bytes(texts), before_marks=True)
         hashes, kinds = np.unique(words.hashes().values, return_inverse=True)
         places = np.searchsorted(self._hashes, hashes)
         unseen = places == np.searchsorted(self._hashes, hashes, "right")
@@ -61,14 +82,13 @@ class _Encoder:
             examples[kinds] = np.arange(len(kinds))
             self._learn(self._encode_words(words, examples[unseen]), hashes[unseen], places[unseen])
             places += np.cumsum(unseen) - unseen
-        entries = self._entries[places]
-        starts = self._ids.bounds[entries]
-        by_word = self._ids.excerpts(starts[kinds], (self._ids.bounds[entries + 1] - starts)[kinds])
-        return Ragged(by_word.values, by_word.bounds[words.bounds])
+        starts, lengths = self._starts[places][kinds], self._lengths[places][kinds]
+        return Ragged(self._ids[spread(starts, lengths)].astype("<u4"), bounds_of(lengths)[words.bounds])
 
     def _forget(self) -> None:
-        self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
-        self._ids = Ragged(np.empty(0, "<u4"), np.zeros(1, np.int64))
+        """Words are kept in order of their hashes, each with the start and length of its stretch of `_ids`."""
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, self._id_type)
+        self._starts, self._lengths = np.empty(0, np.int32), np.empty(0, np.int32)
 
     def _encode_words(self, words: Words, chosen: np.ndarray) -> Ragged:
         spelled = words.texts.excerpts(words.starts[chosen], words.ends[chosen] - words.starts[chosen]).to_binary()
@@ -80,18 +100,7 @@ class _Encoder:
         return Ragged(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
 
     def _learn(self, ids: Ragged, hashes: np.ndarray, places: np.ndarray) -> None:
-        known = self._ids
         self._hashes = np.insert(self._hashes, places, hashes)
-        self._entries = np.insert(self._entries, places, len(known) + np.arange(len(ids)))
-        bounds = np.append(known.bounds, known.bounds[-1] + ids.bounds[1:])
-        self._ids = Ragged(np.append(known.values, ids.values), bounds)
-
-
-@lru_cache(maxsize=1)
-def _load(path: str) -> _Encoder:
-    """One encoder per Python worker. Spark already runs a worker per core, so the tokenizer gets no threads."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return _Encoder(tokenizer)
+        self._starts = np.insert(self._starts, places, len(self._ids) + ids.bounds[:-1])
+        self._lengths = np.insert(self._lengths, places, ids.lengths)
+        self._ids = np.append(self._ids, ids.values.astype(self._id_type))

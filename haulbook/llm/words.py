@@ -26,11 +26,14 @@ class Words:
     bounds: np.ndarray
 
     @classmethod
-    def where(cls, texts: Ragged, inside: np.ndarray) -> Words:
-        """The maximal runs, within a text, of the bytes that are `inside` a word."""
+    def where(cls, texts: Ragged, inside: np.ndarray, parted: np.ndarray | None = None) -> Words:
+        """The maximal runs, within a text, of bytes that are `inside` a word and not `parted` from the next."""
+        apart = ~(inside[:-1] & inside[1:])
+        if parted is not None:
+            apart |= parted
         opens, closes = inside.copy(), inside.copy()
-        opens[1:] &= ~inside[:-1]
-        closes[:-1] &= ~inside[1:]
+        opens[1:] &= apart
+        closes[:-1] &= apart
         filled = texts.lengths > 0
         firsts, lasts = texts.bounds[:-1][filled], texts.bounds[1:][filled] - 1
         opens[firsts], closes[lasts] = inside[firsts], inside[lasts]
@@ -56,9 +59,14 @@ def lower_ascii(texts: Ragged) -> Ragged:
     return Ragged(texts.values + _within(texts.values, "A", "Z") * np.uint8(32), texts.bounds)
 
 
-def split_words(texts: Ragged) -> Words:
-    """The runs of bytes between ASCII white space: the blank and the five characters from tab to carriage return."""
-    return Words.where(texts, ~((texts.values == ord(" ")) | _within(texts.values, "\t", "\r")))
+def split_words(texts: Ragged, before_marks: bool = False) -> Words:
+    """The runs of bytes between ASCII white space: the blank and the five characters from tab to carriage return.
+
+    With `before_marks`, a word also ends where one of a-z is followed by one of !"#$%&'()*+,-./
+    """
+    data = texts.values
+    parted = _within(data[:-1], "a", "z") & _within(data[1:], "!", "/") if before_marks else None
+    return Words.where(texts, ~((data == ord(" ")) | _within(data, "\t", "\r")), parted)
 
 
 def split_terms(column: pa.Array) -> Words:

@@ -16,15 +16,15 @@ from haulbook.llm.tokenization import Vocabulary
 from tests.llm.corpora import odd_docs, prose, table
 
 VOCABULARY = training_vocabulary()
-TOKENIZER = Tokenizer.from_file(VOCABULARY.path)
-AWKWARD_PARTS = [" ", "\n", "\x0b", "\x1c", " ", "́", "'s", "'", "ΟΔΟΣ", "İ", "e", "42", "!?", "<|endoftext|>"]
+TOKENIZER = Tokenizer.from_str(VOCABULARY.definition)
+AWKWARD_PARTS = [*" \n\x0b\x1c\u00a0\u0301'.İes", "'s", "'re", "ΟΔΟΣ", "42", "!?", "<|endoftext|>"]
 
 
 def _ids(text, tokenizer=TOKENIZER, end_id=2):
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id]
 
 
-@settings(deadline=None, database=None, derandomize=True)
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(st.lists(st.none() | st.text() | st.lists(st.sampled_from(AWKWARD_PARTS)).map("".join), min_size=1, max_size=5))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
     encoded = VOCABULARY.encode(pa.array(texts, pa.string()))
@@ -40,7 +40,7 @@ def test_a_full_word_cache_starts_afresh(monkeypatch):
 
 def test_a_vocabulary_that_encodes_white_space_gets_whole_texts():
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "two  blanks\n"
-    encoded = Vocabulary(path, end_id=50256).encode(pa.array([text, None]))
+    encoded = Vocabulary.from_file(path, end_id=50256).encode(pa.array([text, None]))
     assert [encoded[0].tolist(), encoded[1].tolist()] == [_ids(text, Tokenizer.from_file(path), 50256), [50256]]
 
 

@@ -21,7 +21,7 @@ def item(tmp_path):
     return text
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, item):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, item, capsys):
     dice = random.Random(1)
     original, passage, own = prose(dice, 300), prose(dice, 60), prose(dice, 90)
     texts = [
@@ -33,7 +33,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, item):
     docs = table(spark, rows, DOCUMENTS)
     columns, survivors = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        docs = pin_columnar(stage(spark, docs, str(tmp_path)))
+        docs = stage(spark, docs, str(tmp_path))
+        docs.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") <= 1
+        docs = pin_columnar(docs)
         assert docs.dtypes == columns
         survivors[name] = [row.doc_id for row in docs.orderBy("doc_id").collect()]
 
@@ -47,7 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, item):
     assert (shortened.text, shortened.n_chars, shortened.kept) == (own, len(own), "extra")
 
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
-    expected = Tokenizer.from_file(training_vocabulary().path).encode(own, add_special_tokens=False).ids
+    expected = Tokenizer.from_str(training_vocabulary().definition).encode(own, add_special_tokens=False).ids
     assert np.frombuffer(pieces.where("doc_id = 7").first().ids, "<u4").tolist() == [*expected, 2]
 
 

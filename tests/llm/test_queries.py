@@ -64,7 +64,7 @@ def test_every_quoted_benchmark_item_is_found_and_little_else(spark, sample_dir)
 
 def test_the_checksums_of_packed_pieces_are_those_of_the_tokenizer(spark, sample_dir):
     texts = _by_doc_id(sample_dir, "documents", "text")
-    tokenizer = Tokenizer.from_file(queries.training_vocabulary().path)
+    tokenizer = Tokenizer.from_str(queries.training_vocabulary().definition)
     for piece in queries.packed_sequences(spark, sample_dir).collect():
         ids = np.array([*tokenizer.encode(texts[piece.doc_id] or "", add_special_tokens=False).ids, 2], "<u4")
         assert (piece.doc_tokens, piece.ids_crc32) == (len(ids), zlib.crc32(ids[piece.start :][: piece.length]))
