@@ -9,7 +9,7 @@ from haulbook.operators.joins import splittable
 from haulbook.sources.scratch import pin, pin_counted, pin_observed
 
 
-def _roots(parents: DataFrame) -> DataFrame:
+def roots(parents: DataFrame) -> DataFrame:
     """Point each `component` of a forest at its root. Every pass doubles the distance to its `parent`."""
     while True:
         grandparents = parents.selectExpr("component AS parent", "parent AS grandparent")
@@ -32,5 +32,5 @@ def with_components(rows: DataFrame, member: str, shared: str) -> DataFrame:
         )
         if not merging:
             return rows
-        merged = rows.join(_roots(parents), "component", "left")
+        merged = rows.join(roots(parents), "component", "left")
         rows = pin(merged.withColumn("component", F.coalesce("parent", "component")).select(rows.columns))
