@@ -14,7 +14,7 @@ Doc = tuple[int | None, str | None]
 # Names that the operators use inside or return.
 CLASHING_COLUMNS = (
     "doc_rank text_hash document page outcome spans start end anchor count digest kept score component_id n_words"
-    " delivery host shape template content lot toxic usable copies"
+    " delivery host shape template content lot toxic usable copies ids word words n part turns fault audit cost"
 ).split()
 
 
