@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulbook.llm import warc
+from haulbook.llm.byte_pairs import BytePairVocabulary
 from haulbook.llm.chosen_path import Forest
 from haulbook.llm.decontamination import find_contamination
 from haulbook.llm.embedding_dedup import near_duplicate_vectors
@@ -199,3 +200,18 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE links.id = vec_id) AS n_links,
        least(lowest, vec_id) AS component_id, vec_id = component_id AS kept
 FROM embeddings LEFT JOIN lowest_reached ON id = vec_id
 """
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> BytePairVocabulary:
+    """The byte-level vocabulary for many languages, from `tokenizer_dir` or the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return BytePairVocabulary.from_file(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each document into byte-level tokens and decode those again."""
+    vocabulary, docs = multilingual_vocabulary(tokenizer_dir), read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", vocabulary.encode(F.col("text")).alias("ids")).select(
+        *("doc_id", F.expr("length(ids) DIV 4 AS n_tokens"), F.sha2("ids", 256).alias("ids_sha256")),
+        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+    )
