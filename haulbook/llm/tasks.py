@@ -120,15 +120,16 @@ def map_groups(
     keys: Sequence[str],
     function: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     schema: str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
     """Give `function` many whole groups at a time, with the positions at which they begin and end.
 
     This spares small groups the cost of a call each. `keys` are integer columns without nulls, and the
-    caller has bounded the size of a group.
+    caller has bounded the size of a group. Its rows are sorted by the columns `order`.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in _whole_groups(batches, keys):
             yield from function(batch, _group_bounds(batch, keys))
 
-    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order), apply, schema)

@@ -14,6 +14,8 @@ from haulbook.llm.ragged import Ragged
 # Punctuation beyond ASCII by its UTF-8 form: the lead byte, the highest second byte and the length. These are
 # the Latin-1 signs U+0080-00BF, general punctuation U+2000-207F and CJK punctuation U+3000-303F.
 _PUNCTUATION_BLOCKS = ((0xC2, 0xBF, 2), (0xE2, 0x81, 3), (0xE3, 0x80, 3))
+# The first of the two bytes of U+00C0-00FF, and of no other character.
+_LATIN_1_LETTER_LEAD = 0xC3
 
 
 @dataclass(frozen=True)
@@ -81,3 +83,10 @@ def split_terms(column: pa.Array) -> Words:
         leads = np.flatnonzero(data == lead)
         inside[leads[data[leads + 1] <= highest_second, None] + np.arange(length)] = False
     return Words.where(texts, inside)
+
+
+def split_latin_words(column: pa.Array) -> Words:
+    """The runs of A-Z, a-z and U+00C0-00FF in a column of valid UTF-8, with A-Z lower-cased."""
+    texts = lower_ascii(Ragged.from_bytes(column))
+    leads = texts.values == _LATIN_1_LETTER_LEAD
+    return Words.where(texts, _within(texts.values, "a", "z") | leads | np.roll(leads, 1))
