@@ -34,11 +34,12 @@ def late_restatements(events: DataFrame) -> DataFrame:
     )
 
 
-def double_entries(events: DataFrame) -> DataFrame:
+def double_entries(events: DataFrame, *more_columns: str) -> DataFrame:
     """Events that repeat an earlier one under another id, each pointing at the first to be recorded."""
+    columns = dict.fromkeys([*SAME_LOAD, "event_id", "recorded_at", *more_columns])
     timed = events.where("event_time IS NOT NULL")
     repeated = timed.groupBy(SAME_LOAD).agg(F.expr("count(*) AS entries")).where("entries > 1")
-    entries = pin(join_alike(timed.select(*SAME_LOAD, "event_id", "recorded_at"), as_lookup(repeated), SAME_LOAD))
+    entries = pin(join_alike(timed.select(*columns), as_lookup(repeated), SAME_LOAD))
     originals = entries.groupBy(SAME_LOAD).agg(F.expr("min(struct(recorded_at, event_id)) AS original"))
     return (
         join_alike(entries, originals, SAME_LOAD, "original")
@@ -49,6 +50,7 @@ def double_entries(events: DataFrame) -> DataFrame:
             "site_id",
             "quantity_tonnes",
             seconds_between("original.recorded_at", "recorded_at").alias("seconds_later"),
+            *more_columns,
         )
     )
 

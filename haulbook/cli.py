@@ -11,11 +11,11 @@ from datetime import date, datetime
 from haulbook.operators.edits import union_all
 from haulbook.operators.quality import check_table
 from haulbook.operators.reports import REPORT_DAYS, forecast_vs_actual
-from haulbook.plans import amendments, closing, install, loading, logs, periods, recording
-from haulbook.plans.records import current_tables
+from haulbook.plans import amendments, cleaning, closing, install, loading, logs, periods, recording
 from haulbook.session import build_session
 from haulbook.sources import schemas
 from haulbook.sources.snapshot import Snapshot, typed_scan
+from haulbook.sources.tables import Table
 from haulbook.sources.warehouse import Warehouse
 from haulbook.streaming import feeds, monitoring, production
 from haulbook.streaming.runner import FILES_PER_BATCH, read_inbox
@@ -26,6 +26,7 @@ Command = Callable[[Warehouse, argparse.Namespace], object]
 FEED_JOBS = {
     "record-extractions": (recording.record_extractions, schemas.EXTRACTION_REQUEST),
     "record-samples": (recording.record_samples_and_regrade, schemas.SAMPLE_DELIVERY),
+    "reconcile-changes": (amendments.apply_changes_and_reconcile, schemas.EVENT_CHANGE),
     "version-history": (amendments.write_version_history, schemas.EVENT_CHANGE),
     "audit-statements": (logs.audit_statements, schemas.EVENT_CHANGE),
     "create-alerts": (logs.create_alerts, schemas.ALERT_REQUEST),
@@ -77,6 +78,11 @@ def _apply_changes(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.run(amendments.apply_changes_and_restate, changes, args.as_of)
 
 
+def _merge_double_entries(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Delete the copies of loads that were entered twice, keep their assays, and restate reports and forecasts."""
+    print(warehouse.run(cleaning.merge_double_entries, args.as_of, args.user), "copies merged")
+
+
 def _daily_report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Write the report of one date, by default yesterday."""
     warehouse.run(closing.generate_daily_report, args.as_of, args.date)
@@ -130,7 +136,7 @@ def _show_reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a Spark SQL query over the ten tables and print its first rows."""
-    read = current_tables(warehouse.view())
+    read = warehouse.view().read
     for name, table in _DECLARED_TABLES.items():
         read(table).createOrReplaceTempView(name)
     warehouse.spark.sql(args.query).show(args.rows, truncate=False)
@@ -138,13 +144,13 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _check(warehouse: Warehouse, _: argparse.Namespace) -> None:
     """Count the breaches of the declared rules in the stored tables."""
-    read = current_tables(warehouse.view())
+    read = warehouse.view().read
     breaches = union_all(check_table(table, read) for table in _DECLARED_TABLES.values())
     breaches.groupBy("table_name", "rule", "column_name").count().show(200, truncate=False)
 
 
 def _paths(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Print the Parquet folders that hold exactly the rows of a table."""
+    """Print the Parquet folders and files that hold exactly the rows of a table."""
     print(*warehouse.view().paths(_DECLARED_TABLES[args.table]), sep="\n")
 
 
@@ -159,6 +165,11 @@ def _run_stream_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job(warehouse, *streams, every=args.every).wait()
 
 
+def _stream_live(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    streams = [read_inbox(warehouse.spark, getattr(args, table.name), table, None) for table in schemas.CALL_FEEDS]
+    feeds.stream_live_store(warehouse, *streams, every=args.every, first_event_id=args.first_event_id).wait()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulbook", description="Mine production records, reports and forecasts.")
     parser.add_argument("warehouse", help="the folder that holds the tables")
@@ -181,6 +192,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, feed) in FEED_JOBS.items():
         add(name, _run_feed_job, job).add_argument("feed", help=f"Parquet rows of {feed.name}")
 
+    add("merge-double-entries", _merge_double_entries)
     add("daily-report", _daily_report).add_argument("--date", type=date.fromisoformat)
     add("forecast", _forecast).add_argument("--sites", type=int, nargs="+", help="site ids (default: all)")
     add("backfill", _backfill).add_argument("--days", type=int, default=REPORT_DAYS)
@@ -203,12 +215,17 @@ def build_parser() -> argparse.ArgumentParser:
     add("check", _check)
     add("paths", _paths).add_argument("table", choices=_DECLARED_TABLES)
 
-    for name, (job, tables) in STREAM_JOBS.items():
-        options = add(name, _run_stream_job, job)
+    def with_inboxes(options: argparse.ArgumentParser, tables: Sequence[Table]) -> argparse.ArgumentParser:
         for table in tables:
             options.add_argument(table.name, help="the folder in which its Parquet files land")
         options.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
+        return options
+
+    for name, (job, tables) in STREAM_JOBS.items():
+        options = with_inboxes(add(name, _run_stream_job, job), tables)
         options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in a batch")
+    live = with_inboxes(add("stream-live", _stream_live, feeds.stream_live_store), schemas.CALL_FEEDS)
+    live.add_argument("--first-event-id", type=int, help="the lowest id to give a request's event")
     return parser
 
 

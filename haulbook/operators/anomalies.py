@@ -7,6 +7,7 @@ dated from midnight seven days ago, future ones included. A baseline travels as
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -33,14 +34,18 @@ EXCESS = "(quantity_tonnes * baseline_loads - baseline_tonnes)"
 IS_SCORED = "(baseline_tonnes > 0 AND quantity_tonnes IS NOT NULL)"
 
 
-def deviates(threshold_pct: float = THRESHOLD_PCT) -> str:
+def _against(baseline: str, sql: str) -> str:
+    return sql.replace("baseline_", f"{baseline}_")
+
+
+def deviates(threshold_pct: float = THRESHOLD_PCT, baseline: str = "baseline") -> str:
     """SQL for the volume rule; never null."""
-    return f"(({IS_SCORED} AND abs({EXCESS}) * 100 > {threshold_pct} * baseline_tonnes) IS TRUE)"
+    return _against(baseline, f"(({IS_SCORED} AND abs({EXCESS}) * 100 > {threshold_pct} * baseline_tonnes) IS TRUE)")
 
 
-def deviation_pct() -> Column:
+def deviation_pct(baseline: str = "baseline") -> Column:
     """How far a load is off its baseline; null without a quantity or a positive baseline."""
-    return rounded_ratio(f"abs({EXCESS}) * 100", "greatest(baseline_tonnes, 0)", PERCENT)
+    return rounded_ratio(_against(baseline, f"abs({EXCESS}) * 100"), f"greatest({baseline}_tonnes, 0)", PERCENT)
 
 
 def _current_baselines(events: DataFrame, as_of: datetime, days: int) -> DataFrame:
@@ -58,22 +63,35 @@ def site_7day_avg(events: DataFrame, sites: DataFrame, as_of: datetime, days: in
     return sites.join(baselines, "site_id", "left").select("site_id", mean.alias("avg_tonnes"))
 
 
-def loads_by_day(events: DataFrame, *more_keys: str) -> DataFrame:
+def loads_by_day(events: DataFrame) -> DataFrame:
     """`tonnes` and number of weighed `loads` per `site_id` and `event_date`: all a baseline needs of the past."""
-    return events.groupBy("site_id", date_of("event_time").alias("event_date"), *more_keys).agg(
+    return events.groupBy("site_id", date_of("event_time").alias("event_date")).agg(
         F.expr("coalesce(sum(quantity_tonnes), 0) AS tonnes"), F.expr("count(quantity_tonnes) AS loads")
     )
 
 
-def _opening_baselines(events: DataFrame, history: DataFrame | None, days: int) -> DataFrame:
-    """Per site and `_arrival_date`, the part of the baseline that arrived on earlier days.
+def _contributions(signs: Mapping[str, str], tonnes: str) -> dict[str, str]:
+    """SQL for what a row adds to the sum and to the count of each baseline."""
+    terms = {}
+    for baseline, sign in signs.items():
+        terms[f"{baseline}_tonnes"] = f"CASE {sign} WHEN 1 THEN {tonnes} WHEN -1 THEN -{tonnes} END"
+        terms[f"{baseline}_loads"] = f"nvl2({tonnes}, {sign}, 0)"
+    return terms
+
+
+def _opening_baselines(events: DataFrame, history: DataFrame | None, days: int, signs: Mapping[str, str]) -> DataFrame:
+    """Per site and `_arrival_date`, the part of each baseline that arrived on earlier days.
 
     Each day's totals are booked in on the day after they arrive and out on the day they are too old,
     so one running sum over a site's calendar serves late, punctual and future-dated events alike.
     History has no arrival date and is booked in before all else.
     """
-    totals = loads_by_day(events, "_arrival_date")
+    terms = _contributions(signs, "quantity_tonnes")
+    totals = events.groupBy("site_id", date_of("event_time").alias("event_date"), "_arrival_date").agg(
+        *(F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in terms.items())
+    )
     if history is not None:
+        history = history.selectExpr("site_id", "event_date", *(f"{name.split('_')[-1]} AS {name}" for name in terms))
         totals = totals.unionByName(history.where("event_date IS NOT NULL"), allowMissingColumns=True)
     counts = f"(_arrival_date IS NULL OR event_date >= date_sub(_arrival_date, {days})) IS TRUE"
     bookings = f"""inline(array(
@@ -82,16 +100,13 @@ def _opening_baselines(events: DataFrame, history: DataFrame | None, days: int)
         struct(date_add(event_date, {days + 1}) AS booked_on, -1 AS sign)))"""
     so_far = "OVER (PARTITION BY site_id ORDER BY booked_on NULLS FIRST)"
     return (
-        totals.selectExpr("site_id", "tonnes", "loads", f"{counts} AS counts", bookings)
+        totals.selectExpr("site_id", *terms, f"{counts} AS counts", bookings)
         .where("counts OR sign = 0")
         .repartition("site_id")
         .groupBy("site_id", "booked_on")
-        .agg(F.expr("sum(sign * tonnes) AS tonnes"), F.expr("sum(sign * loads) AS loads"))
+        .agg(*(F.expr(f"sum(sign * {name}) AS {name}") for name in terms))
         .selectExpr(
-            "site_id",
-            "booked_on AS _arrival_date",
-            f"sum(tonnes) {so_far} AS _opening_tonnes",
-            f"sum(loads) {so_far} AS _opening_loads",
+            "site_id", "booked_on AS _arrival_date", *(f"sum({name}) {so_far} AS _opening_{name}" for name in terms)
         )
     )
 
@@ -102,27 +117,30 @@ def with_arrival_baseline(
     history: DataFrame | None = None,
     days: int = BASELINE_DAYS,
     row_count: int | None = None,
+    tie_break: str = "event_id",
+    **signs: str,
 ) -> DataFrame:
     """Add each event's baseline as it stood when the event arrived, the event itself included.
 
-    Events arrive in `(clock, event_id)` order. `history` is `loads_by_day` of whatever arrived before
+    Events arrive in `(clock, tie_break)` order. `history` is `loads_by_day` of whatever arrived before
     them all. An event dated too far back, or not at all, gets a baseline but does not enter one.
+
+    Each keyword asks for a baseline of that name in place of the usual one, all from the same pass. Its value is SQL
+    that says whether a row enters that baseline (1), is taken out of it again (-1) or plays no part (0).
     """
+    signs = signs or {"baseline": "1"}
     arriving = events.withColumn("_arrival_date", date_of(clock))
     counted = f"IF(event_time >= date_sub(_arrival_date, {days}), quantity_tonnes, NULL)"
-    same_day = Ordering.of(arriving, ["site_id", "_arrival_date"], [clock, "event_id"], row_count)
-    openings = _opening_baselines(arriving, history, days)
+    same_day = Ordering.of(arriving, ["site_id", "_arrival_date"], [clock, tie_break], row_count)
+    openings = _opening_baselines(arriving, history, days, signs)
     if same_day.cuts:
         # Uncut, the window leaves the events partitioned just as this join needs them.
         openings = as_lookup(openings)
+    terms = _contributions(signs, counted)
     return (
-        same_day.running_sums(arriving, _day_tonnes=counted, _day_loads=f"nvl2({counted}, 1, 0)")
+        same_day.running_sums(arriving, **{f"_day_{name}": term for name, term in terms.items()})
         .join(openings, ["site_id", "_arrival_date"], "left")
-        .selectExpr(
-            *events.columns,
-            "_opening_tonnes + _day_tonnes AS baseline_tonnes",
-            "_opening_loads + _day_loads AS baseline_loads",
-        )
+        .selectExpr(*events.columns, *(f"_opening_{name} + _day_{name} AS {name}" for name in terms))
     )
 
 

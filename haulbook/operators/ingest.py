@@ -11,6 +11,8 @@ from haulbook.operators.rules import Rules, any_of, first_match
 from haulbook.sources.schemas import EXTRACTION_EVENT, LAB_SAMPLE, PUBLIC_HOLIDAYS
 from haulbook.sources.tables import TableReader
 
+IS_ACCEPTED = "outcome = 'accepted'"
+
 
 def with_request_faults(requests: DataFrame, read: TableReader, blocked_days: Collection[int] = WEEKDAYS) -> DataFrame:
     """Add the flags `negative_quantity`, `closed_day`, `bad_reference` and `too_big`; several may be set."""
@@ -37,18 +39,18 @@ def judge_requests(requests: DataFrame, read: TableReader, blocked_days: Collect
     )
 
 
-def judge_deliveries(deliveries: DataFrame, events: DataFrame) -> DataFrame:
+def judge_deliveries(deliveries: DataFrame, events: DataFrame | None = None) -> DataFrame:
     """The distinct lab deliveries with their `outcome`. Numbers are judged as they would be stored.
 
-    `events` need hold only those that the deliveries name.
+    `events` need hold only those that the deliveries name. Without them, every event is taken to exist.
     """
     rules = Rules(LAB_SAMPLE, deliveries.columns)
     faults = {
         "missing_event": any_of(rules.missing),
         "too_big": any_of(rules.overflowing, rules.too_long),
         "out_of_range": any_of(rules.out_of_range_once_rounded),
-        "unknown_event": any_of(rules.orphaned),
     }
-    return rules.look_up_parents(deliveries.distinct(), lambda _: events).selectExpr(
-        *deliveries.columns, f"{first_match(faults, 'accepted')} AS outcome"
-    )
+    rows = deliveries.distinct()
+    if events is not None:
+        rows, faults["unknown_event"] = rules.look_up_parents(rows, lambda _: events), any_of(rules.orphaned)
+    return rows.selectExpr(*deliveries.columns, f"{first_match(faults, 'accepted')} AS outcome")

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegerType
 
+from haulbook.operators.ingest import IS_ACCEPTED
 from haulbook.operators.joins import from_lowest_key, named_by, splittable
 from haulbook.sources import schemas
 from haulbook.sources.schemas import ID, TEXT
@@ -21,8 +22,6 @@ from haulbook.sources.warehouse import Transaction
 # The error codes by which senders know these two refusals.
 ERROR_CODES = {"negative_quantity": -20001, "closed_day": -20002}
 
-IS_ACCEPTED = "outcome = 'accepted'"
-
 
 @dataclass(frozen=True)
 class Intake:

@@ -14,9 +14,9 @@ from haulbook.operators.edits import as_stored
 from haulbook.operators.loading import judge_lines
 from haulbook.operators.numbering import assign_ids
 from haulbook.operators.production import assays_by_day
-from haulbook.plans.event_writes import add_events, log_bulk_write, next_event_id
+from haulbook.plans.event_writes import add_events, log_bulk_write
 from haulbook.plans.grades import regrade
-from haulbook.plans.records import current_tables, events_named_by
+from haulbook.plans.records import events_named_by
 from haulbook.sources.payloads import scan_payloads
 from haulbook.sources.schemas import EXTRACTION_EVENT, ID, LAB_SAMPLE, LOAD_LINE, RECORD_TABLES, TEXT
 from haulbook.sources.snapshot import Snapshot
@@ -85,7 +85,7 @@ def bulk_load(tx: Transaction, lines: DataFrame, load_name: str, as_of: datetime
     if not tx.claim(f"bulk_load:{load_name}") and fresh.isEmpty():
         return Load(outcomes, assays_by_day(EXTRACTION_EVENT.empty(tx.spark), LAB_SAMPLE.empty(tx.spark)))
 
-    judged = judge_lines(fresh, current_tables(tx))
+    judged = judge_lines(fresh, tx.read)
     tx.append(LOAD_RECEIPT, judged)
     tx.append(LOAD_QUARANTINE, judged.where("outcome != 'loaded'").withColumnRenamed("outcome", "reason"))
     return Load(outcomes.union(judged.select(outcomes.columns)), _store_lines(tx, judged, as_of, username))
@@ -101,5 +101,5 @@ def stage_events(tx: Transaction, lines: DataFrame, as_of: datetime) -> None:
 def renumber_events(target: WarehouseView, events: DataFrame) -> DataFrame:
     """The `new_id` of each `event_id` if a history moves into `target`: gapless, in time order, after its own."""
     order = ["event_time", "event_id"]
-    numbered = assign_ids(events.select(order), "new_id", next_event_id(target), order)
+    numbered = assign_ids(events.select(order), "new_id", target.next_id(EXTRACTION_EVENT), order)
     return numbered.rows.select("event_id", "new_id")

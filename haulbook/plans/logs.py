@@ -9,24 +9,24 @@ from pyspark.sql import DataFrame
 
 from haulbook.operators import anomalies, audit
 from haulbook.operators.edits import as_stored
+from haulbook.operators.ingest import IS_ACCEPTED
 from haulbook.operators.policy import WEEKDAYS
-from haulbook.plans.intake import ALERTS, AUDIT_ENTRIES, IS_ACCEPTED
-from haulbook.plans.records import current_events
+from haulbook.plans.intake import ALERTS, AUDIT_ENTRIES
 from haulbook.plans.writes import append_numbered
-from haulbook.sources.schemas import ANOMALY_LOG, AUDIT_LOG, PUBLIC_HOLIDAYS
+from haulbook.sources.schemas import ANOMALY_LOG, AUDIT_LOG, EXTRACTION_EVENT, PUBLIC_HOLIDAYS
 from haulbook.sources.scratch import pin
 from haulbook.sources.warehouse import Transaction
 
 
 def detect_anomalies(tx: Transaction, as_of: datetime, event_ids: DataFrame | None = None) -> DataFrame:
     """Check all stored events, or the given ones, against today's baselines. Checking twice logs twice."""
-    found = pin(anomalies.detect_anomalies(current_events(tx), as_of, event_ids))
+    found = pin(anomalies.detect_anomalies(tx.read(EXTRACTION_EVENT), as_of, event_ids))
     return append_numbered(tx, ANOMALY_LOG, found, ["event_id"]).rows.select(*ANOMALY_LOG.columns, "deviation_pct")
 
 
 def log_past_anomalies(tx: Transaction) -> DataFrame:
     """Log what the volume rule would have found as the stored events were recorded, for a loaded history."""
-    found = pin(anomalies.arrival_anomalies(current_events(tx)))
+    found = pin(anomalies.arrival_anomalies(tx.read(EXTRACTION_EVENT)))
     return append_numbered(tx, ANOMALY_LOG, found, ["log_time", "event_id"]).rows.select(ANOMALY_LOG.columns)
 
 

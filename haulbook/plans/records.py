@@ -1,59 +1,33 @@
-"""The records as jobs see them, and the totals that are kept of them.
-
-A change feed touches most days, so the change stream cannot rewrite the event table for each batch. It collects
-changed events in a small table of its own until there are enough to fold in. Jobs that run meanwhile read the
-events through `current_events`; at all other times that is the stored table and nothing more.
-"""
+"""The parts of the records that a job needs, and the totals that are kept of them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import BooleanType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from haulbook.functions.decimals import TOTAL_TONNES
 from haulbook.functions.times import ALL_DAYS, DayRange
 from haulbook.operators.anomalies import loads_by_day
-from haulbook.operators.changes import apply_changes
 from haulbook.operators.joins import broadcast_within_limit, from_lowest_key
 from haulbook.operators.lookups import NamedIds
 from haulbook.operators.production import REPORT_KEY, day_sums
 from haulbook.plans.totals import RunningTotals
 from haulbook.sources.schemas import COUNT, DAY, EXTRACTION_EVENT, ID, LAB_SAMPLE, PRODUCTION_DAILY
 from haulbook.sources.scratch import pin
-from haulbook.sources.tables import Field, Table, TableReader
+from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import WarehouseView
 
-PENDING_CHANGE = Table("pending_change", (*EXTRACTION_EVENT.fields, Field("present", BooleanType())), key=("event_id",))
-
-
-def has_pending_changes(view: WarehouseView) -> bool:
-    return bool(view.paths(PENDING_CHANGE))
-
-
-def current_events(view: WarehouseView, days: DayRange | None = None) -> DataFrame:
-    """The events, or those dated within `days`, with any pending changes applied."""
-    events = view.read(EXTRACTION_EVENT, days)
-    if not has_pending_changes(view):
-        return events
-    pending = view.read(PENDING_CHANGE)
-    events = apply_changes(events, pending, pending.count())
-    return events.where(days.covers("event_time")) if days else events
-
-
-def current_tables(view: WarehouseView) -> TableReader:
-    return lambda table: current_events(view) if table == EXTRACTION_EVENT else view.read(table)
-
 
 def events_named_by(view: WarehouseView, rows: DataFrame) -> DataFrame:
     """`event_id`, `site_id` and `event_time` of the events that `rows` name, from one pass over the table."""
     named = NamedIds.of(rows, "event_id")
-    events = named.pick(current_events(view)).select("event_id", "site_id", "event_time")
+    events = named.pick(view.read(EXTRACTION_EVENT)).select("event_id", "site_id", "event_time")
     return broadcast_within_limit(pin(events), named.size)
 
 
 def records_of(view: WarehouseView, days: DayRange) -> tuple[DataFrame, DataFrame]:
     """The events of `days`, and samples that include all of theirs."""
-    events, samples = current_events(view, days), view.read(LAB_SAMPLE)
+    events, samples = view.read(EXTRACTION_EVENT, days), view.read(LAB_SAMPLE)
     return events, from_lowest_key(samples, events, "event_id") if days.first else samples
 
 
@@ -70,8 +44,8 @@ LOAD_TOTALS = RunningTotals(
         key=("site_id", "event_date"),
         dated_by="event_date",
     ),
-    sources=(EXTRACTION_EVENT, PENDING_CHANGE),
-    recount=lambda view, days: loads_by_day(current_events(view, days or ALL_DAYS)),
+    sources=(EXTRACTION_EVENT,),
+    recount=lambda view, days: loads_by_day(view.read(EXTRACTION_EVENT, days or ALL_DAYS)),
 )
 
 # For each row of the daily report, the grades of all samples that its events have now.
@@ -87,7 +61,7 @@ GRADE_TOTALS = RunningTotals(
         key=("report_date", "site_id"),
         dated_by="report_date",
     ),
-    sources=(EXTRACTION_EVENT, PENDING_CHANGE, LAB_SAMPLE, PRODUCTION_DAILY),
+    sources=(EXTRACTION_EVENT, LAB_SAMPLE, PRODUCTION_DAILY),
     recount=lambda view, days: of_reported_days(view, day_sums(*records_of(view, days or ALL_DAYS))),
 )
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulbook.functions.times import DayRange
 from haulbook.operators.changes import judge_changes
 from haulbook.operators.production import REPORT_KEY
-from haulbook.plans import amendments, closing, event_writes, periods
+from haulbook.plans import amendments, cleaning, closing, event_writes, logs, periods
+from haulbook.queries import sql_parts as sql
 from haulbook.queries.common import BATCH_USER, SNAPSHOT_TIME, open_snapshot, working_copy
-from haulbook.sources.schemas import EVENT_CHANGE, EXTRACTION_EVENT, PRODUCTION_DAILY
+from haulbook.sources.schemas import EVENT_CHANGE, EXTRACTION_EVENT, FORECAST_7DAY, PRODUCTION_DAILY
+from haulbook.sources.warehouse import WarehouseView
 
 
 def change_statement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +78,59 @@ SELECT event_id, e.site_id, e.event_time,
        change_id IS NOT NULL AS updated
 FROM extraction_event e LEFT JOIN corrections c USING (event_id)
 """
+
+
+def reconcile_anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the stored events' anomalies, apply the change feed, and say which flags stand, lapse or are newly due."""
+    snapshot, warehouse = working_copy(spark, data_dir)
+    warehouse.run(logs.log_past_anomalies)
+    warehouse.run(amendments.apply_changes_and_reconcile, snapshot.read(EVENT_CHANGE))
+    return warehouse.read(amendments.ANOMALY_REVIEW)
+
+
+def _tonnages(view: WarehouseView, name: str) -> DataFrame:
+    reports = ["'report' AS kind", "report_date AS for_date", "site_id", f"total_tonnes AS {name}"]
+    forecasts = ["'forecast'", "forecast_date", "site_id", "predicted_tonnes"]
+    return view.read(PRODUCTION_DAILY).selectExpr(reports).union(view.read(FORECAST_7DAY).selectExpr(forecasts))
+
+
+def merge_double_entries(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Each report and forecast before and after the loads that were entered twice are merged into their originals."""
+    _, warehouse = working_copy(spark, data_dir)
+    warehouse.run(closing.rebuild_reports, as_of, DayRange(last=as_of.date()))
+    warehouse.run(closing.generate_7day_forecast, as_of)
+    before = _tonnages(warehouse.view(), "tonnes_before")
+    warehouse.run(cleaning.merge_double_entries, as_of, BATCH_USER)
+
+    key, counts = ["kind", "for_date", "site_id"], ["events_removed", "samples_moved"]
+    merged = warehouse.read(cleaning.MERGED_ENTRY).selectExpr("*", "'report' AS kind", "report_date AS for_date")
+    removed = merged.groupBy(key).agg(F.count("*"), F.sum("samples_moved")).toDF(*key, *counts)
+    return (
+        before.join(_tonnages(warehouse.view(), "tonnes_after"), key)
+        .join(removed, key, "left")
+        .withColumns({name: F.expr(f"IF(kind = 'report', coalesce({name}, 0), NULL)") for name in counts})
+    )
+
+
+MERGED_DOUBLE_ENTRIES_SQL = f"""
+WITH copies AS (
+    SELECT *, first(event_id) OVER (PARTITION BY site_id, equip_id, crew_id, event_time, quantity_tonnes
+                                    ORDER BY recorded_at, event_id) AS original_id
+    FROM extraction_event WHERE event_time IS NOT NULL AND {sql.is_open("DATE '2025-06-28'")}
+    QUALIFY event_id <> original_id),
+kept AS (FROM extraction_event ANTI JOIN copies USING (event_id)),
+moved AS (
+    SELECT coalesce(original_id, event_id) AS event_id, assay_grade FROM lab_sample LEFT JOIN copies USING (event_id)),
+removed AS (
+    SELECT CAST(event_time AS DATE) AS report_date, site_id, count(DISTINCT event_id) AS events, count(sample_id) AS n
+    FROM copies LEFT JOIN lab_sample USING (event_id) GROUP BY ALL),
+earlier AS (FROM {sql.daily_report()} WHERE report_date <= '2025-06-28'),
+later AS (FROM {sql.daily_report("kept", "moved")} WHERE report_date <= '2025-06-28')
+SELECT 'report' AS kind, report_date AS for_date, site_id, earlier.total_tonnes AS tonnes_before,
+       later.total_tonnes AS tonnes_after, coalesce(events, 0) AS events_removed, coalesce(n, 0) AS samples_moved
+FROM earlier JOIN later USING (report_date, site_id) LEFT JOIN removed USING (report_date, site_id)
+UNION ALL
+SELECT 'forecast', DATE '2025-06-28' + unnest([1, 2, 3, 4, 5, 6, 7]), site_id, a.predicted_tonnes, b.predicted_tonnes,
+       NULL, NULL
+FROM {sql.weighted_mean("earlier")} a JOIN {sql.weighted_mean("later")} b USING (site_id)
+"""

@@ -8,10 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.functions.times import DayRange
+from haulbook.operators.edits import union_all
 from haulbook.operators.forecast import latest_weighted_mean
+from haulbook.operators.ingest import IS_ACCEPTED
 from haulbook.operators.joins import named_by
 from haulbook.plans.closing import rebuild_reports
-from haulbook.plans.intake import IS_ACCEPTED, REQUESTS
+from haulbook.plans.intake import REQUESTS
+from haulbook.plans.live import CALL_VERDICT
 from haulbook.queries import sql_parts as sql
 from haulbook.queries.common import SNAPSHOT_TIME, working_copy
 from haulbook.sources.schemas import (
@@ -28,7 +31,7 @@ from haulbook.sources.schemas import (
     SAMPLE_DELIVERY,
 )
 from haulbook.streaming import feeds, monitoring, production
-from haulbook.streaming.replay import Backlog, replay
+from haulbook.streaming.replay import Backlog, replay, replay_calls
 
 _EVENTS = Backlog(EXTRACTION_EVENT, "recorded_at")
 
@@ -92,6 +95,19 @@ def stream_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_live_store(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Run requests, change statements and assays through one warehouse in order of time, and read back each verdict.
+
+    The completed days are reported first. Requests get event ids above all that the snapshot names anywhere.
+    """
+    snapshot, warehouse = working_copy(spark, data_dir)
+    warehouse.run(rebuild_reports, as_of, DayRange.completed(as_of))
+    naming_events = map(snapshot.read, (EXTRACTION_EVENT, LAB_SAMPLE, EVENT_CHANGE, SAMPLE_DELIVERY))
+    (first_free,) = union_all(rows.select("event_id") for rows in naming_events).selectExpr("max(event_id) + 1").first()
+    replay_calls(snapshot, partial(feeds.stream_live_store, warehouse, first_event_id=first_free))
+    return warehouse.read(CALL_VERDICT)
+
+
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the manual alerts as they are raised, and read the anomaly log back."""
     snapshot, warehouse = working_copy(spark, data_dir)

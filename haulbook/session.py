@@ -38,6 +38,7 @@ class Limit:
 
 BROADCAST_ROWS = Limit("spark.haulbook.broadcastRows", 1_000_000)
 MIN_SLICE_ROWS = Limit("spark.haulbook.minSliceRows", 25_000)
+FILE_ROWS = Limit("spark.haulbook.fileRows", 4_000_000)
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -5,10 +5,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 from itertools import pairwise
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(uri: str) -> str:
+    """A file's address as Spark reports it, spelled as `Folder.uri` is: without escapes or an empty host."""
+    scheme, host, path, _, _ = urlsplit(uri)
+    return f"{scheme}:{host and '//'}{host}{unquote(path)}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""
 
@@ -27,9 +34,9 @@ class Folder:
     def children(self, name: str) -> list[str]:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path(name)))
 
-    def size(self) -> int:
-        """The bytes in all files at or under this path."""
-        return self._files.getContentSummary(self._new_path(self.uri)).getLength()
+    def size(self, name: str = "") -> int:
+        """The bytes in all files at or under this path, or a name within it."""
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def date_in_order(self, names: Sequence[str]) -> None:
         """Give files ascending modification times, one second apart."""

@@ -73,6 +73,7 @@ EXTRACTION_EVENT = Table(
     key=("event_id",),
     first_id=1000,
     dated_by="event_time",
+    clustered_by="event_id",
 )
 
 LAB_SAMPLE = Table(
@@ -242,3 +243,5 @@ LOAD_LINE = Table(
 )
 
 FEEDS = (EXTRACTION_REQUEST, SAMPLE_DELIVERY, EVENT_CHANGE, ALERT_REQUEST, AUDIT_ENTRY, LOAD_LINE)
+# The feeds that write to the records while the mine is running.
+CALL_FEEDS = (EXTRACTION_REQUEST, EVENT_CHANGE, SAMPLE_DELIVERY)

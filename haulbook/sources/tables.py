@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructField, StructType
 
+# The column that names a row's file, where a reader is asked for it.
+STORED_IN = "stored_in"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -33,8 +36,8 @@ class Table:
     """A named schema.
 
     `first_id` is the first surrogate key of a table that numbers its own rows. `dated_by` names the
-    date or time column by which the warehouse lays the table out. A table without one may be
-    `clustered_by` an id, so that a read of some ranges of ids skips the rest.
+    date or time column by which the warehouse lays the table out. Within a day, or without one, a table
+    may be `clustered_by` an id. Each file then holds a range of ids, and reads and changes of a few skip the rest.
     """
 
     name: str

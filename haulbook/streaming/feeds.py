@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from haulbook.operators.calls import Calls
 from haulbook.plans.amendments import apply_event_changes
-from haulbook.plans.event_writes import MAX_PENDING_EVENTS, fold_pending_changes
+from haulbook.plans.live import handle_calls
 from haulbook.plans.logs import create_alerts, log_audit
 from haulbook.plans.recording import record_extractions, record_samples_and_regrade
 from haulbook.plans.records import GRADE_TOTALS, LOAD_TOTALS
-from haulbook.sources.warehouse import Warehouse
+from haulbook.sources.warehouse import Transaction, Warehouse
 from haulbook.streaming.runner import RunningJob, on_each_batch
 
 
@@ -31,17 +31,40 @@ def stream_grade_refresh(warehouse: Warehouse, deliveries: DataFrame, every: str
     return on_each_batch(deliveries, warehouse, "grade_refresh", record_samples_and_regrade, every)
 
 
-def stream_event_changes(
-    warehouse: Warehouse, changes: DataFrame, every: str | None = None, max_pending: int = MAX_PENDING_EVENTS
-) -> RunningJob:
+def stream_event_changes(warehouse: Warehouse, changes: DataFrame, every: str | None = None) -> RunningJob:
     """Apply change statements to the events. All rows of a statement must arrive in the same batch.
 
-    All jobs see a batch's changes at once. They are folded into the event table itself when more than
-    `max_pending` events have changed, and when the stream ends.
+    Each batch is merged into the files that hold its events, so the stored table is current when it commits.
     """
-    job = partial(apply_event_changes, max_pending=max_pending)
-    running = on_each_batch(changes, warehouse, "event_changes", job, every)
-    return replace(running, finish=partial(warehouse.run, fold_pending_changes))
+    return on_each_batch(changes, warehouse, "event_changes", apply_event_changes, every)
+
+
+def stream_live_store(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    changes: DataFrame,
+    deliveries: DataFrame,
+    every: str | None = None,
+    first_event_id: int | None = None,
+) -> RunningJob:
+    """Take requests, change statements and assays as they arrive, each judged against what earlier calls left.
+
+    This is one query over the three streams, so a batch's events, samples, logs and grades are committed together; see
+    `handle_calls`. A call that arrives after later ones have been answered takes effect on arrival and changes no
+    verdict. Read the inboxes without a limit on files, which after a pause would let one feed overtake another.
+    """
+
+    def handle(tx: Transaction, batch: DataFrame) -> None:
+        calls = Calls(*(batch.where(f"{feed} IS NOT NULL").select(f"{feed}.*") for feed in Calls._fields))
+        handle_calls(tx, calls, first_event_id=first_event_id)
+
+    with warehouse.transaction() as tx:
+        LOAD_TOTALS.catch_up(tx)
+        GRADE_TOTALS.catch_up(tx)
+    streams = Calls(requests, changes, deliveries)._asdict()
+    wrapped = (rows.selectExpr(f"struct(*) AS {feed}") for feed, rows in streams.items())
+    arrivals = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), wrapped)
+    return on_each_batch(arrivals, warehouse, "live_store", handle, every)
 
 
 def stream_alerts(warehouse: Warehouse, alerts: DataFrame, every: str | None = None) -> RunningJob:

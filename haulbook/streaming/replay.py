@@ -7,8 +7,12 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from haulbook.operators.calls import Calls
+from haulbook.operators.edits import union_all
 from haulbook.sources.files import Folder
+from haulbook.sources.schemas import CALL_FEEDS
 from haulbook.sources.scratch import new_folder
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.tables import Table
@@ -46,3 +50,20 @@ def replay(
 ) -> None:
     """Let a job work off the backlogs. `start` takes one stream for each."""
     start(*(as_stream(snapshot, backlog, batches) for backlog in backlogs)).wait()
+
+
+def replay_calls(snapshot: Snapshot, start: Callable[..., RunningJob], batches: int = BATCHES) -> None:
+    """Deliver requests, changes and assays in step: all three up to the same moment, a stretch at a time.
+
+    The job is started anew for each stretch, and carries on from its checkpoint. Calls without a time come last.
+    """
+    spark, second = snapshot.spark, "bigint(call_time - TIMESTAMP_NTZ '1970-01-01')"
+    timed = Calls(*map(snapshot.read, CALL_FEEDS)).timed()
+    seconds = union_all(rows.select("call_time") for rows in timed).selectExpr(f"{second} AS second")
+    (ends,) = seconds.select(F.percentile_approx("second", [(n + 1) / batches for n in range(batches)])).first()
+    stretch = " + ".join(["0", *(f"int(({second} <= {end}) IS NOT TRUE)" for end in (ends or [])[:-1])])
+    inboxes = {table: new_folder(spark, f"inbox-{table.name}") for table in CALL_FEEDS}
+    for number in range(batches):
+        for rows, (table, inbox) in zip(timed, inboxes.items(), strict=True):
+            rows.where(f"{stretch} = {number}").select(table.columns).write.mode("append").parquet(inbox)
+        start(*(read_inbox(spark, inbox, table, files_per_batch=None) for table, inbox in inboxes.items())).wait()

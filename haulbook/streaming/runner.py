@@ -25,26 +25,27 @@ BatchJob = Callable[[Transaction, DataFrame], object]
 FILES_PER_BATCH = 1000
 
 
-def read_inbox(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_inbox(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that land in `folder`, as a stream with the declared schema of `table`.
 
     A backlog is worked off `files_per_batch` whole files at a time, oldest first. So rows keep their order of
-    arrival, and a statement that lies in one file stays in one batch.
+    arrival, and a statement that lies in one file stays in one batch. With None, a batch takes all that has landed.
     """
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(table.schema).options(**limit).parquet(folder)
 
 
 @dataclass(frozen=True)
 class RunningJob:
-    """A started stream, and what is left to do once it has ended."""
+    """A started stream."""
 
     query: StreamingQuery
-    finish: Callable[[], object] = lambda: None
 
     def wait(self) -> None:
         """Return when the job has caught up or been stopped. If it fails, raise the reason."""
         self.query.awaitTermination()
-        self.finish()
 
     def stop(self) -> None:
         self.query.stop()

@@ -2,17 +2,22 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from haulbook.session import build_session
 from haulbook.sources import schemas
 from haulbook.sources.snapshot import Snapshot
 from haulbook.sources.warehouse import Warehouse
+from haulbook.streaming.runner import read_inbox
 from tests.support.awkward import awkward_records
-from tests.support.builders import TIGHT_LIMITS, settings, write_snapshot
+from tests.support.builders import TIGHT_LIMITS, arrow_table, settings, write_snapshot
+from tests.support.stops import stop_at_commit
 
 DEFAULT_SEED = 7
 
@@ -78,3 +83,27 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     if request.param == "awkward":
         request.getfixturevalue("tight_limits")
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def run_with_stops(spark, warehouse, tmp_path):
+    """Feed a job two batches. The first is stopped just before it commits, and the second just after."""
+    file_numbers = count()
+
+    def run(job, first, second):
+        def deliver(batch):
+            for table, records in batch.items():
+                (tmp_path / table.name).mkdir(exist_ok=True)
+                pq.write_table(arrow_table(table, records), tmp_path / table.name / f"{next(file_numbers)}.parquet")
+
+        def drain():
+            inboxes = [read_inbox(spark, str(tmp_path / table.name), table) for table in first]
+            job(warehouse, *inboxes).wait()
+
+        for batch, published in ((first, False), (second, True)):
+            deliver(batch)
+            with pytest.raises(StreamingQueryException), stop_at_commit(published):
+                drain()
+            drain()
+
+    return run

@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from haulbook.sources.schemas import FEEDS, RECORD_TABLES
-from tests.support.builders import Records
+from haulbook.sources.tables import Table
+from haulbook.sources.warehouse import Warehouse
+from tests.support.builders import Record, Records
 
 _RESULT_COLUMNS = dict(
     line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines()
@@ -73,3 +75,15 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 def read_records(data_dir: str) -> Records:
     return {table: pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist() for table in (*RECORD_TABLES, *FEEDS)}
+
+
+def stored_files(warehouse: Warehouse, table: Table) -> set[Path]:
+    """The Parquet files at the paths that the warehouse gives to other tools."""
+    paths = [Path(path.removeprefix("file:")) for path in warehouse.view().paths(table)]
+    return {file for path in paths for file in (path.rglob("*.parquet") if path.is_dir() else [path])}
+
+
+def plain_rows(warehouse: Warehouse, table: Table) -> list[Record]:
+    """A table as another tool reads it, without Spark or the warehouse."""
+    files = (pq.ParquetFile(file).read(table.columns) for file in stored_files(warehouse, table))
+    return [row for rows in files for row in rows.to_pylist()]

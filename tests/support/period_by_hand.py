@@ -12,15 +12,15 @@ from tests.support.changes_by_hand import play_changes
 from tests.support.loads_by_hand import play_load
 
 
-def _rounded(number: Decimal | None, places: int) -> Decimal | None:
+def rounded(number: Decimal | None, places: int) -> Decimal | None:
     return None if number is None else Decimal(number).quantize(Decimal(10) ** -places, ROUND_HALF_UP)
 
 
-def _fits(text: str | None, max_bytes: int) -> bool:
+def fits(text: str | None, max_bytes: int) -> bool:
     return len((text or "").encode()) <= max_bytes
 
 
-def _distinct(rows: list[Record], *order: str) -> list[Record]:
+def distinct(rows: list[Record], *order: str) -> list[Record]:
     return [row for _, row in sorted({tuple(row[column] for column in order): row for row in rows}.items())]
 
 
@@ -37,7 +37,7 @@ class Period:
         self.trail.append(("load", None, SATURDAY, "batch", added))
 
     def correct(self) -> None:
-        updates = [row for row in _distinct(self.tables[schemas.EVENT_CHANGE], "change_id") if row["op"] == "UPDATE"]
+        updates = [row for row in distinct(self.tables[schemas.EVENT_CHANGE], "change_id") if row["op"] == "UPDATE"]
         last = {row["event_id"]: {name: row[name] for name in ("quantity_tonnes", "material_type")} for row in updates}
         events = self.tables[schemas.EXTRACTION_EVENT]
         self.tables[schemas.EXTRACTION_EVENT] = [row | last.get(row["event_id"], {}) for row in events]
@@ -46,7 +46,7 @@ class Period:
     def change(self) -> None:
         played = play_changes(self.tables)
         self.tables[schemas.EXTRACTION_EVENT] = list(played.events.values())
-        firsts = {row["statement_id"]: row for row in _distinct(self.tables[schemas.EVENT_CHANGE], "change_id")[::-1]}
+        firsts = {row["statement_id"]: row for row in distinct(self.tables[schemas.EVENT_CHANGE], "change_id")[::-1]}
         for statement, (outcome, rows) in played.outcomes.items():
             if outcome != "refused":
                 first, changed = firsts[statement], rows if outcome == "applied" else None
@@ -60,15 +60,15 @@ class Period:
             for table in (schemas.MINE_SITE, schemas.EQUIPMENT, schemas.CREW)
         }
         event_id = max((row["event_id"] for row in events), default=999)
-        for row in _distinct(self.tables[schemas.EXTRACTION_REQUEST], "submitted_at", "request_id"):
-            day, tonnes = row["submitted_at"].date(), _rounded(row["quantity_tonnes"], 3)
+        for row in distinct(self.tables[schemas.EXTRACTION_REQUEST], "submitted_at", "request_id"):
+            day, tonnes = row["submitted_at"].date(), rounded(row["quantity_tonnes"], 3)
             write = ("request", row["request_id"], row["submitted_at"], row["username"])
-            fits = (tonnes or 0) < 10**9 and _fits(row["material_type"], 50) and _fits(row["recorded_by"], 100)
+            is_storable = (tonnes or 0) < 10**9 and fits(row["material_type"], 50) and fits(row["recorded_by"], 100)
             if (row["quantity_tonnes"] or 0) < 0:
                 continue
             if day.weekday() < 5 or day in holidays:
                 self.trail.append((*write, None))
-            elif fits and all(row[column] in keys for column, keys in parents.items()):
+            elif is_storable and all(row[column] in keys for column, keys in parents.items()):
                 self.trail.append((*write, 1))
                 event_id += 1
                 events.append(row | {"event_id": event_id, "quantity_tonnes": tonnes})
@@ -83,13 +83,13 @@ class Period:
 
     def deliver(self) -> None:
         event_ids = {row["event_id"] for row in self.tables[schemas.EXTRACTION_EVENT]}
-        deliveries = _distinct(self.tables[schemas.SAMPLE_DELIVERY], "delivery_id")
+        deliveries = distinct(self.tables[schemas.SAMPLE_DELIVERY], "delivery_id")
         self.tables[schemas.LAB_SAMPLE] = self.tables[schemas.LAB_SAMPLE] + [
             row | {"assay_grade": grade}
             for row in deliveries
-            if 0 <= ((grade := _rounded(row["assay_grade"], 4)) or 0) < 100
-            and abs(_rounded(row["moisture_pct"], 2) or 0) < 1000
-            and _fits(row["lab_technician"], 100)
+            if 0 <= ((grade := rounded(row["assay_grade"], 4)) or 0) < 100
+            and abs(rounded(row["moisture_pct"], 2) or 0) < 1000
+            and fits(row["lab_technician"], 100)
             and row["event_id"] in event_ids
         ]
 
@@ -106,7 +106,7 @@ class Period:
             grades = [grade for row in events for grade in row["grades"] if grade is not None]
             return {
                 "tonnes": sum((row["quantity_tonnes"] or 0) * max(len(row["grades"]), 1) for row in events),
-                "grade": _rounded(sum(grades) / len(grades), 4) if grades else 0,
+                "grade": rounded(sum(grades) / len(grades), 4) if grades else 0,
                 "events": len(events),
                 "anomalies": sum(row["event_id"] in self.anomalous for row in events),
                 "samples": sum(len(row["grades"]) for row in events),
@@ -122,5 +122,5 @@ class Period:
         for site_id, history in totals.items():
             weighted = list(enumerate(history[-14:], start=1))
             mean = sum(weight * tonnes for weight, tonnes in weighted) / sum(weight for weight, _ in weighted)
-            forecasts |= {(today + timedelta(days=ahead), site_id): _rounded(mean, 3) for ahead in range(1, 8)}
+            forecasts |= {(today + timedelta(days=ahead), site_id): rounded(mean, 3) for ahead in range(1, 8)}
         return forecasts

@@ -41,6 +41,7 @@ STATED_IN_SQL = {
     recording.refresh_avg_grade: recording.REFRESHED_GRADES_SQL,
     recording.assign_ids: recording.NEW_EVENT_IDS_SQL,
     amendments.update_matching: amendments.CORRECTED_EVENTS_SQL,
+    amendments.merge_double_entries: amendments.MERGED_DOUBLE_ENTRIES_SQL,
     logs.site_7day_avg: logs.SITE_7DAY_AVG_SQL,
     logs.detect_anomalies: logs.CURRENT_ANOMALIES_SQL,
     logs.replay_anomalies: logs.REPLAYED_ANOMALIES_SQL,

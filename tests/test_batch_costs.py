@@ -72,7 +72,7 @@ def test_a_batch_of_assays_reads_the_events_once_and_no_stored_sample(spark, run
 
 def test_a_batch_of_changes_shuffles_neither_the_events_nor_the_samples(spark, running, plans_of):
     feed = frame(spark, schemas.EVENT_CHANGE, [change(1, 1, "UPDATE", 1), change(2, 2, "DELETE", 2)])
-    plans = plans_of(amendments.apply_event_changes, feed, max_pending=10)
+    plans = plans_of(amendments.apply_event_changes, feed)
     for table in (schemas.EXTRACTION_EVENT, schemas.LAB_SAMPLE):
         assert set(_scans(plans, table)) == {False}
 
