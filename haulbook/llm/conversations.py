@@ -45,15 +45,17 @@ def _cut(rows: DataFrame, part_turns: int) -> DataFrame:
 
 
 def _parts(rows: DataFrame) -> DataFrame:
-    """A row per part: its `turns` in order, each with its `fault`, and their role `initials` and `symbols`."""
+    """A row per part: its `turns` in order, each with its `fault`, and their role `initials` and `symbols`.
+
+    Once `rows` are partitioned by part, this takes no further shuffle.
+    """
     repeats = "seen_before OR row_number() OVER (PARTITION BY conv_id, part, role, text ORDER BY turn) > 1"
     fault = f"""CASE WHEN NOT {_HAS_CONTENT} THEN 'blank' WHEN repeats THEN 'duplicate'
                      WHEN NOT {_ENDS_A_SENTENCE} THEN 'truncated' END"""
     initial = "IF(left(role, 1) IN ('s', 'u', 'a'), left(role, 1), 'o')"
     symbol = f"IF(t.fault IS NULL, t.initial, IF(t.fault = 'truncated', upper(t.initial), '{MUST_GO}'))"
     return (
-        rows.repartition("conv_id", "part")
-        .selectExpr("*", f"{repeats} AS repeats")
+        rows.selectExpr("*", f"{repeats} AS repeats")
         .selectExpr("*", f"{fault} AS fault", f"{initial} AS initial")
         .groupBy("conv_id", "part")
         .agg(F.expr("sort_array(collect_list(struct(turn, role, text, repeats, fault, initial))) AS turns"))
@@ -158,10 +160,10 @@ def repair_conversations(turns: DataFrame, part_turns: int = 2048) -> DataFrame:
 
     short = rows.join(long_ids, is_long, "left_anti").selectExpr("*", "0L AS part", "false AS seen_before")
     alone = {"start": OPENING, "end": CLOSED, "initial_before": "string(NULL)", "turn_before": "bigint(NULL)"}
-    parts = _parts(short).selectExpr("*", *(f"{value} AS {name}" for name, value in alone.items()))
+    parts = _parts(short.repartition("conv_id")).selectExpr("*", *(f"{sql} AS {name}" for name, sql in alone.items()))
     if long_count:
         long = _cut(rows.join(long_ids, is_long, "left_semi"), part_turns)
-        parts = parts.unionByName(_in_context(settle(_parts(long))))
+        parts = parts.unionByName(_in_context(settle(_parts(long.repartition("conv_id", "part")))))
     return _repaired(parts)
 
 
