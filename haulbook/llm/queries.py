@@ -63,10 +63,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive all pages in the shared folder, and list what reading the archives back finds for each."""
+    """Archive all pages in the shared folder, and list what reading the archives back finds. A gap is an error."""
     folder = new_folder(spark, "archives")
     warc.write_archives(read_table(spark, data_dir, "pages"), folder, datetime.now(UTC))
-    return warc.index_pages(warc.salvage_archives(spark, folder).records).selectExpr(
+    return warc.index_pages(warc.salvage_archives(spark, folder, strict=True).records).selectExpr(
         *("page_id", "payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest"),
         *("record_type", "refers_to"),
     )

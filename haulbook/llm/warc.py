@@ -1,7 +1,8 @@
 """Writing web pages to WARC archives, and reading archives so that damage costs only the damaged records.
 
 Spark has no writer for raw bytes and reads a binary file only whole, so tasks stream archives through Arrow's
-file systems: a shared mount, HDFS, S3 or GCS. Spark lists the files and balances them over tasks by size.
+file systems: a shared mount, HDFS, S3 or GCS. Spark lists the files and balances them over tasks by size. Paths
+are Hadoop's. Arrow does not read Hadoop's settings, so pass a `filesystem` if the endpoint or the keys are only there.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -32,6 +33,8 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 _BYTES_PER_BATCH = 1 << 22
+# A Spark row holds just under 2 GiB.
+_LARGEST_ROW_BYTES = (1 << 31) - (1 << 24)
 
 # The header fields that are read into columns of their own.
 _FIELD_OF_COLUMN = {
@@ -50,9 +53,17 @@ _ENTRY_TYPES = {
 }
 
 
-def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop spells a path without escapes; Arrow expects them."""
-    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+def arrow_uri(path: str) -> str:
+    """A path as Arrow spells it. Hadoop uses no escapes, and has schemes of its own for S3."""
+    return re.sub("^s3[an]:", "s3:", quote(path, safe=":/@"))
+
+
+def _open_folder(path: str, filesystem: fs.FileSystem | None) -> tuple[fs.FileSystem, str]:
+    """A file system and the path within it, which in an object store begins with the bucket."""
+    if filesystem is None:
+        return fs.FileSystem.from_uri(arrow_uri(path))
+    scheme, host, inner, _, _ = urlsplit(arrow_uri(path))
+    return filesystem, unquote(host + inner if scheme in ("s3", "gs") else inner)
 
 
 def _record_urn(record_id: str) -> str:
@@ -77,14 +88,18 @@ def _spell_page(page: dict, captured_at: str, compression_level: int | None) ->
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], folder: str, captured_at: str, compression_level: int | None
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    captured_at: str,
+    compression_level: int | None,
+    filesystem: fs.FileSystem | None,
 ) -> Iterator[Columns]:
     """An attempt writes a hidden draft and then renames it, so a lost or repeated task leaves no half archive."""
     pages = (page for batch in text_portions(batches) for page in batch.to_pylist())
     first_page, task = next(pages, None), TaskContext.get()
     if first_page is None:
         return
-    files, root = _open_folder(folder)
+    files, root = _open_folder(folder, filesystem)
     name = f"pages-{task.partitionId():06d}.warc" + ("" if compression_level is None else ".gz")
     draft, record_count, byte_count = f"{root}/.{name}.{task.taskAttemptId()}", 0, 0
     with files.open_output_stream(draft, compression=None, buffer_size=_BYTES_PER_BATCH) as archive:
@@ -96,7 +111,11 @@ def _write_partition(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: datetime, compression_level: int | None = 3
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime,
+    compression_level: int | None = 3,
+    filesystem: fs.FileSystem | None = None,
 ) -> DataFrame:
     """Write a record per row of `pages` (`page_id`, `url`, `html`) into an empty folder, an archive per partition.
 
@@ -106,10 +125,11 @@ def write_archives(
 
     Null html is an empty payload, and a null or empty url is written as about:blank; blanks and control characters
     in urls are escaped. Pages without an id rank last. A tie in id goes to one of the urls, always the same, and a
-    wholly repeated row is written again as it is. Other columns are ignored.
+    wholly repeated row is written again as it is. A page of any length is one record. Other columns are ignored, and
+    an empty table gives no archive.
     """
     folder = Folder(pages.sparkSession, folder).uri
-    files, root = _open_folder(folder)
+    files, root = _open_folder(folder, filesystem)
     if files.get_file_info(fs.FileSelector(root, allow_not_found=True)):
         raise FileExistsError(f"{folder} is not empty")
     files.create_dir(root)
@@ -131,7 +151,9 @@ def write_archives(
     )
     records = records.join(broadcast_within_limit(responses, response_count), "content", "left")
     moment = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, folder=folder, captured_at=moment, compression_level=compression_level)
+    write = partial(
+        _write_partition, folder=folder, captured_at=moment, compression_level=compression_level, filesystem=filesystem
+    )
     return settle(map_partitions(records, write, "path string, n_records bigint, n_bytes bigint"))
 
 
@@ -143,15 +165,19 @@ def _as_entry(path: str, found: Record | Gap) -> dict:
     return entry | fields | {"payload": found.payload}
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[Columns]:
+def _read_files(
+    batches: Iterator[pa.RecordBatch], strict: bool, filesystem: fs.FileSystem | None
+) -> Iterator[Columns]:
     def as_columns(entries: list[dict]) -> Columns:
         return {column: [entry.get(column) for entry in entries] for column in _ENTRY_TYPES}
 
     entries, held_bytes = [], 0
     for path in (path for batch in batches for path in batch["path"].to_pylist()):
-        files, name = _open_folder(path)
+        files, name = _open_folder(path, filesystem)
         with files.open_input_file(name) as archive:
-            for found in Salvager(archive, max_record_bytes):
+            for found in Salvager(archive, _LARGEST_ROW_BYTES):
+                if strict and isinstance(found, Gap):
+                    raise OSError(f"{path} is damaged: {found}")
                 entries.append(_as_entry(path, found))
                 held_bytes += sum(len(value) for value in entries[-1].values() if isinstance(value, str | bytes))
                 if held_bytes >= _BYTES_PER_BATCH:
@@ -177,16 +203,18 @@ class Salvage:
         return self.entries.where("reason IS NOT NULL").select("path", "offset", "length", "reason")
 
 
-def salvage_archives(spark: SparkSession, folder: str, max_record_bytes: int = 1 << 28) -> Salvage:
+def salvage_archives(
+    spark: SparkSession, folder: str, strict: bool = False, filesystem: fs.FileSystem | None = None
+) -> Salvage:
     """Read every archive under `folder`, a file per task, going on after damage.
 
     A record is valid if its gzip checksum, version line, mandatory fields, length, closing blank line and digests
-    hold. Anything else, up to the next valid record, becomes a gap. So does a record or gzip member that would take
-    more than `max_record_bytes` of memory.
+    hold. Anything else, up to the next valid record, becomes a gap, and so does a record that no Spark row can hold.
+    With `strict`, a gap fails the read. A gzip member of any size is read as a stream.
     """
     paths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path")
     schema = ", ".join(f"{column} {kind}" for column, kind in _ENTRY_TYPES.items())
-    entries = map_partitions(paths, partial(_read_files, max_record_bytes=max_record_bytes), schema)
+    entries = map_partitions(paths, partial(_read_files, strict=strict, filesystem=filesystem), schema)
     typed = {"page_id": F.col("page_id").try_cast("bigint"), "captured_at": F.col("captured_at").try_cast("timestamp")}
     return Salvage(entries.withColumns(typed))
 

@@ -6,8 +6,10 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 
@@ -23,6 +25,7 @@ _DIGEST_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 1 << 20
 _READ_AHEAD_BYTES = 1 << 22
 _STEP_BYTES = 1 << 14
+_KEPT_MARKS = 3
 
 
 @dataclass(frozen=True)
@@ -96,10 +99,65 @@ def _checked_payload(fields: Mapping[str, str], block: bytes) -> bytes:
     return payload
 
 
+class _Mark(NamedTuple):
+    """A place in a gzip member from which inflating can go on."""
+
+    inflated: int
+    offset: int
+    inflater: Any
+
+
+class _Member:
+    """The content of a gzip member whose checksum holds, readable like a file.
+
+    A small member is kept. A large one, such as a whole archive gzipped at once, is inflated again as it is read,
+    from one of the places where the last few reads began.
+    """
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int):
+        self._read, self._marks = read, [_Mark(0, offset, zlib.decompressobj(_GZIP_FRAMING))]
+        self._beginning = bytearray()
+        for content, self._end in self._inflate(self._marks[0]):
+            self._beginning += content[: _READ_AHEAD_BYTES - len(self._beginning)]
+        self.length = self._end.offset - len(self._end.inflater.unused_data) - offset
+
+    def size(self) -> int:
+        return self._end.inflated
+
+    def read_at(self, length: int, offset: int) -> bytes:
+        if offset + length <= len(self._beginning):
+            return bytes(self._beginning[offset : offset + length])
+        mark = max((mark for mark in self._marks if mark.inflated <= offset), key=lambda mark: mark.inflated)
+        held = bytearray()
+        for content, reached in self._inflate(mark):
+            if reached.inflated <= offset:
+                mark = reached._replace(inflater=reached.inflater.copy())
+                continue
+            held += content
+            if reached.inflated >= offset + length:
+                break
+        self._marks[1:] = [*self._marks[1:][-_KEPT_MARKS:], mark]
+        return bytes(memoryview(held)[offset - mark.inflated :][:length])
+
+    def _inflate(self, mark: _Mark) -> Iterator[tuple[bytes, _Mark]]:
+        """The content from `mark` on, a step at a time, with the place that each step reaches."""
+        inflated, offset, inflater = mark.inflated, mark.offset, mark.inflater.copy()
+        while not inflater.eof:
+            compressed = self._read(offset, _STEP_BYTES)
+            if not compressed:
+                raise _Damage("truncated")
+            try:
+                content = inflater.decompress(compressed)
+            except zlib.error as error:
+                raise _Damage("bad_gzip") from error
+            inflated, offset = inflated + len(content), offset + len(compressed)
+            yield content, _Mark(inflated, offset, inflater)
+
+
 class Salvager:
     """Reads an archive of plain records, gzip members or both, holding one record and a few megabytes at a time."""
 
-    def __init__(self, source: pa.NativeFile, max_record_bytes: int, inside_member: bool = False):
+    def __init__(self, source: pa.NativeFile | _Member, max_record_bytes: int, inside_member: bool = False):
         self._source, self._size = source, source.size()
         self._max_record_bytes, self._inside_member = max_record_bytes, inside_member
         self._buffer, self._buffer_offset = b"", 0
@@ -113,15 +171,16 @@ class Salvager:
         while offset < self._size:
             try:
                 is_member = not self._inside_member and self._read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-                found = self._member_at(offset) if is_member else [self._record_at(offset)]
+                found = self._member_at(offset) if is_member else iter([self._record_at(offset)])
+                first = next(found)
             except _Damage as damage:
                 gap = gap or Gap(offset, 0, str(damage))
                 offset = self._next_start(offset + 1)
                 continue
             if gap:
                 yield replace(gap, length=offset - gap.offset)
-            yield from found
-            offset, gap = offset + found[0].length, None
+            yield from chain([first], found)
+            offset, gap = offset + first.length, None
         if gap:
             yield replace(gap, length=self._size - gap.offset)
 
@@ -160,28 +219,16 @@ class Salvager:
             raise _Damage("bad_length")
         return Record(offset, end - offset, fields, _checked_payload(fields, self._read(block_offset, block_length)))
 
-    def _inflate(self, offset: int) -> tuple[bytes, int]:
-        """The content of a gzip member whose checksum holds, and the member's length."""
-        inflater, content, end = zlib.decompressobj(_GZIP_FRAMING), bytearray(), offset
-        while not inflater.eof:
-            compressed = self._read(end, _STEP_BYTES)
-            if not compressed:
-                raise _Damage("truncated")
-            try:
-                content += inflater.decompress(compressed)
-            except zlib.error as error:
-                raise _Damage("bad_gzip") from error
-            if len(content) > self._max_record_bytes:
-                raise _Damage("too_large")
-            end += len(compressed)
-        return content, end - len(inflater.unused_data) - offset
-
-    def _member_at(self, offset: int) -> list[Record | Gap]:
-        """The records in a member. If it holds damage beside them, it is logged as a gap as well."""
-        content, length = self._inflate(offset)
-        found = list(Salvager(pa.BufferReader(content), self._max_record_bytes, inside_member=True))
-        records = [item for item in found if isinstance(item, Record)]
-        gaps = [item for item in found if isinstance(item, Gap)]
-        if not records:
-            raise _Damage(gaps[0].reason if gaps else "no_record_start")
-        return [replace(item, offset=offset, length=length) for item in records + gaps[:1]]
+    def _member_at(self, offset: int) -> Iterator[Record | Gap]:
+        """The records in a member, however many. If it holds damage beside them, it is logged as a gap as well."""
+        member, gap, has_records = _Member(self._read, offset), None, False
+        for found in Salvager(member, self._max_record_bytes, inside_member=True):
+            if isinstance(found, Gap):
+                gap = gap or found
+            else:
+                has_records = True
+                yield replace(found, offset=offset, length=member.length)
+        if not has_records:
+            raise _Damage(gap.reason if gap else "no_record_start")
+        if gap:
+            yield replace(gap, offset=offset, length=member.length)

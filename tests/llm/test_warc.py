@@ -2,13 +2,18 @@
 
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyarrow import fs
+from pyspark.errors import PythonException
 
-from haulbook.llm.warc import index_pages, salvage_archives, write_archives
+from haulbook.llm import queries, warc, warc_records
+from haulbook.llm.warc import arrow_uri, index_pages, salvage_archives, write_archives
 from haulbook.llm.warc_records import Gap, Record, Salvager, spell_record
 from tests.llm.corpora import prose, table, unordered
 
@@ -86,6 +91,22 @@ def test_an_archive_inside_a_sound_record_stays_a_payload_and_a_member_may_hold_
     assert _salvage(gzip.compress(_record(inner) + _record(b"")) + _record(b"last")) == ([inner, b"", b"last"], [])
 
 
+def test_a_member_far_beyond_the_memory_bound_gives_all_its_sound_records(monkeypatch):
+    monkeypatch.setattr(warc_records, "_READ_AHEAD_BYTES", 1 << 16)
+    dice = random.Random(2)
+    blocks = [dice.randbytes(dice.choice([0, 10, 5000, 100_000])) for _ in range(400)]
+    records = [_record(block) for block in blocks]
+    data = gzip.compress(b"".join([*records[:200], _record(bytes(90_000))[:-70_000], *records[200:]]), 1)
+    payloads, gaps = _salvage(data, max_record_bytes=200_000)
+    assert payloads == blocks and len(gaps) == 1
+
+    tracemalloc.start()
+    assert sum(1 for _ in Salvager(pa.BufferReader(data), 200_000)) == 401
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(data) / 4
+
+
 @both_layouts
 def test_odd_pages_come_back_as_they_were_written(spark, tmp_path, level):
     long_page = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 200_000
@@ -130,6 +151,29 @@ def test_a_revisit_outlives_its_damaged_response(spark, tmp_path):
     assert (gap.offset, gap.length, gap.reason) == (0, salvage.records.first().offset, "bad_gzip")
 
 
+def test_the_query_fails_if_an_archive_that_it_has_just_written_has_a_gap(spark, sample_dir, monkeypatch):
+    def write_and_damage(*arguments):
+        archive = Path(write_archives(*arguments).first().path.removeprefix("file:"))
+        archive.write_bytes(_flip(archive.read_bytes(), 50))
+
+    monkeypatch.setattr(warc, "write_archives", write_and_damage)
+    with pytest.raises(PythonException, match="is damaged"):
+        queries.archived_pages(spark, sample_dir)
+
+
+def test_hadoop_s_schemes_for_s3_are_translated():
+    paths = ["s3a://crawl/a b", "s3n://crawl/a", "gs://crawl/s3a:", "hdfs://node:8020/a"]
+    assert [*map(arrow_uri, paths)] == ["s3://crawl/a%20b", "s3://crawl/a", *paths[2:]]
+    assert warc._open_folder(paths[0], fs.LocalFileSystem())[1] == "crawl/a b"
+
+
+def test_archives_go_through_a_given_file_system(spark, tmp_path):
+    mounted = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    write_archives(table(spark, [(1, "u", "page")], PAGES), str(tmp_path / "crawl"), NOON, filesystem=mounted)
+    assert not (tmp_path / "crawl").exists()
+    assert salvage_archives(spark, str(tmp_path), filesystem=fs.LocalFileSystem()).records.first().payload == b"page"
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_archives(table(spark, [], PAGES), str(tmp_path / "none"), NOON).isEmpty()
     assert index_pages(salvage_archives(spark, str(tmp_path / "none")).records).isEmpty()
