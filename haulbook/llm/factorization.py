@@ -1,25 +1,56 @@
-"""A second-order factorization machine (Rendle, 2010) for yes-or-no labels."""
+"""A second-order factorization machine (Rendle, 2010) for yes-or-no labels, over sparse rows."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-_BATCH_ROWS = 256
-_INITIAL_SPREAD = 0.05
-# Adagrad's first step for the bias, the weights and the factors, for rows of unit length.
-_STEP_SIZES = (4.0, 4.0, 0.3)
+from haulbook.llm.ragged import Ragged, bounds_of, spread
+
+BATCH_ROWS = 256
+
+# Relative to a column's prior: how large its factors start, and Adagrad's first step for them.
+_INITIAL_FACTORS, _FACTOR_STEP = 0.05, 0.3
+# The first step for the bias and the weights, for rows of about unit length.
+_WEIGHT_STEP = 4.0
+# A squared z-score that one in four billion unrelated pairs reaches. It takes as many rows to get there.
+_SIGNIFICANT = 40
+_COLUMNS_PER_PRODUCT = 512
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
+@dataclass(frozen=True)
+class SparseRows:
+    """The `columns` in which each row is not zero, and its `values` there."""
+
+    columns: Ragged
+    values: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        lengths = self.columns.bounds[rows + 1] - self.columns.bounds[rows]
+        places = spread(self.columns.bounds[rows], lengths)
+        return SparseRows(Ragged(self.columns.values[places], bounds_of(lengths)), self.values[places])
+
+    def only(self, is_wanted: np.ndarray) -> SparseRows:
+        """The same rows with zeros outside the wanted columns."""
+        places = np.flatnonzero(is_wanted[self.columns.values])
+        columns = Ragged(self.columns.values[places], np.searchsorted(places, self.columns.bounds))
+        return SparseRows(columns, self.values[places])
+
+    def sums(self, terms: np.ndarray) -> np.ndarray:
+        """Add up a term for each value, row by row."""
+        totals, filled = np.zeros(len(self.columns), terms.dtype), np.flatnonzero(self.columns.lengths)
+        totals[filled] = np.add.reduceat(terms, self.columns.bounds[filled])
+        return totals
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """The log odds are `bias + sum(w[i] x[i]) + sum(dot(v[i], v[j]) x[i] x[j] for i < j)`.
+    """The log odds are `bias + sum(w[i] x[i]) + sum(dot(v[:, i], v[:, j]) x[i] x[j] for i < j)`.
 
     A pair's weight is the product of two short vectors, so pairs that were never seen together get one too.
     """
@@ -28,47 +59,94 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def margins(self, features: np.ndarray) -> np.ndarray:
-        """The log odds for each row. The sum over pairs is half of a squared sum without its diagonal."""
-        squared_sum = np.square(features @ self.factors).sum(axis=1)
-        diagonal = np.square(features) @ np.square(self.factors).sum(axis=1)
-        return self.bias + features @ self.weights + 0.5 * (squared_sum - diagonal)
-
-    @classmethod
-    def fit(
-        cls,
-        features_of: Callable[[np.ndarray], np.ndarray],
-        labels: np.ndarray,
-        weight_spreads: np.ndarray,
-        factor_spread: float,
-        rank: int,
-        steps: int = 1500,
-        seed: int = 0,
-    ) -> FactorizationMachine:
-        """Minimise the logistic loss by proximal Adagrad on random batches.
-
-        `features_of(rows)` gives a dense batch. The spreads are the standard deviations of Gaussian priors, on each
-        weight and on all factors. With `rank` 0 this is plain logistic regression.
-        """
-        random = np.random.default_rng(seed)
-        base_odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)
-        factors = random.normal(0, _INITIAL_SPREAD, (len(weight_spreads), rank)).astype(np.float32)
-        model = cls(np.log([base_odds], dtype=np.float32), np.zeros(len(weight_spreads), np.float32), factors)
-        parameters = (model.bias, model.weights, model.factors)
-        squared_gradients = [np.full_like(parameter, 1e-12) for parameter in parameters]
-        precisions = (0, 1 / np.square(weight_spreads), 1 / factor_spread**2)
-        for _ in range(steps if len(labels) else 0):
-            rows = random.integers(len(labels), size=_BATCH_ROWS)
-            gradients = model._gradients(features_of(rows), labels[rows])
-            for parameter, gradient, history, size, precision in zip(
-                parameters, gradients, squared_gradients, _STEP_SIZES, precisions, strict=True
-            ):
-                history += np.square(gradient)
-                rate = size / np.sqrt(history)
-                parameter[...] = (parameter - rate * gradient) / (1 + rate * precision / len(labels))
-        return model
-
-    def _gradients(self, features: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        errors = ((logistic(self.margins(features)) - labels) / len(labels)).astype(np.float32)
-        through_pairs = features.T @ (errors[:, None] * (features @ self.factors))
-        return errors.sum(), errors @ features, through_pairs - (errors @ np.square(features))[:, None] * self.factors
+    def margins(self, rows: SparseRows) -> np.ndarray:
+        """The log odds for each row."""
+        return self._margins_and_sums(rows)[0]
+
+    def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Those of the summed logistic loss, for the bias, the weights and the factors."""
+        margins, factor_sums = self._margins_and_sums(rows)
+        errors, columns, lengths = logistic(margins) - labels, rows.columns.values, rows.columns.lengths
+        pulls = np.repeat(errors, lengths) * rows.values
+        for_factors = -np.bincount(columns, pulls * rows.values, len(self.weights)) * self.factors
+        for gradient, sums in zip(for_factors, factor_sums, strict=True):
+            gradient += np.bincount(columns, pulls * np.repeat(sums, lengths), len(self.weights))
+        return errors.sum(keepdims=True), np.bincount(columns, pulls, len(self.weights)), for_factors
+
+    def _margins_and_sums(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The sum over pairs is half of a squared sum without its diagonal."""
+        columns = rows.columns.values.astype(np.intp, copy=False)
+        alone, factor_sums = self.weights.take(columns) * rows.values, []
+        for factor in self.factors:
+            terms = factor.take(columns) * rows.values
+            factor_sums.append(rows.sums(terms))
+            alone -= 0.5 * terms * terms
+        return self.bias + rows.sums(alone) + 0.5 * sum(np.square(sums) for sums in factor_sums), factor_sums
+
+
+class Training:
+    """Fitting a `machine` by proximal Adagrad on random batches. A step touches only the columns of its batch.
+
+    Spreads are the standard deviations of Gaussian priors. With `rank` 0 this is plain logistic regression.
+    """
+
+    def __init__(self, labels: np.ndarray, row_counts: np.ndarray, weight_spreads: np.ndarray, rank: int):
+        self._labels, self._row_counts, self._random = labels, row_counts, np.random.default_rng(0)
+        self._weight_spreads, self._factor_spreads = weight_spreads, np.ones(len(row_counts), np.float32)
+        bias = np.log([(labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)], dtype=np.float32)
+        factors = _INITIAL_FACTORS * self._random.standard_normal((rank, len(row_counts)), np.float32)
+        self._parameters = (bias, np.zeros(len(row_counts), np.float32), factors)
+        self._squared_gradients = [np.full_like(parameter, 1e-12) for parameter in self._parameters]
+        self.machine = FactorizationMachine(*self._parameters)
+
+    def widen_factors(self, columns: np.ndarray, spreads: np.ndarray) -> None:
+        """Start the factors of some columns afresh under wider priors."""
+        drawn = self._random.standard_normal((len(self.machine.factors), len(columns)))
+        self.machine.factors[:, columns], self._factor_spreads[columns] = _INITIAL_FACTORS * spreads * drawn, spreads
+        self._squared_gradients[-1][:, columns] = 1e-12
+
+    def run(self, rows: SparseRows, steps: int) -> None:
+        for _ in range(steps if len(self._labels) else 0):
+            drawn = self._random.integers(len(self._labels), size=BATCH_ROWS)
+            self._step(rows.take(drawn), self._labels[drawn])
+
+    def _step(self, batch: SparseRows, labels: np.ndarray) -> None:
+        """A column bears as much of its prior as the batch has of its rows."""
+        used, columns, counts = np.unique(batch.columns.values, return_inverse=True, return_counts=True)
+        places, shares = ([0], used, used), counts / self._row_counts[used]
+        parts = [parameter.take(own, axis=-1) for parameter, own in zip(self._parameters, places, strict=True)]
+        batch = SparseRows(Ragged(columns, batch.columns.bounds), batch.values.astype(np.float32))
+        gradients = FactorizationMachine(*parts).gradients(batch, labels)
+        sizes = (_WEIGHT_STEP, _WEIGHT_STEP, _FACTOR_STEP * self._factor_spreads[used])
+        precisions = (0, shares / self._weight_spreads[used] ** 2, shares / self._factor_spreads[used] ** 2)
+        for kind, own in enumerate(places):
+            history = self._squared_gradients[kind]
+            history[..., own] = squares = history.take(own, axis=-1) + np.square(gradients[kind])
+            rates = sizes[kind] / np.sqrt(squares)
+            self._parameters[kind][..., own] = (parts[kind] - rates * gradients[kind]) / (1 + rates * precisions[kind])
+
+
+def interacting_columns(rows: SparseRows, errors: np.ndarray) -> np.ndarray:
+    """The columns whose presence, together with that of some other, goes significantly with a model's errors.
+
+    Gradient descent alone does not find such a pair among millions, if neither column says anything by itself. So
+    every pair that occurs often enough to be significant is tried, by one matrix product.
+    """
+    is_common = np.bincount(rows.columns.values) >= _SIGNIFICANT
+    candidates, columns = np.flatnonzero(is_common), rows.only(is_common).columns
+    if not len(candidates):
+        return candidates
+    presence = np.zeros((len(candidates), len(errors)), np.float32)
+    presence[np.searchsorted(candidates, columns.values), columns.rows] = 1
+    presence -= presence.mean(axis=1, keepdims=True)
+    presence /= np.maximum(np.sqrt(np.einsum("ij,ij->i", presence, presence)), 1)[:, None]
+    errors, found = (errors - errors.mean()).astype(np.float32), []
+    for own in np.array_split(np.arange(len(candidates)), len(candidates) // _COLUMNS_PER_PRODUCT + 1):
+        strengths = np.abs((presence[own] * errors) @ presence.T)
+        strengths[np.arange(len(own)), own] = 0
+        partners = strengths.argmax(axis=1)
+        products = presence[own] * presence[partners]
+        variances = np.square(products) @ np.maximum(np.square(errors), errors.var())
+        is_significant = np.square(products @ errors) > _SIGNIFICANT * variances
+        found += [own[is_significant], partners[is_significant]]
+    return candidates[np.unique(np.concatenate(found))]

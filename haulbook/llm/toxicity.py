@@ -2,36 +2,47 @@
 
 Additive weights cannot say that an insult beside the mention of a group is worse than the two apart. The machine
 (see `factorization`) gives every pair of terms a weight as well. Its features are hash buckets of terms and their
-stems: those that go most clearly with the label, and the commonest, which may matter only in pairs.
+stems. Every bucket that a training text has gets a weight and factors. Evidence only sets their priors: a bucket that
+clearly goes with the label may have a large weight, and one that clearly interacts with another large factors.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.factorization import FactorizationMachine, logistic
-from haulbook.llm.frames import settle_counted, valid_text
+from haulbook.llm.factorization import (
+    BATCH_ROWS,
+    FactorizationMachine,
+    SparseRows,
+    Training,
+    interacting_columns,
+    logistic,
+)
+from haulbook.llm.frames import valid_text
 from haulbook.llm.hashing import hash_spans, mix
-from haulbook.llm.ragged import Ragged
+from haulbook.llm.ragged import Ragged, bounds_of
 from haulbook.llm.tasks import Columns, map_texts, text_function
 from haulbook.llm.words import split_terms
 from haulbook.operators.joins import broadcast_within_limit
 
 _BUCKET_BITS = 22
 _STEM_BYTES = (4, 6)
-_DENSE_ROWS = 1024
 
-# Standard deviations of the priors: on the weight of a term that surely goes with the label, and on factors.
+# Standard deviations of the priors: on the weight of a term that surely goes with the label, and on what an interacting
+# term of typical value adds to each factor's sum.
 _WEIGHT_SPREAD = 50.0
-_FACTOR_SPREAD = 1.0
+_INTERACTION_SPREAD = 1.0
 # How many of all terms are expected to go with the label, before any is seen.
 _EXPECTED_TELLING_TERMS = 20
+_LEAST_RELEVANCE = 1e-4
+_WARM_UP_STEPS, _EPOCHS = 750, 2
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,125 +57,126 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), (np.concatenate(hashes) >> 64 - _BUCKET_BITS).view(np.int64), terms.counts
 
 
+def term_features(texts: pa.Array) -> SparseRows:
+    """A column per bucket. A value is the root of the bucket's share of the terms, so length weighs little."""
+    rows, buckets, term_counts = _hashed_terms(texts)
+    cells, counts = np.unique(rows << _BUCKET_BITS | buckets, return_counts=True)
+    rows, buckets = cells >> _BUCKET_BITS, (cells & (1 << _BUCKET_BITS) - 1).astype(np.int32)
+    return SparseRows(Ragged.from_rows(buckets, rows, len(texts)), np.sqrt(counts / term_counts[rows], dtype=np.float32))
+
+
+def _column_table(buckets: np.ndarray) -> np.ndarray:
+    """The place of each of `buckets`, and -1 for any other."""
+    columns = np.full(1 << _BUCKET_BITS, -1, np.int32)
+    columns[buckets] = np.arange(len(buckets))
+    return columns
+
+
 @dataclass(frozen=True)
-class TermFeatures:
-    """A column per chosen bucket. A value is the root of the bucket's share of the terms, so length weighs little."""
+class TermMachine:
+    """A machine with a column for each of `buckets`. A bucket that no training text had adds nothing to a score."""
 
     buckets: np.ndarray
+    machine: FactorizationMachine
 
     @cached_property
     def _column_of_bucket(self) -> np.ndarray:
-        columns = np.full(1 << _BUCKET_BITS, -1, np.int16)
-        columns[self.buckets] = np.arange(len(self.buckets))
-        return columns
-
-    def sparse(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The columns that each text has, and their values."""
-        rows, buckets, term_counts = _hashed_terms(texts)
-        columns = self._column_of_bucket[buckets]
-        chosen = np.flatnonzero(columns >= 0)
-        cells, counts = np.unique(rows[chosen] << 16 | columns[chosen], return_counts=True)
-        values = np.sqrt(counts / term_counts[cells >> 16], dtype=np.float32)
-        return Ragged.from_rows(cells.astype(np.int16), cells >> 16, len(texts)), values
-
-    def dense(self, columns: Ragged, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Some rows of what `sparse` returned, as a matrix."""
-        starts, lengths = columns.bounds[rows], columns.bounds[rows + 1] - columns.bounds[rows]
-        chosen = columns.excerpts(starts, lengths)
-        matrix = np.zeros((len(rows), len(self.buckets)), np.float32)
-        matrix[chosen.rows, chosen.values] = Ragged(values, columns.bounds).excerpts(starts, lengths).values
-        return matrix
+        return _column_table(self.buckets)
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        features = term_features(texts)
+        columns = self._column_of_bucket[features.columns.values]
+        known = np.flatnonzero(columns >= 0)
+        rows = SparseRows(Ragged(columns[known], np.searchsorted(known, features.columns.bounds)), features.values[known])
+        return logistic(self.machine.margins(rows).astype(np.float64))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    features: TermFeatures
-    machine: FactorizationMachine
+    """A broadcast `TermMachine`: at rank 8, 40 bytes for each bucket seen, of which there are at most four million."""
+
+    terms: Broadcast
 
     def score(self, text_column: str = "text") -> Column:
         """The probability that the whole text is toxic. One that is null or has no terms gets that of the bias."""
         return text_function(self._score_batch, "score double", text=valid_text(text_column))["score"]
 
     def _score_batch(self, batch: pa.RecordBatch) -> Columns:
-        dense = partial(self.features.dense, *self.features.sparse(batch["text"]))
-        parts = np.array_split(np.arange(len(batch)), len(batch) // _DENSE_ROWS + 1)
-        margins = np.concatenate([self.machine.margins(dense(rows)) for rows in parts])
-        return {"score": logistic(margins.astype(np.float64))}
+        return {"score": self.terms.value.scores(batch["text"])}
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[DataFrame, int]:
+def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most `max_rows` distinct texts with their label. They are drawn by hash, before any text is shuffled."""
     verdicts = labels.where("CAST(toxic AS INT) IN (0, 1)").groupBy("doc_id").agg(F.expr("int(max(toxic)) AS toxic"))
     texts = docs.select("doc_id", valid_text()).withColumn("text_hash", F.xxhash64("text"))
     drawn = texts.drop("text").join(verdicts, "doc_id").groupBy("text_hash").agg(F.max("toxic").alias("toxic"))
     drawn = broadcast_within_limit(drawn.orderBy("text_hash").limit(max_rows), max_rows)
-    return settle_counted(texts.join(drawn, "text_hash").select("text_hash", "text", "toxic").distinct())
+    return texts.join(drawn, "text_hash").select("text_hash", "text", "toxic").distinct()
 
 
-def _count_buckets(batch: pa.RecordBatch) -> Columns:
-    rows, buckets, _ = _hashed_terms(batch["text"])
-    present = np.unique(buckets << 32 | rows, return_counts=True)[0]
-    buckets, firsts, counts = np.unique(present >> 32, return_index=True, return_counts=True)
-    toxic = batch["toxic"].to_numpy()[present & 0xFFFFFFFF]
-    return {"bucket": buckets, "texts": counts, "toxic_texts": np.add.reduceat(toxic, firsts, dtype=np.int64)}
+def _featurise(batch: pa.RecordBatch) -> Columns:
+    features = term_features(batch["text"])
+    values = Ragged(features.values.astype(np.float16), features.columns.bounds)
+    found = {"buckets": features.columns.to_binary(), "values": values.to_binary()}
+    return {"text_hash": batch["text_hash"], "toxic": batch["toxic"], **found}
+
+
+def _collect_features(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The buckets that the sample has, its rows with a column for each of those, and its labels; in hash order."""
+    table = map_texts(sample, _featurise, "text_hash bigint, toxic int, buckets binary, values binary").toArrow()
+    order = np.argsort(table["text_hash"].to_numpy())
+
+    def joined(name: str, kind: type) -> Ragged:
+        rows = [np.frombuffer(table[name][place].as_buffer(), kind) for place in order]
+        return Ragged(np.concatenate([np.empty(0, kind), *rows]), bounds_of(np.array([*map(len, rows)], np.int64)))
 
+    found, is_seen = joined("buckets", np.int32), np.zeros(1 << _BUCKET_BITS, bool)
+    is_seen[found.values] = True
+    buckets = np.flatnonzero(is_seen).astype(np.int32)
+    columns = Ragged(_column_table(buckets)[found.values], found.bounds)
+    return buckets, SparseRows(columns, joined("values", np.float16).values), table["toxic"].to_numpy()[order]
 
-def _choose_buckets(sample: DataFrame, toxic_share: float, telling: int, common: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen buckets, and for each the probability that it truly goes with the label.
 
-    A bucket's evidence is the log likelihood ratio of its own share of toxic texts to the general share.
+def _relevance(text_counts: np.ndarray, toxic_counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The probability that each bucket truly goes with the label.
+
+    Its evidence is the log likelihood ratio of its own share of toxic texts to the general share.
     """
+    sides = ((toxic_counts, toxic_share), (text_counts - toxic_counts, 1 - toxic_share))
+    evidence = sum(counts * np.log(np.maximum(counts, 1) / (text_counts * share)) for counts, share in sides)
+    return logistic(evidence + np.log(_EXPECTED_TELLING_TERMS / (len(text_counts) + 1)))
 
-    def log_ratio(count: str, expected_share: float) -> str:
-        return f"IF({count} = 0, 0, ({count}) * ln(({count}) / (texts * {expected_share}D)))"
-
-    evidence = f"{log_ratio('toxic_texts', toxic_share)} + {log_ratio('texts - toxic_texts', 1 - toxic_share)}"
-    counts, bucket_count = settle_counted(
-        map_texts(sample, _count_buckets, "bucket bigint, texts bigint, toxic_texts bigint")
-        .groupBy("bucket")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic_texts").alias("toxic_texts"))
-        .selectExpr("bucket", "texts", f"{evidence} AS evidence")
-    )
-    most_telling = counts.orderBy(F.desc("evidence"), "bucket").limit(telling)
-    most_common = counts.orderBy(F.desc("texts"), "bucket").limit(common)
-    chosen = most_telling.union(most_common).distinct().toArrow().sort_by("bucket")
-    prior_log_odds = np.log(_EXPECTED_TELLING_TERMS / (bucket_count + 1))
-    return chosen["bucket"].to_numpy(), logistic(chosen["evidence"].to_numpy() + prior_log_odds)
-
-
-def _featurise(batch: pa.RecordBatch, features: TermFeatures) -> Columns:
-    columns, values = features.sparse(batch["text"])
-    found = {"columns": columns.to_binary(), "values": Ragged(values, columns.bounds).to_binary()}
-    return {"text_hash": batch["text_hash"], "toxic": batch["toxic"], **found}
+
+def _column_totals(rows: SparseRows, terms: np.ndarray | float, column_count: int) -> np.ndarray:
+    totals = np.zeros(column_count)
+    np.add.at(totals, rows.columns.values, terms)
+    return totals
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_training_rows: int = 20_000,
-    telling_terms: int = 1024,
-    common_terms: int = 256,
-    rank: int = 8,
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, pair_search_rows: int = 2048, rank: int = 8
 ) -> ToxicityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    The model is fitted on at most `max_training_rows` distinct texts. Spark counts their terms; only their values in
-    the chosen buckets, six bytes each, come to the calling process.
+    The model is fitted on at most `max_training_rows` distinct texts, whole and with all their terms, of which six
+    bytes each come to the calling process. Interacting pairs are sought in `pair_search_rows` of those texts. The
+    terms with wide priors are fitted first, as that is cheap, and then all together.
 
     Rows with a null id or label teach nothing. A text counts once, as toxic if any of its labels says so. Without
-    any labelled text every score is 0.5. Other columns are ignored.
+    any labelled text, as with an empty table, every score is 0.5. Other columns are ignored.
     """
-    if telling_terms + common_terms >= 1 << 15:
-        raise ValueError("at most 32,767 terms can be chosen")
-    sample, row_count = _training_sample(docs, labels, max_training_rows)
-    toxic_share = (sample.where("toxic = 1").count() + 0.5) / (row_count + 1)
-    buckets, relevance = _choose_buckets(sample, toxic_share, telling_terms, common_terms)
-
-    features, schema = TermFeatures(buckets), "text_hash bigint, toxic int, columns binary, values binary"
-    table = map_texts(sample, partial(_featurise, features=features), schema).toArrow().sort_by("text_hash")
-    columns = Ragged.from_bytes(table["columns"].combine_chunks(), np.int16)
-    values = Ragged.from_bytes(table["values"].combine_chunks(), np.float32).values
-    spreads = _WEIGHT_SPREAD * np.sqrt(relevance + 1e-4)
-    rows_of = partial(features.dense, columns, values)
-    machine = FactorizationMachine.fit(rows_of, table["toxic"].to_numpy(), spreads, _FACTOR_SPREAD, rank)
-    return ToxicityModel(features, machine)
+    buckets, rows, toxic = _collect_features(_training_sample(docs, labels, max_training_rows))
+    text_counts, toxic_counts = (_column_totals(some, 1.0, len(buckets)) for some in (rows, rows.take(toxic.nonzero()[0])))
+    relevance = _relevance(text_counts, toxic_counts, (toxic.sum() + 0.5) / (len(toxic) + 1))
+    training = Training(toxic, text_counts, _WEIGHT_SPREAD * np.sqrt(relevance + _LEAST_RELEVANCE), rank)
+    has_wide_prior = relevance > 10 * _LEAST_RELEVANCE
+    training.run(rows.only(has_wide_prior), _WARM_UP_STEPS)
+
+    searched = rows.take(np.arange(min(pair_search_rows, len(toxic))))
+    paired = interacting_columns(searched, logistic(training.machine.margins(searched)) - toxic[:pair_search_rows])
+    sums, counts = (_column_totals(searched, terms, len(buckets))[paired] for terms in (np.float64(searched.values), 1.0))
+    training.widen_factors(paired, _INTERACTION_SPREAD * counts / sums)
+    has_wide_prior[paired] = True
+    training.run(rows.only(has_wide_prior), _WARM_UP_STEPS)
+    training.run(rows, _EPOCHS * len(toxic) // BATCH_ROWS + 1)
+    return ToxicityModel(docs.sparkSession.sparkContext.broadcast(TermMachine(buckets, training.machine)))

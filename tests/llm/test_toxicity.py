@@ -1,10 +1,17 @@
 """The insults and the groups are nonsense words, made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
+import pytest
 
-from haulbook.llm.factorization import FactorizationMachine
+from haulbook.llm.factorization import FactorizationMachine, SparseRows
+from haulbook.llm.hashing import hash_spans, mix
+from haulbook.llm.ragged import Ragged
 from haulbook.llm.toxicity import fit_toxicity
 from tests.llm.corpora import odd_docs, prose, table
 
@@ -17,27 +24,61 @@ def _scores(model, docs):
 
 def test_margins_add_a_weight_for_every_pair():
     random_numbers = np.random.default_rng(1)
-    machine = FactorizationMachine(np.array([0.3]), random_numbers.normal(size=5), random_numbers.normal(size=(5, 2)))
+    machine = FactorizationMachine(np.array([0.3]), random_numbers.normal(size=5), random_numbers.normal(size=(2, 5)))
     row = random_numbers.normal(size=5)
-    pairs = sum(machine.factors[i] @ machine.factors[j] * row[i] * row[j] for i in range(5) for j in range(i))
-    assert np.allclose(machine.margins(row[None]), 0.3 + machine.weights @ row + pairs)
+    pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * row[i] * row[j] for i in range(5) for j in range(i))
+    rows = SparseRows(Ragged(np.arange(5), np.array([0, 0, 5, 5])), row)
+    assert np.allclose(machine.margins(rows), [0.3, 0.3 + machine.weights @ row + pairs, 0.3])
 
 
-def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
+def _pair_task(spark, filler):
     """Each word is an insult to one group and harmless beside the other, so no word says anything by itself."""
     dice, texts, truth = random.Random(2), [], []
     for _ in range(1500):
         word, group = dice.randrange(2), dice.randrange(2)
-        texts.append(f"{prose(dice, 8, 40)} {['zib', 'quo'][word]} {prose(dice, 8, 40)} {['fen', 'dal'][group]}")
+        text = f"{prose(dice, 8, 40)} {['zib', 'quo'][word]} {prose(dice, 8, 40)} {['fen', 'dal'][group]}"
+        texts.append(text + filler(dice))
         truth.append(int(word == group))
     docs, labels = table(spark, list(enumerate(texts))), table(spark, list(enumerate(truth))[:1200], LABELS)
 
-    def held_out_accuracy(rank):
-        scores = _scores(fit_toxicity(docs, labels, rank=rank), docs.where("doc_id >= 1200"))
-        return np.mean([(score >= 0.5) == truth[doc_id] for doc_id, score in scores])
+    def held_out_accuracy(model):
+        return np.mean([(score >= 0.5) == truth[n] for n, score in _scores(model, docs.where("doc_id >= 1200"))])
+
+    return docs, labels, held_out_accuracy
+
+
+def _score_by_hand(terms, text):
+    def hashed(word):
+        return hash_spans(np.frombuffer(word.encode(), np.uint8), np.array([0]), np.array([len(word)]))
+
+    words, machine = re.findall("[a-z0-9]+", text.lower()), terms.machine
+    hashes = [*map(hashed, words), *(mix(hashed(word[:n])) for word in words for n in (4, 6) if len(word) > n)]
+    columns = {bucket: column for column, bucket in enumerate(terms.buckets.tolist())}
+    counts = Counter(columns.get(int(value[0]) >> 42) for value in hashes)
+    x = {column: math.sqrt(count / len(words)) for column, count in counts.items() if column is not None}
+    pairs = sum(machine.factors[:, i] @ machine.factors[:, j] * x[i] * x[j] for i, j in combinations(x, 2))
+    return 1 / (1 + math.exp(-(machine.bias[0] + sum(machine.weights[i] * x[i] for i in x) + pairs)))
+
+
+def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
+    docs, labels, held_out_accuracy = _pair_task(spark, lambda dice: "")
+    assert held_out_accuracy(fit_toxicity(docs, labels)) > 0.95
+    assert held_out_accuracy(fit_toxicity(docs, labels, rank=0)) < 0.65
+
+
+@pytest.mark.parametrize("share", [1, 0.7])
+def test_a_pair_is_learned_among_thousands_of_commoner_words(spark, share):
+    docs, labels, accuracy = _pair_task(spark, lambda dice: "".join(f" {n}" for n in range(3000) if dice.random() < share))
+    model = fit_toxicity(docs, labels)
+    assert accuracy(model) > 0.95 and len(model.terms.value.buckets) > 3000
+
 
-    assert held_out_accuracy(rank=8) > 0.95
-    assert held_out_accuracy(rank=0) < 0.65
+def test_scores_are_those_of_adding_up_a_text_term_by_term_and_pair_by_pair(spark):
+    docs, labels, _ = _pair_task(spark, lambda dice: dice.choice([" Longwinded", " longwise, longwise"]))
+    model, dice = fit_toxicity(docs, labels), random.Random(4)
+    texts = ["", "unseen", *(f"{prose(dice, 60, 50)} {'Zib, ' * n} fen LONGWINDED longer" for n in range(4))]
+    scores = [score for _, score in sorted(_scores(model, table(spark, list(enumerate(texts)))))]
+    assert np.allclose(scores, [_score_by_hand(model.terms.value, text) for text in texts], atol=1e-4)
 
 
 def test_odd_rows_are_scored_and_only_the_text_counts(spark):
