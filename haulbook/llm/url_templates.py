@@ -1,33 +1,34 @@
 """Filtering urls by the templates of their paths, learned for each host from labelled examples.
 
-The paths of a host form a tree, which is generalised a level at a time. Numbers become wildcards at once. Among the
-branches of a node, a crowd of thinly labelled ones is a variable, such as a user name, and becomes the wildcard `*`.
-Well labelled ones whose shares of blocked urls do not differ significantly merge into `{first..last}`. Merged branches
-pool their subtrees for the next level. A template's purity is its share of blocked labels, smoothed towards that of
-its parent, so that a few labels condemn nothing and an unlabelled branch follows the section that it is in.
+The paths of a host form a tree, which is generalised from the root down by the rules in `branching`. Branches that get
+the same name pool their subtrees for the next level. A template's purity is its share of blocked labels, smoothed
+towards that of its parent, so that a few labels condemn nothing and an unlabelled branch follows its section.
 
-Everything is grouping and joining of pre-aggregated rows; no host's tree is ever held in one place.
+A node with many paths under it is taken one level down by grouping and joining pre-aggregated rows, so no large host is
+ever held in one place. A subtree that fits a task is finished there, however deep it goes.
 """
 
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import count, groupby
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulbook.llm.branching import NODE, TOTALS, Branching, Labels, pooled
 from haulbook.llm.frames import settle, settle_counted
-from haulbook.operators.joins import splittable
+from haulbook.llm.tasks import Columns, map_groups
+from haulbook.operators.edits import union_all
+from haulbook.operators.joins import broadcast_within_limit, splittable
 
-# The 1% critical value of chi-squared with one degree of freedom.
-_CRITICAL_CHI_SQUARED = 6.635
-# Branches are tested for merging with the others in the same fifth of the scale from clean to blocked.
-_BANDS = 5
 _UNLABELLED_PURITY = 0.5
-_LABEL_TOTALS = ("sum(labelled) AS labelled", "sum(blocked) AS blocked")
+_JUDGED = ["host", "path", "template", "purity"]
 
 
 def host_of(url: Column) -> Column:
@@ -67,98 +68,91 @@ def fitting_rule(url: Column, rules: Iterable[Rule]) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<name: string, blocked: boolean>"))
 
 
-def _shape_of(url: Column) -> Column:
-    return F.regexp_replace(path_of(url), "[0-9]+", "*")
-
-
 @dataclass(frozen=True)
 class TemplateTree:
     """How paths are generalised and judged.
 
-    A branch with fewer than `min_labels` labels is thinly labelled, and `min_variants` of those make a variable.
-    The parent's purity weighs as much as `smoothing` labels. A template of purity `reject_at` or more is rejected.
-    What lies deeper than `max_depth` segments counts as one last segment.
+    The parent's purity weighs as much as `smoothing` labels. A template of purity `reject_at` or more is rejected. A
+    subtree of up to `task_paths` distinct paths is finished in one task, which does not change the result.
     """
 
-    min_labels: int = 10
-    min_variants: int = 8
+    branching: Branching = Branching()
     smoothing: float = 8.0
     reject_at: float = 0.9
-    max_depth: int = 6
+    task_paths: int = 10_000
 
     def learn(self, examples: DataFrame) -> Templates:
         """Build the trees of all urls in `examples` (`url`, `blocked`), where `blocked` is null for an unlabelled one.
 
-        Every row counts, repeated ones too. Null and malformed urls share the empty host and path. Other columns
-        are ignored.
+        Every row counts, repeated ones too, and so does every segment of a path of any length. Null and malformed urls
+        share the empty host and path. Other columns are ignored, and an empty table gives no templates.
         """
-        url = F.col("url")
-        shapes = settle(
-            examples.groupBy(host_of(url).alias("host"), _shape_of(url).alias("shape")).agg(
-                F.count("blocked").alias("labelled"), F.count_if("blocked").alias("blocked")
-            )
+        paths = examples.groupBy(*_located(F.col("url"))).agg(
+            F.count("blocked").alias("labelled"), F.count_if("blocked").alias("blocked")
         )
-        hosts = shapes.groupBy("host").agg(*map(F.expr, _LABEL_TOTALS))
-        hosts = hosts.select("host", self._smoothed(F.lit(_UNLABELLED_PURITY)))
-        segments = F.expr(f"IF(shape = '', array(), split(substr(shape, 2), '/', {self.max_depth}))")
-        paths = shapes.withColumns({"segments": segments, "template": F.lit("")})
-        paths = paths.join(splittable(hosts, "host"), "host")
-
-        ended = []
-        for depth in range(self.max_depth + 1):
-            goes_deeper = f"size(segments) > {depth}"
-            paths, deeper_count = settle_counted(paths, where=goes_deeper)
-            ended.append(paths.where(f"size(segments) = {depth}").select("host", "shape", "template", "purity"))
-            if not deeper_count:
+        paths, finished = settle(paths.selectExpr("*", "'' AS template", f"{_UNLABELLED_PURITY}D AS prior")), []
+        for depth in count():
+            nodes = paths.groupBy(NODE).agg(*map(F.expr, TOTALS), F.max("prior").alias("prior"), F.expr("count(*) AS n"))
+            purity = self._smoothed(Labels(F.col("labelled"), F.col("blocked")), F.col("prior")).alias("purity")
+            large, large_count = settle_counted(nodes.where(F.col("n") > self.task_paths).select(*NODE, purity))
+            large = broadcast_within_limit(large, large_count)
+            small = paths.join(large, NODE, "left_anti").withColumn("subtree", F.xxhash64(*NODE))
+            schema = "host string, path string, template string, purity double"
+            finished.append(map_groups(small, ["subtree"], partial(self._finish, depth=depth), schema, order=NODE))
+            if not large_count:
                 break
-            paths = self._descend(paths.where(goes_deeper).withColumn("segment", F.col("segments")[depth]))
-        return Templates(reduce(DataFrame.union, ended).withColumn("rejected", F.col("purity") >= self.reject_at))
+            paths = paths.join(large, NODE).withColumn("segment", F.get(F.split("path", "/", depth + 3), depth + 1))
+            finished.append(paths.where("segment IS NULL").select(_JUDGED))
+            paths = settle(self._descend(paths.where("segment IS NOT NULL")))
+        return Templates(union_all(finished).withColumn("rejected", F.col("purity") >= self.reject_at))
 
-    def _smoothed(self, prior: Column) -> Column:
-        return ((F.col("blocked") + self.smoothing * prior) / (F.col("labelled") + self.smoothing)).alias("purity")
+    def _smoothed(self, labels: Labels, prior: float | Column) -> float | Column:
+        return (labels.blocked + self.smoothing * prior) / (labels.labelled + self.smoothing)
 
     def _descend(self, paths: DataFrame) -> DataFrame:
-        """Extend each path's `template` by its `segment`, generalised, and give it that node's `purity`."""
-        branch = ["host", "template", "segment"]
-        branches = paths.groupBy(branch).agg(*map(F.expr, _LABEL_TOTALS), F.max("purity").alias("prior"))
-        branches = settle(self._generalised(branches))
-        nodes = branches.groupBy("host", "node").agg(*map(F.expr, _LABEL_TOTALS), F.max("prior").alias("prior"))
-        nodes = nodes.select("host", "node", self._smoothed(F.col("prior")))
-        judged = branches.select(*branch, "node").join(splittable(nodes, "node"), ["host", "node"])
-        extended = paths.drop("purity").join(judged, branch)
-        return extended.drop("template", "segment").withColumnRenamed("node", "template")
-
-    def _generalised(self, branches: DataFrame) -> DataFrame:
-        """Add `node`, the template that each branch becomes part of."""
-        peers = ["host", "template", "band"]
-        band = f"IF(labelled < {max(self.min_labels, 1)}, -1, least({_BANDS} * blocked DIV labelled, {_BANDS - 1}))"
-        branches = branches.withColumn("band", F.expr(band))
-        pools = branches.groupBy(peers).agg(
-            F.expr("count(*) AS variants"),
-            F.expr("try_divide(sum(blocked), sum(labelled)) AS share"),
-            F.expr("concat('{', min(segment), '..', max(segment), '}') AS merged"),
+        """Extend each path's `template` by the name of its `segment`."""
+        branches = settle(paths.groupBy(*NODE, "segment").agg(*map(F.expr, TOTALS)))
+        return paths.join(splittable(self.branching.name_all(branches), "segment"), [*NODE, "segment"]).selectExpr(
+            "host", "path", "labelled", "blocked", "template || '/' || name AS template", "purity AS prior"
         )
-        alike = f"pow(blocked - labelled * share, 2) <= {_CRITICAL_CHI_SQUARED} * labelled * share * (1 - share)"
-        name = f"""CASE WHEN band = -1 THEN IF(variants >= {self.min_variants}, '*', segment)
-                        WHEN variants > 1 AND {alike} THEN merged
-                        ELSE segment END"""
-        named = branches.join(splittable(pools, "band"), peers).withColumn("node", F.expr(f"template || '/' || {name}"))
-        return named.drop("band", "variants", "share", "merged")
+
+    def _finish(self, batch: pa.RecordBatch, _: np.ndarray, depth: int) -> Iterator[Columns]:
+        columns, judged = batch.to_pydict(), {"template": [None] * len(batch), "purity": [None] * len(batch)}
+        segments = [path.split("/")[1:] for path in columns["path"]]
+        labels = list(map(Labels, columns["labelled"], columns["blocked"]))
+        subtrees = (list(rows) for _, rows in groupby(range(len(batch)), lambda row: [columns[key][row] for key in NODE]))
+        waiting = [(rows, depth, columns["template"][rows[0]], columns["prior"][rows[0]]) for rows in subtrees]
+        while waiting:
+            rows, level, template, prior = waiting.pop()
+            purity = self._smoothed(pooled((template, labels[row]) for row in rows)[template], prior)
+            deeper = {row: segments[row][level] for row in rows if len(segments[row]) > level}
+            names, children = self.branching.names(pooled((deeper[row], labels[row]) for row in deeper)), {}
+            for row in rows:
+                if row in deeper:
+                    children.setdefault(names[deeper[row]], []).append(row)
+                else:
+                    judged["template"][row], judged["purity"][row] = template, purity
+            waiting += [(own, level + 1, f"{template}/{name}", purity) for name, own in children.items()]
+        yield {"host": batch["host"], "path": batch["path"], **judged}
+
+
+def _located(url: Column) -> tuple[Column, Column]:
+    url = F.make_valid_utf8(url)
+    return host_of(url).alias("host"), path_of(url).alias("path")
 
 
 @dataclass(frozen=True)
 class Templates:
-    """`table` has the `template`, `purity` and `rejected` of each `host` and path `shape` that was seen."""
+    """`table` has the `template`, `purity` and `rejected` of each `host` and `path` that was seen."""
 
     table: DataFrame
 
     def judge(self, pages: DataFrame) -> DataFrame:
         """A row per row of `pages` (`url`): `page`, a struct of the untouched row; `template`; `purity`; `rejected`.
 
-        A url whose shape was not among the examples has no template and is not rejected. Unlabelled examples are
+        A url whose path was not among the examples has no template and is not rejected. Unlabelled examples are
         welcome, so learn from all the urls that are to be judged.
         """
-        url = F.col("url")
-        located = pages.select(F.struct("*").alias("page"), host_of(url).alias("host"), _shape_of(url).alias("shape"))
-        judged = located.join(self.table, ["host", "shape"], "left")
+        located = pages.select(F.struct("*").alias("page"), *_located(F.col("url")))
+        judged = located.join(self.table, ["host", "path"], "left")
         return judged.selectExpr("page", "template", "purity", "coalesce(rejected, false) AS rejected")
