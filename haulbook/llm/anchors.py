@@ -26,6 +26,7 @@ GramHasher = Callable[[np.ndarray, int], np.ndarray]
 
 _WINDOWS_PER_BLOCK = 1 << 16
 _PORTIONS_PER_DEAL = 16
+_TEXT_BYTES_PER_BUCKET = 1 << 24
 
 
 class Runs(NamedTuple):
@@ -123,9 +124,11 @@ def shared_anchors(texts: DataFrame, find_runs: RunFinder, within_texts: bool) -
     """Per `text_hash` of `texts`, the `anchors` that another row has too, or with `within_texts` another place.
 
     Most anchors occur once, and a Spark row for each would cost more than all the rest of the work. So they cross
-    the shuffle packed into arrays. A task holds one bucket, which is a fraction of a shuffle partition.
+    the shuffle packed into arrays. A task holds one bucket, with the anchors of at most some 16 MB of text.
     """
-    deal = partial(_deal, find_runs=find_runs, within_texts=within_texts, buckets=bucket_count(texts.sparkSession))
+    (text_size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
+    buckets = bucket_count(texts.sparkSession, text_size, _TEXT_BYTES_PER_BUCKET)
+    deal = partial(_deal, find_runs=find_runs, within_texts=within_texts, buckets=buckets)
     schema = "bucket bigint, anchors binary, texts binary, shared binary"
     # Which sighting comes first must not depend on the order of the rows, or a repeated task would deal them otherwise.
     dealt = map_partitions(texts.select("text_hash", "text").sortWithinPartitions("text_hash"), deal, schema)

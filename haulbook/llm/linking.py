@@ -13,6 +13,7 @@ from haulbook.llm.frames import lookup, settle_counted
 from haulbook.llm.tasks import Columns, bucket_count, map_groups
 
 _HOOKED_SCHEMA = "child bigint, parent bigint, is_guest boolean"
+_LINKS_PER_BUCKET = 250_000
 
 
 def join_classes(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -53,9 +54,9 @@ def lowest_reachable(links: DataFrame, id_column: str) -> DataFrame:
     all links skip a generation. It ends with a star for each component, after a few passes for dense groups and
     a logarithmic number for chains. The centre of a huge star is only ever a join key, which Spark can split.
     """
-    bucket = F.pmod(F.xxhash64("child"), F.lit(bucket_count(links.sparkSession)))
     links = links.selectExpr(f"greatest({id_column}, linked_to) AS child", f"least({id_column}, linked_to) AS parent")
-    links = links.where("child != parent")
+    links, link_count = settle_counted(links.where("child != parent"))
+    bucket = F.pmod(F.xxhash64("child"), F.lit(bucket_count(links.sparkSession, link_count, _LINKS_PER_BUCKET)))
     while True:
         hooked = map_groups(links.distinct().withColumn("bucket", bucket), ["bucket"], _hook, _HOOKED_SCHEMA)
         hooked, guest_count = settle_counted(hooked, where="is_guest")

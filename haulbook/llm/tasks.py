@@ -110,9 +110,12 @@ def _group_bounds(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     return np.append(np.flatnonzero(opens_run(*(batch[key].to_numpy() for key in keys))), len(batch))
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Into how many groups to hash rows so that each is a fraction of a shuffle partition, and these come out even."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
+    """Into how many groups to hash an `amount` of data, so that each has at most about `per_bucket` of it.
+
+    There are also several to each shuffle partition, so that these come out even.
+    """
+    return max(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-amount // per_bucket))
 
 
 def map_groups(
