@@ -189,7 +189,8 @@ def find_contamination(
     of the best covered one, the lowest id winning a tie. For a clean document these are null, 0 and null.
 
     Null texts, and items of fewer than `min_match` terms, match nothing. Rows are judged by their text, whether
-    ids are null or repeated; a repeated benchmark row counts once. Other columns are ignored.
+    ids are null or repeated; a repeated benchmark row counts once. A text of any length is searched whole. Other
+    columns are ignored. Without documents there are no rows, and without items every document is clean.
     """
     return _verdicts(docs, benchmark, min_match, min_coverage).drop(*KEY)
 

@@ -88,11 +88,15 @@ class LanguageModel:
 
     hierarchy: Broadcast
 
+    @property
+    def knows_a_language(self) -> bool:
+        return bool(self.hierarchy.value.within_family)
+
     def identify(self, text_column: str = "text") -> Column:
         """A struct of the whole text's `family`, its `language` and a `score` from 0 to 1.
 
         A text that is null or has no letter has no family, the language `und` and the score 0. So does every text
-        if there was nothing to learn from.
+        if there was nothing to learn from. A tie in votes goes to the higher confidence, and then to the first name.
         """
         schema = "family string, language string, score double"
         return text_function(self._identify_batch, schema, text=valid_text(text_column))

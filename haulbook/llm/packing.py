@@ -120,7 +120,8 @@ def pack_documents(
     little-endian unsigned 32-bit numbers; and `offset` within sequence `sequence_id`. Sequence ids have gaps.
 
     A null or empty text is packed as the end id alone. Every row is packed by itself, whether its id is null or
-    repeated. Other columns are ignored.
+    repeated. Of windows with equal room, the one that has had that room longest takes a piece or makes way. Other
+    columns are ignored, and an empty table gives no rows.
     """
     if min(capacity, open_windows, partitions_per_merge) < 1:
         raise ValueError("capacity, open_windows and partitions_per_merge must be at least 1")

@@ -138,7 +138,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     white space.
 
     A null text has no words and stays null. Rows with the same id, repeated rows among them, take nothing from
-    each other. Rows without an id come after all others.
+    each other. Rows without an id come after all others. A text of any length is taken whole, and an empty table
+    gives no rows.
     """
     if window < 2:
         raise ValueError("window must be at least 2")

@@ -1,12 +1,14 @@
 """The languages are made up: relatives draw on nearly the same syllables."""
 
+import math
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
-from haulbook.llm.language import fit_languages, ngram_profiles
-from haulbook.llm.support_vectors import fit_separator
+from haulbook.llm.language import Hierarchy, fit_languages, ngram_profiles
+from haulbook.llm.support_vectors import _MARGIN_LOG_ODDS, OneVersusOne, fit_separator
 from tests.llm.corpora import table
 
 DOCUMENTS = "doc_id bigint, text string, lang string"
@@ -37,6 +39,35 @@ def test_the_separator_has_the_widest_margin():
     assert np.allclose([*weights, bias], [1, 0, 0], atol=0.06)
 
 
+def _winner_by_hand(machines, profile):
+    """The class with most votes, then with the highest confidence, then the first; and whether votes were tied."""
+    votes, odds_against = dict.fromkeys(machines.classes, 0), dict.fromkeys(machines.classes, 0)
+    for pair, weights, bias in zip(machines.classes[machines.pairs], machines.weights, machines.biases, strict=True):
+        margin = sum(weight * value for weight, value in zip(weights, profile, strict=True)) + bias
+        votes[pair[int(margin < 0)]] += 1
+        for name, sign in zip(pair, (-1, 1), strict=True):
+            odds_against[name] += math.exp(sign * _MARGIN_LOG_ODDS * margin)
+    winner = min(votes, key=lambda name: (-votes[name], odds_against[name]))
+    return winner, 1 / (1 + odds_against[winner]), list(votes.values()).count(votes[winner]) > 1
+
+
+def test_decisions_and_their_ties_are_those_of_holding_every_duel_by_itself():
+    dice = np.random.default_rng(1)
+
+    def machines(names):
+        pairs = np.array([*combinations(range(len(names)), 2)])
+        return OneVersusOne(np.array(names, object), pairs, dice.normal(size=(len(pairs), 5)), np.zeros(len(pairs)))
+
+    hierarchy = Hierarchy(machines([*"abcd"]), {name: machines([f"{name}{n}" for n in range(3)]) for name in "abcd"})
+    profiles, ties = 0.2 * dice.normal(size=(300, 5)), 0
+    for profile, *found, score in zip(profiles, *hierarchy.decide(profiles), strict=True):
+        family, family_score, is_tied = _winner_by_hand(hierarchy.between_families, profile)
+        language, language_score, _ = _winner_by_hand(hierarchy.within_family[family], profile)
+        assert found == [family, language] and math.isclose(score, family_score * language_score)
+        ties += is_tied
+    assert ties > 20
+
+
 def test_a_profile_does_not_depend_on_its_neighbours_in_the_batch():
     texts = ["ab", "", "Çb, a!", None, "z"]
     together = ngram_profiles(pa.array(texts))

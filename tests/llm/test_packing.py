@@ -44,6 +44,25 @@ def test_a_vocabulary_that_encodes_white_space_gets_whole_texts():
     assert [encoded[0].tolist(), encoded[1].tolist()] == [_ids(text, Tokenizer.from_file(path), 50256), [50256]]
 
 
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(st.integers(1, 10), max_size=60), st.integers(1, 5))
+def test_placement_is_that_of_trying_every_open_window(lengths, open_limit):
+    def room(window):
+        return 10 - sum(lengths[number] for number in window)
+
+    emitted, windows = [], []
+    for number, length in enumerate(lengths):
+        tightest = min((window for window in windows if room(window) >= length), key=room, default=[])
+        windows = [*(window for window in windows if window != tightest), [*tightest, number]]
+        if not room(windows[-1]):
+            emitted.append(windows.pop())
+        elif len(windows) > open_limit:
+            emitted.append(min(windows[:-1], key=room))
+            windows.remove(emitted[-1])
+    packed = best_fit((Piece(number, 0, length, length, b"") for number, length in enumerate(lengths)), 10, open_limit)
+    assert [[piece.doc_id for piece in window.pieces] for window in packed] == emitted + sorted(windows, key=room)
+
+
 def test_a_piece_takes_the_tightest_window_and_the_fullest_makes_way():
     pieces = [Piece(None, 0, length, length, b"") for length in (5, 7, 2, 8, 5, 3)]
     windows = [([piece.length for piece in window.pieces], window.left_open) for window in best_fit(pieces, 10, 2)]
