@@ -166,14 +166,14 @@ def _ties(signatures: DataFrame, forest: Forest) -> DataFrame:
     return _ties_in_leaves(leaves, signatures, forest).unionByName(crowds)
 
 
-def neighbourhoods(signatures: DataFrame, forest: Forest) -> DataFrame:
-    """Rows of `set_id`, `neighbourhood` and `tie_count`, such that two similar sets have a neighbourhood in common.
+def gathered(ties: DataFrame) -> DataFrame:
+    """Rows of `set_id`, `neighbourhood` and `tie_count`, such that sets which share a leader share a neighbourhood.
 
-    `signatures` (`set_id`, `signature`) is read many times and should be checkpointed. The trees find a group of
-    near copies many times over, under several leaders. So each leader's followers move together to the lowest
-    leader that any of them has. This is done once only, and a long chain of similar sets stays in short pieces.
+    `ties` (`set_id`, `leader`, `count`) hold a group of near copies many times over, under several leaders. So each
+    leader's followers move together to the lowest leader that any of them has. This is done once only, and a long chain
+    of similar sets stays in short pieces.
     """
-    ties = settle(_ties(signatures, forest).groupBy("set_id", "leader").count())
+    ties = settle(ties.groupBy("set_id", "leader").agg(F.sum("count").alias("count")))
     moves = (
         ties.selectExpr("leader", "min(leader) OVER (PARTITION BY set_id) AS lowest")
         .groupBy("leader")
@@ -181,3 +181,11 @@ def neighbourhoods(signatures: DataFrame, forest: Forest) -> DataFrame:
     )
     moved = ties.join(lookup(moves), "leader")
     return moved.groupBy("set_id", "neighbourhood").agg(F.sum("count").alias("tie_count"))
+
+
+def neighbourhoods(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Rows of `set_id`, `neighbourhood` and `tie_count`, such that two similar sets have a neighbourhood in common.
+
+    `signatures` (`set_id`, `signature`) is read many times and should be checkpointed.
+    """
+    return gathered(_ties(signatures, forest).withColumn("count", F.lit(1)))

@@ -4,12 +4,15 @@
 2. Chosen-path trees (see `chosen_path`) tie the sets that may be similar into neighbourhoods.
 3. The texts of a neighbourhood meet, and links are confirmed on the full sets. A neighbourhood too large for
    a task is cut into blocks that all hold its most central set. Whatever is linked to that set in its own block is in
-   one class; only the strays are compared with the other blocks. A huge group of near copies thus costs linear work.
+   one class, so a huge group of near copies costs linear work.
+4. A few strays are compared with the other blocks. Where there are many, exact filters (see `prefix_filter`) first
+   narrow the neighbourhood down to those that can still gain a link, and no other text moves again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -21,19 +24,23 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.chosen_path import SIGNATURE_SIZE, Forest, minwise_signatures, neighbourhoods
+from haulbook.llm.chosen_path import SIGNATURE_SIZE, Forest, gathered, minwise_signatures, neighbourhoods
 from haulbook.llm.frames import KEY, KEY_SCHEMA, keyed_documents, lookup, settle, settle_counted, text_bytes, with_key
 from haulbook.llm.hashing import hash_ngrams, hash_windows, mix
 from haulbook.llm.linking import lowest_linked, lowest_reachable
+from haulbook.llm.prefix_filter import OUTLINE_SCHEMA, candidate_ties, outlines
 from haulbook.llm.ragged import Ragged, bounds_of, opens_run
 from haulbook.llm.tasks import Columns, map_groups, map_texts, picked, portions
 from haulbook.llm.words import lower_ascii, split_words
+from haulbook.operators.edits import union_all
 from haulbook.operators.joins import broadcast_within_limit
 
 # A block is measured in sets of this many shingles; a longer set counts for more than one.
 _SHINGLES_PER_SLOT = 500
 _TEXT_BYTES_PER_CALL = 1 << 21
 _INCIDENCE_COLUMNS = 1024
+# Up to this many blocks' worth of strays visit every block, which moves each text at most twice as many times.
+_FEW_PARTIES = 2
 _MEMBER = ["set_id", "neighbourhood"]
 
 
@@ -96,13 +103,9 @@ def _confirm(batch: pa.RecordBatch, bounds: np.ndarray, shingle_words: int, thre
         yield {**picked(cells, [*_MEMBER, "doc_id", "blocks"]), "linked_to": lowest, "strays": strays}
 
 
-def _members(sets: DataFrame, texts: DataFrame, forest: Forest, block_size: int) -> DataFrame:
+def _in_blocks(members: DataFrame, texts: DataFrame, block_size: int) -> DataFrame:
     """The text of every set in each of its neighbourhoods, with the number of `blocks` there and its own `block`."""
-    members, member_count = settle_counted(
-        neighbourhoods(sets.select("set_id", "signature"), forest)
-        .join(sets.drop("signature", "set_digest"), "set_id")
-        .withColumn("slots", F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1)))
-    )
+    members, member_count = settle_counted(members)
     layout = members.groupBy("neighbourhood").agg(
         F.ceil(F.sum("slots") / block_size).alias("blocks"),
         F.expr("max_by(set_id, struct(tie_count, text_hash)) AS centre"),
@@ -118,24 +121,63 @@ def _members(sets: DataFrame, texts: DataFrame, forest: Forest, block_size: int)
     )
 
 
-def _confirmed_links(members: DataFrame, shingle_words: int, threshold: float, block_size: int) -> DataFrame:
-    """Rows of `doc_id` and `linked_to` that connect exactly what true links within a neighbourhood connect."""
-    confirm = partial(_confirm, shingle_words=shingle_words, threshold=Fraction(threshold).limit_denominator(10**6))
-    schema = "set_id bigint, neighbourhood bigint, doc_id bigint, blocks bigint, linked_to bigint, strays boolean"
-    is_stray = "strays AND blocks > 1"
-
-    own_blocks = members.withColumn("block", F.expr("explode(IF(is_centre, sequence(0, blocks - 1), array(block)))"))
-    within, stray_count = settle_counted(map_groups(own_blocks, ["neighbourhood", "block"], confirm, schema), is_stray)
-    if not stray_count:
-        return within
-
-    strays = settle(members.join(lookup(within.where(is_stray).select(_MEMBER)), _MEMBER))
-    layout = lookup(strays.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / block_size).alias("parties")))
-    visitors = strays.join(layout, "neighbourhood").withColumns(
-        {"party": F.expr("pmod(xxhash64(set_id), parties)"), "block": F.expr("explode(sequence(0, blocks - 1))")}
-    )
-    hosts = members.join(layout, "neighbourhood").withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
-    return within.union(map_groups(hosts.unionByName(visitors), ["neighbourhood", "block", "party"], confirm, schema))
+def _outline(batch: pa.RecordBatch, shingle_words: int) -> Columns:
+    sets = shingle_sets(batch["text"], shingle_words)
+    return {**picked(batch, ["set_id", "clan"]), **outlines(sets, batch["neighbourhood"].to_numpy())}
+
+
+@dataclass(frozen=True)
+class _Confirmation:
+    """Finding the true links in neighbourhoods of `sets` (`set_id`, `KEY`, `slots`), whose `texts` are given by key."""
+
+    sets: DataFrame
+    texts: DataFrame
+    shingle_words: int
+    threshold: Fraction
+    block_size: int
+
+    def links(self, homes: DataFrame, may_narrow: bool = True) -> Iterator[DataFrame]:
+        """Rows of `doc_id` and `linked_to` that connect exactly what true links within a neighbourhood connect."""
+        members = _in_blocks(homes.join(self.sets, "set_id"), self.texts, self.block_size)
+        own_blocks = F.expr("explode(IF(is_centre, sequence(0, blocks - 1), array(block)))")
+        is_stray = "strays AND blocks > 1"
+        within, stray_count = settle_counted(self._compared(members.withColumn("block", own_blocks)), is_stray)
+        yield within
+        if not stray_count:
+            return
+
+        strays = settle(members.join(lookup(within.where(is_stray).select(_MEMBER)), _MEMBER))
+        layout = strays.groupBy("neighbourhood").agg(F.ceil(F.sum("slots") / self.block_size).alias("parties"))
+        is_crowd = f"{may_narrow} AND parties > {_FEW_PARTIES}"
+        layout, crowd_count = settle_counted(layout, is_crowd)
+        layout = broadcast_within_limit(layout, stray_count)
+        yield self._visits(*(rows.join(layout.where(f"NOT ({is_crowd})"), "neighbourhood") for rows in (strays, members)))
+        if crowd_count:
+            yield from self._links_in_crowds(members.join(layout.where(is_crowd), "neighbourhood", "left_semi"), within)
+
+    def _compared(self, members: DataFrame, *more_keys: str) -> DataFrame:
+        confirm = partial(_confirm, shingle_words=self.shingle_words, threshold=self.threshold)
+        schema = "set_id bigint, neighbourhood bigint, doc_id bigint, blocks bigint, linked_to bigint, strays boolean"
+        return map_groups(members, ["neighbourhood", "block", *more_keys], confirm, schema)
+
+    def _visits(self, strays: DataFrame, members: DataFrame) -> DataFrame:
+        visitors = strays.withColumns(
+            {"party": F.expr("pmod(xxhash64(set_id), parties)"), "block": F.expr("explode(sequence(0, blocks - 1))")}
+        )
+        hosts = members.withColumn("party", F.expr("explode(sequence(0, parties - 1))"))
+        return self._compared(hosts.unionByName(visitors), "party")
+
+    def _links_in_crowds(self, members: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
+        """A second dealing into blocks makes one clan of each further large group, so that the filters skip its pairs."""
+        again = settle(self._compared(members.withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))))
+        yield again
+        clans = lowest_reachable(known.union(again).where("blocks > 1"), "doc_id")
+        members = members.join(clans, "doc_id", "left").withColumn("clan", F.coalesce("component_id", "doc_id"))
+        outline = partial(_outline, shingle_words=self.shingle_words)
+        sets = map_texts(members, outline, f"set_id bigint, clan bigint, {OUTLINE_SCHEMA}")
+        homes, candidate_count = settle_counted(gathered(candidate_ties(sets, self.threshold)))
+        if candidate_count:
+            yield from self.links(homes, may_narrow=False)
 
 
 def _classes(docs: DataFrame, shingle_words: int, forest: Forest, block_size: int) -> DataFrame:
@@ -148,8 +190,11 @@ def _classes(docs: DataFrame, shingle_words: int, forest: Forest, block_size: in
         .agg(F.min(F.struct(*KEY)).alias("first"))
         .selectExpr("set_digest", "signature", "n_shingles", "first.*", "monotonically_increasing_id() AS set_id")
     )
-    members = _members(sets, texts.drop("doc_id"), forest, block_size)
-    near = _confirmed_links(members, shingle_words, forest.threshold, block_size).select("doc_id", "linked_to")
+    slots = F.greatest(F.col("n_shingles") / _SHINGLES_PER_SLOT, F.lit(1)).alias("slots")
+    threshold = Fraction(forest.threshold).limit_denominator(10**6)
+    confirmation = _Confirmation(sets.select("set_id", *KEY, slots), texts, shingle_words, threshold, block_size)
+    homes = neighbourhoods(sets.select("set_id", "signature"), forest)
+    near = union_all(confirmation.links(homes)).select("doc_id", "linked_to")
     same = linkable.join(sets.selectExpr("set_digest", "doc_rank AS linked_to"), "set_digest")
     components = lowest_reachable(near.union(same.select("doc_id", "linked_to")), "doc_id")
     return (
@@ -172,7 +217,8 @@ def near_duplicate_classes(
     reachable by links) and `kept` (whether that is its own).
 
     A text that is null or has no words links with nothing. Nor does a row without an id; it is kept, with a null
-    component. Rows with the same id are one document, linked through any of its texts. Other columns are ignored.
+    component. Rows with the same id are one document, linked through any of its texts. A text of any length is
+    compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, shingle_words, forest, block_size).drop(*KEY)
 

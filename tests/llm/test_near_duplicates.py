@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 
+from haulbook.llm import near_duplicates, prefix_filter
 from haulbook.llm.chosen_path import Forest, minwise_signatures, neighbourhoods
 from haulbook.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, shingle_sets
 from tests.llm.corpora import edited, lowest_reachable, odd_docs, prose, table, unordered, words_of
@@ -43,7 +44,8 @@ def test_odd_rows_chains_and_pairs_on_both_sides_of_the_threshold(spark):
     _assert_exact(spark, [*odd_docs(dice), *enumerate(texts)], Forest(0.85))
 
 
-def test_crowds_that_fill_many_nodes_and_blocks(spark):
+def test_crowds_that_fill_many_nodes_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_TILE_SIDE", 8)
     dice = random.Random(2)
     original, passage = prose(dice, 100), prose(dice, 60)
     close = [edited(dice, original, dice.choice([0, 1, 1, 2])) for _ in range(150)]
@@ -54,6 +56,23 @@ def test_crowds_that_fill_many_nodes_and_blocks(spark):
     _assert_exact(spark, list(enumerate(texts)), Forest(0.85, leaf_size=4), block_size=12)
 
 
+def test_pages_from_one_template_move_a_few_times_each_and_lose_no_link(spark, monkeypatch):
+    """Any two of the pages are 0.77 alike. Among them are a few near copies and two large groups of them."""
+    dice, moved = random.Random(6), []
+    template = prose(dice, 170)
+    pages = [f"{template} {prose(dice, 25, 10**9)}" for _ in range(600)]
+    texts = [*pages, *(edited(dice, page, 2) for page in [*pages[:30], *pages[30:32] * 100])]
+    for module in (near_duplicates, prefix_filter):
+
+        def counting(rows, *arguments, group=module.map_groups, **options):
+            moved.append(rows.count())
+            return group(rows, *arguments, **options)
+
+        monkeypatch.setattr(module, "map_groups", counting)
+    _assert_exact(spark, list(enumerate(texts)), Forest(0.85, leaf_size=4), block_size=40)
+    assert sum(moved) < 12 * len(texts)
+
+
 def test_a_long_chain_is_compared_in_short_pieces_that_hold_every_link(spark):
     words, order = prose(random.Random(5), 12_100, 10**9).split(), random.Random(5).sample(range(2000), 2000)
     texts = pa.array([" ".join(words[6 * place : 6 * place + 100]) for place in range(2000)])
