@@ -7,6 +7,8 @@ handled as the operator behind each stage describes.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,15 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drop the documents that are null, have no letter, or are more likely than not in no one known language.
 
     The model learns from the `lang` of `docs`; a document that lacks one is judged like any other. If none has one,
-    no language is known and all go.
+    there is nothing to reject a text by: the stage warns, and keeps every document that has a letter.
     """
-    found = fit_languages(docs.where(f"NOT {HELD_OUT}")).identify()
-    return docs.where(found["score"] >= MIN_LANGUAGE_SCORE)
+    model = fit_languages(docs.where(f"NOT {HELD_OUT}"))
+    if model.knows_a_language:
+        return docs.where(model.identify()["score"] >= MIN_LANGUAGE_SCORE)
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    if not lettered.isEmpty():
+        warnings.warn("no language could be learned from `lang`, so none is filtered out", stacklevel=2)
+    return lettered
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -57,3 +57,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, item, caps
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, item):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_whole_run_on_a_corpus_without_language_labels_warns_and_loses_nothing(spark, tmp_path, item):
+    texts = [prose(random.Random(seed), 60) for seed in (1, 1, 2)]
+    rows = [(n, text, None, None, None) for n, text in enumerate([*texts, None, item])]
+    table(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.warns(UserWarning, match="no language"):
+        pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    tokenizer = Tokenizer.from_str(training_vocabulary().definition)
+    expected = {n: [*tokenizer.encode(texts[n], add_special_tokens=False).ids, 2] for n in (0, 2)}
+    assert {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces} == expected
