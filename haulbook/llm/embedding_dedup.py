@@ -1,14 +1,15 @@
 """Grouping embeddings that point nearly the same way, by a subspace pigeonhole join (see `subspaces`).
 
-Identical vectors go on as one point. In each block, a point is sent to the grid cells within its budget, and a cell
-too full for a task is split into tiles. Each tile makes its range join and verifies the candidates on the whole
-vectors. It reports a count and one partner per point, never the pairs. The result is exact.
+Identical vectors go on as one point. The points are dealt into stripes that fit a task, and each two stripes meet
+once, in a tile. A tile makes the range joins of all blocks and verifies their candidates on the whole vectors, so a
+vector travels once per stripe however many blocks there are. It reports a count and one partner per point, never the
+pairs. The result is exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -17,93 +18,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulbook.llm.frames import settle, settle_counted
+from haulbook.llm.frames import lookup, settle
 from haulbook.llm.linking import join_classes, lowest_linked, lowest_reachable
-from haulbook.llm.subspaces import Grid, Subspaces, rescaled
-from haulbook.llm.tasks import Columns, map_groups, map_partitions, picked
-from haulbook.operators.joins import broadcast_within_limit
+from haulbook.llm.subspaces import Subspaces, rescaled
+from haulbook.llm.tasks import Columns, map_groups, picked
 
 SubspacesOf = Callable[[int], Subspaces]
 
-_CELL = ["dimensions", "block", "cell"]
-_POINTS_PER_ROUTING = 1024
+_TILE = ["dimensions", "low_stripe", "high_stripe"]
+_LEAST_STRIPE_ROWS = 2048
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('infinity'))"""
 
 
-def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The positions of the vectors of each length, and those vectors as a matrix."""
-    lengths = embeddings.value_lengths().to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        yield rows, rescaled(embeddings.take(rows).flatten().to_numpy().reshape(-1, length))
-
-
-def _fit_grids(
-    points: DataFrame, point_count: int, subspaces_of: SubspacesOf, cell_size: int, sample_size: int
-) -> dict[int, list[Grid]]:
-    """Grids for each vector length in a sample. They only balance the work; any grid gives the same links."""
-    sample = points.orderBy(F.xxhash64("embedding")).limit(sample_size).select("embedding").toArrow()
-    grids = {}
-    for _, vectors in _by_length(sample["embedding"].combine_chunks()):
-        halvings = math.ceil(math.log2(max(point_count * len(vectors) / len(sample) / cell_size, 1)))
-        grids[vectors.shape[1]] = subspaces_of(vectors.shape[1]).grids(vectors, halvings)
-    return grids
-
-
-def _route(
-    batches: Iterator[pa.RecordBatch], subspaces_of: SubspacesOf, grids: Mapping[int, list[Grid]], carried: list[str]
-) -> Iterator[Columns]:
-    """A row for each point, block and cell within its reach. A length without a grid has one cell."""
-    step = _POINTS_PER_ROUTING
-    for part in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
-        for positions, vectors in _by_length(part["embedding"]):
-            subspaces = subspaces_of(vectors.shape[1])
-            rotated = subspaces.rotated(vectors)
-            for number, block in enumerate(subspaces.blocks):
-                grid = grids[subspaces.dimensions][number] if subspaces.dimensions in grids else []
-                rows, cells, at_home = subspaces.cells_in_reach(rotated, block, grid)
-                place = {"dimensions": np.full_like(rows, subspaces.dimensions), "block": np.full_like(rows, number)}
-                yield {**picked(part, carried, positions[rows]), **place, "cell": cells, "at_home": at_home}
-
-
-def _tiled(points: DataFrame, route: Callable[..., Iterator[Columns]], tile_values: int) -> DataFrame:
-    """Each point in its tiles. A tile pairs one `stripe` of a cell's residents with one `band` of all who reach it."""
-    place = "dimensions bigint, block bigint, cell bigint, at_home boolean"
-    tile_rows = f"greatest({tile_values} DIV dimensions, 1)"
-    crowded, cell_count = settle_counted(
-        map_partitions(points, partial(route, carried=[]), place)
-        .groupBy(_CELL)
-        .agg(
-            F.expr(f"ceil(count_if(at_home) / {tile_rows}) AS stripes"),
-            F.expr(f"ceil(count(*) / {tile_rows}) AS bands"),
-        )
-        .where("stripes > 0 AND bands > 1")
-    )
+def _tiled(points: DataFrame, stripe_values: int) -> DataFrame:
+    """Each point in the tiles of its stripe. There are as few stripes as memory allows and as keep the cores busy."""
+    for_all_cores = math.isqrt(2 * points.sparkSession.sparkContext.defaultParallelism)
+    points = points.withColumn("dimensions", F.size("embedding"))
+    needed = f"ceil(count * dimensions / {stripe_values})"
+    stripes = f"greatest({needed}, least(count DIV {_LEAST_STRIPE_ROWS}, {for_all_cores})) AS stripes"
     return (
-        map_partitions(points, partial(route, carried=points.columns), f"{points.schema.toDDL()}, {place}")
-        .join(broadcast_within_limit(crowded, cell_count), _CELL, "left")
-        .fillna(1, ["stripes", "bands"])
-        .withColumn("own_stripe", F.expr("IF(at_home, pmod(xxhash64(point_id), stripes), -1)"))
-        .withColumn("own_band", F.expr("pmod(xxhash64(point_id, 1), bands)"))
-        .withColumn("stripe", F.expr("explode(sequence(0, stripes - 1))"))
-        .withColumn("band", F.expr("explode(IF(stripe = own_stripe, sequence(0, bands - 1), array(own_band)))"))
-        .withColumns({"in_stripe": F.expr("stripe = own_stripe"), "in_band": F.expr("band = own_band")})
-        .drop("stripes", "bands", "own_stripe", "own_band")
+        points.join(lookup(points.groupBy("dimensions").count().selectExpr("dimensions", stripes)), "dimensions")
+        .selectExpr("*", "pmod(xxhash64(point_id), stripes) AS stripe", "explode(sequence(0, stripes - 1)) AS other")
+        .withColumns({"low_stripe": F.least("stripe", "other"), "high_stripe": F.greatest("stripe", "other")})
+        .drop("stripes", "other")
     )
 
 
 def _join_tiles(batch: pa.RecordBatch, bounds: np.ndarray, subspaces_of: SubspacesOf) -> Iterator[Columns]:
     for first, end in pairwise(bounds):
         tile = batch.slice(first, end - first)
-        ((_, vectors),) = _by_length(tile["embedding"])
-        point_ids, copies = tile["point_id"].to_numpy(), tile["copies"].to_numpy()
-        at_home = tile["at_home"].to_numpy(zero_copy_only=False)
+        dimensions, low, high = (tile[name][0].as_py() for name in _TILE)
+        vectors = rescaled(tile["embedding"].flatten().to_numpy().reshape(-1, dimensions))
+        stripes, copies = tile["stripe"].to_numpy(), tile["copies"].to_numpy()
         link_counts, classes = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        stripe, band = np.flatnonzero(tile["in_stripe"]), np.flatnonzero(tile["in_band"])
-        for pairs in subspaces_of(vectors.shape[1]).links(vectors, stripe, band, tile["block"][0].as_py()):
-            # Two residents of a cell meet twice, once either way round.
-            left, right = pairs[:, ~at_home[pairs[1]] | (point_ids[pairs[0]] < point_ids[pairs[1]])]
+        sides = np.flatnonzero(stripes == low), None if low == high else np.flatnonzero(stripes == high)
+        for left, right in subspaces_of(dimensions).links(vectors, *sides):
             np.add.at(link_counts, left, copies[right])
             np.add.at(link_counts, right, copies[left])
             classes = join_classes(classes, left, right)
@@ -116,38 +66,34 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.9,
     block_dimensions: int = 8,
-    cell_size: int = 8192,
-    tile_values: int = 1 << 21,
-    grid_sample: int = 4096,
+    stripe_values: int = 1 << 21,
     seed: int = 0,
 ) -> DataFrame:
     """Link exactly the pairs of `embeddings` (`vec_id`, `embedding`) whose cosine is at least `threshold`.
 
-    The other parameters only shape the work. Grids are fitted on `grid_sample` vectors, for cells that are home to
-    about `cell_size`, and each side of a tile holds about `tile_values` numbers.
+    The other parameters only shape the work. A stripe holds about `stripe_values` numbers at most.
 
     Returns a row per row: `vec_id`, `n_links` (the other rows linked directly), `component_id` (the lowest id
     reachable by links) and `kept` (whether that is its own).
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, and vectors of
     different lengths never link. A row without an id links with nothing either; it is kept, with a null component.
-    Rows with the same id share a component, and a repeated row is a link like any copy. Other columns are ignored.
+    Rows with the same id share a component, and a repeated row is a link like any copy. Other columns are ignored, and
+    an empty table gives no rows.
     """
-    if not -1 <= threshold <= 1 or min(block_dimensions, cell_size, tile_values) < 1:
+    if not -1 <= threshold <= 1 or min(block_dimensions, stripe_values) < 1:
         raise ValueError("threshold must be from -1 to 1, and sizes at least 1")
     rows = embeddings.selectExpr("CAST(vec_id AS BIGINT)", "embedding", f"coalesce({_USABLE}, false) AS usable")
-    points, point_count = settle_counted(
+    points = settle(
         rows.where("usable")
         .groupBy("embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("point_id", F.monotonically_increasing_id())
     )
     subspaces_of = partial(Subspaces, block_dimensions=block_dimensions, threshold=threshold, seed=seed)
-    grids = _fit_grids(points, point_count, subspaces_of, cell_size, grid_sample)
-    tiles = _tiled(points, partial(_route, subspaces_of=subspaces_of, grids=grids), tile_values)
     schema = "point_id bigint, vec_id bigint, links bigint, linked_to bigint"
     join = partial(_join_tiles, subspaces_of=subspaces_of)
-    found = settle(map_groups(tiles, [*_CELL, "stripe", "band"], join, schema))
+    found = settle(map_groups(_tiled(points, stripe_values), _TILE, join, schema))
 
     totals = found.groupBy("point_id").agg(F.sum("links").alias("links"))
     counted = points.join(totals, "point_id", "left").selectExpr(

@@ -23,9 +23,6 @@ _LEFT_ROWS, _RIGHT_ROWS = 512, 1024
 # Once this share of all pairs is wanted, one matrix product is quicker than gathering them.
 _DENSE_SHARE = 1 / 64
 
-# For each axis of a block, the ascending coordinates at which it is cut into slabs.
-Grid = list[np.ndarray]
-
 
 @lru_cache(maxsize=4)
 def _rotation(dimensions: int, seed: int) -> np.ndarray:
@@ -55,23 +52,25 @@ def _true_cells(flags: np.ndarray) -> np.ndarray:
 
 
 def _range_join(
-    points: np.ndarray, left: np.ndarray, right: np.ndarray, budget: float
+    points: np.ndarray, left: np.ndarray, right: np.ndarray | None, budget: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Portions of `left` and `right`, with the places in them of all pairs of points within a squared distance.
 
-    Both sides are swept along the last axis, which the grid cuts least. With two more coordinates, one matrix
-    product gives what is left of the budget: b - |x|^2 - |y|^2 + 2xy.
+    Both sides are swept along the last axis; without `right`, each point seeks only those after it. With two more
+    coordinates, one matrix product gives what is left of the budget: b - |x|^2 - |y|^2 + 2xy.
     """
     sweep, squares, ones = points[:, -1], np.square(points).sum(axis=1), np.ones(len(points))
-    left, right = left[np.argsort(sweep[left])], right[np.argsort(sweep[right])]
+    left = left[np.argsort(sweep[left])]
+    right = left if right is None else right[np.argsort(sweep[right])]
     seekers = np.column_stack([2 * points, budget - squares, -ones]).astype(np.float32)
     targets, swept = np.column_stack([points, ones, squares])[right].astype(np.float32), sweep[right]
     for first in range(0, len(left), _LEFT_ROWS):
         lefts = left[first : first + _LEFT_ROWS]
         low, high = np.searchsorted(swept, [sweep[lefts[0]] - budget**0.5, sweep[lefts[-1]] + budget**0.5])
-        for start in range(low, high, _RIGHT_ROWS):
+        for start in range(first if right is left else low, high, _RIGHT_ROWS):
             reached = slice(start, min(start + _RIGHT_ROWS, high))
-            yield lefts, right[reached], _true_cells(seekers[lefts] @ targets[reached].T >= 0)
+            pairs = _true_cells(seekers[lefts] @ targets[reached].T >= 0)
+            yield lefts, right[reached], pairs[:, first + pairs[0] < start + pairs[1]] if right is left else pairs
 
 
 @dataclass(frozen=True)
@@ -92,56 +91,24 @@ class Subspaces:
     def rotated(self, vectors: np.ndarray) -> np.ndarray:
         return vectors / np.linalg.norm(vectors, axis=1, keepdims=True) @ _rotation(self.dimensions, self.seed)
 
-    def grids(self, sample: np.ndarray, halvings: int) -> list[Grid]:
-        """For each block, a grid of `2 ** halvings` cells, cut at quantiles of the sample."""
-        rotated, grids = self.rotated(sample), []
-        for block in self.blocks:
-            axes = rotated[:, block].T
-            slab_counts = [2 ** len(range(axis, halvings, len(axes))) for axis in range(len(axes))]
-            grids.append([np.quantile(axis, np.arange(1, n) / n) for axis, n in zip(axes, slab_counts, strict=True)])
-        return grids
-
-    def cells_in_reach(
-        self, rotated: np.ndarray, block: slice, grid: Grid
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Rows, cells and whether that is the row's home: its own cell, and the lower-numbered ones within budget.
-
-        A pair within budget thus meets in exactly one cell that is home to one of them: the lower of their two.
-        """
-        rows, homes = np.arange(len(rotated)), np.zeros(len(rotated), np.int64)
-        cells, spent = homes.copy(), np.zeros(len(rotated))
-        for coordinates, cuts in zip(rotated[:, block].T, grid, strict=False):
-            homes = homes * (len(cuts) + 1) + np.searchsorted(cuts, coordinates)
-            own = coordinates[rows, None]
-            gaps = own - np.clip(own, np.append(-np.inf, cuts), np.append(cuts, np.inf))
-            totals = spent[:, None] + gaps**2
-            reached, slabs = np.nonzero(totals <= self.budget(block) + _SEEKING_SLACK)
-            rows, cells, spent = rows[reached], cells[reached] * (len(cuts) + 1) + slabs, totals[reached, slabs]
-            lower = cells <= homes[rows]
-            rows, cells, spent = rows[lower], cells[lower], spent[lower]
-        return rows, cells, cells == homes[rows]
-
-    def links(
-        self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray, block_number: int
-    ) -> Iterator[np.ndarray]:
-        """The pairs of a `left` and a `right` row that reach the threshold and are within budget first in this block.
-
-        Every linked pair has one such block, so the blocks' results add up to their union without any pair being
-        shuffled. They come in bounded portions, each as two rows of positions in `vectors`.
+    def links(self, vectors: np.ndarray, left: np.ndarray, right: np.ndarray | None) -> Iterator[np.ndarray]:
+        """The pairs of a `left` and a `right` row, or with None of two `left` ones, that reach the threshold.
+
+        A pair counts in the first block in which it is within budget, so the blocks' results add up to their union.
+        They come in bounded portions, each as two rows of positions in `vectors`.
         """
         rotated, norms = self.rotated(vectors), np.linalg.norm(vectors, axis=1)
-        blocks = self.blocks[: block_number + 1]
-        squares = [np.square(rotated[:, block]).sum(axis=1) for block in blocks]
-        candidates = _range_join(rotated[:, blocks[-1]], left, right, self.budget(blocks[-1]) + _SEEKING_SLACK)
-        for lefts, rights, pairs in candidates:
-            cosines = _dots(vectors, lefts, rights, pairs) / (norms[lefts[pairs[0]]] * norms[rights[pairs[1]]])
-            pairs = pairs[:, cosines >= self.threshold]
-            for block, block_squares in zip(blocks, squares, strict=True):
-                if not pairs.size:
-                    break
-                products = _dots(rotated[:, block], lefts, rights, pairs)
-                distances = block_squares[lefts[pairs[0]]] + block_squares[rights[pairs[1]]] - 2 * products
-                is_within = distances <= self.budget(block) + _ASSIGNING_SLACK
-                pairs = pairs[:, is_within if block == blocks[-1] else ~is_within]
-            if pairs.size:
-                yield np.stack([lefts[pairs[0]], rights[pairs[1]]])
+        parts = [(np.ascontiguousarray(rotated[:, block]), self.budget(block)) for block in self.blocks]
+        squares = [np.square(points).sum(axis=1) for points, _ in parts]
+        for number, (points, budget) in enumerate(parts):
+            for lefts, rights, pairs in _range_join(points, left, right, budget + _SEEKING_SLACK):
+                cosines = _dots(vectors, lefts, rights, pairs) / (norms[lefts[pairs[0]]] * norms[rights[pairs[1]]])
+                pairs = pairs[:, cosines >= self.threshold]
+                for earlier in range(number + 1):
+                    if not pairs.size:
+                        break
+                    products = _dots(parts[earlier][0], lefts, rights, pairs)
+                    distances = squares[earlier][lefts[pairs[0]]] + squares[earlier][rights[pairs[1]]] - 2 * products
+                    pairs = pairs[:, (distances <= parts[earlier][1] + _ASSIGNING_SLACK) == (earlier == number)]
+                if pairs.size:
+                    yield np.stack([lefts[pairs[0]], rights[pairs[1]]])

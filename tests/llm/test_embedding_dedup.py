@@ -41,8 +41,8 @@ def _vectors():
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_dimensions": 3, "cell_size": 30, "tile_values": 1500, "grid_sample": 100}],
-    ids=["one cell", "many cells and tiles"],
+    [{}, {"block_dimensions": 3, "stripe_values": 1500}],
+    ids=["one tile", "many blocks and tiles"],
 )
 def test_links_and_classes_are_those_of_comparing_all_pairs(spark, options):
     rows = _vectors()
