@@ -116,8 +116,9 @@ class Branching:
         by_pattern = pooled((patterns[segment], labels) for segment, labels in branches.items())
         solid = {pattern: labels for pattern, labels in by_pattern.items() if labels.labelled >= self.min_labels}
         groups = _group_names(_Peers(own.share, *own, own.labelled, pattern, pattern) for pattern, own in solid.items())
-        variable = len(by_pattern) - len(solid) >= self.min_variants and "*"
-        names = {pattern: groups[solid[pattern].share] if pattern in solid else variable or pattern for pattern in by_pattern}
+        is_variable = len(by_pattern) - len(solid) >= self.min_variants
+        names = {pattern: "*" if is_variable else pattern for pattern in by_pattern}
+        names |= {pattern: groups[labels.share] for pattern, labels in solid.items()}
         return {segment: names[pattern] for segment, pattern in patterns.items()}
 
     def name_all(self, branches: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ class Branching:
         extremes = ("max(labelled) AS largest", "min(pattern) AS first", "max(pattern) AS last")
         peers = patterns.where("share IS NOT NULL").groupBy(*NODE, "share").agg(*map(F.expr, (*TOTALS, *extremes)))
         by_node = peers.groupBy(NODE).agg(F.collect_list(F.struct(*_Peers._fields)).alias("peers"))
-        groups = map_partitions(by_node, _group_names_by_node, "host string, template string, share double, group string")
+        schema = "host string, template string, share double, group string"
+        groups = map_partitions(by_node, _group_names_by_node, schema)
         variants = patterns.groupBy(NODE).agg(F.count_if(F.isnull("share")).alias("variants"))
         return (
             branches.join(patterns.select(*NODE, "pattern", "share"), [*NODE, "pattern"])
@@ -143,17 +145,19 @@ class Branching:
     def _stands_out(self, labels: Labels, pool: Labels) -> bool:
         if labels.labelled < self.min_labels:
             return False
-        return (labels.share - pool.share) ** 2 * labels.labelled > _CRITICAL_CHI_SQUARED * pool.share * (1 - pool.share)
+        excess = (labels.share - pool.share) ** 2 * labels.labelled
+        return excess > _CRITICAL_CHI_SQUARED * pool.share * (1 - pool.share)
 
     def _with_patterns(self, branches: DataFrame) -> DataFrame:
         is_thin, form = f"labelled < {self.min_labels}", [*NODE, "shape", "lead"]
-        forms = {name: F.regexp_replace("segment", _NUMBER.pattern, new) for name, new in (("shape", "*"), ("lead", "$1*"))}
-        thin = branches.where(is_thin).withColumns(forms)
+        shape, lead = (F.regexp_replace("segment", _NUMBER.pattern, wildcard) for wildcard in ("*", "$1*"))
+        thin = branches.where(is_thin).withColumns({"shape": shape, "lead": lead})
         by_form = thin.groupBy(form).agg(*map(F.expr, TOTALS))
         by_shape = thin.groupBy(form[:-1]).agg(F.expr("try_divide(sum(blocked), sum(labelled)) AS pool"))
-        differs = f"pow(try_divide(blocked, labelled) - pool, 2) * labelled > {_CRITICAL_CHI_SQUARED}D * pool * (1 - pool)"
+        excess = "pow(try_divide(blocked, labelled) - pool, 2) * labelled"
+        differs = f"{excess} > {_CRITICAL_CHI_SQUARED}D * pool * (1 - pool)"
         chosen = by_form.join(splittable(by_shape, "shape"), form[:-1]).selectExpr(
             *form, f"IF(NOT {is_thin} AND {differs}, lead, shape) AS pattern"
         )
         kept = branches.where(f"NOT {is_thin}").withColumn("pattern", F.col("segment"))
-        return kept.unionByName(thin.join(splittable(chosen, "lead"), form).drop(*forms))
+        return kept.unionByName(thin.join(splittable(chosen, "lead"), form).drop("shape", "lead"))

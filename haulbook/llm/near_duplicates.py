@@ -151,7 +151,8 @@ class _Confirmation:
         is_crowd = f"{may_narrow} AND parties > {_FEW_PARTIES}"
         layout, crowd_count = settle_counted(layout, is_crowd)
         layout = broadcast_within_limit(layout, stray_count)
-        yield self._visits(*(rows.join(layout.where(f"NOT ({is_crowd})"), "neighbourhood") for rows in (strays, members)))
+        few = layout.where(f"NOT ({is_crowd})")
+        yield self._visits(strays.join(few, "neighbourhood"), members.join(few, "neighbourhood"))
         if crowd_count:
             yield from self._links_in_crowds(members.join(layout.where(is_crowd), "neighbourhood", "left_semi"), within)
 
@@ -168,7 +169,7 @@ class _Confirmation:
         return self._compared(hosts.unionByName(visitors), "party")
 
     def _links_in_crowds(self, members: DataFrame, known: DataFrame) -> Iterator[DataFrame]:
-        """A second dealing into blocks makes one clan of each further large group, so that the filters skip its pairs."""
+        """A second dealing into blocks makes one clan of each further large group, whose pairs the filters skip."""
         again = settle(self._compared(members.withColumn("block", F.expr("pmod(xxhash64(set_id), blocks)"))))
         yield again
         clans = lowest_reachable(known.union(again).where("blocks > 1"), "doc_id")

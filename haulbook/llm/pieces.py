@@ -17,8 +17,8 @@ from haulbook.llm.ragged import Ragged, opens_run
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
-_KINDS = regex.compile(r"(\p{L})|(\p{N})|(\s)|(.)")
-_LETTER, _DIGIT, _SPACE, _SIGN = range(1, 5)
+_KINDS = regex.compile(r"(\p{L})|(\p{N})|(?P<space>\s)|(.)")
+_SPACE = _KINDS.groupindex["space"]
 
 
 @cache

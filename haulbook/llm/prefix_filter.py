@@ -90,7 +90,7 @@ def _tiles(prefixes: DataFrame) -> DataFrame:
 
 
 def _tie_candidates(batch: pa.RecordBatch, bounds: np.ndarray, threshold: Fraction) -> Iterator[Columns]:
-    """Tie each set that passes all filters with another to its leader: the lowest that such pairs lead to in the tile."""
+    """Tie each set that passes all filters with another to its leader: the lowest that such pairs lead to."""
     shared, whole = threshold.as_integer_ratio()
     sizes, remaining, clans, set_ids = (np.int64(batch[name]) for name in ("size", "remaining", "clan", "set_id"))
     bitmaps = Ragged.from_bytes(batch["parities"], np.uint64).values.reshape(len(batch), -1)

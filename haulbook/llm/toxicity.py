@@ -62,7 +62,8 @@ def term_features(texts: pa.Array) -> SparseRows:
     rows, buckets, term_counts = _hashed_terms(texts)
     cells, counts = np.unique(rows << _BUCKET_BITS | buckets, return_counts=True)
     rows, buckets = cells >> _BUCKET_BITS, (cells & (1 << _BUCKET_BITS) - 1).astype(np.int32)
-    return SparseRows(Ragged.from_rows(buckets, rows, len(texts)), np.sqrt(counts / term_counts[rows], dtype=np.float32))
+    values = np.sqrt(counts / term_counts[rows], dtype=np.float32)
+    return SparseRows(Ragged.from_rows(buckets, rows, len(texts)), values)
 
 
 def _column_table(buckets: np.ndarray) -> np.ndarray:
@@ -87,8 +88,8 @@ class TermMachine:
         features = term_features(texts)
         columns = self._column_of_bucket[features.columns.values]
         known = np.flatnonzero(columns >= 0)
-        rows = SparseRows(Ragged(columns[known], np.searchsorted(known, features.columns.bounds)), features.values[known])
-        return logistic(self.machine.margins(rows).astype(np.float64))
+        columns = Ragged(columns[known], np.searchsorted(known, features.columns.bounds))
+        return logistic(self.machine.margins(SparseRows(columns, features.values[known])).astype(np.float64))
 
 
 @dataclass(frozen=True)
@@ -166,7 +167,8 @@ def fit_toxicity(
     any labelled text, as with an empty table, every score is 0.5. Other columns are ignored.
     """
     buckets, rows, toxic = _collect_features(_training_sample(docs, labels, max_training_rows))
-    text_counts, toxic_counts = (_column_totals(some, 1.0, len(buckets)) for some in (rows, rows.take(toxic.nonzero()[0])))
+    text_counts = _column_totals(rows, 1.0, len(buckets))
+    toxic_counts = _column_totals(rows.take(np.flatnonzero(toxic)), 1.0, len(buckets))
     relevance = _relevance(text_counts, toxic_counts, (toxic.sum() + 0.5) / (len(toxic) + 1))
     training = Training(toxic, text_counts, _WEIGHT_SPREAD * np.sqrt(relevance + _LEAST_RELEVANCE), rank)
     has_wide_prior = relevance > 10 * _LEAST_RELEVANCE
@@ -174,8 +176,8 @@ def fit_toxicity(
 
     searched = rows.take(np.arange(min(pair_search_rows, len(toxic))))
     paired = interacting_columns(searched, logistic(training.machine.margins(searched)) - toxic[:pair_search_rows])
-    sums, counts = (_column_totals(searched, terms, len(buckets))[paired] for terms in (np.float64(searched.values), 1.0))
-    training.widen_factors(paired, _INTERACTION_SPREAD * counts / sums)
+    sums = _column_totals(searched, searched.values.astype(np.float64), len(buckets))[paired]
+    training.widen_factors(paired, _INTERACTION_SPREAD * _column_totals(searched, 1.0, len(buckets))[paired] / sums)
     has_wide_prior[paired] = True
     training.run(rows.only(has_wide_prior), _WARM_UP_STEPS)
     training.run(rows, _EPOCHS * len(toxic) // BATCH_ROWS + 1)

@@ -92,7 +92,7 @@ class TemplateTree:
         )
         paths, finished = settle(paths.selectExpr("*", "'' AS template", f"{_UNLABELLED_PURITY}D AS prior")), []
         for depth in count():
-            nodes = paths.groupBy(NODE).agg(*map(F.expr, TOTALS), F.max("prior").alias("prior"), F.expr("count(*) AS n"))
+            nodes = paths.groupBy(NODE).agg(*map(F.expr, (*TOTALS, "max(prior) AS prior", "count(*) AS n")))
             purity = self._smoothed(Labels(F.col("labelled"), F.col("blocked")), F.col("prior")).alias("purity")
             large, large_count = settle_counted(nodes.where(F.col("n") > self.task_paths).select(*NODE, purity))
             large = broadcast_within_limit(large, large_count)
@@ -120,7 +120,8 @@ class TemplateTree:
         columns, judged = batch.to_pydict(), {"template": [None] * len(batch), "purity": [None] * len(batch)}
         segments = [path.split("/")[1:] for path in columns["path"]]
         labels = list(map(Labels, columns["labelled"], columns["blocked"]))
-        subtrees = (list(rows) for _, rows in groupby(range(len(batch)), lambda row: [columns[key][row] for key in NODE]))
+        nodes = list(zip(columns["host"], columns["template"], strict=True))
+        subtrees = (list(rows) for _, rows in groupby(range(len(batch)), nodes.__getitem__))
         waiting = [(rows, depth, columns["template"][rows[0]], columns["prior"][rows[0]]) for rows in subtrees]
         while waiting:
             rows, level, template, prior = waiting.pop()

@@ -68,7 +68,10 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
 
 @pytest.mark.parametrize("share", [1, 0.7])
 def test_a_pair_is_learned_among_thousands_of_commoner_words(spark, share):
-    docs, labels, accuracy = _pair_task(spark, lambda dice: "".join(f" {n}" for n in range(3000) if dice.random() < share))
+    def commoner_words(dice):
+        return "".join(f" {number}" for number in range(3000) if dice.random() < share)
+
+    docs, labels, accuracy = _pair_task(spark, commoner_words)
     model = fit_toxicity(docs, labels)
     assert accuracy(model) > 0.95 and len(model.terms.value.buckets) > 3000
 
