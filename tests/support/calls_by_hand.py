@@ -67,7 +67,8 @@ class LiveStore:
             return "negative_quantity", 0, None, False
         if day.weekday() < 5 or day in [holiday["holiday_date"] for holiday in self.tables[schemas.PUBLIC_HOLIDAYS]]:
             return "closed_day", 0, None, False
-        if not (is_known and (tonnes or 0) < 10**9 and fits(row["material_type"], 50) and fits(row["recorded_by"], 100)):
+        is_storable = (tonnes or 0) < 10**9 and fits(row["material_type"], 50) and fits(row["recorded_by"], 100)
+        if not (is_known and is_storable):
             return "constraint", 0, None, False
         event = row | {"event_id": self._next_event_id, "quantity_tonnes": tonnes, "recorded_at": row["submitted_at"]}
         self._next_event_id += 1

@@ -41,7 +41,8 @@ def test_copies_go_once_and_their_assays_stay_however_often_the_job_is_stopped(w
     read = with_copies.view().read
     assert sorted_rows(read(schemas.EXTRACTION_EVENT), "event_id") == [(2,), (4,), (6,), (7,), (8,)]
     assert sorted_rows(read(schemas.LAB_SAMPLE), "sample_id", "event_id") == [(1, 2), (2, 2), (3, 2), (4, 4)]
-    assert sorted_rows(read(MERGED_ENTRY), "event_id", "original_id", "samples_moved") == [(1, 2, 2), (3, 2, 0), (5, 4, 1)]
+    merged = sorted_rows(read(MERGED_ENTRY), "event_id", "original_id", "samples_moved")
+    assert merged == [(1, 2, 2), (3, 2, 0), (5, 4, 1)]
     friday = date(2025, 6, 27)
     assert sorted_rows(read(schemas.PRODUCTION_DAILY).drop("created_at")) == [(friday, 1, 30, 2.5), (friday, 2, 70, 0)]
     assert sorted_rows(read(schemas.FORECAST_7DAY), "site_id", "predicted_tonnes") == [(1, 30)] * 7 + [(2, 70)] * 7

@@ -54,6 +54,19 @@ def test_a_rerun_replaces_or_clears_its_date_only_and_a_failed_one_nothing(spark
     assert sorted_rows(warehouse.read(PRODUCTION_DAILY)) == [before[0], (date(2025, 6, 27), 2, 99, 0, MONDAY)]
 
 
+def test_rerunning_a_range_after_events_were_withdrawn_leaves_no_stale_row_and_other_dates_alone(spark, awkward_dir):
+    snapshot, warehouse = working_copy(spark, awkward_dir)
+    warehouse.run(closing.rebuild_reports, SATURDAY, DayRange())
+    before, rerun = sorted_rows(warehouse.read(PRODUCTION_DAILY)), DayRange(date(2025, 5, 29), date(2025, 6, 24))
+    remaining = snapshot.events.where("site_id != 2 AND date(event_time) != '2025-06-24'")
+    warehouse.run(closing.replace_reports, daily_report(remaining, snapshot.samples, MONDAY, rerun), rerun)
+
+    inside = [row for row in before if rerun.first <= row[0] <= rerun.last]
+    restated = [(*row[:-1], MONDAY) for row in inside if row[1] != 2 and row[0] != rerun.last]
+    assert 0 < len(restated) < len(inside) < len(before)
+    assert sorted_rows(warehouse.read(PRODUCTION_DAILY)) == sorted({*before} - {*inside} | {*restated})
+
+
 def test_a_forecast_replaces_only_the_future_of_the_chosen_sites_with_history(spark, warehouse):
     old = [
         {"forecast_date": day, "site_id": site, "predicted_tonnes": 1}

@@ -52,7 +52,8 @@ def _tangle(seed):
 
     def load():
         time = dice.choice([None, *(SATURDAY - timedelta(days=days) for days in (-1, 1, 1, 2, 7, 8, 40))])
-        return {"site_id": dice.choice([1, 1, 2]), "event_time": time, "quantity_tonnes": dice.choice([None, 0, 60, 99])}
+        tonnes = dice.choice([None, 0, 60, 99])
+        return {"site_id": dice.choice([1, 1, 2]), "event_time": time, "quantity_tonnes": tonnes}
 
     changes = []
     for statement in range(700):
@@ -91,8 +92,8 @@ def test_every_table_ends_up_as_if_the_calls_had_come_one_by_one(spark, tmp_path
     warehouse.run(LOAD_TOTALS.catch_up)
     calls = calls_in_order(read_records(folder))
     for first, end in pairwise([0, *cuts, None]):
-        sent = calls[first // 2 : end]
-        rows = ([row for call in sent if call[1] == name for row in call[3]] for name in ("request", "change", "sample"))
+        sent, sources = calls[first // 2 : end], ("request", "change", "sample")
+        rows = ([row for call in sent if call[1] == name for row in call[3]] for name in sources)
         batch = Calls(*(frame(spark, feed, own) for feed, own in zip(CALL_FEEDS, rows, strict=True)))
         with settings(spark, {} if cuts else TIGHT_LIMITS):
             warehouse.run(handle_calls, batch, first_event_id=FIRST_EVENT_ID)
@@ -112,6 +113,8 @@ def test_every_table_ends_up_as_if_the_calls_had_come_one_by_one(spark, tmp_path
 def test_stops_and_repeats_lose_and_double_nothing(warehouse, tmp_path, run_with_stops):
     early, late = SATURDAY - timedelta(hours=1), SATURDAY + timedelta(hours=1)
     stock(warehouse, tmp_path, [event(1, 100), event(2, 900)])
+    warehouse.run(rebuild_reports, SATURDAY, DayRange(last=FRIDAY))
+    warehouse.run(LOAD_TOTALS.catch_up)
     first = [
         [request(1, 100), request(2, -1)],
         [change(1, 9, "DELETE", 1), change(2, 8, "DELETE", 2)],
@@ -129,6 +132,7 @@ def test_stops_and_repeats_lose_and_double_nothing(warehouse, tmp_path, run_with
 
     assert stored(EXTRACTION_EVENT, "event_id", "quantity_tonnes") == [(1, 100), (2, 200), (3, 100), (4, 400)]
     assert stored(LAB_SAMPLE, "sample_id", "event_id") == [(5000, 1), (5001, 2)]
+    assert stored(schemas.PRODUCTION_DAILY, "total_tonnes", "avg_grade") == [(1000, 3)]
     assert stored(schemas.ANOMALY_LOG, "log_id", "event_id") == [(9000, 4)]
     assert stored(REQUESTS.quarantine, "request_id", "reason") == [(2, "negative_quantity"), (4, "closed_day")]
     assert stored(STATEMENTS.quarantine, "statement_id", "reason") == [(8, "late"), (9, "constraint")]
