@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: archiving, filtering, deduplicating and packing.
+"""Preparing text corpora for language-model training: archiving, filtering, repairing, deduplicating and packing.
 
 Nothing else in the library depends on this subpackage.
 """

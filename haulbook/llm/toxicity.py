@@ -155,13 +155,19 @@ def _column_totals(rows: SparseRows, terms: np.ndarray | float, column_count: in
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = 20_000, pair_search_rows: int = 2048, rank: int = 8
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = 20_000,
+    pair_search_rows: int = 2048,
+    pair_search_terms: int = 1 << 23,
+    rank: int = 8,
 ) -> ToxicityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
     The model is fitted on at most `max_training_rows` distinct texts, whole and with all their terms, of which six
-    bytes each come to the calling process. Interacting pairs are sought in `pair_search_rows` of those texts. The
-    terms with wide priors are fitted first, as that is cheap, and then all together.
+    bytes each come to the calling process. Interacting pairs are sought in `pair_search_rows` of those texts, or in as
+    many as have `pair_search_terms` together. The terms with wide priors are fitted first, as that is cheap, and then
+    all together.
 
     Rows with a null id or label teach nothing. A text counts once, as toxic if any of its labels says so. Without
     any labelled text, as with an empty table, every score is 0.5. Other columns are ignored.
@@ -174,8 +180,9 @@ def fit_toxicity(
     has_wide_prior = relevance > 10 * _LEAST_RELEVANCE
     training.run(rows.only(has_wide_prior), _WARM_UP_STEPS)
 
-    searched = rows.take(np.arange(min(pair_search_rows, len(toxic))))
-    paired = interacting_columns(searched, logistic(training.machine.margins(searched)) - toxic[:pair_search_rows])
+    drawn = np.flatnonzero(rows.columns.bounds[1:] <= pair_search_terms)[:pair_search_rows]
+    searched = rows.take(drawn)
+    paired = interacting_columns(searched, logistic(training.machine.margins(searched)) - toxic[drawn])
     sums = _column_totals(searched, searched.values.astype(np.float64), len(buckets))[paired]
     training.widen_factors(paired, _INTERACTION_SPREAD * _column_totals(searched, 1.0, len(buckets))[paired] / sums)
     has_wide_prior[paired] = True
