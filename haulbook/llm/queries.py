@@ -33,6 +33,9 @@ from haulbook.sources.scratch import new_folder
 # A fifth of the documents, which no model learns from, to measure its accuracy on. Null ids are not among them.
 HELD_OUT = "coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, false)"
 
+# Fifty words of prose are rarely shorter: four letters and a blank each.
+FIFTY_WORDS_BYTES = 250
+
 URL_RULES = (
     Rule("org", "/", blocked=False),
     Rule("example.org", "/es/", blocked=True),
@@ -93,13 +96,19 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every string of 400 bytes that occurs twice is removed."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text")).selectExpr(
+    """What each document loses when every string of 400 bytes that occurs twice is removed.
+
+    A passage of just over 50 words is often shorter than that, and stays. `n_repeated` counts its bytes too.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs, report_window=FIFTY_WORDS_BYTES).selectExpr(
         "document.doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "CAST(size(removed_spans) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_repeated",
+        "removed_spans",
     )
 
 

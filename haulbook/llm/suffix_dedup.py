@@ -7,6 +7,8 @@ Shuffling a row per suffix would take many times the space of the corpus. So suf
 anchor of their first window (see `anchors`), and travel as segments of text that hold a whole run of them. Buckets
 with a single occurrence are settled without their text. The others are sorted on their real bytes by
 most-significant-digit passes. A bucket too large for a task is first dealt anew by anchors on longer grams.
+
+The sort can also report the groups that are equal at a lesser depth. Anchors then follow that shorter window.
 """
 
 from __future__ import annotations
@@ -29,8 +31,13 @@ from haulbook.operators.joins import broadcast_within_limit
 
 # The first digit parts most suffixes and is a number that sorts fast. Those still together mostly stay so.
 _FIRST_DIGIT_BYTES, _LATER_DIGIT_BYTES = 8, 56
+_DIGIT_BYTES_PER_PASS = 1 << 23
 _SUFFIXES_PER_SORT = 1 << 16
-_SEGMENT_SCHEMA = "start int, anchor bigint, copies bigint, text binary"
+_SEGMENT_SCHEMA = "start int, anchor bigint, copies bigint, suffixes int, text binary"
+_DIGEST = "unhex(sha2(text, 256)) || binary(string(suffixes)) AS digest"
+
+# Window lengths in ascending order.
+Depths = Sequence[int]
 
 
 def repeated_suffixes(
@@ -43,7 +50,8 @@ def repeated_suffixes(
     """
     repeated = copies > 1
     suffixes, positions, opens = np.arange(len(positions)), positions.copy(), opens_run(buckets)
-    for offset, end in pairwise([0, *range(_FIRST_DIGIT_BYTES, depth, _LATER_DIGIT_BYTES), depth]):
+    width = min(max(_DIGIT_BYTES_PER_PASS // len(positions), _FIRST_DIGIT_BYTES), _LATER_DIGIT_BYTES)
+    for offset, end in pairwise([0, *range(_FIRST_DIGIT_BYTES, depth, width), depth]):
         kind = np.dtype(">u8" if end - offset == 8 else f"S{end - offset}")
         digits = np.ndarray(len(data) - end + 1, kind, data, offset, strides=(1,))[positions]
         splits = opens_run(digits) & ~opens
@@ -62,75 +70,91 @@ def repeated_suffixes(
     return repeated
 
 
-def _sort_buckets(batch: pa.RecordBatch, bounds: np.ndarray, window: int) -> Iterator[Columns]:
-    """The bytes of each distinct segment that its repeated windows cover."""
-    all_segments = Ragged.from_bytes(batch["text"])
-    bucket_sizes = np.add.reduceat(all_segments.lengths - window + 1, bounds[:-1])
-    for first_bucket, end_bucket in portions(bucket_sizes, _SUFFIXES_PER_SORT):
-        first, end = bounds[first_bucket], bounds[end_bucket]
-        segments = all_segments.between(first, end)
-        counts = segments.lengths - window + 1
-        rows, offsets = np.repeat(np.arange(first, end), counts), spread(0, counts)
-        anchors, copies = batch["anchor"].to_numpy()[rows], batch["copies"].to_numpy()[rows]
-        repeated = repeated_suffixes(segments.values, spread(segments.bounds[:-1], counts), anchors, copies, window)
-        spans = Spans.union(rows[repeated], offsets[repeated], offsets[repeated] + window)
-        yield {**picked(batch, ["digest"], spans.rows), "start": spans.starts, "end": spans.ends}
-
-
-def _segments(texts: Ragged, runs: Runs, window: int) -> Columns:
-    spelled = texts.excerpts(texts.bounds[runs.rows] + runs.starts, runs.ends - runs.starts + window - 1)
-    return {"start": runs.starts, "anchor": runs.anchors, "text": spelled.to_binary()}
-
-
-def _cut_segments(batch: pa.RecordBatch, window: int, gram: int) -> Columns:
+def _sort_buckets(batch: pa.RecordBatch, bounds: np.ndarray, depths: Depths) -> Iterator[Columns]:
+    """The bytes of each distinct segment that its repeated windows cover. Only what repeats is sorted deeper."""
+    segments = Ragged.from_bytes(batch["text"])
+    counts, anchors, copies = (batch[name].to_numpy() for name in ("suffixes", "anchor", "copies"))
+    for first_bucket, end_bucket in portions(np.add.reduceat(counts, bounds[:-1]), _SUFFIXES_PER_SORT):
+        own = np.arange(bounds[first_bucket], bounds[end_bucket])
+        rows, positions = np.repeat(own, counts[own]), spread(segments.bounds[own], counts[own])
+        repeated = np.ones(len(rows), bool)
+        for depth in depths:
+            going_on = repeated & (positions + depth <= segments.bounds[1:][rows])
+            rows, positions = rows[going_on], positions[going_on]
+            if not len(rows):
+                break
+            repeated = repeated_suffixes(segments.values, positions, anchors[rows], copies[rows], depth)
+            offsets = (positions - segments.bounds[rows])[repeated]
+            spans = Spans.union(rows[repeated], offsets, offsets + depth)
+            found = {"depth": np.full_like(spans.rows, depth), "start": spans.starts, "end": spans.ends}
+            yield {**picked(batch, ["digest"], spans.rows), **found}
+
+
+def _segments(texts: Ragged, runs: Runs, depth: int) -> Columns:
+    """Each run's suffixes with their bytes through `depth`, or to the end of their text."""
+    counts = runs.ends - runs.starts
+    lengths = np.minimum(counts + depth - 1, texts.lengths[runs.rows] - runs.starts)
+    spelled = texts.excerpts(texts.bounds[runs.rows] + runs.starts, lengths)
+    return {"start": runs.starts, "anchor": runs.anchors, "suffixes": counts, "text": spelled.to_binary()}
+
+
+def _cut_segments(batch: pa.RecordBatch, depths: Depths, gram: int) -> Columns:
     texts = Ragged.from_bytes(batch["text"])
-    runs = shared_runs(batch, anchored_runs(texts, window, gram, hash_byte_windows))
-    return {**picked(batch, KEY, runs.rows), "copies": np.ones_like(runs.rows), **_segments(texts, runs, window)}
+    runs = shared_runs(batch, anchored_runs(texts, depths[0], gram, hash_byte_windows))
+    return {**picked(batch, KEY, runs.rows), "copies": np.ones_like(runs.rows), **_segments(texts, runs, depths[-1])}
 
 
-def _recut_segments(batch: pa.RecordBatch, window: int, gram: int) -> Columns:
+def _recut_segments(batch: pa.RecordBatch, depths: Depths, gram: int) -> Columns:
     texts = Ragged.from_bytes(batch["text"])
-    runs = anchored_runs(texts, window, gram, hash_byte_windows)
-    return {**picked(batch, ["parent", "copies"], runs.rows), **_segments(texts, runs, window)}
+    beginnings = texts.excerpts(texts.bounds[:-1], batch["suffixes"].to_numpy() + depths[0] - 1)
+    runs = anchored_runs(beginnings, depths[0], gram, hash_byte_windows)
+    return {**picked(batch, ["parent", "copies"], runs.rows), **_segments(texts, runs, depths[-1])}
 
 
-def _shared_segments(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, depths: Depths, gram: int) -> DataFrame:
     """The text of every run of windows that is not alone in its bucket."""
-    find_runs = partial(anchored_runs, window=window, gram=gram, hash_grams=hash_byte_windows)
+    find_runs = partial(anchored_runs, window=depths[0], gram=gram, hash_grams=hash_byte_windows)
     suspects = texts.join(shared_anchors(texts, find_runs, within_texts=True), "text_hash")
-    cut = partial(_cut_segments, window=window, gram=gram)
+    cut = partial(_cut_segments, depths=depths, gram=gram)
     return settle(map_texts(suspects, cut, f"{KEY_SCHEMA}, {_SEGMENT_SCHEMA}"))
 
 
-def _repeated_spans(segments: DataFrame, origin: Sequence[str], window: int, gram: int, max_bucket: int) -> DataFrame:
-    """`origin`, `start` and `end` of the repeated bytes in segments, counted within the text that they came from."""
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    distinct = settle(segments.groupBy("anchor", "text").agg(F.sum("copies").alias("copies")).select("*", digest))
-    crowded, crowded_count = settle_counted(
-        distinct.groupBy("anchor")
-        .agg(F.sum(F.length("text") - (window - 1)).alias("suffixes"))
-        .where((F.col("suffixes") > max_bucket) & F.lit(gram < window))
-    )
+def _repeated_spans(
+    segments: DataFrame, origin: Sequence[str], depths: Depths, gram: int, max_bucket: int
+) -> DataFrame:
+    """`origin`, `depth`, `start` and `end` of the repeated bytes in segments, within the text that they came from."""
+    digest, window = F.expr(_DIGEST), depths[0]
+    distinct = segments.groupBy("anchor", "suffixes", "text").agg(F.sum("copies").alias("copies"))
+    distinct = settle(distinct.select("*", digest))
+    sizes = distinct.groupBy("anchor").agg(F.sum("suffixes").alias("size"))
+    crowded, crowded_count = settle_counted(sizes.where((F.col("size") > max_bucket) & F.lit(gram < window)))
     crowded = broadcast_within_limit(crowded, crowded_count)
-    sortable = distinct.join(crowded, "anchor", "left_anti")
-    spans = map_groups(sortable, ["anchor"], partial(_sort_buckets, window=window), "digest binary, start int, end int")
+    sortable, schema = distinct.join(crowded, "anchor", "left_anti"), "digest binary, depth int, start int, end int"
+    spans = map_groups(sortable, ["anchor"], partial(_sort_buckets, depths=depths), schema)
     if crowded_count:
         longer_gram = window - (window - gram) // 4
         parents = distinct.join(crowded, "anchor", "left_semi").withColumnRenamed("digest", "parent")
-        recut = partial(_recut_segments, window=window, gram=longer_gram)
+        recut = partial(_recut_segments, depths=depths, gram=longer_gram)
         pieces = settle(map_texts(parents, recut, f"parent binary, {_SEGMENT_SCHEMA}"))
-        spans = spans.union(_repeated_spans(pieces, ["parent"], window, longer_gram, max_bucket))
-    occurrences = segments.select(*origin, F.col("start").alias("shift"), digest)
-    return occurrences.join(spans, "digest").selectExpr(*origin, "shift + start AS start", "shift + end AS end")
+        spans = spans.union(_repeated_spans(pieces, ["parent"], depths, longer_gram, max_bucket))
+    located = segments.select(*origin, F.col("start").alias("shift"), digest).join(spans, "digest")
+    return located.selectExpr(*origin, "depth", "shift + start AS start", "shift + end AS end")
 
 
 def _remove_spans(batch: pa.RecordBatch) -> Columns:
-    texts, spans = Ragged.from_bytes(batch["text"]), Spans.from_lists(batch["spans"])
-    kept = texts.without(spans.rows, texts.bounds[spans.rows] + spans.starts, spans.lengths)
-    return {"kept": kept.to_binary(), "n_bytes": texts.lengths, "removed_spans": spans.to_lists(len(batch))}
-
-
-def remove_repeated_bytes(docs: DataFrame, window: int = 400, max_bucket: int = 1_000_000) -> DataFrame:
+    texts = Ragged.from_bytes(batch["text"])
+    spans, reported = Spans.from_lists(batch["removed"]), Spans.from_lists(batch["reported"])
+    return {
+        "kept": texts.without(spans.rows, texts.bounds[spans.rows] + spans.starts, spans.lengths).to_binary(),
+        "n_bytes": texts.lengths,
+        "n_repeated": np.bincount(reported.rows, reported.lengths, len(batch)).astype(np.int64),
+        "removed_spans": spans.to_lists(len(batch)),
+    }
+
+
+def remove_repeated_bytes(
+    docs: DataFrame, window: int = 400, max_bucket: int = 1_000_000, report_window: int | None = None
+) -> DataFrame:
     """Remove each byte that lies in a string of `window` bytes which also starts anywhere else.
 
     All occurrences go, those within one document and those that overlap too. Strings are judged on the input and
@@ -139,18 +163,22 @@ def remove_repeated_bytes(docs: DataFrame, window: int = 400, max_bucket: int =
 
     Returns a row per row of `docs` (`doc_id`, `text`): `document`, a struct of the untouched row; `n_bytes`;
     `removed_spans`, the maximal removed byte ranges; and `kept`, the remaining bytes. Those are binary, as a cut
-    may fall inside a character.
+    may fall inside a character. `n_repeated` counts the bytes in repeated strings of `report_window` bytes. If that is
+    less than `window`, it shows the passages that are just too short to be removed.
 
-    A null text is empty. Ids play no part and may be null or repeated; a repeated row is a copy like any other.
+    A null text is empty, and a long one is taken whole. Ids play no part and may be null or repeated; a repeated row
+    is a copy like any other. An empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
-    gram = max(window // 3, 1)
-    segments = _shared_segments(with_key(docs, text_bytes()), window, gram)
-    spans = _repeated_spans(segments, KEY, window, gram, max_bucket)
-    by_document = settle(spans.groupBy(KEY).agg(F.expr("collect_set(struct(start, end)) AS spans")))
-
-    schema = f"n_bytes bigint, removed_spans {SPANS_TYPE}, kept binary"
-    outcome = text_function(_remove_spans, schema, text=text_bytes("document.text"), spans=F.col("spans"))
+    depths = sorted({report_window or window, window})
+    if depths[0] < 1 or depths[-1] != window:
+        raise ValueError("window must be at least 1, and report_window no longer")
+    gram = max(depths[0] // 3, 1)
+    segments = _shared_segments(with_key(docs, text_bytes()), depths, gram)
+    spans_at = {"removed": window, "reported": depths[0]}
+    lists = (f"collect_set(struct(start, end)) FILTER (WHERE depth = {n}) AS {name}" for name, n in spans_at.items())
+    by_document = settle(_repeated_spans(segments, KEY, depths, gram, max_bucket).groupBy(KEY).agg(*map(F.expr, lists)))
+
+    schema = f"n_bytes bigint, n_repeated bigint, removed_spans {SPANS_TYPE}, kept binary"
+    inputs = {"text": text_bytes("document.text"), **{name: F.col(name) for name in spans_at}}
     judged = keyed_documents(docs).join(by_document, KEY, "left")
-    return judged.select("document", outcome.alias("outcome")).select("document", "outcome.*")
+    return judged.withColumn("outcome", text_function(_remove_spans, schema, **inputs)).select("document", "outcome.*")

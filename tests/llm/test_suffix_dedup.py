@@ -1,10 +1,13 @@
+import hashlib
 import random
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from haulbook.llm.queries import FIFTY_WORDS_BYTES, repeated_bytes
 from haulbook.llm.suffix_dedup import remove_repeated_bytes, repeated_suffixes
 from tests.llm.corpora import edited, odd_docs, prose, table, unordered
 
@@ -23,8 +26,11 @@ def _by_brute_force(docs, window):
 
 def _assert_exact(spark, docs, window, **options):
     result = remove_repeated_bytes(table(spark, docs), window, **options)
-    found = result.selectExpr("document.doc_id", "n_bytes", "size(removed_spans)", "kept").collect()
+    found = result.selectExpr("document.doc_id", "n_bytes", "size(removed_spans)", "kept", "n_repeated").collect()
     assert unordered((*row[:3], bytes(row.kept)) for row in found) == unordered(_by_brute_force(docs, window))
+    reported = _by_brute_force(docs, options.get("report_window", window))
+    expected = ((doc_id, size - len(unrepeated)) for doc_id, size, _, unrepeated in reported)
+    assert unordered((row.doc_id, row.n_repeated) for row in found) == unordered(expected)
 
 
 @pytest.mark.parametrize("depth", [1, 7, 8, 9, 16, 21, 70])
@@ -54,8 +60,25 @@ def test_crowded_buckets_are_dealt_anew_without_changing_the_result(spark):
     dice = random.Random(2)
     motto = "the same few words on all of them"
     docs = [(n, f"{prose(dice, 6, 3)} {motto} {prose(dice, 6, 3)}") for n in range(300)]
-    _assert_exact(spark, docs, 48, max_bucket=40)
+    _assert_exact(spark, docs, 48, max_bucket=40, report_window=44)
+
+
+def test_every_column_of_the_query_on_sample_and_odd_documents(spark, sample_dir, tmp_path):
+    dice, sample = random.Random(3), pq.read_table(f"{sample_dir}/documents.parquet", columns=["doc_id", "text"])
+    passages = [prose(dice, 200)[:length] for length in (249, 250, 399, 400)]
+    docs = [*zip(*sample.to_pydict().values(), strict=True), *odd_docs(dice)]
+    docs += [(None, f"{edge}{passage}{edge}") for passage in passages for edge in "<["]
+    table(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+
+    by_window = zip(_by_brute_force(docs, 400), _by_brute_force(docs, FIFTY_WORDS_BYTES), strict=True)
+    expected = [
+        (doc_id, size, size - len(kept), span_count, hashlib.sha256(kept).hexdigest(), size - len(unrepeated))
+        for (doc_id, size, span_count, kept), (*_, unrepeated) in by_window
+    ]
+    result = repeated_bytes(spark, str(tmp_path)).drop("removed_spans")
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_repeated"]
+    assert unordered(result.collect()) == unordered(expected)
 
 
 def test_an_empty_table(spark):
-    assert remove_repeated_bytes(table(spark, [])).isEmpty()
+    assert remove_repeated_bytes(table(spark, []), report_window=FIFTY_WORDS_BYTES).isEmpty()
