@@ -19,7 +19,7 @@ import numpy as np
 _ASSIGNING_SLACK = 1e-12
 _SEEKING_SLACK = 1e-5
 
-_LEFT_ROWS, _RIGHT_ROWS = 512, 1024
+_LEFT_ROWS, _RIGHT_ROWS = 256, 2048
 # Once this share of all pairs is wanted, one matrix product is quicker than gathering them.
 _DENSE_SHARE = 1 / 64
 
@@ -40,7 +40,7 @@ def _dots(vectors: np.ndarray, lefts: np.ndarray, rights: np.ndarray, pairs: np.
     """The product of each pair, which is a place in `lefts` and one in `rights`."""
     if pairs.shape[1] > _DENSE_SHARE * len(lefts) * len(rights):
         return (vectors[lefts] @ vectors[rights].T)[pairs[0], pairs[1]]
-    return np.einsum("ij,ij->i", vectors[lefts[pairs[0]]], vectors[rights[pairs[1]]])
+    return np.einsum("ij,ij->i", vectors.take(lefts[pairs[0]], axis=0), vectors.take(rights[pairs[1]], axis=0))
 
 
 def _true_cells(flags: np.ndarray) -> np.ndarray:
@@ -51,26 +51,45 @@ def _true_cells(flags: np.ndarray) -> np.ndarray:
     return np.stack(np.divmod(8 * filled[bits >> 3] + (bits & 7), flags.shape[1]))
 
 
+def _boxes(
+    axes: np.ndarray, left: np.ndarray, right: np.ndarray, spare: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Halve `left` along one axis after another. Each part comes with the `right` points that can reach its box.
+
+    `spare` is what these have left of their budget after crossing the cuts so far.
+    """
+    if len(left) <= _LEFT_ROWS or not len(axes):
+        yield from ((left[first : first + _LEFT_ROWS], right) for first in range(0, len(left), _LEFT_ROWS))
+        return
+    lower, upper = np.array_split(left[np.argsort(axes[0][left])], 2)
+    beyond = axes[0][right] - axes[0][upper[0]]
+    for half, gaps in ((lower, np.maximum(beyond, 0)), (upper, np.minimum(beyond, 0))):
+        rest = spare - np.square(gaps)
+        reaching = np.flatnonzero(rest >= 0)
+        yield from _boxes(axes[1:], half, right[reaching], rest[reaching])
+
+
 def _range_join(
     points: np.ndarray, left: np.ndarray, right: np.ndarray | None, budget: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Portions of `left` and `right`, with the places in them of all pairs of points within a squared distance.
 
-    Both sides are swept along the last axis; without `right`, each point seeks only those after it. With two more
-    coordinates, one matrix product gives what is left of the budget: b - |x|^2 - |y|^2 + 2xy.
+    Without `right`, each point seeks those of `left` that follow it on the first axis. With two more coordinates, one
+    matrix product gives what is left of the budget: b - |x|^2 - |y|^2 + 2xy.
     """
-    sweep, squares, ones = points[:, -1], np.square(points).sum(axis=1), np.ones(len(points))
-    left = left[np.argsort(sweep[left])]
-    right = left if right is None else right[np.argsort(sweep[right])]
+    squares, ones, axes = np.square(points).sum(axis=1), np.ones(len(points)), np.ascontiguousarray(points.T)
     seekers = np.column_stack([2 * points, budget - squares, -ones]).astype(np.float32)
-    targets, swept = np.column_stack([points, ones, squares])[right].astype(np.float32), sweep[right]
-    for first in range(0, len(left), _LEFT_ROWS):
-        lefts = left[first : first + _LEFT_ROWS]
-        low, high = np.searchsorted(swept, [sweep[lefts[0]] - budget**0.5, sweep[lefts[-1]] + budget**0.5])
-        for start in range(first if right is left else low, high, _RIGHT_ROWS):
-            reached = slice(start, min(start + _RIGHT_ROWS, high))
-            pairs = _true_cells(seekers[lefts] @ targets[reached].T >= 0)
-            yield lefts, right[reached], pairs[:, first + pairs[0] < start + pairs[1]] if right is left else pairs
+    targets, ranks = np.column_stack([points, ones, squares]).astype(np.float32), np.argsort(np.argsort(axes[0]))
+    sought = left if right is None else right
+    for lefts, reaching in _boxes(axes, left, sought, np.full(len(sought), budget)):
+        if right is None:
+            reaching = reaching[ranks[reaching] > ranks[lefts].min()]
+        for first in range(0, len(reaching), _RIGHT_ROWS):
+            rights = reaching[first : first + _RIGHT_ROWS]
+            pairs = _true_cells(seekers[lefts] @ targets.take(rights, axis=0).T >= 0)
+            if right is None:
+                pairs = pairs[:, ranks[lefts[pairs[0]]] < ranks[rights[pairs[1]]]]
+            yield lefts, rights, pairs
 
 
 @dataclass(frozen=True)

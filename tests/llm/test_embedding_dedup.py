@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from haulbook.llm.embedding_dedup import near_duplicate_vectors
+from haulbook.llm.subspaces import Subspaces
 from tests.llm.corpora import lowest_reachable, table, unordered
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
@@ -50,5 +51,15 @@ def test_links_and_classes_are_those_of_comparing_all_pairs(spark, options):
     assert unordered(found) == unordered(_by_brute_force(rows, 0.9))
 
 
+@pytest.mark.parametrize("block_dimensions", [2, 4])
+def test_range_joins_that_prune_by_boxes_give_every_pair_once(block_dimensions):
+    vectors, rows = np.random.default_rng(2).normal(size=(3000, 8)).round(1) + 0.01, np.arange(3000)
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected, subspaces = np.argwhere(np.triu(units @ units.T >= 0.9, 1)), Subspaces(8, block_dimensions, 0.9, seed=0)
+    tiles = [(rows[:2000], None), (rows[:2000], rows[2000:]), (rows[2000:], None)]
+    found = np.concatenate([pairs for sides in tiles for pairs in subspaces.links(vectors, *sides)], axis=1)
+    assert sorted(np.sort(found.T).tolist()) == expected.tolist()
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(table(spark, [], EMBEDDINGS)).isEmpty()
