@@ -12,7 +12,7 @@ BATCH_ROWS = 256
 
 # Relative to a column's prior: how large its factors start, and Adagrad's first step for them.
 _INITIAL_FACTORS, _FACTOR_STEP = 0.05, 0.3
-# The first step for the bias and the weights, for rows of about unit length.
+# The first step for the bias and the weights.
 _WEIGHT_STEP = 4.0
 # A squared z-score that one in four billion unrelated pairs reaches. It takes as many rows to get there.
 _SIGNIFICANT = 40
@@ -111,7 +111,10 @@ class Training:
             self._step(rows.take(drawn), self._labels[drawn])
 
     def _step(self, batch: SparseRows, labels: np.ndarray) -> None:
-        """A column bears as much of its prior as the batch has of its rows."""
+        """A column bears as much of its prior as the batch has of its rows.
+
+        Steps shrink with the sum of a row's values, or thousands of columns that move alike would overshoot together.
+        """
         used, columns, counts = np.unique(batch.columns.values, return_inverse=True, return_counts=True)
         places, shares = ([0], used, used), counts / self._row_counts[used]
         parts = [parameter.take(own, axis=-1) for parameter, own in zip(self._parameters, places, strict=True)]
@@ -119,10 +122,11 @@ class Training:
         gradients = FactorizationMachine(*parts).gradients(batch, labels)
         sizes = (_WEIGHT_STEP, _WEIGHT_STEP, _FACTOR_STEP * self._factor_spreads[used])
         precisions = (0, shares / self._weight_spreads[used] ** 2, shares / self._factor_spreads[used] ** 2)
+        damping = max(_WEIGHT_STEP * batch.values.sum() / len(labels), 1)
         for kind, own in enumerate(places):
             history = self._squared_gradients[kind]
             history[..., own] = squares = history.take(own, axis=-1) + np.square(gradients[kind])
-            rates = sizes[kind] / np.sqrt(squares)
+            rates = sizes[kind] / damping / np.sqrt(squares)
             self._parameters[kind][..., own] = (parts[kind] - rates * gradients[kind]) / (1 + rates * precisions[kind])
 
 

@@ -42,6 +42,8 @@ _INTERACTION_SPREAD = 1.0
 # How many of all terms are expected to go with the label, before any is seen.
 _EXPECTED_TELLING_TERMS = 20
 _LEAST_RELEVANCE = 1e-4
+# The evidence from which a term is in the warm-up: its own share of toxic texts is twenty times likelier.
+_WARM_UP_EVIDENCE = 3
 _WARM_UP_STEPS, _EPOCHS = 750, 2
 
 
@@ -138,14 +140,10 @@ def _collect_features(sample: DataFrame) -> tuple[np.ndarray, SparseRows, np.nda
     return buckets, SparseRows(columns, joined("values", np.float16).values), table["toxic"].to_numpy()[order]
 
 
-def _relevance(text_counts: np.ndarray, toxic_counts: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The probability that each bucket truly goes with the label.
-
-    Its evidence is the log likelihood ratio of its own share of toxic texts to the general share.
-    """
+def _evidence(text_counts: np.ndarray, toxic_counts: np.ndarray, toxic_share: float) -> np.ndarray:
+    """For each bucket, the log likelihood ratio of its own share of toxic texts to the general share."""
     sides = ((toxic_counts, toxic_share), (text_counts - toxic_counts, 1 - toxic_share))
-    evidence = sum(counts * np.log(np.maximum(counts, 1) / (text_counts * share)) for counts, share in sides)
-    return logistic(evidence + np.log(_EXPECTED_TELLING_TERMS / (len(text_counts) + 1)))
+    return sum(counts * np.log(np.maximum(counts, 1) / (text_counts * share)) for counts, share in sides)
 
 
 def _column_totals(rows: SparseRows, terms: np.ndarray | float, column_count: int) -> np.ndarray:
@@ -175,9 +173,10 @@ def fit_toxicity(
     buckets, rows, toxic = _collect_features(_training_sample(docs, labels, max_training_rows))
     text_counts = _column_totals(rows, 1.0, len(buckets))
     toxic_counts = _column_totals(rows.take(np.flatnonzero(toxic)), 1.0, len(buckets))
-    relevance = _relevance(text_counts, toxic_counts, (toxic.sum() + 0.5) / (len(toxic) + 1))
+    evidence = _evidence(text_counts, toxic_counts, (toxic.sum() + 0.5) / (len(toxic) + 1))
+    relevance = logistic(evidence + np.log(_EXPECTED_TELLING_TERMS / (len(buckets) + 1)))
     training = Training(toxic, text_counts, _WEIGHT_SPREAD * np.sqrt(relevance + _LEAST_RELEVANCE), rank)
-    has_wide_prior = relevance > 10 * _LEAST_RELEVANCE
+    has_wide_prior = evidence > _WARM_UP_EVIDENCE
     training.run(rows.only(has_wide_prior), _WARM_UP_STEPS)
 
     drawn = np.flatnonzero(rows.columns.bounds[1:] <= pair_search_terms)[:pair_search_rows]
