@@ -40,18 +40,19 @@ _DIGEST = "unhex(sha2(text, 256)) || binary(string(suffixes)) AS digest"
 Depths = Sequence[int]
 
 
-def repeated_suffixes(
-    data: np.ndarray, positions: np.ndarray, buckets: np.ndarray, copies: np.ndarray, depth: int
-) -> np.ndarray:
-    """Whether the first `depth` bytes of each suffix `data[position:]` occur twice within its bucket.
+def equal_groups(
+    data: np.ndarray, positions: np.ndarray, groups: np.ndarray, known: int, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sort on from `known` bytes to `depth`, within ascending `groups` of suffixes `data[position:]`.
 
-    `buckets` ascend, and a suffix counts `copies` times. Each pass reads the next digit of the suffixes that
-    still have company, orders the groups in which that digit differs, and lets go of those left alone.
+    Returns the places in `positions` of those that still have company, and their new groups. Each pass reads their
+    next digit, orders the groups in which that digit differs, and lets go of the suffixes left alone.
     """
-    repeated = copies > 1
-    suffixes, positions, opens = np.arange(len(positions)), positions.copy(), opens_run(buckets)
-    width = min(max(_DIGIT_BYTES_PER_PASS // len(positions), _FIRST_DIGIT_BYTES), _LATER_DIGIT_BYTES)
-    for offset, end in pairwise([0, *range(_FIRST_DIGIT_BYTES, depth, width), depth]):
+    suffixes, positions, opens = np.arange(len(positions)), positions.copy(), opens_run(groups)
+    width = min(max(_DIGIT_BYTES_PER_PASS // (len(positions) + 1), _FIRST_DIGIT_BYTES), _LATER_DIGIT_BYTES)
+    for offset, end in pairwise([known, *range(known + width if known else _FIRST_DIGIT_BYTES, depth, width), depth]):
+        if not len(suffixes):
+            break
         kind = np.dtype(">u8" if end - offset == 8 else f"S{end - offset}")
         digits = np.ndarray(len(data) - end + 1, kind, data, offset, strides=(1,))[positions]
         splits = opens_run(digits) & ~opens
@@ -66,24 +67,35 @@ def repeated_suffixes(
         alone = opens & np.roll(opens, -1)
         if alone.any():
             suffixes, positions, opens = suffixes[~alone], positions[~alone], opens[~alone]
-    repeated[suffixes] = True
-    return repeated
+    return suffixes, np.cumsum(opens)
+
+
+def repeated_suffixes(
+    data: np.ndarray, positions: np.ndarray, ends: np.ndarray, buckets: np.ndarray, copies: np.ndarray, depths: Depths
+) -> Iterator[np.ndarray]:
+    """For each depth, whether each suffix `data[position:end]` has that many bytes and they occur twice in its bucket.
+
+    `buckets` ascend, and a suffix counts `copies` times. Each depth carries on from the groups of the one before.
+    """
+    suffixes, groups = np.arange(len(positions)), buckets
+    for known, depth in pairwise([0, *depths]):
+        is_long_enough = positions + depth <= ends
+        going_on = is_long_enough[suffixes]
+        together, groups = equal_groups(data, positions[suffixes[going_on]], groups[going_on], known, depth)
+        suffixes, repeated = suffixes[going_on][together], is_long_enough & (copies > 1)
+        repeated[suffixes] = True
+        yield repeated
 
 
 def _sort_buckets(batch: pa.RecordBatch, bounds: np.ndarray, depths: Depths) -> Iterator[Columns]:
-    """The bytes of each distinct segment that its repeated windows cover. Only what repeats is sorted deeper."""
+    """The bytes of each distinct segment that its repeated windows cover."""
     segments = Ragged.from_bytes(batch["text"])
     counts, anchors, copies = (batch[name].to_numpy() for name in ("suffixes", "anchor", "copies"))
     for first_bucket, end_bucket in portions(np.add.reduceat(counts, bounds[:-1]), _SUFFIXES_PER_SORT):
         own = np.arange(bounds[first_bucket], bounds[end_bucket])
         rows, positions = np.repeat(own, counts[own]), spread(segments.bounds[own], counts[own])
-        repeated = np.ones(len(rows), bool)
-        for depth in depths:
-            going_on = repeated & (positions + depth <= segments.bounds[1:][rows])
-            rows, positions = rows[going_on], positions[going_on]
-            if not len(rows):
-                break
-            repeated = repeated_suffixes(segments.values, positions, anchors[rows], copies[rows], depth)
+        suffixes = (positions, segments.bounds[1:][rows], anchors[rows], copies[rows])
+        for depth, repeated in zip(depths, repeated_suffixes(segments.values, *suffixes, depths), strict=True):
             offsets = (positions - segments.bounds[rows])[repeated]
             spans = Spans.union(rows[repeated], offsets, offsets + depth)
             found = {"depth": np.full_like(spans.rows, depth), "start": spans.starts, "end": spans.ends}

@@ -41,7 +41,9 @@ def test_the_radix_sort_leaves_together_exactly_the_suffixes_that_agree_through_
     windows = [(buckets[start], data[start : start + depth].tobytes()) for start in positions]
     counts = Counter(windows)
     expected = [counts[window] > 1 or count > 1 for window, count in zip(windows, copies, strict=True)]
-    assert repeated_suffixes(data, positions, buckets, copies, depth).tolist() == expected
+    for depths in ([depth], sorted({(depth + 1) // 2, depth})):
+        *_, repeated = repeated_suffixes(data, positions, np.full_like(positions, len(data)), buckets, copies, depths)
+        assert repeated.tolist() == expected
 
 
 def test_odd_rows_copies_and_repeats_just_at_the_limit(spark):
