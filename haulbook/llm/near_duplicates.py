@@ -39,8 +39,9 @@ from haulbook.operators.joins import broadcast_within_limit
 _SHINGLES_PER_SLOT = 500
 _TEXT_BYTES_PER_CALL = 1 << 21
 _INCIDENCE_COLUMNS = 1024
-# Up to this many blocks' worth of strays visit every block, which moves each text at most twice as many times.
-_FEW_PARTIES = 2
+# Up to this many blocks' worth of strays simply visit every block. That moves the texts twice for each, while the
+# filters shuffle about as many bytes as moving them nine times.
+_FEW_PARTIES = 4
 _MEMBER = ["set_id", "neighbourhood"]
 
 

@@ -4,6 +4,7 @@ from itertools import combinations, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
+import pytest
 
 from haulbook.llm import near_duplicates, prefix_filter
 from haulbook.llm.chosen_path import Forest, minwise_signatures, neighbourhoods
@@ -44,7 +45,8 @@ def test_odd_rows_chains_and_pairs_on_both_sides_of_the_threshold(spark):
     _assert_exact(spark, [*odd_docs(dice), *enumerate(texts)], Forest(0.85))
 
 
-def test_crowds_that_fill_many_nodes_and_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("block_size", [12, 80], ids=["many strays are filtered", "few strays visit"])
+def test_crowds_that_fill_many_nodes_and_blocks(spark, monkeypatch, block_size):
     monkeypatch.setattr(prefix_filter, "_TILE_SIDE", 8)
     dice = random.Random(2)
     original, passage = prose(dice, 100), prose(dice, 60)
@@ -53,7 +55,7 @@ def test_crowds_that_fill_many_nodes_and_blocks(spark, monkeypatch):
     quoting = [f"{passage} {prose(dice, dice.randrange(3, 40))}" for _ in range(80)]
     texts = [*close, *far, *(edited(dice, text, 1) for text in far), *quoting]
     dice.shuffle(texts)
-    _assert_exact(spark, list(enumerate(texts)), Forest(0.85, leaf_size=4), block_size=12)
+    _assert_exact(spark, list(enumerate(texts)), Forest(0.85, leaf_size=4), block_size=block_size)
 
 
 def test_pages_from_one_template_move_a_few_times_each_and_lose_no_link(spark, monkeypatch):
