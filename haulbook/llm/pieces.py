@@ -6,10 +6,9 @@ find them all, some twenty times faster than matching piece after piece.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from haulbook.llm.ragged import Ragged, opens_run
 
@@ -17,24 +16,26 @@ from haulbook.llm.ragged import Ragged, opens_run
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 
-_KINDS = regex.compile(r"(\p{L})|(\p{N})|(?P<space>\s)|(.)")
-_SPACE = _KINDS.groupindex["space"]
+_LETTER, _DIGIT, _SPACE, _OTHER = np.arange(4, dtype=np.uint8)
+# The information separators, which Arrow counts as white space and Unicode does not.
+_SEPARATORS = list(b"\x1c\x1d\x1e\x1f")
 
 
-@cache
-def _kind_of(code_point: int) -> int:
-    return _KINDS.match(chr(code_point)).lastindex
+def _kinds_of(characters: pa.Array) -> np.ndarray:
+    """Arrow's character tables are those of Unicode 16, by which other readers of rank files cut texts too."""
+    tests = (pc.utf8_is_alpha, pc.utf8_is_numeric, pc.utf8_is_space)
+    return np.select([test(characters).to_numpy(False) for test in tests], [_LETTER, _DIGIT, _SPACE], _OTHER)
 
 
-_ASCII_KINDS = np.array([_kind_of(byte % 128) for byte in range(256)], np.uint8)
+_ASCII_KINDS = _kinds_of(pa.array(chr(byte % 128) for byte in range(256)))
+_ASCII_KINDS[_SEPARATORS] = _OTHER
 
 
 def _kinds(data: np.ndarray) -> np.ndarray:
     """For each byte of valid UTF-8, the kind of the character that it is part of."""
     kinds, wide = _ASCII_KINDS.take(data), np.flatnonzero(data >= 0x80)
-    code_points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
-    distinct, which = np.unique(code_points, return_inverse=True)
-    kinds[wide] = np.array([*map(_kind_of, distinct.tolist())], np.uint8)[which][np.cumsum(data[wide] >= 0xC0) - 1]
+    characters = Ragged(data[wide], np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide)))
+    kinds[wide] = np.repeat(_kinds_of(characters.to_binary().view(pa.string())), characters.lengths)
     return kinds
 
 
