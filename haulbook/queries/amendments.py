@@ -12,6 +12,7 @@ from haulbook.operators.changes import judge_changes
 from haulbook.operators.production import REPORT_KEY
 from haulbook.plans import amendments, cleaning, closing, event_writes, logs, periods
 from haulbook.queries import sql_parts as sql
+from haulbook.queries.change_sql import CHANGED_EVENTS, SETTLED_CHANGES, event_versions
 from haulbook.queries.common import BATCH_USER, SNAPSHOT_TIME, open_snapshot, working_copy
 from haulbook.sources.schemas import EVENT_CHANGE, EXTRACTION_EVENT, FORECAST_7DAY, PRODUCTION_DAILY
 from haulbook.sources.warehouse import WarehouseView
@@ -23,6 +24,11 @@ def change_statement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_changes(snapshot.read(EVENT_CHANGE), snapshot.read).outcomes()
 
 
+STATEMENT_OUTCOMES_SQL = f"""
+SELECT statement_id, outcome, count(*) FILTER (took_effect) AS rows_changed FROM {SETTLED_CHANGES} GROUP BY ALL
+"""
+
+
 def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the change feed, and read the event table back."""
     snapshot, warehouse = working_copy(spark, data_dir)
@@ -30,6 +36,9 @@ def apply_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(EXTRACTION_EVENT).drop("recorded_at")
 
 
+CHANGED_EVENTS_SQL = f"SELECT * EXCLUDE (recorded_at) FROM {CHANGED_EVENTS}"
+
+
 def reports_after_changes(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Each day's reported tonnage before and after the change feed is applied."""
     snapshot, warehouse = working_copy(spark, data_dir)
@@ -40,6 +49,13 @@ def reports_after_changes(spark: SparkSession, data_dir: str, as_of: datetime =
     return before.join(after, REPORT_KEY, "full")
 
 
+REPORTS_AFTER_CHANGES_SQL = f"""
+SELECT report_date, site_id, earlier.total_tonnes AS tonnes_before, later.total_tonnes AS tonnes_after
+FROM {sql.daily_report()} earlier FULL JOIN {sql.daily_report(CHANGED_EVENTS)} later USING (report_date, site_id)
+WHERE report_date <= '2025-06-28'
+"""
+
+
 def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every event under the change feed, and read them back."""
     snapshot, warehouse = working_copy(spark, data_dir)
@@ -47,6 +63,12 @@ def event_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(amendments.EVENT_HISTORY)
 
 
+EVENT_VERSIONS_SQL = f"""
+SELECT event_id, version_no, valid_from, valid_to, site_id, event_time, quantity_tonnes
+FROM {event_versions(SETTLED_CHANGES)}
+"""
+
+
 def audit_event_writes(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Write events by load file, correction, statement and request, and read their one audit trail."""
     snapshot, warehouse = working_copy(spark, data_dir)
@@ -88,6 +110,23 @@ def reconcile_anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(amendments.ANOMALY_REVIEW)
 
 
+def _verdicts_sql(events: str) -> str:
+    return f"""(
+    SELECT event_id, site_id, {sql.DEVIATION_PCT} AS deviation, {sql.IS_ANOMALOUS} AS flagged
+    FROM {sql.scored_on_arrival(events=events)})"""
+
+
+ANOMALY_REVIEW_SQL = f"""
+WITH changed AS MATERIALIZED {CHANGED_EVENTS}
+SELECT event_id, coalesce(later.site_id, earlier.site_id) AS site_id,
+       CASE WHEN later.flagged AND earlier.flagged THEN 'confirmed' WHEN later.flagged THEN 'new'
+            WHEN NOT later.flagged THEN 'cleared' ELSE 'orphaned' END AS outcome,
+       earlier.deviation AS deviation_before, later.deviation AS deviation_after
+FROM {_verdicts_sql("extraction_event")} earlier FULL JOIN {_verdicts_sql("changed")} later USING (event_id)
+WHERE earlier.flagged OR later.flagged
+"""
+
+
 def _tonnages(view: WarehouseView, name: str) -> DataFrame:
     reports = ["'report' AS kind", "report_date AS for_date", "site_id", f"total_tonnes AS {name}"]
     forecasts = ["'forecast'", "forecast_date", "site_id", "predicted_tonnes"]

@@ -45,11 +45,11 @@ def weighted_mean(totals: str, by: str = "site_id", length: str = "14") -> str:
     GROUP BY {by})"""
 
 
-def scored_on_arrival(clock: str = "recorded_at") -> str:
+def scored_on_arrival(clock: str = "recorded_at", events: str = "extraction_event") -> str:
     """A subquery: every event with the sum `s` and count `n` of its baseline at the time `clock`."""
     return f"""(
     SELECT e.*, sum(b.quantity_tonnes) AS s, count(b.quantity_tonnes) AS n
-    FROM extraction_event e LEFT JOIN extraction_event b
+    FROM {events} e LEFT JOIN {events} b
       ON b.site_id = e.site_id AND b.{clock} <= e.{clock} AND (b.{clock} < e.{clock} OR b.event_id <= e.event_id)
      AND b.event_time >= CAST(e.{clock} AS DATE) - 7
     GROUP BY ALL)"""

@@ -16,6 +16,7 @@ from haulbook.plans.closing import rebuild_reports
 from haulbook.plans.intake import REQUESTS
 from haulbook.plans.live import CALL_VERDICT
 from haulbook.queries import sql_parts as sql
+from haulbook.queries.change_sql import CHANGE_STEPS, CHANGED_EVENTS, event_versions, settled
 from haulbook.queries.common import SNAPSHOT_TIME, working_copy
 from haulbook.sources.schemas import (
     ALERT_REQUEST,
@@ -95,6 +96,12 @@ def stream_event_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NAMED_EVENTS_SQL = f"""
+SELECT event_id, recorded_at IS NOT NULL AS present, site_id, event_time, quantity_tonnes
+FROM (SELECT DISTINCT event_id FROM event_change WHERE event_id IS NOT NULL) LEFT JOIN {CHANGED_EVENTS} USING (event_id)
+"""
+
+
 def stream_live_store(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Run requests, change statements and assays through one warehouse in order of time, and read back each verdict.
 
@@ -108,6 +115,46 @@ def stream_live_store(spark: SparkSession, data_dir: str, as_of: datetime = SNAP
     return warehouse.read(CALL_VERDICT)
 
 
+CALL_VERDICTS_SQL = f"""
+WITH calls AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY call_time NULLS LAST, source, source_id) AS call_no
+    FROM (SELECT 'change' AS source, statement_id AS source_id, call_time FROM {CHANGE_STEPS}
+          UNION SELECT 'request', request_id, submitted_at FROM extraction_request
+          UNION SELECT 'sample', delivery_id, received_time FROM sample_delivery)),
+deliveries AS (FROM {sql.JUDGED_DELIVERIES} JOIN calls ON source = 'sample' AND source_id = delivery_id),
+requests AS (
+    SELECT call_no, call_time, outcome, site_id, event_time, quantity_tonnes
+    FROM {sql.SCORED_REQUESTS} JOIN calls ON source = 'request' AND source_id = request_id),
+contenders AS (
+    SELECT s.*, call_no FROM {CHANGE_STEPS} s JOIN calls ON source = 'change' AND source_id = statement_id
+    UNION ALL BY NAME
+    SELECT call_no, event_id, 'ASSAY' AS kind, outcome IN ('accepted', 'unknown_event') AS allowed FROM deliveries),
+fates AS MATERIALIZED {settled("contenders")},
+loads AS (
+    SELECT call_no, ended_by, site_id, event_time, quantity_tonnes FROM {event_versions("fates")}
+    UNION ALL
+    SELECT call_no, NULL, site_id, event_time, quantity_tonnes FROM requests WHERE outcome = 'accepted'),
+baselines AS (
+    SELECT r.*, sum(b.quantity_tonnes) AS s, count(b.quantity_tonnes) AS n
+    FROM requests r LEFT JOIN loads b
+      ON b.site_id = r.site_id AND b.event_time >= CAST(r.call_time AS DATE) - 7
+     AND (b.call_no > r.call_no OR b.ended_by < r.call_no) IS NOT TRUE
+    GROUP BY ALL),
+verdicts AS (
+    SELECT call_no, outcome, CAST(outcome = 'accepted' AS BIGINT) AS rows_changed,
+           {sql.DEVIATION_PCT} AS deviation_pct, {sql.IS_ANOMALOUS} AS anomalous
+    FROM baselines
+    UNION ALL
+    SELECT call_no, outcome, count(*) FILTER (took_effect), NULL, NULL
+    FROM fates WHERE statement_id IS NOT NULL GROUP BY call_no, outcome
+    UNION ALL
+    SELECT call_no, CASE WHEN took_effect THEN 'accepted' WHEN allowed THEN 'unknown_event' ELSE d.outcome END,
+           CAST(took_effect AS BIGINT), NULL, NULL
+    FROM deliveries d JOIN fates USING (call_no))
+SELECT * EXCLUDE (call_no) FROM calls JOIN verdicts USING (call_no)
+"""
+
+
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the manual alerts as they are raised, and read the anomaly log back."""
     snapshot, warehouse = working_copy(spark, data_dir)

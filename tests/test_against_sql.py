@@ -40,6 +40,11 @@ STATED_IN_SQL = {
     recording.record_samples: recording.DELIVERY_OUTCOMES_SQL,
     recording.refresh_avg_grade: recording.REFRESHED_GRADES_SQL,
     recording.assign_ids: recording.NEW_EVENT_IDS_SQL,
+    amendments.change_statement_outcomes: amendments.STATEMENT_OUTCOMES_SQL,
+    amendments.apply_event_changes: amendments.CHANGED_EVENTS_SQL,
+    amendments.reports_after_changes: amendments.REPORTS_AFTER_CHANGES_SQL,
+    amendments.event_version_history: amendments.EVENT_VERSIONS_SQL,
+    amendments.reconcile_anomaly_log: amendments.ANOMALY_REVIEW_SQL,
     amendments.update_matching: amendments.CORRECTED_EVENTS_SQL,
     amendments.merge_double_entries: amendments.MERGED_DOUBLE_ENTRIES_SQL,
     logs.site_7day_avg: logs.SITE_7DAY_AVG_SQL,
@@ -86,6 +91,8 @@ STATED_IN_SQL = {
     streams.stream_ingest: streams.ACCEPTED_REQUESTS_SQL,
     streams.stream_anomalies: streams.ARRIVAL_ANOMALIES_SQL,
     streams.stream_grade_refresh: streams.REGRADED_HISTORY_SQL,
+    streams.stream_event_changes: streams.NAMED_EVENTS_SQL,
+    streams.stream_live_store: streams.CALL_VERDICTS_SQL,
     streams.stream_alerts: streams.ALERT_LOG_SQL,
     streams.stream_audit_log: streams.AUDIT_LOG_SQL,
     streams.stream_daily_report: streams.DAILY_REPORT_SQL,

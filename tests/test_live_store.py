@@ -34,7 +34,7 @@ from tests.support.builders import (
     write_snapshot,
 )
 from tests.support.calls_by_hand import LiveStore, calls_in_order
-from tests.support.compare import assert_same_rows, plain_rows, read_records, run_typed, sorted_rows
+from tests.support.compare import assert_same_rows, duckdb_over, plain_rows, read_records, run_typed, sorted_rows
 
 FRIDAY = date(2025, 6, 27)
 FIRST_EVENT_ID = 2**60
@@ -79,6 +79,13 @@ def _assert_totals_are_kept(view):
         assert_same_rows(view.read(totals.table).where(f"{count} != 0"), recounted.collect())
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_the_sql_of_the_verdicts_untangles_calls_as_playing_them_does(tmp_path, seed):
+    folder = write_snapshot(tmp_path / "tangle", _tangle(seed))
+    expected = LiveStore(read_records(folder), FRIDAY, FIRST_EVENT_ID).verdicts
+    assert sorted(duckdb_over(folder).sql(streams.CALL_VERDICTS_SQL).fetchall()) == sorted(map(tuple, expected))
+
+
 def test_the_verdicts_of_the_streamed_calls(spark, awkward_dir):
     expected = LiveStore(read_records(awkward_dir), FRIDAY, FIRST_EVENT_ID).verdicts
     assert_same_rows(run_typed(streams.stream_live_store, spark, awkward_dir), expected)
