@@ -58,7 +58,7 @@ class RunningTotals:
             self.carry_over(tx)
             return moved
         if self.is_current(tx):
-            tx.rewrite(self.table, lambda stored: self._summed(stored.unionByName(moved.rows)), moved.days)
+            tx.rewrite_months(self.table, lambda stored: self._summed(stored.unionByName(moved.rows)), moved.months)
         before = self.read(tx, moved.days).join(moved.lookup, key, "left_semi")
         return moved._replace(rows=self._summed(before.unionByName(moved.rows)))
 

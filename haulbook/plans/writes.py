@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,12 @@ from haulbook.sources.warehouse import Transaction
 
 
 class DatedRows(NamedTuple):
-    """Computed rows with the span of their dates, which is None if there are no rows."""
+    """Computed rows with the span of their dates, which is None if there are no rows, and the months they lie in."""
 
     rows: DataFrame
     row_count: int
     days: DayRange | None
+    months: list[date]
 
     @property
     def lookup(self) -> DataFrame:
@@ -32,15 +34,18 @@ class DatedRows(NamedTuple):
 def pin_dated(rows: DataFrame, column: str) -> DatedRows:
     """Compute `rows` and learn in the same pass which days a write of them has to touch."""
     day = f"CAST({column} AS DATE)"
-    rows, seen = pin_observed(rows, row_count="count(*)", first_day=f"min({day})", last_day=f"max({day})")
+    extent = {"first_day": f"min({day})", "last_day": f"max({day})", "months": f"collect_set(trunc({day}, 'month'))"}
+    rows, seen = pin_observed(rows, row_count="count(*)", **extent)
     days = DayRange(seen["first_day"], seen["last_day"]) if seen["first_day"] else None
-    return DatedRows(rows, seen["row_count"], days)
+    return DatedRows(rows, seen["row_count"], days, seen["months"])
 
 
 def upsert(tx: Transaction, table: Table, changed: DatedRows) -> None:
     """Insert or replace rows of a dated summary table by their key, rewriting only the months concerned."""
     if changed.days:
-        tx.rewrite(table, lambda rows: replace_matching(rows, changed.rows, table.key, changed.lookup), changed.days)
+        tx.rewrite_months(
+            table, lambda rows: replace_matching(rows, changed.rows, table.key, changed.lookup), changed.months
+        )
 
 
 def append_numbered(
