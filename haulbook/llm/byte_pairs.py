@@ -30,8 +30,10 @@ from haulbook.llm.tasks import Columns, text_function
 
 _ID = np.dtype("<u4")
 _CACHED_PIECES, _LONGEST_CACHED_PIECE = 600_000, 32
-# A piece ends in the middle of a seam, whatever stands further left or right.
-_NEXT_SEAM, _PREVIOUS_SEAM = regex.compile(rb"[A-Za-z] "), regex.compile(rb"(?r)[A-Za-z] ")
+# A piece ends in the middle of a seam, whatever stands further left or right. A seam is a byte that no white space ends
+# with in UTF-8, and then ASCII white space.
+_SEAM = rb"[^\t-\r \x80-\x8a\x9f\xa0\xa8\xa9\xaf][\t-\r ]"
+_NEXT_SEAM, _PREVIOUS_SEAM = regex.compile(_SEAM), regex.compile(_SEAM, regex.REVERSE)
 
 
 @dataclass(frozen=True)
