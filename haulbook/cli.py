@@ -45,6 +45,8 @@ STREAM_JOBS = {
     "stream-report": (production.stream_daily_report, [schemas.EXTRACTION_EVENT, schemas.LAB_SAMPLE]),
     "stream-forecast": (production.stream_forecast_refresh, [schemas.EXTRACTION_EVENT]),
 }
+# Those whose state can begin with the stored history.
+SEEDED_STREAMS = ("stream-anomalies", "stream-report", "stream-forecast")
 
 _DECLARED_TABLES = {table.name: table for table in (*schemas.RECORD_TABLES, *schemas.DERIVED_TABLES)}
 
@@ -162,7 +164,8 @@ def _run_feed_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _run_stream_job(warehouse: Warehouse, args: argparse.Namespace) -> None:
     job, tables = STREAM_JOBS[args.name]
     streams = [read_inbox(warehouse.spark, getattr(args, table.name), table, args.files_per_batch) for table in tables]
-    job(warehouse, *streams, every=args.every).wait()
+    seeding = {"from_stored": args.from_stored} if args.name in SEEDED_STREAMS else {}
+    job(warehouse, *streams, every=args.every, **seeding).wait()
 
 
 def _stream_live(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -224,6 +227,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (job, tables) in STREAM_JOBS.items():
         options = with_inboxes(add(name, _run_stream_job, job), tables)
         options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="the most files in a batch")
+        if name in SEEDED_STREAMS:
+            options.add_argument("--from-stored", action="store_true", help="the inboxes carry on the stored history")
     live = with_inboxes(add("stream-live", _stream_live, feeds.stream_live_store), schemas.CALL_FEEDS)
     live.add_argument("--first-event-id", type=int, help="the lowest id to give a request's event")
     return parser

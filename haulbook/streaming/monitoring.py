@@ -17,7 +17,7 @@ from haulbook.sources.schemas import ANOMALY_LOG, COUNT, ID, TIME
 from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.runner import RunningJob, on_each_batch
+from haulbook.streaming.runner import RunningJob, on_each_batch, seed
 
 CARRIED_LOADS = RunningTotals(replace(LOAD_TOTALS.table, name="baseline_state"))
 
@@ -48,13 +48,18 @@ def _flag_loads(tx: Transaction, events: DataFrame) -> None:
     tx.append(FLAGGED_LOAD, append_numbered(tx, ANOMALY_LOG, found, ["log_time", "event_id"]).rows)
 
 
-def stream_anomalies(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> RunningJob:
+def stream_anomalies(
+    warehouse: Warehouse, events: DataFrame, every: str | None = None, from_stored: bool = False
+) -> RunningJob:
     """Judge each load against its site's running baseline; add the unusual ones to `anomaly_log` and `flagged_load`.
 
-    This is for events that were recorded elsewhere, as `stream_ingest` judges its own. Baselines hold what
-    this stream has carried. Their state is a table of totals per site and day, because state kept per
-    site inside the stream would send all loads of the busiest site through a single task.
+    This is for events that were recorded elsewhere, as `stream_ingest` judges its own. Baselines hold what this
+    stream has carried and, with `from_stored`, the events that were stored at its first start, which it does not
+    judge. Their state is a table of totals per site and day, because state kept per site inside the stream would
+    send all loads of the busiest site through a single task.
     """
+    if from_stored:
+        seed(warehouse, CARRIED_LOADS.table, CARRIED_LOADS.post, LOAD_TOTALS.read)
     return on_each_batch(events, warehouse, "anomalies", _flag_loads, every)
 
 

@@ -1,7 +1,7 @@
 """The daily report and the forecast, kept current from streams.
 
-These jobs know only the events that their streams have carried, so the streams must start with the
-whole history. They take the place of the batch jobs that write the same two tables.
+These jobs take the place of the batch jobs that write the same two tables, and so need the whole history. Either their
+streams begin with it, or `from_stored` takes it from the warehouse at the first start and the streams bring the rest.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ from haulbook.operators.production import REPORT_KEY, as_report, day_sums, reass
 from haulbook.plans.records import GRADE_TOTALS
 from haulbook.plans.totals import RunningTotals
 from haulbook.plans.writes import upsert
-from haulbook.sources.schemas import DAY, FORECAST_7DAY, ID, LAB_SAMPLE, PRODUCTION_DAILY, TIME
+from haulbook.sources.schemas import DAY, EXTRACTION_EVENT, FORECAST_7DAY, ID, LAB_SAMPLE, PRODUCTION_DAILY, TIME
 from haulbook.sources.scratch import pin
 from haulbook.sources.tables import Field, Table
 from haulbook.sources.warehouse import Transaction, Warehouse
-from haulbook.streaming.runner import RunningJob, on_each_batch
+from haulbook.streaming.runner import RunningJob, on_each_batch, seed
 
 Clock = Callable[[], datetime]
 
@@ -63,6 +63,10 @@ FORECAST_BASIS = RunningTotals(
 )
 
 
+def _arrivals(events: DataFrame, samples: DataFrame) -> DataFrame:
+    return events.unionByName(samples, allowMissingColumns=True).select(REPORT_ARRIVAL.columns)
+
+
 def _update_report(tx: Transaction, arrivals: DataFrame, clock: Clock) -> None:
     """Add what the batch's events contribute now, less what they did before, so no day is ever summed again."""
     tx.append(REPORT_ARRIVAL, arrivals)
@@ -76,7 +80,12 @@ def _update_report(tx: Transaction, arrivals: DataFrame, clock: Clock) -> None:
 
 
 def stream_daily_report(
-    warehouse: Warehouse, events: DataFrame, samples: DataFrame, every: str | None = None, clock: Clock = datetime.now
+    warehouse: Warehouse,
+    events: DataFrame,
+    samples: DataFrame,
+    every: str | None = None,
+    clock: Clock = datetime.now,
+    from_stored: bool = False,
 ) -> RunningJob:
     """Keep `production_daily` current from a stream of events and one of samples, whichever comes first.
 
@@ -84,8 +93,10 @@ def stream_daily_report(
     executor state. The two streams meet in a Parquet table instead, which is sorted by event id so that a
     batch reads only the ranges that it names.
     """
-    arrivals = events.unionByName(samples, allowMissingColumns=True).select(REPORT_ARRIVAL.columns)
-    return on_each_batch(arrivals, warehouse, "daily_report", partial(_update_report, clock=clock), every)
+    update = partial(_update_report, clock=clock)
+    if from_stored:
+        seed(warehouse, REPORT_ARRIVAL, update, lambda tx: _arrivals(tx.read(EXTRACTION_EVENT), tx.read(LAB_SAMPLE)))
+    return on_each_batch(_arrivals(events, samples), warehouse, "daily_report", update, every)
 
 
 def _update_forecasts(tx: Transaction, events: DataFrame, clock: Clock) -> None:
@@ -101,10 +112,17 @@ def _update_forecasts(tx: Transaction, events: DataFrame, clock: Clock) -> None:
 
 
 def stream_forecast_refresh(
-    warehouse: Warehouse, events: DataFrame, every: str | None = None, clock: Clock = datetime.now
+    warehouse: Warehouse,
+    events: DataFrame,
+    every: str | None = None,
+    clock: Clock = datetime.now,
+    from_stored: bool = False,
 ) -> RunningJob:
     """Forecast a site afresh, from its completed days, whenever new or late events change its totals.
 
     An event counts with the samples that are stored when it arrives; a batch looks up only its own.
     """
-    return on_each_batch(events, warehouse, "forecast_refresh", partial(_update_forecasts, clock=clock), every)
+    update = partial(_update_forecasts, clock=clock)
+    if from_stored:
+        seed(warehouse, FORECAST_BASIS.table, update, lambda tx: tx.read(EXTRACTION_EVENT))
+    return on_each_batch(events, warehouse, "forecast_refresh", update, every)

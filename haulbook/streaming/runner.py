@@ -52,6 +52,16 @@ class RunningJob:
         self.wait()
 
 
+def seed(warehouse: Warehouse, state: Table, job: BatchJob, history: Callable[[Transaction], DataFrame]) -> None:
+    """Let `job` take in stored rows as if they were a stream's first batch, unless it has written its `state` before.
+
+    So a restart takes nothing in twice, and a stream that has already carried rows is left as it is.
+    """
+    with warehouse.transaction() as tx:
+        if not tx.written_in(state):
+            job(tx, history(tx))
+
+
 def on_each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, job: BatchJob, every: str | None = None, mode: str = "append"
 ) -> RunningJob:
