@@ -89,3 +89,18 @@ def test_named_ids_pick_the_same_rows_however_they_travel(spark, broadcast_rows)
 def test_the_ranges_of_named_ids_leave_out_the_wide_gaps(spark):
     named = NamedIds.of(spark.range(300).selectExpr("id % 3 * 1000000 + id DIV 3 AS event_id"), "event_id")
     assert named.ranges == [(start, start + 99) for start in (0, 1_000_000, 2_000_000)]
+
+
+@pytest.fixture
+def large_feed(spark, warehouse, tmp_path):
+    """Changes to a stocked warehouse that name more events and statements than may be broadcast."""
+    stock(warehouse, tmp_path, [event(number, 100) for number in range(20)], [sample(n, n, 1) for n in range(5, 15)])
+    with settings(spark, {BROADCAST_ROWS.setting: 3}):
+        yield frame(spark, schemas.EVENT_CHANGE, [change(n, n, "UPDATE" if n % 2 else "DELETE", n) for n in range(10)])
+
+
+def test_corrections_too_many_to_broadcast_do_not_shuffle_the_events_by_id(warehouse, large_feed, plans_of):
+    plans = plans_of(amendments.correct_events, large_feed, "feed", SATURDAY, "clerk")
+    assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
+    stored = sorted_rows(warehouse.read(schemas.EXTRACTION_EVENT), "event_id", "quantity_tonnes")
+    assert stored == [(n, 50 if n in range(1, 10, 2) else 100) for n in range(20)]
