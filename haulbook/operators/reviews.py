@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulbook.operators.anomalies import deviates, deviation_entries, deviation_pct, with_arrival_baseline
 from haulbook.operators.changes import STORED_FACTS
-from haulbook.operators.joins import broadcast_within_limit
+from haulbook.operators.id_sets import IdSet
 from haulbook.operators.rules import first_match
 
 _OUTCOMES = {"confirmed": "before.flagged AND after.flagged", "new": "after.flagged", "orphaned": "after IS NULL"}
@@ -31,9 +31,8 @@ def review_flags(events: DataFrame, net_effect: DataFrame, at_most: int) -> Data
     one has a row for each side, and only those and the flagged events have to find each other afterwards.
     """
     facts = ["event_id", *STORED_FACTS]
-    changed = broadcast_within_limit(net_effect.selectExpr("event_id", "true AS changed"), at_most)
-    stored = events.join(changed, "event_id", "left")
-    versions = stored.selectExpr(*facts, "true AS is_before", "changed IS NULL AS is_after").union(
+    stored = IdSet("event_id", net_effect.select("event_id"), at_most).mark(events, "changed")
+    versions = stored.selectExpr(*facts, "true AS is_before", "NOT changed AS is_after").union(
         net_effect.where("present").selectExpr(*facts, "false", "true")
     )
     return (

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from haulbook.operators.lookups import NamedIds
+from haulbook.operators.ordering import Ordering
 from haulbook.plans import amendments, closing, recording
 from haulbook.plans.records import LOAD_TOTALS
-from haulbook.session import BROADCAST_ROWS
+from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS
 from haulbook.sources import schemas
 from tests.support.builders import SATURDAY, change, event, frame, request, sample, settings, stock
 from tests.support.compare import sorted_rows
@@ -104,3 +105,22 @@ def test_corrections_too_many_to_broadcast_do_not_shuffle_the_events_by_id(wareh
     assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
     stored = sorted_rows(warehouse.read(schemas.EXTRACTION_EVENT), "event_id", "quantity_tonnes")
     assert stored == [(n, 50 if n in range(1, 10, 2) else 100) for n in range(20)]
+
+
+def test_a_review_of_many_changes_does_not_shuffle_the_events_by_id(warehouse, large_feed, plans_of):
+    plans = plans_of(amendments.apply_changes_and_reconcile, large_feed)
+    assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
+    review = sorted_rows(warehouse.read(amendments.ANOMALY_REVIEW), "event_id", "outcome")
+    assert review == [(n, "new") for n in (6, 8, 10, 11, 12)]
+
+
+def test_values_per_group_reach_every_slice_without_another_shuffle(spark):
+    rows = spark.range(400).selectExpr("IF(id < 390, id % 2, nullif(id, 399)) AS site_id", "id")
+    openings = spark.range(395).selectExpr("id AS site_id", "id * 10 AS opening")
+    with settings(spark, {MIN_SLICE_ROWS.setting: 10, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        by_site = Ordering.of(rows, ["site_id"], ["id"])
+        plain, joined = (by_site.running_sums(rows, per_group, total="id") for per_group in (None, openings))
+        shuffles = [result._jdf.queryExecution().toString().count("Exchange hash") for result in (plain, joined)]
+        assert len(by_site.hot_groups) == 2 and shuffles[1] == shuffles[0] + 1
+        expected = [(*row, row[0] * 10 if row[0] in range(395) else None) for row in sorted_rows(plain)]
+        assert sorted_rows(joined, *plain.columns, "opening") == expected
