@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from haulbook.functions.times import DayRange
 from haulbook.operators.lookups import NamedIds
 from haulbook.operators.ordering import Ordering
-from haulbook.plans import amendments, closing, recording
+from haulbook.plans import amendments, closing, periods, recording
 from haulbook.plans.records import LOAD_TOTALS
 from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS
 from haulbook.sources import schemas
@@ -124,3 +125,12 @@ def test_values_per_group_reach_every_slice_without_another_shuffle(spark):
         assert len(by_site.hot_groups) == 2 and shuffles[1] == shuffles[0] + 1
         expected = [(*row, row[0] * 10 if row[0] in range(395) else None) for row in sorted_rows(plain)]
         assert sorted_rows(joined, *plain.columns, "opening") == expected
+
+
+def test_closing_a_period_shuffles_only_the_assayed_and_the_logged_events(warehouse, large_feed, plans_of):
+    warehouse.run(amendments.apply_changes_and_reconcile, large_feed)
+    plans_of(closing.rebuild_reports, SATURDAY, DayRange(last=SATURDAY.date()))
+    plans = plans_of(lambda tx: periods.period_overview(tx).collect())
+    assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
+    overview = periods.period_overview(warehouse.view())
+    assert sorted_rows(overview, "total_tonnes", "avg_grade", "event_count", "anomalies") == [(1450, 1, 17, 5)]
