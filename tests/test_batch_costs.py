@@ -134,3 +134,9 @@ def test_closing_a_period_shuffles_only_the_assayed_and_the_logged_events(wareho
     assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
     overview = periods.period_overview(warehouse.view())
     assert sorted_rows(overview, "total_tonnes", "avg_grade", "event_count", "anomalies") == [(1450, 1, 17, 5)]
+
+
+def test_restating_after_many_changes_does_not_shuffle_the_events_by_id(warehouse, large_feed, plans_of):
+    plans = plans_of(amendments.apply_changes_and_restate, large_feed, SATURDAY)
+    assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
+    assert sorted_rows(warehouse.read(schemas.PRODUCTION_DAILY), "total_tonnes", "avg_grade") == [(1450, 1)]
