@@ -47,20 +47,24 @@ class Calls(NamedTuple):
     changes: DataFrame
     deliveries: DataFrame
 
+    def _statement_times(self) -> DataFrame:
+        statements = self.changes.where("statement_id IS NOT NULL").groupBy("statement_id")
+        return statements.agg(F.expr("min_by(op_time, change_id) AS call_time"))
+
     def timed(self) -> Calls:
         """Add `call_time` to each row. A statement's is the time of its lowest `change_id`."""
-        times = self.changes.groupBy("statement_id").agg(F.expr("min_by(op_time, change_id) AS call_time"))
         return Calls(
             self.requests.selectExpr("*", "submitted_at AS call_time"),
-            self.changes.join(splittable(times, "statement_id"), "statement_id"),
+            self.changes.join(splittable(self._statement_times(), "statement_id"), "statement_id"),
             self.deliveries.selectExpr("*", "received_time AS call_time"),
         )
 
     def numbered(self) -> tuple[Calls, int]:
         """Add `CALL` and `call_no`, which follows time (nulls last), source and id. Also gives the number of calls."""
+        timed = self.timed()._replace(changes=self._statement_times())
         calls = union_all(
             rows.selectExpr(f"'{source}' AS source", f"{id_column} AS source_id", "call_time")
-            for rows, (source, id_column) in zip(self.timed(), _SOURCES, strict=True)
+            for rows, (source, id_column) in zip(timed, _SOURCES, strict=True)
         )
         calls, call_count, _ = assign_ids(pin(calls.distinct()), "call_no", 0, ["call_time", "source", "source_id"])
         calls = broadcast_within_limit(calls, call_count)

@@ -140,3 +140,11 @@ def test_restating_after_many_changes_does_not_shuffle_the_events_by_id(warehous
     plans = plans_of(amendments.apply_changes_and_restate, large_feed, SATURDAY)
     assert set(_scans(plans, schemas.EXTRACTION_EVENT)) == {False}
     assert sorted_rows(warehouse.read(schemas.PRODUCTION_DAILY), "total_tonnes", "avg_grade") == [(1450, 1)]
+
+
+def test_a_batch_copies_stored_files_without_sorting_them_again(spark, warehouse, large_feed, plans_of):
+    warehouse.run(amendments.apply_event_changes, large_feed)
+    plans = plans_of(amendments.apply_event_changes, frame(spark, schemas.EVENT_CHANGE, [change(50, 50, "DELETE", 19)]))
+    (copy,) = (plan for plan in plans if "AS month" in plan and list(_scans([plan], schemas.EXTRACTION_EVENT)))
+    assert "Sort" not in copy
+    assert warehouse.read(schemas.EXTRACTION_EVENT).count() == 16
