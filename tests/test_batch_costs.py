@@ -5,13 +5,14 @@ import re
 import pytest
 
 from haulbook.functions.times import DayRange
+from haulbook.operators.changes import judge_changes
 from haulbook.operators.lookups import NamedIds
 from haulbook.operators.ordering import Ordering
 from haulbook.plans import amendments, closing, periods, recording
 from haulbook.plans.records import LOAD_TOTALS
 from haulbook.session import BROADCAST_ROWS, MIN_SLICE_ROWS
 from haulbook.sources import schemas
-from tests.support.builders import SATURDAY, change, event, frame, request, sample, settings, stock
+from tests.support.builders import MONDAY, SATURDAY, change, event, frame, request, sample, settings, stock
 from tests.support.compare import sorted_rows
 
 
@@ -148,3 +149,13 @@ def test_a_batch_copies_stored_files_without_sorting_them_again(spark, warehouse
     (copy,) = (plan for plan in plans if "AS month" in plan and list(_scans([plan], schemas.EXTRACTION_EVENT)))
     assert "Sort" not in copy
     assert warehouse.read(schemas.EXTRACTION_EVENT).count() == 16
+
+
+def test_many_changes_get_their_outcomes_without_a_shuffle(spark, warehouse, large_feed):
+    others = [change(10, 10, "DELETE", 1, op_time=MONDAY), change(11, None, "DELETE", 1)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        feed = large_feed.union(frame(spark, schemas.EVENT_CHANGE, others))
+        judged = judge_changes(feed, warehouse.read).with_outcomes()
+        assert "Exchange hash" not in judged._jdf.queryExecution().executedPlan().toString()
+    outcomes = dict.fromkeys(range(10), "applied") | {6: "refused", 8: "refused", 10: "denied"}
+    assert sorted_rows(judged, "change_id", "outcome") == list(outcomes.items())
